@@ -2,7 +2,7 @@
 
 from feverline.plans.backtest_sql import BACKTEST_PREDICTIONS, CUTOFFS, RULES, examples_of
 from feverline.plans.common_sql import correlation, each, least_squares, number, season
-from feverline.plans.features_sql import COMBINED_ROWS, FEATURES_WEEKLY, LAGS, REGIONAL_SEARCH_MEANS, weeks_before
+from feverline.plans.features_sql import COMBINED_ROWS, FEATURES_WEEKLY, REGIONAL_SEARCH_MEANS, past_weeks
 from feverline.plans.search_sql import CLEAN_HISTORY, MEMBERSHIPS
 from feverline.study import DEFAULT_STUDY, TERMS
 
@@ -83,14 +83,14 @@ SELECT {{'season_cutoff': season_cutoff, 'feature_set': unnest(['terms', 'contro
 FROM (SELECT *, unnest((SELECT list(season_cutoff) FROM ({CUTOFFS}))) AS season_cutoff FROM rows) r
 """
 
+_CONTROL_MEANS = f"""
+SELECT region, week_start, [avg(doordash), avg(postmates)] AS terms FROM ({COMBINED_ROWS}) GROUP BY ALL
+"""
+
 CONTROL_KEYWORD_BACKTEST = f"""
-WITH control_means AS MATERIALIZED (
-    SELECT region, week_start, [avg(doordash), avg(postmates)] AS pair FROM ({COMBINED_ROWS})
-    GROUP BY ALL HAVING list_count(pair) = 2
-),
-rows AS MATERIALIZED (
-    SELECT season, x, y, {each("m{0}.pair", LAGS, " || ")} AS controls
-    FROM ({examples_of(FEATURES_WEEKLY)}) w {weeks_before("control_means")}
+WITH rows AS MATERIALIZED (
+    SELECT season, x, y, past AS controls
+    FROM ({examples_of(FEATURES_WEEKLY)}) JOIN ({past_weeks(_CONTROL_MEANS)}) USING (region, week_start)
 )
 SELECT * EXCLUDE (mae) FROM ({tested_models(_CONTROL_TRIALS)})
 """
@@ -127,15 +127,15 @@ SELECT {{'region': region, 'state': state, 'season_cutoff': {LAST_SEASON}}} AS m
 FROM rows
 """
 
+_STATE_MEANS = f"""
+SELECT state, date::DATE AS week_start, [{each("avg({0})", TERMS)}] AS terms FROM ({CLEAN_HISTORY}) GROUP BY ALL
+"""
+
 BACKTEST_PER_STATE = f"""
-WITH state_means AS MATERIALIZED (
-    SELECT state, date::DATE AS week_start, [{each("avg({0})", TERMS)}] AS terms FROM ({CLEAN_HISTORY})
-    GROUP BY ALL HAVING list_count(terms) = 5
-),
-rows AS MATERIALIZED (
-    SELECT region, w.state, {season("w.week_start")} AS season, {each("m{0}.terms", LAGS, " || ")} AS x, wili AS y
-    FROM (SELECT * FROM surveillance_history JOIN ({MEMBERSHIPS}) USING (region)) w
-    {weeks_before("state_means", "state")}
+WITH rows AS MATERIALIZED (
+    SELECT region, state, {season("week_start")} AS season, past AS x, wili AS y
+    FROM surveillance_history JOIN ({MEMBERSHIPS}) USING (region)
+    JOIN ({past_weeks(_STATE_MEANS, "state")}) USING (state, week_start)
     WHERE {number("wili")} IS NOT NULL
 )
 SELECT * EXCLUDE (mae) FROM ({tested_models(_STATE_TRIALS)}) WHERE train_rows >= 52

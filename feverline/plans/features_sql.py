@@ -23,18 +23,24 @@ def means_of(combined: str) -> str:
     return f"SELECT region, week_start, {averages} FROM ({combined}) GROUP BY ALL"
 
 
-def weeks_before(table: str, place: str = "region") -> str:
-    """Joins that put the rows ``m1`` to ``m4`` of a weekly table beside a row ``w`` from one to four weeks later."""
-    join = f"JOIN {table} m{{0}} ON m{{0}}.{place} = w.{place} AND m{{0}}.week_start = w.week_start - 7 * {{0}}"
-    return each(join, LAGS, "\n")
+def past_weeks(weekly: str, place: str = "region") -> str:
+    """Per place and week, the lists of ``terms`` of the four weeks before as one list, ``past``, if it is complete."""
+    return f"""
+SELECT {place}, day + 7 * lag AS week_start, flatten(list(terms ORDER BY lag)) AS past
+FROM (SELECT {place}, week_start AS day, terms, unnest({list(LAGS)}) AS lag FROM ({weekly}))
+GROUP BY ALL HAVING count(*) = {len(LAGS)} AND list_count(past) = len(past)
+"""
 
 
 def features_of(means: str) -> str:
-    lags = ", ".join(f"m{lag}.{term}_region_avg AS {term}_region_avg_lag{lag}" for lag in LAGS for term in TERMS)
+    searches = f"SELECT *, [{each('{0}_region_avg', TERMS)}] AS terms FROM means"
+    lags = ", ".join(f"past[{place}] AS {name}" for place, name in enumerate(DEFAULT_STUDY.features, 1))
     return f"""
 WITH means AS MATERIALIZED ({means})
-SELECT * FROM (SELECT w.*, {season("w.week_start")} AS season, {lags} FROM means w {weeks_before("means")})
-WHERE COLUMNS(*) IS NOT NULL
+SELECT * FROM (
+    SELECT means.*, {season("week_start")} AS season, {lags}
+    FROM means JOIN ({past_weeks(searches)}) USING (region, week_start)
+) WHERE COLUMNS(*) IS NOT NULL
 """
 
 

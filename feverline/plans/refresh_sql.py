@@ -1,16 +1,15 @@
 """The results of the weekly cycle and the streams, stated in DuckDB SQL over views named like the input tables."""
 
 from feverline.plans.backtest_sql import predictions_of
-from feverline.plans.common_sql import each, least_squares, number, season
+from feverline.plans.common_sql import least_squares, number, season
 from feverline.plans.experiments_sql import LAST_SEASON, WITH_ROWS
 from feverline.plans.features_sql import (
     COMBINED_ROWS,
-    LAGS,
     REGIONAL_SEARCH_MEANS,
     combined_rows,
     features_of,
     means_of,
-    weeks_before,
+    past_weeks,
 )
 from feverline.plans.search_sql import HISTORY_CAUGHT_UP, MEMBERSHIPS, SEARCH_PANEL_UPDATE
 from feverline.plans.surveillance_sql import EPIWEEKS, LATEST_FIGURES, SURVEILLANCE_REFRESH
@@ -62,11 +61,7 @@ GROUP BY ALL
 
 STREAM_FORECAST_SCORING = f"""
 {WITH_ROWS},
-fitted AS MATERIALIZED ({least_squares(f"SELECT 1 AS model, x, y FROM rows WHERE season < {LAST_SEASON}")}),
-searched AS MATERIALIZED ({REGIONAL_SEARCH_MEANS})
-SELECT w.region, w.week_start,
-       intercept + list_dot_product({each("m{0}.terms", LAGS, " || ")}, slopes) AS predicted
-FROM (SELECT 1 AS model, region, week_start + 7 AS week_start FROM searched) w
-JOIN fitted USING (model)
-{weeks_before("searched")}
+fitted AS MATERIALIZED ({least_squares(f"SELECT 1 AS model, x, y FROM rows WHERE season < {LAST_SEASON}")})
+SELECT region, week_start, intercept + list_dot_product(past, slopes) AS predicted
+FROM (SELECT 1 AS model, * FROM ({past_weeks(REGIONAL_SEARCH_MEANS)})) JOIN fitted USING (model)
 """

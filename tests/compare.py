@@ -12,7 +12,7 @@ from feverline.sources.schemas import TABLES
 
 def run_sql(statement: str, data_dir) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as connection:
         for name in TABLES:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
