@@ -17,8 +17,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Search series compress to about one byte per row, so even a small file is worth several tasks.
+    # These tables compress to a few bytes per row, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

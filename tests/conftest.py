@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from feverline.session import build_session
+from tests import made_up
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -14,6 +15,7 @@ pytest.register_assert_rewrite("tests.compare")
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -31,3 +33,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
