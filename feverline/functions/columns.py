@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,8 +26,12 @@ def without_nan(names: Iterable[str]) -> dict[str, Column]:
 
 
 def all_present(names: Iterable[str]) -> Column:
-    """True where none of the named columns is null."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+    """True where none of the named columns is null.
+
+    Use this instead of ``dropna`` on many columns. That is a single condition on all of them, of which the optimizer
+    derives a copy for every combination of columns that are later renamed, until planning runs out of memory.
+    """
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def at_decimals(value: ColumnOrName, decimals: int) -> Column:

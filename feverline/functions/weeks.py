@@ -14,7 +14,7 @@ _FIRST_SUNDAY = 3
 
 def sunday_of(day: ColumnOrName) -> Column:
     """The Sunday on or before a day."""
-    return F.date_sub(day, F.dayofweek(day) - 1)
+    return F.next_day(F.date_sub(day, 7), "Sunday")
 
 
 def week_number(day: ColumnOrName) -> Column:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from feverline.models import backtest
 from feverline.models.backtest import MODEL_KEY
+from feverline.operators.combine import weekly_means
+from feverline.operators.features import weekly_features
 from feverline.session import cached, checkpointed
 from feverline.sources.exports import JsonExport
 from feverline.sources.store import StoredTable
@@ -27,18 +29,29 @@ class Publication(NamedTuple):
 
 
 def publish_backtest(
-    features: DataFrame, predictions: StoredTable, coefficients: StoredTable, study: Study = DEFAULT_STUDY
+    surveillance: DataFrame,
+    region_map: DataFrame,
+    panel: DataFrame,
+    predictions: StoredTable,
+    coefficients: StoredTable,
+    study: Study = DEFAULT_STUDY,
 ) -> Publication:
     """Replace both tables. After a stop between the two writes, the next run replaces both again."""
-    models = _write_both(features, predictions.replace, coefficients.replace, study)
+    means = weekly_means(surveillance, region_map, panel, study)
+    models = _write_both(means, predictions.replace, coefficients.replace, study)
     return Publication(models, predictions.report_rows(), coefficients.report_rows())
 
 
 def export_backtest(
-    features: DataFrame, predictions: JsonExport, coefficients: JsonExport, study: Study = DEFAULT_STUDY
+    surveillance: DataFrame,
+    region_map: DataFrame,
+    panel: DataFrame,
+    predictions: JsonExport,
+    coefficients: JsonExport,
+    study: Study = DEFAULT_STUDY,
 ) -> None:
     """Write both tables as JSON records instead of storing them."""
-    _write_both(features, predictions.write, coefficients.write, study)
+    _write_both(weekly_means(surveillance, region_map, panel, study), predictions.write, coefficients.write, study)
 
 
 def load_report(predictions: DataFrame, coefficients: DataFrame) -> DataFrame:
@@ -46,13 +59,15 @@ def load_report(predictions: DataFrame, coefficients: DataFrame) -> DataFrame:
     predicted = predictions.groupBy(MODEL_KEY).agg(
         F.count("*").alias("pred_rows"), F.sum("predicted").alias("predicted_sum"), F.max("r2_model").alias("r2_model")
     )
-    fitted = coefficients.groupBy(MODEL_KEY).agg(F.count("*").alias("coef_rows"), F.sum(F.abs("coef")).alias("abs_coef_sum"))
+    fitted = coefficients.groupBy(MODEL_KEY).agg(
+        F.count("*").alias("coef_rows"), F.sum(F.abs("coef")).alias("abs_coef_sum")
+    )
     both = predicted.join(fitted, MODEL_KEY, "full")
     return both.select(*MODEL_KEY, "pred_rows", "coef_rows", "predicted_sum", "abs_coef_sum", "r2_model")
 
 
-def _write_both(features: DataFrame, write_predictions: Writer, write_coefficients: Writer, study: Study) -> DataFrame:
-    with cached(features):
+def _write_both(means: DataFrame, write_predictions: Writer, write_coefficients: Writer, study: Study) -> DataFrame:
+    with cached(weekly_features(means, study)) as features:
         models = checkpointed(backtest.fit_grid(features, study))
         write_predictions(backtest.predictions(features, models, study))
     write_coefficients(backtest.coefficients(models, study))

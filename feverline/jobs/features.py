@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feverline.operators.feature_changes import feature_changes
 from feverline.session import checkpointed
-from feverline.sources.store import KeyedTable
+from feverline.sources.keyed import REMOVED, KeyedTable
 from feverline.study import DEFAULT_STUDY, Study
 
 
@@ -27,5 +27,4 @@ def update_features(
 
 def apply_changes(table: KeyedTable, changes: DataFrame) -> None:
     """Write inserted and updated rows and drop deleted ones. Doing so twice changes nothing."""
-    is_deleted = F.col("action") == "deleted"
-    table.upsert(changes.where(~is_deleted).drop("action"), removed=changes.where(is_deleted))
+    table.upsert(changes.withColumn(REMOVED, F.col("action") == "deleted").drop("action"))

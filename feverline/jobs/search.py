@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feverline.operators import panel, state_files
+from feverline.operators.regions import in_mapped_states
 from feverline.operators.series import clean_series, extract_days, one_extract
-from feverline.session import cached, checkpointed
+from feverline.session import cached
 from feverline.sources.exports import SortedCsvExport, StateCsvExport
 from feverline.sources.store import StoredTable
 from feverline.study import KEYWORDS
@@ -78,15 +79,17 @@ def catch_up_panel(
 def backfill_panel(series: DataFrame, region_map: DataFrame, table: StoredTable) -> DataFrame:
     """Append the newest extract's rows that the update passed over, and return them."""
     fetched = panel.extract_panels(one_extract(series), region_map)
-    return table.read([table.append(panel.missed_weeks(table.read(), fetched))])
+    return table.append(panel.missed_weeks(table.read(), fetched))
 
 
-def upsert_panel(series: DataFrame, region_map: DataFrame, history: DataFrame, table: StoredTable) -> DataFrame:
-    """Merge the newest extract into a panel by state and week that starts as ``history``; return rows and actions."""
+def upsert_panel(series: DataFrame, region_map: DataFrame, history: DataFrame, table: StoredTable) -> None:
+    """Merge the newest extract into a panel by state and week that starts as ``history``.
+
+    Beside its values, each stored row notes the ``action`` that the latest merge took on it.
+    """
     stored = table.read() if table.exists() else panel.with_week(history)
-    merged = checkpointed(panel.merge_panel(stored, panel.with_week(panel.build_panel(series, region_map))))
-    table.replace(merged.drop("action"))
-    return merged
+    incoming = in_mapped_states(panel.widen(one_extract(series)), region_map)
+    table.replace(panel.merge_panel(stored, panel.with_week(incoming)))
 
 
 def recover_panel(files: DataFrame, table: StoredTable, quarantine: StoredTable) -> None:
@@ -98,7 +101,7 @@ def recover_panel(files: DataFrame, table: StoredTable, quarantine: StoredTable)
 
 def export_states(series: DataFrame, region_map: DataFrame, export: StateCsvExport) -> None:
     """Replace the export of each state in ``series`` with its whole window from the newest extract that has it."""
-    export.write(panel.newest_windows(panel.extract_panels(series, region_map)))
+    export.write(panel.newest_windows(series, region_map))
 
 
 def export_sorted_panel(history: DataFrame, series: DataFrame, region_map: DataFrame, export: SortedCsvExport) -> bool:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feverline.operators import surveillance
 from feverline.operators.responses import OK, failures, judge_responses
 from feverline.operators.surveillance import ALL_WEEKS, EpiweekRange
-from feverline.session import cached, checkpointed
+from feverline.session import cached
 from feverline.sources.exports import JsonExport
 from feverline.sources.store import StoredTable
 
@@ -69,16 +69,18 @@ def refresh_surveillance(
 
 def upsert_surveillance(
     responses: DataFrame, region_map: DataFrame, history: DataFrame, table: StoredTable, quarantine: Quarantine
-) -> DataFrame:
-    """Merge the cleaned responses into the table, which starts as ``history``; return its rows with their ``action``."""
+) -> None:
+    """Merge the cleaned responses into the table, which starts as ``history``.
+
+    Beside its values, each stored row notes the ``action`` that the latest merge took on it.
+    """
     with screened(responses, region_map, quarantine) as winners:
-        incoming = checkpointed(winners.select(surveillance.COLUMNS))
-    merged = surveillance.merge_surveillance(table.read() if table.exists() else history, incoming)
-    table.replace(merged.drop("action"))
-    return merged
+        table.replace(surveillance.merge_surveillance(table.read() if table.exists() else history, winners))
 
 
-def export_surveillance(responses: DataFrame, region_map: DataFrame, export: JsonExport, quarantine: Quarantine) -> None:
+def export_surveillance(
+    responses: DataFrame, region_map: DataFrame, export: JsonExport, quarantine: Quarantine
+) -> None:
     """Write the cleaned responses as JSON records, without touching the surveillance table."""
     with screened(responses, region_map, quarantine) as winners:
         export.write(winners.select(surveillance.COLUMNS))

@@ -14,8 +14,7 @@ from feverline.jobs.backtest import publish_backtest
 from feverline.jobs.search import update_panel
 from feverline.jobs.surveillance import Quarantine, refresh_surveillance
 from feverline.models.backtest import MODEL_KEY
-from feverline.operators.combine import VIEW_NAME, create_view, weekly_means
-from feverline.operators.features import weekly_features
+from feverline.operators.combine import VIEW_NAME, create_view
 from feverline.sources.folders import Folder
 from feverline.sources.store import StoredTable
 
@@ -68,8 +67,7 @@ def run_weekly_cycle(
         return {"search_panel": update_panel(series, region_map, panel)}
 
     def publish() -> RowCounts:
-        features = weekly_features(weekly_means(surveillance.read(), region_map, panel.read()))
-        published = publish_backtest(features, predictions, coefficients)
+        published = publish_backtest(surveillance.read(), region_map, panel.read(), predictions, coefficients)
         StoredTable(spark, destinations.models).replace(published.models)
         return {"predictions": published.prediction_rows, "coefficients": published.coefficient_rows}
 

@@ -7,24 +7,31 @@ so examples are scored only where single predictions or absolute errors are want
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from itertools import accumulate, combinations
+from itertools import accumulate, chain, combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feverline.functions.columns import all_present
 from feverline.functions.stats import error_measures
 from feverline.functions.weeks import season_start
 from feverline.models.fitting import MODEL_COLUMNS, Solver, fit_pooled, model_row, predict, with_errors
 from feverline.models.linear import lasso, least_squares
 from feverline.models.moments import Timeline
-from feverline.study import DEFAULT_STUDY, Study
+from feverline.operators.features import lags_of, weekly_features
+from feverline.study import CONTROLS, DEFAULT_STUDY, Study
 
 LASSO_ALPHAS = (0.01, 0.1, 1.0)
 
+# A week's rate is published during the following week, so the newest one known when a week starts is this old.
+REPORTING_DELAY = 2
+
 # Weekly periods are numbered season * 100 + week of the season, so that a solver can tell a week's season.
 _WEEK_SLOTS = 100
 
+_TRIAL = "train_rows bigint, test_rows bigint, rmse double"
+
 
 def walk_forward(features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Predict every week after the first season with a model of all earlier weeks, as a weekly service would."""
@@ -86,8 +93,7 @@ def training_windows(features: DataFrame, study: Study = DEFAULT_STUDY) -> DataF
                         "rmse": least_squares(train).rmse(test),
                     }
 
-    schema = "test_season int, window_seasons int, train_rows bigint, test_rows bigint, rmse double"
-    return _fit(features, study, solve, schema)
+    return _fit(features, study, solve, f"test_season int, window_seasons int, {_TRIAL}")
 
 
 def term_ablation(features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -102,22 +108,64 @@ def term_ablation(features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFram
                 without = least_squares(train, study.positions_of(*set(study.terms) - {term}))
                 yield {**shared, "term": term, "alone_rmse": alone.rmse(test), "without_rmse": without.rmse(test)}
 
-    schema = "season_cutoff int, term string, test_rows bigint, alone_rmse double, without_rmse double, full_rmse double"
-    return _fit(features, study, solve, schema)
+    errors = "alone_rmse double, without_rmse double, full_rmse double"
+    return _fit(features, study, solve, f"season_cutoff int, term string, test_rows bigint, {errors}")
+
 
+def season_influence(features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Per cutoff, the error with each training season left out in turn, beside the error with all of them.
 
-def compare_term_sets(features: DataFrame, term_sets: Mapping[str, Sequence[str]], study: Study) -> DataFrame:
-    """Per cutoff, the error of a model on each named set of the study's terms, all on the same rows."""
+    A season whose absence lowers the error, such as one without a winter wave, misleads the model.
+    """
+
+    def solve(timeline: Timeline) -> Iterator[dict]:
+        for cutoff in timeline.cutoffs:
+            train, test = timeline.split(cutoff)
+            shared = {"season_cutoff": cutoff, "test_rows": test.count, "full_rmse": least_squares(train).rmse(test)}
+            for season in timeline.before(cutoff):
+                if others := [other for other in timeline.before(cutoff) if other != season]:
+                    rest = timeline.pooled(others)
+                    error = least_squares(rest).rmse(test)
+                    yield {**shared, "left_out_season": season, "train_rows": rest.count, "rmse": error}
+
+    return _fit(features, study, solve, f"season_cutoff int, left_out_season int, {_TRIAL}, full_rmse double")
+
+
+def compare_feature_sets(
+    features: DataFrame, feature_sets: Mapping[str, Sequence[str]], study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Per cutoff, the error of a model on each named set of feature columns, all on the same rows."""
+    columns = list(dict.fromkeys(chain.from_iterable(feature_sets.values())))
+    positions = {name: [columns.index(column) for column in used] for name, used in feature_sets.items()}
 
     def solve(timeline: Timeline) -> Iterator[dict]:
         for cutoff in timeline.cutoffs:
             train, test = timeline.split(cutoff)
             shared = {"season_cutoff": cutoff, "train_rows": train.count, "test_rows": test.count}
-            for name, terms in term_sets.items():
-                yield {**shared, "feature_set": name, "rmse": least_squares(train, study.positions_of(*terms)).rmse(test)}
+            for name, used in positions.items():
+                yield {**shared, "feature_set": name, "rmse": least_squares(train, used).rmse(test)}
 
-    schema = "season_cutoff int, feature_set string, train_rows bigint, test_rows bigint, rmse double"
-    return _fit(features, study, solve, schema)
+    return fit_pooled(features, [*columns, study.label], solve, f"season_cutoff int, feature_set string, {_TRIAL}")
+
+
+def placebo_test(features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Compare models on the 'terms', on the 'controls' and on 'both', for the rows of ``control_features``."""
+    controls = list(lags_of(CONTROLS, study))
+    feature_sets = {"terms": study.features, "controls": controls, "both": study.features + controls}
+    return compare_feature_sets(features, feature_sets, study)
+
+
+def versus_autoregression(means: DataFrame, delay: int = REPORTING_DELAY, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Compare models on earlier 'searches', on earlier 'illness' rates and on 'both'.
+
+    Rates are published late, so only those that are at least ``delay`` weeks old are used.
+    """
+    if delay not in study.lags:
+        raise ValueError(f"The delay must be from 1 to {study.max_lag} weeks, not {delay}")
+    rates = {name: (source, lag) for name, (source, lag) in lags_of([study.target], study).items() if lag >= delay}
+    features = weekly_features(means, study, rates).where(all_present(rates))
+    feature_sets = {"searches": study.features, "illness": list(rates), "both": [*study.features, *rates]}
+    return compare_feature_sets(features, feature_sets, study)
 
 
 def lasso_path(features: DataFrame, alphas: Sequence[float] = LASSO_ALPHAS, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -131,8 +179,12 @@ def lasso_path(features: DataFrame, alphas: Sequence[float] = LASSO_ALPHAS, stud
             for alpha in alphas:
                 model = lasso(train, alpha)
                 coefs = model.slopes * train.spread[:-1]
-                objective = model.mse(train) / 2 + alpha * np.abs(coefs).sum()
-                shared = {"season_cutoff": cutoff, "alpha": alpha, "objective": objective, "test_rmse": model.rmse(test)}
+                shared = {
+                    "season_cutoff": cutoff,
+                    "alpha": alpha,
+                    "objective": model.mse(train) / 2 + alpha * np.abs(coefs).sum(),
+                    "test_rmse": model.rmse(test),
+                }
                 yield from ({**shared, "feature": name, "coef": coef} for name, coef in zip(study.features, coefs))
 
     schema = "season_cutoff int, alpha double, feature string, coef double, objective double, test_rmse double"

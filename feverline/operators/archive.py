@@ -12,7 +12,7 @@ from feverline.functions.parsing import REGION_PREFIX, iso_date, matches, region
 from feverline.functions.weeks import epiweek_start, season_of, sunday_of
 from feverline.operators import surveillance
 from feverline.operators.regions import in_mapped_regions
-from feverline.operators.selection import latest_per_key
+from feverline.operators.selection import latest_per_key, with_columns_once
 
 # How far the published rate may lie from the one that the counts give, in percentage points.
 ILI_TOLERANCE = 0.01
@@ -107,5 +107,9 @@ def calendar(issues: DataFrame) -> DataFrame:
 
 def _decoded(issues: DataFrame) -> DataFrame:
     """The records that have a region id, a real week and a real release day."""
-    decoded = {"region": region_id("region"), "week_start": epiweek_start("epiweek"), "released": iso_date("release_date")}
-    return issues.withColumns({**decoded, **without_nan(surveillance.RATES)}).where(all_present(decoded))
+    parsed = {
+        "region": region_id("region"),
+        "week_start": epiweek_start("epiweek"),
+        "released": iso_date("release_date"),
+    }
+    return with_columns_once(issues, parsed).where(all_present(parsed)).withColumns(without_nan(surveillance.RATES))

@@ -55,10 +55,11 @@ def weekly_means(
 ) -> DataFrame:
     """The means of the combined rows per region and week, for the study's terms and target.
 
-    The rate is the same on all those rows, so searches are averaged first and only their means are joined.
+    The rate is the same on all those rows, so searches are averaged first and only their means are joined. The means
+    are already partitioned by region and week, so broadcasting the rates would save no shuffle of theirs.
     """
     rates = weekly_rates(surveillance, study.target).withColumnRenamed(study.target, study.label)
-    return search_means(panel, region_map, study.terms).join(rates, REGION_WEEK)
+    return search_means(panel, region_map, study.terms).join(rates.hint("merge"), REGION_WEEK)
 
 
 def combine_with_means(surveillance: DataFrame, region_map: DataFrame, panel: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.operators.combine import REGION_WEEK, regional_searches, weekly_means, weekly_rates
@@ -23,12 +23,24 @@ def touched_weeks(
     region_map: DataFrame,
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
-    """The feature rows that may differ: weeks whose rate changed, and weeks that see a changed search row."""
-    old = weekly_rates(old_surveillance, study.target).withColumnRenamed(study.target, "old")
-    new = weekly_rates(new_surveillance, study.target).withColumnRenamed(study.target, "new")
-    revised = old.join(new, REGION_WEEK, "full").where(~F.col("old").eqNullSafe(F.col("new")))
-    searched = _with_neighbours(regional_searches(changed_searches, region_map, ()), study.max_lag)
-    return revised.select(REGION_WEEK).union(searched).distinct()
+    """The feature rows that may differ.
+
+    A revised rate touches only its own week. A changed search row also touches the weeks that take it as a lag, and
+    so does a surveillance row that comes or goes, even without a rate: only weeks that have such a row supply lags.
+    """
+
+    def rates(surveillance: DataFrame, side: str) -> DataFrame:
+        return weekly_rates(surveillance, study.target).select(*REGION_WEEK, F.struct(study.target).alias(side))
+
+    old, new = F.col("old"), F.col("new")
+    revised = (
+        rates(old_surveillance, "old")
+        .join(rates(new_surveillance, "new"), REGION_WEEK, "full")
+        .where(~old.eqNullSafe(new))
+    )
+    reach = F.when(old.isNull() | new.isNull(), study.max_lag).otherwise(0)
+    searched = regional_searches(changed_searches, region_map, ())
+    return _with_neighbours(revised, reach).union(_with_neighbours(searched, study.max_lag)).distinct()
 
 
 def feature_changes(
@@ -65,7 +77,7 @@ def feature_changes(
     )
 
 
-def _with_neighbours(weeks: DataFrame, reach: int) -> DataFrame:
+def _with_neighbours(weeks: DataFrame, reach: Column | int) -> DataFrame:
     """Each region and week, and the ``reach`` weeks after it, or before it if ``reach`` is negative."""
     steps = weeks.select(*REGION_WEEK, F.explode(F.sequence(F.lit(0), F.lit(reach))).alias("step"))
     return steps.select("region", F.date_add("week_start", 7 * F.col("step")).alias("week_start"))

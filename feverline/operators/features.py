@@ -1,7 +1,7 @@
 """Feature tables: regional means, the season, and the means of earlier weeks.
 
-Every window here sees a fixed number of rows per week, because states have been averaged or set aside before it.
-Its size therefore depends on the calendar and not on the size of a region.
+A window over a region sees a fixed number of rows per week, because states have been averaged or set aside before
+it. Its size therefore depends on the calendar and not on the size of the region.
 """
 
 from __future__ import annotations
@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import all_present
 from feverline.functions.weeks import season_of
-from feverline.operators.combine import REGION_WEEK, weekly_means, weekly_rates
+from feverline.operators.combine import REGION_WEEK, regional_searches, weekly_means, weekly_rates
 from feverline.operators.panel import state_week_means
 from feverline.operators.regions import memberships
 from feverline.study import CONTROLS, DEFAULT_STUDY, Study, lag_column, mean_column
@@ -22,8 +22,6 @@ from feverline.study import CONTROLS, DEFAULT_STUDY, Study, lag_column, mean_col
 # Maps the name of a new column to the column it repeats and to how many steps back it looks.
 Lags = Mapping[str, tuple[str, int]]
 
-CONTROL_STUDY = replace(DEFAULT_STUDY, terms=DEFAULT_STUDY.terms + CONTROLS)
-
 
 def lags_of(series: Sequence[str], study: Study = DEFAULT_STUDY) -> Lags:
     """Every lag of the study for the regional mean of each series."""
@@ -31,75 +29,95 @@ def lags_of(series: Sequence[str], study: Study = DEFAULT_STUDY) -> Lags:
 
 
 def with_season(rows: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Add the ``season`` of ``week_start``."""
     return rows.withColumn("season", season_of("week_start", study.season_start_month))
 
 
-def with_week_lags(weeks: DataFrame, lags: Lags, place: Sequence[str] = ("region",)) -> DataFrame:
-    """Add values of the same place from exactly so many weeks earlier. A missing week gives null."""
-    by_day = Window.partitionBy(*place).orderBy(F.unix_date("week_start"))
+def with_week_lags(weeks: DataFrame, lags: Lags) -> DataFrame:
+    """Add values of the same region from exactly so many weeks earlier. A missing week gives null."""
+    by_day = Window.partitionBy("region").orderBy(F.unix_date("week_start"))
     return weeks.withColumns(
         {name: F.max(source).over(by_day.rangeBetween(-7 * lag, -7 * lag)) for name, (source, lag) in lags.items()}
     )
 
 
-def weekly_features(means: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """One row per region and week that has all its means and lags. Other columns of ``means`` are carried along."""
-    lagged = with_week_lags(with_season(means, study), lags_of(study.terms, study))
-    return lagged.where(all_present([*study.means, *study.features]))
+def with_unbroken_lags(weeks: DataFrame, lags: Lags, place: Sequence[str] = ("region",)) -> DataFrame:
+    """Like :func:`with_week_lags`, but only for the rows whose place misses no week back to the oldest lag.
 
+    In such a run of weeks, counting rows is the same as counting weeks, and cheaper.
+    """
+    by_week = Window.partitionBy(*place).orderBy("week_start")
+    oldest = max(lag for _, lag in lags.values())
+    wanted = {**lags, "_reached": ("week_start", oldest)}
+    lagged = weeks.withColumns({name: F.lag(source, lag).over(by_week) for name, (source, lag) in wanted.items()})
+    return lagged.where(F.datediff("week_start", "_reached") == 7 * oldest).drop("_reached")
 
-def control_features(surveillance: DataFrame, region_map: DataFrame, panel: DataFrame) -> DataFrame:
-    """The weekly feature rows that also have every lag of the control keywords: the features of ``CONTROL_STUDY``."""
-    means = with_season(weekly_means(surveillance, region_map, panel, CONTROL_STUDY))
-    lagged = with_week_lags(means, lags_of(CONTROL_STUDY.terms))
-    return lagged.where(all_present([*DEFAULT_STUDY.means, *CONTROL_STUDY.features]))
 
+def weekly_features(means: DataFrame, study: Study = DEFAULT_STUDY, more_lags: Lags | None = None) -> DataFrame:
+    """One row per region and week that has all its means and the lags of all its terms.
 
-def state_features(
+    Other columns of ``means`` are carried along. They and ``more_lags`` may be null.
+    """
+    lags = {**lags_of(study.terms, study), **(more_lags or {})}
+    return with_unbroken_lags(with_season(means, study), lags).where(all_present([*study.means, *study.features]))
+
+
+def control_features(
     surveillance: DataFrame, region_map: DataFrame, panel: DataFrame, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Features per region and state, in which the state's own searches stand in for the regional means.
+    """The weekly feature rows that also have every lag of the control keywords, with those lags."""
+    means = weekly_means(surveillance, region_map, panel, replace(study, terms=study.terms + CONTROLS))
+    controls = lags_of(CONTROLS, study)
+    return weekly_features(means, study, controls).where(all_present(controls))
 
-    The predicted week needs no search row, so each search week is moved on to the week for which it is lag 1.
-    """
-    moved = state_week_means(panel, study.terms).withColumn("week_start", F.date_add("week_start", 7))
-    rates = weekly_rates(surveillance, study.target).withColumnRenamed(study.target, study.label)
-    weeks = moved.join(memberships(region_map), "state").join(rates, REGION_WEEK, "left")
+
+def a_week_later(searches: DataFrame) -> DataFrame:
+    """Move each row on to the week for which it is lag 1. A predicted week then needs no searches of its own."""
+    return searches.withColumn("week_start", F.date_add("week_start", 7))
+
+
+def lags_of_moved(moved: DataFrame, place: Sequence[str], study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Turn the term columns of rows from :func:`a_week_later` into all lags, for the weeks that have them all."""
     lags = {lag_column(term, lag): (term, lag - 1) for lag in study.lags for term in study.terms}
-    lagged = with_week_lags(with_season(weeks, study), lags, ["region", "state"])
-    return lagged.where(all_present([study.label, *study.features])).drop(*study.terms)
+    return with_unbroken_lags(moved.where(all_present(study.terms)), lags, place).drop(*study.terms)
+
 
+def state_features(
+    surveillance: DataFrame, region_map: DataFrame, panel: DataFrame, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Features per region and state, in which the state's own searches stand in for the regional means."""
+    moved = a_week_later(state_week_means(panel, study.terms)).join(memberships(region_map), "state")
+    rates = weekly_rates(surveillance, study.target).withColumnRenamed(study.target, study.label)
+    lagged = lags_of_moved(moved.join(rates, REGION_WEEK, "left"), ["region", "state"], study)
+    return with_season(lagged.dropna(subset=study.label), study)
 
-def row_offset_features(combined: DataFrame, study: Study = DEFAULT_STUDY, more_lags: Lags | None = None) -> DataFrame:
+
+def row_offset_features(
+    surveillance: DataFrame,
+    region_map: DataFrame,
+    panel: DataFrame,
+    study: Study = DEFAULT_STUDY,
+    more_lags: Lags | None = None,
+) -> DataFrame:
     """Features with one row per distinct pair of control values in a region's week, and lags that count rows.
 
     A lag can thus come from the row's own week, which leaks the present into the past. The table exists to measure
     that effect and to compare with results that were obtained this way; prefer :func:`weekly_features`.
 
-    All rows of a week share its means. Rows past the first ``max_lag`` thus find every lag in their own week, and
-    the first ``max_lag`` can stand in for the whole week in the region's window.
+    Interest is a whole number up to 100, so a week has at most about 10,000 such pairs, however large its region.
+    They all share the week's means. Rows past the first ``max_lag`` thus find every lag in their own week and stay
+    out of the region's window, in which the first ``max_lag`` stand in for the whole week.
     """
-    lags = {**lags_of(study.terms, study), **(more_lags or {})}
-    rows = with_season(_control_rows(combined, study), study)
-    in_order = Window.partitionBy("region").orderBy("week_start", "place")
-    leading = rows.where(F.col("place") <= study.max_lag).withColumns(
-        {name: F.lag(source, lag).over(in_order) for name, (source, lag) in lags.items()}
-    )
-    trailing = rows.where(F.col("place") > study.max_lag).withColumns(
-        {name: F.col(source) for name, (source, _) in lags.items()}
-    )
-    return leading.unionByName(trailing).drop("place").where(all_present([*CONTROLS, *study.means, *study.features]))
-
-
-def _control_rows(combined: DataFrame, study: Study) -> DataFrame:
-    """The distinct control values of each region and week, numbered by ``place``, beside the week's means."""
-    series = [*study.terms, study.target]
-    totals = (total(name).alias(f"{total.__name__}_{name}") for name in series for total in (F.sum, F.count))
-    week = Window.partitionBy(REGION_WEEK)
-
-    def mean(name: str) -> Column:
-        return F.try_divide(F.sum(f"sum_{name}").over(week), F.sum(f"count_{name}").over(week)).alias(mean_column(name))
-
-    distinct = combined.groupBy(*REGION_WEEK, *CONTROLS).agg(*totals)
-    with_means = distinct.select(*REGION_WEEK, *CONTROLS, *map(mean, series))
-    return with_means.withColumn("place", F.row_number().over(week.orderBy(*CONTROLS)))
+    pairs = regional_searches(panel, region_map, CONTROLS).drop("state").distinct()
+    numbered = pairs.withColumn("place", F.row_number().over(Window.partitionBy(REGION_WEEK).orderBy(*CONTROLS)))
+    rows = numbered.join(weekly_means(surveillance, region_map, panel, study).hint("merge"), REGION_WEEK)
+
+    place = F.col("place")
+    lane = F.when(place > study.max_lag, F.col("week_start"))
+    in_order = Window.partitionBy("region", "lane").orderBy("week_start", "place")
+    lags = {
+        name: F.when(place > lag, F.col(source)).otherwise(F.lag(source, lag).over(in_order))
+        for name, (source, lag) in {**lags_of(study.terms, study), **(more_lags or {})}.items()
+    }
+    lagged = with_season(rows, study).withColumn("lane", lane).withColumns(lags)
+    return lagged.drop("place", "lane").where(all_present([*CONTROLS, *study.means, *study.features]))

@@ -1,9 +1,15 @@
-"""Comparing and fusing repeated fetches of a series. Each fetch is a fresh sample, scaled to its own maximum."""
+"""Comparing and fusing repeated fetches of a series. Each fetch is a fresh sample, scaled to its own maximum.
+
+A series is one state and keyword. An ordinary one has a few fetches; it crosses the shuffle as a few packed rows,
+and a task works on thousands of such series at once. A series with more than ``MAX_POINTS_PER_SERIES`` rows is never
+gathered: it gets the same result from aggregations that are spread over its weeks and fetches.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +23,23 @@ from feverline.session import checkpointed
 
 SERIES = ["state", "keyword"]
 ALIGNMENT_PASSES = 10
+MAX_POINTS_PER_SERIES = 1_000_000
+
+_SPREAD = "fetches bigint, mean_value double, median_value double, sd_value double, min_value double, max_value double"
+
+
+class _Points(NamedTuple):
+    """The points of many series, as flat arrays. A cell is one week of one series; cells are in order of series."""
 
-# A series with more fetches than this is aligned across the cluster instead of inside one task.
-MAX_FETCHES_PER_TASK = 20_000
+    values: np.ndarray
+    fetch_of_point: np.ndarray
+    cell_of_point: np.ndarray
+    series_of_cell: np.ndarray
+    points_in_cell: np.ndarray
 
-_CURVE = "state string, keyword string, curve array<struct<week int, fetches bigint, interest double>>"
+
+# Gives one array per result column, with a value for every cell.
+_CellMeasures = Callable[[_Points], dict[str, np.ndarray]]
 
 
 def finished_weeks(series: DataFrame) -> DataFrame:
@@ -29,87 +47,127 @@ def finished_weeks(series: DataFrame) -> DataFrame:
     return series.where(nan_to_null("value").isNotNull() & ~F.col("is_partial").eqNullSafe(True))
 
 
-def fetch_spread(series: DataFrame) -> DataFrame:
+def fetch_spread(series: DataFrame, max_points: int = MAX_POINTS_PER_SERIES) -> DataFrame:
     """Consensus and sampling noise for every state, keyword and week that was fetched more than once."""
-    samples = finished_weeks(series).select(*SERIES, "date", "fetch_id", "value").distinct()
-    spread = samples.groupBy(*SERIES, "date").agg(
-        F.count("*").alias("fetches"),
-        F.avg("value").alias("mean_value"),
-        F.median("value").alias("median_value"),
-        F.stddev_samp("value").alias("sd_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    return spread.where(F.col("fetches") > 1)
+    return _per_week(finished_weeks(series), _spread_of_cells, _SPREAD, _spread_across_tasks, max_points, min_fetches=2)
 
 
 def align_fetches(
-    series: DataFrame, passes: int = ALIGNMENT_PASSES, max_fetches_per_task: int = MAX_FETCHES_PER_TASK
+    series: DataFrame, passes: int = ALIGNMENT_PASSES, max_points: int = MAX_POINTS_PER_SERIES
 ) -> DataFrame:
     """Fuse all fetches of each state and keyword into one curve that peaks at 100.
 
     A positive value is modelled as its week's level times its fetch's scale. Scales start at 1, and each pass
     estimates the levels from the scales and then the scales from the levels.
-
-    An ordinary series does all passes in one task. A series with very many fetches is never gathered: it gets the
-    same result from one distributed aggregation per pass.
     """
-    fetches = checkpointed(_pack_fetches(finished_weeks(series).where(F.col("value") > 0)))
-    crowded = checkpointed(fetches.groupBy(SERIES).count().where(F.col("count") > max_fetches_per_task))
-    if crowded.isEmpty():
-        curves = _align_in_tasks(fetches, passes)
-    else:
-        curves = _align_in_tasks(fetches.join(crowded, SERIES, "left_anti"), passes).unionByName(
-            _align_across_tasks(fetches.join(crowded, SERIES, "left_semi"), passes)
-        )
-    return curves.select(*SERIES, week_number_start("week").cast("timestamp_ntz").alias("date"), "fetches", "interest")
-
-
-def _pack_fetches(rows: DataFrame) -> DataFrame:
-    """One row per fetch, with its distinct ``points``. A fetch has at most one point per week."""
-    point = F.struct(week_number("date").alias("week"), "value")
-    return rows.groupBy("fetch_id", *SERIES).agg(F.collect_set(point).alias("points"))
+    in_task, across_tasks = partial(_align_cells, passes=passes), partial(_align_across_tasks, passes=passes)
+    positive = finished_weeks(series).where(F.col("value") > 0)
+    return _per_week(positive, in_task, "fetches bigint, interest double", across_tasks, max_points)
+
+
+def _per_week(
+    rows: DataFrame,
+    in_task: _CellMeasures,
+    columns: str,
+    across_tasks: Callable[[DataFrame], DataFrame],
+    max_points: int,
+    min_fetches: int = 1,
+) -> DataFrame:
+    """``columns`` for each series and week, from ``in_task`` for ordinary series and ``across_tasks`` for the rest."""
+    points = rows.select("fetch_id", *SERIES, week_number("date").alias("week"), "value")
+    crowded = checkpointed(points.groupBy(SERIES).count().where(F.col("count") > max_points))
+    has_crowded = not crowded.isEmpty()
+
+    ordinary = points.join(crowded, SERIES, "left_anti") if has_crowded else points
+    schema = f"state string, keyword string, weeks array<struct<week int, {columns}>>"
+    weeks = (
+        _pack_fetches(ordinary)
+        .groupBy(SERIES)
+        .agg(F.collect_list("points").alias("fetches"))
+        .where(F.size("fetches") >= min_fetches)
+        .mapInArrow(partial(_measure_batches, measure=in_task), schema)
+        .select(*SERIES, F.inline("weeks"))
+    )
+    if has_crowded:
+        weeks = weeks.unionByName(across_tasks(points.join(crowded, SERIES, "left_semi")))
+    dated = weeks.withColumn("week", week_number_start("week").cast("timestamp_ntz")).withColumnRenamed("week", "date")
+    return dated.where(F.col("fetches") >= min_fetches)
 
 
-def _align_in_tasks(fetches: DataFrame, passes: int) -> DataFrame:
-    gathered = fetches.groupBy(SERIES).agg(F.collect_list("points").alias("fetches"))
-    return gathered.mapInArrow(partial(_align_batches, passes=passes), _CURVE).select(*SERIES, F.inline("curve"))
+def _pack_fetches(points: DataFrame) -> DataFrame:
+    """One row per fetch, with its distinct ``points``. A fetch has at most one point per week."""
+    return points.groupBy("fetch_id", *SERIES).agg(F.collect_set(F.struct("week", "value")).alias("points"))
 
 
-def _align_batches(batches: Iterator[pa.RecordBatch], passes: int) -> Iterator[pa.RecordBatch]:
-    """Align all series of a batch at once. A cell is one week of one series."""
+def _measure_batches(batches: Iterator[pa.RecordBatch], measure: _CellMeasures) -> Iterator[pa.RecordBatch]:
+    """Flatten each batch of gathered series, measure all its cells at once, and nest them under their series again."""
     for batch in batches:
         fetches = batch["fetches"].flatten()
         weeks, values = (column.to_numpy() for column in fetches.flatten().flatten())
-        fetch_of = pc.list_parent_indices(fetches).to_numpy()
-        series_of = pc.list_parent_indices(batch["fetches"]).to_numpy()[fetch_of]
-        span = int(np.ptp(weeks)) + 1
-        cells, cell_of, counts = np.unique(series_of * span + weeks - weeks.min(), False, True, True)
-
-        cell_totals, fetch_totals = np.bincount(cell_of, values), np.bincount(fetch_of, values)
-        scales = np.ones(len(fetches))
-        for _ in range(passes):
-            levels = cell_totals / np.bincount(cell_of, scales[fetch_of])
-            scales = fetch_totals / np.bincount(fetch_of, levels[cell_of])
-
-        owners, offsets = np.divmod(cells, span)
-        bounds = np.searchsorted(owners, np.arange(len(batch) + 1)).astype("int32")
-        interest = 100 * (levels / np.maximum.reduceat(levels, bounds[:-1])[owners])
-        points = pa.StructArray.from_arrays(
-            [(offsets + weeks.min()).astype("int32"), counts, interest], ["week", "fetches", "interest"]
-        )
-        yield batch.select(SERIES).append_column("curve", pa.ListArray.from_arrays(bounds, points))
-
-
-def _align_across_tasks(fetches: DataFrame, passes: int) -> DataFrame:
+        fetch_of_point = pc.list_parent_indices(fetches).to_numpy()
+        series_of_point = pc.list_parent_indices(batch["fetches"]).to_numpy()[fetch_of_point]
+
+        first_week, span = weeks.min(), int(np.ptp(weeks)) + 1
+        codes = series_of_point * span + (weeks - first_week)
+        cells, cell_of_point, points_in_cell = np.unique(codes, return_inverse=True, return_counts=True)
+        series_of_cell, weeks_in = np.divmod(cells, span)
+
+        measures = measure(_Points(values, fetch_of_point, cell_of_point, series_of_cell, points_in_cell))
+        results = pa.record_batch({"week": (first_week + weeks_in).astype("int32"), **measures}).to_struct_array()
+        bounds = np.searchsorted(series_of_cell, np.arange(len(batch) + 1)).astype("int32")
+        yield batch.select(SERIES).append_column("weeks", pa.ListArray.from_arrays(bounds, results))
+
+
+def _spread_of_cells(points: _Points) -> dict[str, np.ndarray]:
+    cell, counts = points.cell_of_point, points.points_in_cell
+    in_order = points.values[np.lexsort((points.values, cell))]
+    starts = np.cumsum(counts) - counts
+    means = np.bincount(cell, points.values) / counts
+    squares = np.bincount(cell, (points.values - means[cell]) ** 2)
+    return {
+        "fetches": counts,
+        "mean_value": means,
+        "median_value": (in_order[starts + (counts - 1) // 2] + in_order[starts + counts // 2]) / 2,
+        "sd_value": np.sqrt(squares / np.maximum(counts - 1, 1)),
+        "min_value": in_order[starts],
+        "max_value": in_order[starts + counts - 1],
+    }
+
+
+def _spread_across_tasks(points: DataFrame) -> DataFrame:
+    """The exact median merges one small histogram of values per task, so it gathers no rows."""
+    weeks = points.distinct().groupBy(*SERIES, "week")
+    return weeks.agg(
+        F.count("*").alias("fetches"),
+        F.avg("value").alias("mean_value"),
+        F.median("value").alias("median_value"),
+        F.stddev_samp("value").alias("sd_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+
+
+def _align_cells(points: _Points, passes: int) -> dict[str, np.ndarray]:
+    cell, fetch = points.cell_of_point, points.fetch_of_point
+    cell_totals, fetch_totals = np.bincount(cell, points.values), np.bincount(fetch, points.values)
+    levels = cell_totals / points.points_in_cell
+    for _ in range(passes - 1):
+        scales = fetch_totals / np.bincount(fetch, levels[cell])
+        levels = cell_totals / np.bincount(cell, scales[fetch])
+    peaks = np.zeros(points.series_of_cell[-1] + 1)
+    np.maximum.at(peaks, points.series_of_cell, levels)
+    return {"fetches": points.points_in_cell, "interest": 100 * (levels / peaks[points.series_of_cell])}
+
+
+def _align_across_tasks(points: DataFrame, passes: int) -> DataFrame:
     """Each pass hands a series' levels to its fetches as one array and sums their shares per week."""
-    fetches = checkpointed(fetches)
+    fetches = checkpointed(_pack_fetches(points))
+    value_sum = F.aggregate("points", F.lit(0.0), lambda total, point: total + point["value"])
+    level_sum = F.aggregate(
+        "points", F.lit(0.0), lambda total, point: total + F.get("levels", point["week"] - F.col("first_week"))
+    )
     levels = _week_levels(fetches.withColumn("scale", F.lit(1.0)))
     for _ in range(passes - 1):
-        value_sum = F.aggregate("points", F.lit(0.0), lambda total, point: total + point["value"])
-        level_sum = F.aggregate(
-            "points", F.lit(0.0), lambda total, point: total + F.get("levels", point["week"] - F.col("first_week"))
-        )
         levels = _week_levels(fetches.join(_level_arrays(levels), SERIES).withColumn("scale", value_sum / level_sum))
     interest = 100 * (F.col("level") / F.max("level").over(Window.partitionBy(SERIES)))
     return levels.select(*SERIES, "week", "fetches", interest.alias("interest"))

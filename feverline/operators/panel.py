@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feverline.functions.columns import nan_to_null, without_nan
 from feverline.operators.regions import in_mapped_states, memberships
-from feverline.operators.series import in_scope, one_extract
+from feverline.operators.series import EXTRACT_WEEK, in_scope, one_extract, pivot_attempts
 from feverline.study import KEYWORD_COLUMNS, KEYWORDS, keyword_column
 
 STATE_WEEK = ["state", "week_start"]
@@ -37,21 +37,20 @@ def is_after(mark: datetime | None) -> Column:
 
 
 def widen(series: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
-    """One row per extract, state and date, in which each keyword's column holds the value of its last fetch.
+    """One row per extract, state and date, in which each keyword's column holds the value of its last fetch."""
+    values = (F.col(name)["value"].alias(name) for name in map(keyword_column, keywords))
+    return pivot_attempts(in_scope(series, keywords), keywords).select(*EXTRACT_WEEK, *values)
 
-    Choosing the fetch and pivoting are one aggregation, so repeated fetches of a state collapse before the shuffle.
-    """
-    winners = (
-        F.max_by("value", F.when(F.col("keyword") == keyword, F.col("fetch_id"))).alias(keyword_column(keyword))
-        for keyword in keywords
-    )
-    return in_scope(series, keywords).groupBy("as_of", "state", "date").agg(*winners)
+
+def with_regions(weeks: DataFrame, region_map: DataFrame) -> DataFrame:
+    """Turn rows of :func:`widen` into panel rows, one for each region that lists their state."""
+    values = (name for name in weeks.columns if name not in EXTRACT_WEEK)
+    return weeks.join(memberships(region_map), "state").select("date", *values, "state", "region", "as_of")
 
 
 def extract_panels(series: DataFrame, region_map: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
-    """The panel of every extract in ``series``, with its ``as_of``. A state serves each region that lists it."""
-    tagged = widen(series, keywords).join(memberships(region_map), "state")
-    return tagged.select("date", *map(keyword_column, keywords), "state", "region", "as_of")
+    """The panel of every extract in ``series``, with its ``as_of``."""
+    return with_regions(widen(series, keywords), region_map)
 
 
 def build_panel(
@@ -84,10 +83,10 @@ def missed_weeks(history: DataFrame, fetched: DataFrame) -> DataFrame:
     return passed_over.join(stored, STATE_WEEK, "left_anti").select(fetched.columns)
 
 
-def newest_windows(panels: DataFrame) -> DataFrame:
-    """From the panels of several extracts, each state's rows in the newest extract that has it."""
-    newest = F.max("as_of").over(Window.partitionBy("state"))
-    return panels.withColumn("newest", newest).where(F.col("as_of") == F.col("newest")).drop("as_of", "newest")
+def newest_windows(series: DataFrame, region_map: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
+    """Each state's panel rows from the newest extract that has any. The window sees one row per extract and week."""
+    weeks = widen(series, keywords).withColumn("newest", F.max("as_of").over(Window.partitionBy("state")))
+    return with_regions(weeks.where(F.col("as_of") == F.col("newest")).drop("newest"), region_map).drop("as_of")
 
 
 def state_week_means(panel: DataFrame, columns: Sequence[str] = KEYWORD_COLUMNS) -> DataFrame:
@@ -121,7 +120,7 @@ def rescale_new_weeks(
     """One extract's values after the mark, brought onto the scale of the history.
 
     Every fetch is scaled to its own maximum. A series' ``factor`` is the ratio of stored to fresh values, summed
-    over the weeks that have both.
+    over the weeks that have both. Both sides are reduced to one row per state and week before they meet.
     """
     columns = [keyword_column(keyword) for keyword in keywords]
     fresh = with_week(in_mapped_states(widen(extract, keywords), region_map))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feverline.operators.selection import with_columns_once
 from feverline.sources import schemas
 
 OK = "ok"
@@ -52,10 +53,9 @@ def _with_envelope(responses: DataFrame) -> DataFrame:
     ``from_json`` stops after the first value and ignores what follows. So the body is parsed as the first item of a
     list whose second item is a mark made from the body itself; anything left over breaks the list or moves the mark.
     """
-    mark: Column = F.xxhash64("body").cast("string")
+    mark = F.xxhash64("body").cast("string")
     listed = F.concat(F.lit('{"items":['), "body", F.lit(',{"message":"'), mark, F.lit('"}]}'))
     parsed = F.from_json(listed, f"items array<struct<{schemas.RESPONSE_BODY}>>, broken string", _STRICT_JSON)
-    is_whole = F.col("broken").isNull() & (F.get("items", 1)["message"] == F.col("mark"))
-    # Behind a generator the body is parsed once; in a projection, filters pushed through it would parse it again.
-    once = responses.select("response_id", "fetched_at", mark.alias("mark"), F.inline_outer(F.array(parsed)))
-    return once.withColumn("envelope", F.when(is_whole, F.get("items", 0)))
+    is_whole = F.col("parsed.broken").isNull() & (F.get("parsed.items", 1)["message"] == F.col("mark"))
+    envelope = F.when(is_whole, F.get("parsed.items", 0))
+    return with_columns_once(responses, {"mark": mark, "parsed": parsed}).withColumn("envelope", envelope)

@@ -1,8 +1,8 @@
-"""Choosing and ranking rows in groups of any size, without putting a group in one task."""
+"""General steps: deriving costly columns, and choosing and ranking rows without putting a group in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,16 @@ from feverline.session import checkpointed
 SCORES_PER_BAND = 1_000_000
 
 
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for parsers that later filters look at.
+
+    Spark pushes a filter through a projection by copying the projected expression into it, once for every mention.
+    A one-row generator stops that, so each text is parsed a single time.
+    """
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest by the ``order`` columns, nulls lowest.
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.operators.regions import in_mapped_states, memberships
-from feverline.study import EXTRACT_MONTHS, KEYWORDS
+from feverline.study import EXTRACT_MONTHS, KEYWORDS, keyword_column
 
 POINT = ["as_of", "state", "keyword", "date"]
+EXTRACT_WEEK = ["as_of", "state", "date"]
 
 
 def extract_days(series: DataFrame) -> list[date]:
@@ -39,9 +40,32 @@ def last_attempts(series: DataFrame) -> DataFrame:
     return series.groupBy(POINT).agg(F.max("fetch_id").alias("fetch_id"), F.max_by("value", "fetch_id").alias("value"))
 
 
+def pivot_attempts(series: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
+    """One row per extract, state and date, with the ``fetch_id`` and ``value`` of each keyword's last fetch.
+
+    Choosing the fetch and pivoting are one aggregation. A state's repeated fetches and all its keywords therefore
+    collapse into one row per week before the shuffle.
+    """
+
+    def last_attempt(slot: int, keyword: str) -> Column:
+        attempt = F.when(F.col("slot") == slot, F.col("fetch_id"))
+        fields = F.max(attempt).alias("fetch_id"), F.max_by("value", attempt).alias("value")
+        return F.struct(*fields).alias(keyword_column(keyword))
+
+    slotted = series.withColumn("slot", F.array_position(F.lit(list(keywords)), F.col("keyword")))
+    return slotted.groupBy(EXTRACT_WEEK).agg(*(last_attempt(*entry) for entry in enumerate(keywords, 1)))
+
+
+def unpivot_keywords(rows: DataFrame, keys: Sequence[str], keywords: Sequence[str] = KEYWORDS) -> DataFrame:
+    """One row per row and ``keyword``, with the fields of the struct in that keyword's column."""
+    cells = (F.struct(F.lit(keyword).alias("keyword"), f"{keyword_column(keyword)}.*") for keyword in keywords)
+    return rows.select(*keys, F.inline(F.array(*cells)))
+
+
 def clean_series(series: DataFrame, region_map: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     """The long table of all extracts for tracked keywords and mapped states, with one value per point."""
-    return in_mapped_states(last_attempts(in_scope(series, keywords)).drop("fetch_id"), region_map)
+    weeks = in_mapped_states(pivot_attempts(in_scope(series, keywords), keywords), region_map)
+    return unpivot_keywords(weeks, EXTRACT_WEEK, keywords).dropna(subset="fetch_id").select(*POINT, "value")
 
 
 def undelivered_series(series: DataFrame, region_map: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:

@@ -12,7 +12,7 @@ from feverline.functions.parsing import iso_date, region_id
 from feverline.functions.weeks import epiweek_start
 from feverline.operators.regions import in_mapped_regions
 from feverline.operators.responses import OK
-from feverline.operators.selection import latest_per_key
+from feverline.operators.selection import latest_per_key, with_columns_once
 from feverline.study import FIRST_EPIWEEK, LAST_EPIWEEK
 
 KEY = ["region", "week_start"]
@@ -44,17 +44,16 @@ def decode_records(judged: DataFrame, weeks: EpiweekRange = ALL_WEEKS) -> DataFr
         .select("response_id", F.posexplode("epidata").alias("place", "record"))
         .select("response_id", "place", "record.*")
         .withColumnRenamed("release_date", "release_text")
-        .withColumns(
-            {
-                "region": region_id("region"),
-                "week_start": epiweek_start("epiweek"),
-                "release_date": iso_date("release_text").cast("timestamp_ntz"),
-            }
-        )
+        .where(F.col("epiweek").between(*weeks))
     )
+    decoded = {
+        "region": region_id("region"),
+        "week_start": epiweek_start("epiweek"),
+        "release_date": iso_date("release_text").cast("timestamp_ntz"),
+    }
     is_misdated = F.col("release_text").isNotNull() & F.col("release_date").isNull()
     reason = F.when(F.col("week_start").isNull(), "bad_week").when(is_misdated, "bad_release_date")
-    return records.where(F.col("region").isNotNull() & F.col("epiweek").between(*weeks)).withColumn("reason", reason)
+    return with_columns_once(records, decoded).dropna(subset="region").withColumn("reason", reason)
 
 
 def rejected_records(records: DataFrame, region_map: DataFrame) -> DataFrame:

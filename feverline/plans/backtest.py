@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from feverline.jobs.backtest import export_backtest, load_report, publish_backtest
 from feverline.models import backtest, bootstrap
-from feverline.operators.combine import combine
 from feverline.operators.features import row_offset_features, weekly_features
 from feverline.operators.peaks import with_peak_week
 from feverline.plans.common import Outputs, features, histories, means, predictions
@@ -41,7 +40,7 @@ def backtest_publish(spark: SparkSession, data_dir: str, destination: str | None
     """Publish predictions and coefficients of the same models, and return a load report on the stored tables."""
     outputs = Outputs(spark, destination)
     tables = outputs.table("predictions"), outputs.table("coefficients")
-    publish_backtest(features(spark, data_dir), *tables)
+    publish_backtest(*histories(spark, data_dir), *tables)
     return load_report(*(table.read() for table in tables))
 
 
@@ -49,7 +48,7 @@ def backtest_json_export(spark: SparkSession, data_dir: str, destination: str |
     """Preview predictions and coefficients as two sets of JSON records, and return one row per record."""
     outputs = Outputs(spark, destination)
     exports = {name: JsonExport(spark, outputs.path(f"{name}_json")) for name in ("predictions", "coefficients")}
-    export_backtest(features(spark, data_dir), *exports.values())
+    export_backtest(*histories(spark, data_dir), *exports.values())
 
     def listed(section: str, item: Column, value: str) -> DataFrame:
         columns = F.lit(section).alias("section"), *backtest.MODEL_KEY, item.alias("item"), F.col(value).alias("value")
@@ -62,7 +61,7 @@ def backtest_json_export(spark: SparkSession, data_dir: str, destination: str |
 
 def backtest_row_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the backtest on row-offset features, to compare its results with those on weekly features."""
-    return backtest.predictions(row_offset_features(combine(*histories(spark, data_dir))), carry=CONTROLS)
+    return backtest.predictions(row_offset_features(*histories(spark, data_dir)), carry=CONTROLS)
 
 
 def backtest_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from feverline.models import experiments, forecast, peaks, places
-from feverline.operators.features import CONTROL_STUDY, control_features, state_features, weekly_features
+from feverline.operators.features import control_features, state_features, weekly_features
 from feverline.operators.peaks import with_peak_week
 from feverline.plans.common import Outputs, features, histories, means
 from feverline.sources.inputs import Inputs
-from feverline.study import CONTROLS, TERMS
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +28,18 @@ def training_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.training_windows(features(spark, data_dir))
 
 
+def season_influence_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the training seasons that mislead the model, by leaving each out in turn."""
+    return experiments.season_influence(features(spark, data_dir))
+
+
+def chosen_seasons_backtest(
+    spark: SparkSession, data_dir: str, train_seasons: Sequence[int] = (2021, 2022)
+) -> DataFrame:
+    """Train on a hand-picked set of seasons, and test on each of the others."""
+    return experiments.chosen_seasons(features(spark, data_dir), train_seasons)
+
+
 def term_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the strongest term by backtesting each term alone and the model without it."""
     return experiments.term_ablation(features(spark, data_dir))
@@ -36,8 +47,12 @@ def term_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def control_keyword_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A placebo test: see whether food-delivery searches predict illness as well as symptoms do, or add to them."""
-    term_sets = {"terms": TERMS, "controls": CONTROLS, "both": TERMS + CONTROLS}
-    return experiments.compare_term_sets(control_features(*histories(spark, data_dir)), term_sets, CONTROL_STUDY)
+    return experiments.placebo_test(control_features(*histories(spark, data_dir)))
+
+
+def autoregressive_backtest(spark: SparkSession, data_dir: str, delay: int = experiments.REPORTING_DELAY) -> DataFrame:
+    """Test whether searches add anything to a model of the illness rates that were already published."""
+    return experiments.versus_autoregression(means(spark, data_dir), delay)
 
 
 def feature_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from feverline.plans.common import Outputs, features, histories, means
 from feverline.reports import quality
 from feverline.session import checkpointed
 from feverline.sources.inputs import Inputs
-from feverline.sources.store import KeyedTable
+from feverline.sources.keyed import KeyedTable
 
 
 def combined_view(spark: SparkSession, data_dir: str, view_name: str = combine.VIEW_NAME) -> DataFrame:
@@ -43,12 +43,12 @@ def features_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_row_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the variant of the feature table that has several rows per week and lags that count rows."""
-    return row_offset_features(combine.combine(*histories(spark, data_dir)))
+    return row_offset_features(*histories(spark, data_dir))
 
 
 def lag_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often a row-offset lag comes from the row's own week, or from any week but the one it names."""
-    return quality.lag_leaks(combine.combine(*histories(spark, data_dir)))
+    return quality.lag_leaks(*histories(spark, data_dir))
 
 
 def features_incremental_update(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from feverline.plans.common import Outputs
 from feverline.reports import quality
 from feverline.sources import schemas
 from feverline.sources.exports import JsonExport, SortedCsvExport, StateCsvExport
-from feverline.sources.inputs import Inputs
+from feverline.sources.inputs import PANEL_TABLE, Inputs
 from feverline.study import KEYWORDS
 
 
@@ -32,14 +32,14 @@ def search_panel_build(
     as_of: date | None = None,
 ) -> DataFrame:
     """Replace the stored panel with the five years of one extract, by default the newest, and return it."""
-    inputs, table = Inputs(spark, data_dir), Outputs(spark, destination).table("search_panel")
+    inputs, table = Inputs(spark, data_dir), Outputs(spark, destination).table(PANEL_TABLE)
     jobs.rebuild_panel(inputs.search_series, inputs.region_map, table, keywords, as_of)
     return table.read().drop("as_of")
 
 
 def search_panel_update(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Extend the stored panel, which starts as the search history, with the newest extract's later weeks."""
-    inputs, table = Inputs(spark, data_dir), Outputs(spark, destination).table("search_panel")
+    inputs, table = Inputs(spark, data_dir), Outputs(spark, destination).table(PANEL_TABLE)
     jobs.adopt_history(table, inputs.search_history)
     jobs.update_panel(inputs.search_series, inputs.region_map, table)
     return table.read().drop("as_of")
@@ -47,14 +47,14 @@ def search_panel_update(spark: SparkSession, data_dir: str, destination: str | N
 
 def search_panel_catch_up(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Work through all extracts, oldest first, and return the panel with the extract that supplied each row."""
-    inputs, table = Inputs(spark, data_dir), Outputs(spark, destination).table("search_panel")
+    inputs, table = Inputs(spark, data_dir), Outputs(spark, destination).table(PANEL_TABLE)
     jobs.catch_up_panel(inputs.search_series, inputs.region_map, table)
     return table.read() if table.exists() else spark.createDataFrame([], f"{schemas.SEARCH_PANEL}, as_of date")
 
 
 def search_panel_backfill(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Add the late states and weeks that the update's single mark passed over, and return just those."""
-    inputs, table = Inputs(spark, data_dir), Outputs(spark, destination).table("search_panel")
+    inputs, table = Inputs(spark, data_dir), Outputs(spark, destination).table(PANEL_TABLE)
     jobs.adopt_history(table, inputs.search_history)
     return jobs.backfill_panel(inputs.search_series, inputs.region_map, table).drop("as_of")
 
@@ -62,7 +62,8 @@ def search_panel_backfill(spark: SparkSession, data_dir: str, destination: str |
 def search_panel_upsert(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Merge the newest extract into a panel by state and week, which corrects partial weeks and adds late ones."""
     inputs, table = Inputs(spark, data_dir), Outputs(spark, destination).table("merged_search_panel")
-    return jobs.upsert_panel(inputs.search_series, inputs.region_map, inputs.search_history, table)
+    jobs.upsert_panel(inputs.search_series, inputs.region_map, inputs.search_history, table)
+    return table.read()
 
 
 def search_files_recover(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from feverline.operators.surveillance import EpiweekRange
 from feverline.plans.common import Outputs
 from feverline.reports import illness
 from feverline.sources.exports import JsonExport
-from feverline.sources.inputs import Inputs
+from feverline.sources.inputs import SURVEILLANCE_TABLE, Inputs
 from feverline.study import FIRST_EPIWEEK, LAST_EPIWEEK
 
 
@@ -25,7 +25,7 @@ def surveillance_refresh(
 ) -> DataFrame:
     """Replace the stored surveillance table with the cleaned responses, and return the stored rows."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, destination)
-    table, quarantine = outputs.table("surveillance"), Quarantine(spark, outputs.path("quarantine"))
+    table, quarantine = outputs.table(SURVEILLANCE_TABLE), Quarantine(spark, outputs.path("quarantine"))
     weeks = EpiweekRange(first_epiweek, last_epiweek)
     refresh_surveillance(inputs.surveillance_responses, inputs.region_map, table, quarantine, weeks)
     return table.read()
@@ -34,10 +34,9 @@ def surveillance_refresh(
 def surveillance_upsert(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Merge the cleaned responses into the stored table, so that weeks which a failed request left out survive."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, destination)
-    table, quarantine = outputs.table("surveillance"), Quarantine(spark, outputs.path("quarantine"))
-    return upsert_surveillance(
-        inputs.surveillance_responses, inputs.region_map, inputs.surveillance_history, table, quarantine
-    )
+    table, quarantine = outputs.table(SURVEILLANCE_TABLE), Quarantine(spark, outputs.path("quarantine"))
+    upsert_surveillance(inputs.surveillance_responses, inputs.region_map, inputs.surveillance_history, table, quarantine)
+    return table.read()
 
 
 def surveillance_json_export(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

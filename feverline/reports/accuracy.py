@@ -12,7 +12,7 @@ from feverline.functions.labels import rule_name
 from feverline.functions.stats import error_measures, estimated_quantiles, rmse
 from feverline.models import backtest
 from feverline.models.backtest import MODEL_KEY
-from feverline.operators.features import lags_of, weekly_features, with_season, with_week_lags
+from feverline.operators.features import lags_of, weekly_features, with_season
 from feverline.operators.peaks import is_near_peak
 from feverline.study import DEFAULT_STUDY, Study
 
@@ -92,7 +92,7 @@ def versus_persistence(means: DataFrame, study: Study = DEFAULT_STUDY) -> DataFr
     features and need no join.
     """
     old_rates = lags_of([study.target], study)
-    features = weekly_features(with_week_lags(means, old_rates), study)
+    features = weekly_features(means, study, old_rates)
     naive = F.element_at(F.array(*old_rates), F.col("min_lag"))
     naive_rmse = rmse(F.pow(naive - F.col("actual"), 2))
     return (

@@ -65,10 +65,12 @@ def join_losses(surveillance: DataFrame, region_map: DataFrame, panel: DataFrame
     return tally(searches, "search_history").union(tally(rates, "surveillance_history"))
 
 
-def lag_leaks(combined: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+def lag_leaks(
+    surveillance: DataFrame, region_map: DataFrame, panel: DataFrame, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Per region and lag, how old the rows really are from which row-offset features take that lag."""
     sources = {f"source_week{lag}": ("week_start", lag) for lag in study.lags}
-    ages = row_offset_features(combined, study, sources).select(
+    ages = row_offset_features(surveillance, region_map, panel, study, sources).select(
         "region", F.posexplode(F.array(*(F.datediff("week_start", name) for name in sources))).alias("index", "age")
     )
     age, claimed = F.col("age"), 7 * F.col("lag")
@@ -119,5 +121,9 @@ def panel_gaps(panel: DataFrame, columns: Sequence[str] = KEYWORD_COLUMNS) -> Da
 def keyword_coverage(series: DataFrame) -> DataFrame:
     """Per keyword and week, the estimated number of states with any interest, and the newest extract that shows it."""
     states = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("state"), _SKETCH_BITS))
-    measurable = series.where(nan_to_null("value") > 0)
-    return measurable.groupBy("keyword", "date").agg(states.alias("states"), F.max("as_of").alias("last_as_of"))
+    return (
+        series.where(nan_to_null("value") > 0)
+        .groupBy("date", "keyword")
+        .agg(states.alias("states"), F.max("as_of").alias("last_as_of"))
+        .select("keyword", "date", "states", "last_as_of")
+    )

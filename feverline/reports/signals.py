@@ -48,7 +48,7 @@ def rank_terms(means: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
 
 
 def lead_correlations(means: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Per region and term, the correlation of the rate with the interest 0, 1, 2, ... weeks before; the best is marked."""
+    """Per region and term, the rate's correlation with the interest 0, 1, 2, ... weeks before, and the best lead."""
     leads = [
         F.struct(
             F.lit(term).alias("term"),
@@ -90,9 +90,11 @@ def state_correlations(
     surveillance: DataFrame, region_map: DataFrame, panel: DataFrame, columns: Sequence[str] = KEYWORD_COLUMNS
 ) -> DataFrame:
     """The correlation of each state's own searches for each keyword with the rate of its region."""
-    weeks = state_week_means(panel, columns).join(memberships(region_map), "state").join(weekly_rates(surveillance), REGION_WEEK)
     return (
-        weeks.unpivot(["region", "state", "wili"], list(columns), "keyword", "interest")
+        state_week_means(panel, columns)
+        .join(memberships(region_map), "state")
+        .join(weekly_rates(surveillance), REGION_WEEK)
+        .unpivot(["region", "state", "wili"], list(columns), "keyword", "interest")
         .where(all_present(["interest", "wili"]))
         .groupBy("region", "state", "keyword")
         .agg(*correlation_measures("interest", "wili"))

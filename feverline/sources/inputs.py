@@ -6,13 +6,22 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feverline.sources import schemas
+from feverline.sources.store import StoredTable
+
+# The names under which jobs store the two tables that every analysis starts from.
+SURVEILLANCE_TABLE = "surveillance"
+PANEL_TABLE = "search_panel"
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads ``<folder>/<table>.parquet`` with the table's declared schema, as a batch or as a file stream."""
+    """Reads ``<folder>/<table>.parquet`` with the table's declared schema, as a batch or as a file stream.
+
+    Once a job has stored a surveillance table or a search panel in the folder itself, that is the history.
+    """
 
     spark: SparkSession
     folder: str
@@ -50,7 +59,7 @@ class Inputs:
     @property
     def surveillance_history(self) -> DataFrame:
         """The clean surveillance table that earlier runs left, one row per region and week."""
-        return self.read("surveillance_history")
+        return self._history("surveillance_history", SURVEILLANCE_TABLE)
 
     @property
     def search_series(self) -> DataFrame:
@@ -60,9 +69,13 @@ class Inputs:
     @property
     def search_history(self) -> DataFrame:
         """The search panel that earlier runs left."""
-        return self.read("search_history")
+        return self._history("search_history", PANEL_TABLE)
 
     @property
     def search_files(self) -> DataFrame:
         """Per-state CSV files that a stopped run left, one row per file."""
         return self.read("search_files")
+
+    def _history(self, table: str, stored_name: str) -> DataFrame:
+        stored = StoredTable(self.spark, f"{self.folder}/{stored_name}")
+        return stored.read().to(StructType.fromDDL(schemas.TABLES[table])) if stored.exists() else self.read(table)

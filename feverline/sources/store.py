@@ -18,10 +18,8 @@ import logging
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feverline.sources.folders import Folder
@@ -101,13 +99,13 @@ class StoredTable:
         before = self._current()
         self._commit(before, {BASE: self._write(rows)}, rows.schema)
 
-    def append(self, rows: DataFrame, part: str | None = None) -> str:
-        """Add ``rows`` as a new part, or in place of the part of that name, and return the part's name."""
+    def append(self, rows: DataFrame, part: str | None = None) -> DataFrame:
+        """Add ``rows`` as a new part, or in place of the part of that name, and return them as stored."""
         before = self._current()
         schema = self._widened(before, rows.schema)
         folder = self._write(rows)
         self._commit(before, {**before.parts, part or folder: folder}, schema)
-        return part or folder
+        return self.read([part or folder])
 
     def replace_parts(
         self, rows: DataFrame, part: Column, order: Sequence[str] = (), retire: Collection[str] = ()
@@ -162,52 +160,3 @@ class StoredTable:
     def _commit(self, before: _Version, parts: Mapping[str, str], schema: StructType) -> None:
         pointer = json.dumps({"parts": parts, "schema": schema.jsonValue()})
         self._versions.create_text(f"{before.number + 1:08d}.json", pointer)
-
-
-class KeyedTable:
-    """A stored table with one row per key, in which an update writes only the rows that changed.
-
-    Readers lay the changes over the base. After ``max_changes`` updates the next one folds them into a new base.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 16) -> None:
-        self.key = list(key)
-        self.max_changes = max_changes
-        self.files = StoredTable(spark, path)
-
-    def exists(self) -> bool:
-        return self.files.exists()
-
-    def replace(self, rows: DataFrame) -> None:
-        self.files.replace(rows.withColumn("_removed", F.lit(False)))
-
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """In one step, put ``rows`` in place of the stored rows with their keys and drop the keys in ``removed``."""
-        if not self.exists():
-            self.replace(rows)
-            return
-        if len(self.files.parts()) > self.max_changes:
-            self.replace(self.read())
-        changes = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
-            removals = removed.select(*self.key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self.files.append(changes)
-
-    def read(self, schema_if_missing: str | None = None) -> DataFrame:
-        """The current rows. Given a schema, a table that has never been written reads as empty."""
-        if schema_if_missing and not self.exists():
-            return self.files.spark.createDataFrame([], schema_if_missing)
-        rows = self.files.read([BASE])
-        if updates := [name for name in self.files.parts() if name != BASE]:
-            numbered = (self.files.read([name]).withColumn("_turn", F.lit(turn)) for turn, name in enumerate(updates))
-            values = F.struct(*(name for name in rows.columns if name not in self.key))
-            latest = (
-                reduce(DataFrame.union, numbered)
-                .groupBy(*self.key)
-                .agg(F.max_by(values, "_turn").alias("latest"))
-                .select(*self.key, "latest.*")
-            )
-            untouched = rows.join(self.files.read(updates), self.key, "left_anti")
-            rows = untouched.unionByName(latest.where(~F.col("_removed"))).select(rows.columns)
-        return rows.drop("_removed")

@@ -1,6 +1,6 @@
 """Restartable streams that keep stored tables current as files land.
 
-Revisions and repeated fetches arrive years late and must still count, so no stream has a watermark. State of a fixed
-size per key lives in Spark's state store; state that grows with the input lives in Parquet, in a ``Ledger``. A
-micro-batch rewrites only the results that it touches, and a replay after a stop replaces its own earlier output.
+Revisions and repeated fetches arrive years late and must still count, so no stream has a watermark. State that the
+calendar bounds for each key lives in Spark's state store; state that grows with the input lives in Parquet tables.
+A micro-batch writes only the results that it touches, and replaying it after a stop gives the same tables.
 """

@@ -7,35 +7,29 @@ from pyspark.sql import functions as F
 
 from feverline.operators.combine import REGION_WEEK, VIEW_KEYWORDS, regional_searches, weekly_rates
 from feverline.sources.store import StoredTable
-from feverline.streaming.runner import Ledger, drain
-
-_COMBINED = ", ".join(
-    ["region bigint, week_start date, wili double", *(f"{name} double" for name in VIEW_KEYWORDS), "state string"]
-)
+from feverline.streaming.runner import drain, earlier_batches
 
 
 def keep_combined(surveillance: DataFrame, region_map: DataFrame, panel: DataFrame, folder: str) -> DataFrame:
     """Append each pair of a rate and a search row in the batch that brings the later of the two; return all pairs.
 
-    Either side may wait for years, so a stream-stream join would hold both tables whole in executor state. Here they
-    rest in Parquet, and a batch reads back only the weeks that it touches.
+    Either side may wait for years, so a stream-stream join would hold both tables whole in executor state, and
+    could not split a hot key. Here they rest in Parquet, and a batch reads back only the weeks that it touches.
     """
     spark = region_map.sparkSession
-    table = StoredTable(spark, f"{folder}/combined")
-    rates, searches = (Ledger(spark, f"{folder}/{side}", "week_start") for side in ("rates", "searches"))
+    table, rates, searches = (StoredTable(spark, f"{folder}/{name}") for name in ("combined", "rates", "searches"))
 
     def pair(batch: DataFrame, name: str) -> None:
-        new_rates = rates.add(weekly_rates(batch.where(F.col("is_rate"))), name)
-        new_searches = searches.add(regional_searches(batch.where(~F.col("is_rate")), region_map), name)
+        new_rates = rates.append(weekly_rates(batch.where(F.col("is_rate"))), name)
+        new_searches = searches.append(regional_searches(batch.where(~F.col("is_rate")), region_map), name)
         pairs = new_rates.join(new_searches, REGION_WEEK)
-        if (old_rates := rates.before(name, new_searches)) is not None:
+        if (old_rates := earlier_batches(rates, name, new_searches)) is not None:
             pairs = pairs.union(old_rates.join(new_searches, REGION_WEEK))
-        if (old_searches := searches.before(name, new_rates)) is not None:
+        if (old_searches := earlier_batches(searches, name, new_rates)) is not None:
             pairs = pairs.union(new_rates.join(old_searches, REGION_WEEK))
         table.append(pairs, name)
 
     both = surveillance.select(*REGION_WEEK, "wili", F.lit(True).alias("is_rate")).unionByName(
         panel.select("state", "date", *VIEW_KEYWORDS, F.lit(False).alias("is_rate")), allowMissingColumns=True
     )
-    drain(both, folder, pair)
-    return table.read() if table.exists() else spark.createDataFrame([], _COMBINED)
+    return drain(both, folder, pair, table)

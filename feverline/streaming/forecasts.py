@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feverline.functions.columns import all_present
 from feverline.models.fitting import linear_score
 from feverline.models.forecast import service_model
 from feverline.operators.combine import REGION_WEEK, regional_searches
-from feverline.operators.features import with_week_lags
-from feverline.sources.store import KeyedTable, StoredTable
-from feverline.streaming.runner import Ledger, drain
-from feverline.study import DEFAULT_STUDY, Study, lag_column
-
-_FORECASTS = "region bigint, week_start date, predicted double"
+from feverline.operators.features import a_week_later, lags_of_moved
+from feverline.sources.keyed import KeyedTable
+from feverline.sources.store import StoredTable
+from feverline.streaming.runner import drain, earlier_batches
+from feverline.study import DEFAULT_STUDY, Study
 
 
 def ensure_model(features: DataFrame, model: StoredTable, study: Study = DEFAULT_STUDY) -> None:
@@ -28,40 +26,34 @@ def keep_forecasts(
 ) -> DataFrame:
     """Keep a forecast for every week whose preceding weeks have been searched, and return the forecasts.
 
-    Sums and counts are remembered per region and week, so a late row corrects the few forecasts that it feeds.
-    Without a model the stream is left unread.
+    Each batch stores its sums and counts per region and week, so a late row corrects the few forecasts that it
+    feeds. Without a model the stream is left unread.
     """
     spark = region_map.sparkSession
-    table = KeyedTable(spark, f"{folder}/forecasts", REGION_WEEK)
     fitted = model.read().first()
     if fitted is None:
-        return table.read(_FORECASTS)
+        return spark.createDataFrame([], "region bigint, week_start date, predicted double")
     if fitted.features != study.features:
         raise ValueError(f"The model in {model.path} was fitted on other features: {fitted.features}")
+    table, totals = KeyedTable(spark, f"{folder}/forecasts", REGION_WEEK), StoredTable(spark, f"{folder}/totals")
 
-    totals = {f"{total.__name__}_{term}": total(term) for term in study.terms for total in (F.sum, F.count)}
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(REGION_WEEK).agg(*(F.sum(name).alias(name) for name in totals))
+    def refresh(batch: DataFrame, name: str) -> None:
+        weeks = totals.append(_totals(regional_searches(batch, region_map, study.terms), study), name)
+        if (earlier := earlier_batches(totals, name, weeks, margin_days=7 * (study.max_lag - 1))) is not None:
+            weeks = weeks.unionByName(earlier.join(weeks, "region", "left_semi"))
+        examples = lags_of_moved(a_week_later(_means(weeks, study)), ["region"], study)
+        with_model = examples.withColumns({"intercept": F.lit(fitted.intercept), "slopes": F.lit(fitted.slopes)})
+        table.upsert(with_model.select(*REGION_WEEK, linear_score(study.features).alias("predicted")))
 
-    ledger = Ledger(spark, f"{folder}/totals", "week_start", add_up)
+    return drain(panel.select("state", "date", *study.terms), folder, refresh, table)
 
-    def refresh(batch: DataFrame, name: str) -> None:
-        searches = regional_searches(batch, region_map, study.terms)
-        fresh = searches.groupBy(REGION_WEEK).agg(*(total.alias(column) for column, total in totals.items()))
-        weeks = ledger.absorb(fresh, name, ["region"], margin_days=7 * (study.max_lag - 1))
-        examples = _coming_weeks(weeks, study).withColumns(
-            {"intercept": F.lit(fitted.intercept), "slopes": F.lit(fitted.slopes)}
-        )
-        table.upsert(examples.select(*REGION_WEEK, linear_score(study.features).alias("predicted")))
 
-    drain(panel.select("state", "date", *study.terms), folder, refresh)
-    return table.read(_FORECASTS)
+def _totals(searches: DataFrame, study: Study) -> DataFrame:
+    sums = (F.sum(term).alias(f"{term}_sum") for term in study.terms)
+    counts = (F.count(term).alias(f"{term}_count") for term in study.terms)
+    return searches.groupBy(REGION_WEEK).agg(*sums, *counts)
 
 
-def _coming_weeks(totals: DataFrame, study: Study) -> DataFrame:
-    """The week after each searched week, where it has all its lags."""
-    means = (F.try_divide(f"sum_{term}", f"count_{term}").alias(term) for term in study.terms)
-    moved = totals.select("region", F.date_add("week_start", 7).alias("week_start"), *means)
-    lags = {lag_column(term, lag): (term, lag - 1) for lag in study.lags for term in study.terms}
-    return with_week_lags(moved, lags).where(all_present(study.features))
+def _means(totals: DataFrame, study: Study) -> DataFrame:
+    means = (F.try_divide(F.sum(f"{term}_sum"), F.sum(f"{term}_count")).alias(term) for term in study.terms)
+    return totals.groupBy(REGION_WEEK).agg(*means)

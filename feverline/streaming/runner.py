@@ -1,23 +1,25 @@
-"""Running a stream until its input is used up, and remembering what it has seen."""
+"""Running a stream until its input is used up."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feverline.sources.keyed import KeyedTable
 from feverline.sources.store import StoredTable
 
-Reduction = Callable[[DataFrame], DataFrame]
+# Takes a micro-batch, and a name for it that stays the same if the batch is replayed.
+BatchHandler = Callable[[DataFrame, str], None]
 
 
-def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, str], None]) -> None:
-    """Pass each micro-batch that has not been handled yet to ``handle``, then stop.
+def drain(stream: DataFrame, folder: str, handle: BatchHandler, table: StoredTable | KeyedTable) -> DataFrame:
+    """Pass each micro-batch that has not been handled yet to ``handle``, stop, and read the ``table`` that it keeps.
 
-    ``handle`` also gets a name for the batch that stays the same if the batch is replayed. The stream's position is
-    kept in ``folder``, beside the tables that depend on those names.
+    The stream's position is kept in ``folder``, beside the tables that depend on it. If no file has landed yet, an
+    empty batch gives the table its columns.
     """
     query = (
         stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
@@ -30,48 +32,21 @@ def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, str], Non
         query.awaitTermination()
     finally:
         query.stop()
+    if not table.exists():
+        handle(stream.sparkSession.createDataFrame([], stream.schema), "empty")
+    return table.read()
 
 
-class Ledger:
-    """The reduced rows that a stream has seen, one part per micro-batch.
+def earlier_batches(table: StoredTable, batch: str, near: DataFrame, margin_days: int = 0) -> DataFrame | None:
+    """What other batches stored in ``table`` for the weeks that ``near`` spans; None if there can be nothing.
 
-    ``merge`` reduces rows from several batches to what a single batch would have left. Lookups are bounded by the
-    date column ``day``, which lets Parquet skip the files of other weeks.
+    The range of weeks reaches the scan, so Parquet skips the files of batches that brought other weeks.
     """
-
-    def __init__(
-        self, spark: SparkSession, path: str, day: str, merge: Reduction = lambda rows: rows, max_parts: int = 64
-    ) -> None:
-        self.table = StoredTable(spark, path)
-        self.day = day
-        self.merge = merge
-        self.max_parts = max_parts
-
-    def add(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Store a batch's rows and return them as stored. Once there are many earlier parts, they become one."""
-        earlier = self._parts_before(batch)
-        if len(earlier) >= self.max_parts:
-            self.table.replace(self.merge(self.table.read(earlier)).sortWithinPartitions(self.day))
-        return self.table.read([self.table.append(rows, batch)])
-
-    def before(self, batch: str, near: DataFrame, margin_days: int = 0) -> DataFrame | None:
-        """The rows of earlier batches in the range of days that ``near`` spans; None if there can be none."""
-        earlier = self._parts_before(batch)
-        if not earlier:
-            return None
-        first, last = near.agg(F.min(self.day), F.max(self.day)).first()
-        if first is None:
-            return None
-        margin = timedelta(margin_days)
-        return self.table.read(earlier).where(F.col(self.day).between(first - margin, last + margin))
-
-    def absorb(self, rows: DataFrame, batch: str, key: Sequence[str], margin_days: int = 0) -> DataFrame:
-        """Store a batch's rows, and return all that is now known about the keys and days that they touch."""
-        fresh = self.add(rows, batch)
-        earlier = self.before(batch, fresh, margin_days)
-        if earlier is None:
-            return fresh
-        return self.merge(fresh.unionByName(earlier.join(fresh.select(*key).distinct(), list(key), "left_semi")))
-
-    def _parts_before(self, batch: str) -> list[str]:
-        return [name for name in self.table.parts() if name != batch]
+    earlier = [name for name in table.parts() if name != batch]
+    if not earlier:
+        return None
+    first, last = near.agg(F.min("week_start"), F.max("week_start")).first()
+    if first is None:
+        return None
+    margin = timedelta(margin_days)
+    return table.read(earlier).where(F.col("week_start").between(first - margin, last + margin))

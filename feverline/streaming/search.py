@@ -4,29 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import nan_to_null
 from feverline.functions.weeks import week_number
 from feverline.jobs.search import adopt_history
 from feverline.operators import panel
+from feverline.operators.combine import REGION_WEEK
 from feverline.operators.regions import in_mapped_states, memberships
-from feverline.operators.selection import latest_per_key
-from feverline.operators.series import in_scope, last_attempts
+from feverline.operators.series import in_scope, last_attempts, pivot_attempts, unpivot_keywords
 from feverline.session import cached
-from feverline.sources.store import BASE, KeyedTable, StoredTable
-from feverline.streaming.runner import Ledger, drain
-from feverline.study import SYMPTOM_KEYWORDS
+from feverline.sources.keyed import KeyedTable
+from feverline.sources.store import BASE, StoredTable
+from feverline.streaming.runner import drain
+from feverline.study import SYMPTOM_KEYWORDS, keyword_column
 
 _EXTRACT_PART = "extract-"
-_RECENCY = ["as_of", "fetch_id"]
+_EXTRACT_STATE = ["as_of", "state"]
+_FETCH_BLOCK = [*_EXTRACT_STATE, "keyword", "fetch_id", "block"]
 _WEEK_SETS = ["points", "null_points", "partial_points"]
-_INTEREST = "region bigint, week_start date, keyword string, states bigint, interest double"
-_PROGRESS = (
-    "as_of date, state string, fetches bigint, keywords bigint, "
-    "points bigint, null_points bigint, partial_points bigint, last_date timestamp_ntz"
-)
 
 
 def append_new_weeks(series: DataFrame, region_map: DataFrame, history: DataFrame, folder: str) -> DataFrame:
@@ -52,26 +49,38 @@ def append_new_weeks(series: DataFrame, region_map: DataFrame, history: DataFram
         weeks = panel.extract_panels(points.read(_parts_from(points, oldest)), region_map)
         table.replace_parts(weeks, part, retire=redone)
 
-    drain(in_scope(series).where(panel.is_after(panel.high_water_mark(table.read([BASE])))), folder, settle)
-    return table.read()
+    beyond_history = in_scope(series).where(panel.is_after(panel.high_water_mark(table.read([BASE]))))
+    return drain(beyond_history, folder, settle, table)
 
 
 def keep_regional_interest(
     series: DataFrame, region_map: DataFrame, folder: str, keywords: Sequence[str] = SYMPTOM_KEYWORDS
 ) -> DataFrame:
-    """Keep the mean of the states' newest values per region, week and keyword current, and return the means."""
-    spark, key = region_map.sparkSession, ["region", "week_start", "keyword"]
-    table = KeyedTable(spark, f"{folder}/interest", key)
-    ledger = Ledger(spark, f"{folder}/values", "week_start", lambda rows: latest_per_key(rows, ["state", *key], _RECENCY))
+    """Keep the mean of the states' newest values per region, week and keyword current, and return the means.
 
-    def refresh(batch: DataFrame, name: str) -> None:
-        newest = latest_per_key(batch, ["state", "week_start", "keyword"], _RECENCY)
-        values = ledger.absorb(newest.join(memberships(region_map), "state"), name, key)
-        table.upsert(values.groupBy(key).agg(F.count("*").alias("states"), F.avg("value").alias("interest")))
+    Each state's newest values are stored with the extract and fetch that they came from, so that a late fetch cannot
+    replace a newer one.
+    """
+    spark, columns = region_map.sparkSession, [keyword_column(keyword) for keyword in keywords]
+    table = KeyedTable(spark, f"{folder}/interest", [*REGION_WEEK, "keyword"])
+    values = KeyedTable(spark, f"{folder}/values", [*REGION_WEEK, "state"])
+    dated = [F.when(F.col(name)["value"].isNotNull(), F.struct("as_of", f"{name}.*")).alias(name) for name in columns]
+    means = [
+        F.struct(F.count(f"{name}.value").alias("states"), F.avg(f"{name}.value").alias("interest")).alias(name)
+        for name in columns
+    ]
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(values.key).agg(*(F.max(name).alias(name) for name in columns))
+
+    def refresh(batch: DataFrame, _: str) -> None:
+        fetched = pivot_attempts(batch, keywords).join(memberships(region_map), "state")
+        current = values.merge(panel.with_week(fetched).select(*values.key, *dated), newest, REGION_WEEK)
+        interest = unpivot_keywords(current.groupBy(REGION_WEEK).agg(*means), REGION_WEEK, keywords)
+        table.upsert(interest.where(F.col("states") > 0))
 
     measured = series.where(F.col("keyword").isin(*keywords) & nan_to_null("value").isNotNull())
-    drain(panel.with_week(measured).drop("date", "is_partial"), folder, refresh)
-    return table.read(_INTEREST)
+    return drain(measured.drop("is_partial"), folder, refresh, table)
 
 
 def monitor_extracts(series: DataFrame, folder: str) -> DataFrame:
@@ -79,13 +88,12 @@ def monitor_extracts(series: DataFrame, folder: str) -> DataFrame:
 
     To count a row once however often it lands, a fetch's weeks are remembered as bits, 64 to a number.
     """
-    spark, key = series.sparkSession, ["as_of", "state"]
-    table = KeyedTable(spark, f"{folder}/progress", key)
-    ledger = Ledger(spark, f"{folder}/fetches", "as_of", _merge_week_sets)
+    table = KeyedTable(series.sparkSession, f"{folder}/progress", _EXTRACT_STATE)
+    fetches = KeyedTable(series.sparkSession, f"{folder}/fetches", _FETCH_BLOCK)
 
-    def refresh(batch: DataFrame, name: str) -> None:
-        fetches = ledger.absorb(_merge_week_sets(batch), name, key).groupBy(key)
-        progress = fetches.agg(
+    def refresh(batch: DataFrame, _: str) -> None:
+        seen = fetches.merge(batch, _merge_week_sets, _EXTRACT_STATE)
+        progress = seen.groupBy(_EXTRACT_STATE).agg(
             F.count_distinct("fetch_id").alias("fetches"),
             F.count_distinct("keyword").alias("keywords"),
             *(F.sum(F.bit_count(weeks)).alias(weeks) for weeks in _WEEK_SETS),
@@ -93,8 +101,7 @@ def monitor_extracts(series: DataFrame, folder: str) -> DataFrame:
         )
         table.upsert(progress)
 
-    drain(_as_week_sets(series), folder, refresh)
-    return table.read(_PROGRESS)
+    return drain(_as_week_sets(series), folder, refresh, table)
 
 
 def _parts_from(table: StoredTable, oldest: str) -> list[str]:
@@ -112,7 +119,7 @@ def _first_to_reach(points: DataFrame) -> DataFrame:
 
 def _as_week_sets(series: DataFrame) -> DataFrame:
     weeks = series.withColumn("week", week_number("date"))
-    bit: Column = F.expr("shiftleft(1L, pmod(week, 64))")
+    bit = F.expr("shiftleft(1L, pmod(week, 64))")
     return weeks.withColumns(
         {
             "block": F.shiftright("week", 6),
@@ -124,5 +131,5 @@ def _as_week_sets(series: DataFrame) -> DataFrame:
 
 
 def _merge_week_sets(rows: DataFrame) -> DataFrame:
-    blocks = rows.groupBy("as_of", "state", "keyword", "fetch_id", "block")
+    blocks = rows.groupBy(_FETCH_BLOCK)
     return blocks.agg(*(F.bit_or(weeks).alias(weeks) for weeks in _WEEK_SETS), F.max("date").alias("date"))

@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import all_present, nan_to_null
 from feverline.functions.parsing import region_id
-from feverline.functions.weeks import epiweek_start, season_start
+from feverline.functions.weeks import epiweek_start
 from feverline.jobs.surveillance import Quarantine, screened
-from feverline.operators import surveillance
 from feverline.operators.features import with_season
 from feverline.operators.regions import in_mapped_regions
-from feverline.operators.surveillance import KEY, PRECEDENCE
-from feverline.session import cached
-from feverline.sources import schemas
-from feverline.sources.store import KeyedTable
+from feverline.operators.selection import latest_per_key, with_columns_once
+from feverline.operators.surveillance import COLUMNS, KEY, PRECEDENCE
+from feverline.sources.keyed import REMOVED, KeyedTable
 from feverline.streaming.runner import drain
 
-_WEEKS_PER_SEASON = 53
-_LATEST = f"{schemas.SURVEILLANCE}, issue int, response_id bigint, place int"
-_PEAKS = "region bigint, season int, weeks int, peak double, peak_week date"
-
 
 def keep_latest_figures(responses: DataFrame, region_map: DataFrame, folder: str) -> DataFrame:
     """Merge streamed responses into a table of each region's and week's winning record, and return that table.
@@ -29,50 +25,44 @@ def keep_latest_figures(responses: DataFrame, region_map: DataFrame, folder: str
     Each stored row remembers the precedence of its record, so an older issue that arrives late cannot replace it.
     """
     spark = region_map.sparkSession
-    table = KeyedTable(spark, f"{folder}/surveillance", KEY)
-    quarantine = Quarantine(spark, f"{folder}/quarantine")
+    table, quarantine = KeyedTable(spark, f"{folder}/surveillance", KEY), Quarantine(spark, f"{folder}/quarantine")
 
     def merge(batch: DataFrame, name: str) -> None:
         with screened(batch, region_map, quarantine, load=name) as winners:
-            table.upsert(_outranking(winners, table.read()) if table.exists() else winners)
+            table.merge(winners, partial(latest_per_key, key=KEY, order=PRECEDENCE))
 
-    drain(responses, folder, merge)
-    return table.read(_LATEST).select(*surveillance.COLUMNS, "issue", "response_id")
+    return drain(responses, folder, merge, table).select(*COLUMNS, "issue", "response_id")
 
 
 def track_season_peaks(issues: DataFrame, region_map: DataFrame, folder: str) -> DataFrame:
     """Keep each region's peak rate per season current under streamed records, and return the peaks.
 
-    A revision can lower a peak, so a season's state is the newest rate of each of its weeks: a fixed number of slots.
+    A revision can lower a peak, so a season's state is the set of its reports. Copies collapse before the shuffle,
+    which leaves at most one report for each of the season's weeks and each week of publication.
     """
     table = KeyedTable(region_map.sparkSession, f"{folder}/peaks", ["region", "season"])
     decoded = {"region": region_id("region"), "week_start": epiweek_start("epiweek")}
-    records = with_season(issues.withColumns(decoded).where(all_present(decoded))).withColumns(
-        {"slot": (F.datediff("week_start", season_start("season")) / 7).cast("int"), "wili": nan_to_null("wili")}
-    )
-    slots = (F.max_by("wili", F.when(F.col("slot") == slot, F.col("issue"))) for slot in range(_WEEKS_PER_SEASON))
-    seasons = records.groupBy("region", "season").agg(F.array(*slots).alias("rates"))
+    records = with_season(with_columns_once(issues, decoded).where(all_present(decoded)))
+    report = F.struct("week_start", "issue", nan_to_null("wili").alias("wili"))
+    seasons = records.groupBy("region", "season").agg(F.collect_set(report).alias("reports"))
 
     def store(changed: DataFrame, _: str) -> None:
-        with cached(in_mapped_regions(changed, region_map).select("region", "season", *_peak_measures())) as peaks:
-            table.upsert(peaks.where(F.col("weeks") > 0), removed=peaks.where(F.col("weeks") == 0))
+        table.upsert(_peaks(in_mapped_regions(changed, region_map)).withColumn(REMOVED, F.col("weeks") == 0))
 
-    drain(seasons, folder, store)
-    return table.read(_PEAKS)
+    return drain(seasons, folder, store, table)
 
 
-def _outranking(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming rows whose week is new, or whose record takes precedence over the stored one."""
-    held = stored.join(incoming, KEY, "left_semi").select(*KEY, F.struct(*PRECEDENCE).alias("held"))
-    wins = F.col("held").isNull() | (F.struct(*PRECEDENCE) > F.col("held"))
-    return incoming.join(held, KEY, "left").where(wins).select(incoming.columns)
+def _peaks(seasons: DataFrame) -> DataFrame:
+    """The number of weeks whose newest report has a rate, the greatest of those rates, and its earliest week."""
 
+    def is_current(report: Column, place: Column) -> Column:
+        is_superseded = F.get("reports", place + 1)["week_start"].eqNullSafe(report["week_start"])
+        return ~is_superseded & report["wili"].isNotNull()
 
-def _peak_measures() -> list[Column]:
-    peak = F.array_max("rates")
-    weeks_in = (F.array_position("rates", peak) - 1).cast("int")
-    return [
-        F.size(F.array_compact("rates")).alias("weeks"),
-        peak.alias("peak"),
-        F.date_add(season_start("season"), 7 * weeks_in).alias("peak_week"),
-    ]
+    peak = F.array_max("current.wili")
+    peak_week = F.get("current.week_start", (F.array_position("current.wili", peak) - 1).cast("int"))
+    return (
+        seasons.withColumn("reports", F.sort_array("reports"))
+        .withColumn("current", F.filter("reports", is_current))
+        .select("region", "season", F.size("current").alias("weeks"), peak.alias("peak"), peak_week.alias("peak_week"))
+    )

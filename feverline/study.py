@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 # The tracked search keywords, spelt as in the extracts: five symptom terms, then three food-delivery controls.
@@ -25,8 +26,8 @@ PEAK_MARGIN_DAYS = 14
 
 
 def keyword_column(keyword: str) -> str:
-    """Name of the panel column that holds a keyword."""
-    return keyword.replace(" ", "_")
+    """Name of the panel column that holds a keyword: spaces and punctuation become underscores."""
+    return re.sub(r"\W", "_", keyword)
 
 
 def mean_column(series: str) -> str:

@@ -16,6 +16,9 @@ STATEMENTS = {
     if (statement := getattr(import_module(f"{plan.__module__}_sql"), name.upper(), None))
 }
 
+# Seconds to wait for the rows of one plan.
+PATIENCE = 300
+
 # The odd tables are read as large ones would be, with every join that has no proven bound shuffled.
 SETTINGS = {"odd_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1"}}
 
@@ -42,13 +45,13 @@ def results(request, spark):
 def test_plan_matches_its_sql(results, request, name, data):
     expected = run_sql(STATEMENTS[name], request.getfixturevalue(data))
     assert len(expected) > 0
-    assert_same_rows(results[name, data].result(), expected)
+    assert_same_rows(results[name, data].result(PATIENCE), expected)
 
 
 @pytest.mark.parametrize("data", ["empty_dir"])
 @pytest.mark.parametrize("name", [name for name in PLANS if name not in ("surveillance_refresh", "weekly_refresh")])
 def test_empty_tables_give_no_rows_but_columns(results, name, data):
-    rows = results[name, data].result()
+    rows = results[name, data].result(PATIENCE)
     assert rows.num_rows == 0
     assert rows.num_columns > 0
     assert not any(pa.types.is_null(column.type) for column in rows.columns)
