@@ -53,7 +53,8 @@ def plan_grid(features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
 
     def size_of(name: str, is_training: bool) -> Iterator[Column]:
         members = F.filter("seasons", lambda entry: (entry["season"] < F.col("season_cutoff")) == is_training)
-        yield F.aggregate(members, F.lit(0).cast("long"), lambda rows, entry: rows + entry["count"]).alias(f"{name}_rows")
+        rows = F.aggregate(members, F.lit(0).cast("long"), lambda total, entry: total + entry["count"])
+        yield rows.alias(f"{name}_rows")
         yield F.size(members).alias(f"{name}_seasons")
 
     used = F.filter(F.lit(study.features), lambda name: feature_lag(name) >= F.col("min_lag"))
@@ -82,8 +83,9 @@ def fit_grid(features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
                 model = least_squares(train, study.positions_from(lag))
                 yield model_row(model, timeline.since(cutoff), min_lag=lag, r2_model=model.r_squared(test), **shared)
 
-    schema = f"season_cutoff int, min_lag int, train_rows bigint, r2_model double, spreads array<double>, {MODEL_COLUMNS}"
-    return _with_rule_names(fit_pooled(features, [*study.features, study.label], solve, schema), study)
+    labels = "season_cutoff int, min_lag int, train_rows bigint, r2_model double, spreads array<double>"
+    models = fit_pooled(features, [*study.features, study.label], solve, f"{labels}, {MODEL_COLUMNS}")
+    return _with_rule_names(models, study)
 
 
 def predictions(

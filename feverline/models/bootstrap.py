@@ -79,7 +79,7 @@ def _resampled_sums(regions: DataFrame, resamples: int, seed: int) -> DataFrame:
         return pa.table(labels | dict(zip(_SUMS, sums.T)))
 
     block = ["season_cutoff", "block"]
-    sizes = regions.groupBy(block).count()
-    shares = sizes.groupBy("season_cutoff").applyInArrow(share_out, "season_cutoff int, block bigint, draws array<bigint>")
+    sizes = regions.groupBy(block).count().groupBy("season_cutoff")
+    shares = sizes.applyInArrow(share_out, "season_cutoff int, block bigint, draws array<bigint>")
     schema = "season_cutoff int, resample bigint, n double, stale_error double, recent_error double"
     return regions.groupBy(block).cogroup(shares.groupBy(block)).applyInArrow(draw, schema)

@@ -1,27 +1,25 @@
-"""Grouping regions by the shape of their yearly illness curve.
-
-This is k-means as a short loop of aggregations. Spark's own k-means draws its first centres by partition, so its
-result changes with the layout of the files; here they are drawn by a hash of the region.
-"""
+"""Grouping regions by the shape of their yearly illness curve, with k-means."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import nan_to_null
 from feverline.session import checkpointed
 
 CLUSTERS = 4
+REGIONS_PER_TASK = 200_000
 
-# The loop ends once no more than this share of the regions would still change cluster.
-SETTLED_SHARE = 0.005
-MAX_PASSES = 200
+# A start from which k-means ends with an empty cluster is given up for another, at most this many times.
+MAX_STARTS = 20
 
 _MONTHS = range(1, 13)
 
-Centres = list[list[float]]
-
 
 def monthly_profiles(surveillance: DataFrame) -> DataFrame:
     """Each region's mean rate per calendar month, divided by the average of the twelve; all twelve are needed."""
@@ -40,51 +38,34 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
 
     No cluster is empty, so there are fewer than ``clusters`` only if there are fewer distinct profiles.
     """
+    if clusters < 2:
+        raise ValueError(f"At least two clusters are needed, not {clusters}")
     profiles = checkpointed(profiles)
-    centres = _add_centres(profiles, [], clusters)
-    means = centres
-    for _ in range(MAX_PASSES):
-        found = _regroup(profiles, centres, means)
-        if len(found) < len(means):
-            centres = means = _add_centres(profiles, [row.mean for row in found], clusters)
-        elif means is not centres and sum(row.moved for row in found) <= SETTLED_SHARE * sum(row.n for row in found):
-            cluster = _nearest(centres)
-            distance = F.sqrt(F.get(_squared_distances(means), cluster))
-            return profiles.select("region", "weeks", cluster.alias("cluster"), distance.alias("distance"))
-        else:
-            centres, means = means, [row.mean for row in found]
-    raise ArithmeticError(f"The clusters did not settle in {MAX_PASSES} passes")
-
-
-def _regroup(profiles: DataFrame, old_centres: Centres, centres: Centres) -> list:
-    """One row per non-empty cluster around ``centres``: its size, its mean, and how many members it took over."""
-    assigned = profiles.select("profile", _nearest(centres).alias("cluster"), _nearest(old_centres).alias("old"))
-    mean = F.array(*(F.avg(F.col("profile")[month - 1]) for month in _MONTHS))
-    moved = F.count_if(F.col("cluster") != F.col("old"))
-    groups = assigned.groupBy("cluster").agg(F.count("*").alias("n"), mean.alias("mean"), moved.alias("moved"))
-    return sorted(groups.collect())
-
-
-def _add_centres(profiles: DataFrame, centres: Centres, wanted: int) -> Centres:
-    """Draw more centres as k-means++ does: with a chance proportional to the squared distance from those there are."""
-    while len(centres) < wanted:
-        weight = F.array_min(_squared_distances(centres)) if centres else F.lit(1.0)
-        uniform = (F.pmod(F.xxhash64("region", F.lit(len(centres))), F.lit(2**52)) + 0.5) / 2**52
-        drawn = profiles.where(weight > 0).orderBy(-F.log(uniform) / weight, "region").first()
-        if drawn is None:
-            break
-        centres = [*centres, drawn.profile]
-    return centres
+    regions, shapes = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
+    assigned = _by_k_means(profiles, regions, clusters) if shapes > clusters else _one_per_shape(profiles)
 
-
-def _squared_distances(centres: Centres) -> Column:
-    def from_profile(centre: Column) -> Column:
-        gaps = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
-        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
-
-    return F.transform(F.from_json(F.lit(repr(centres)), "array<array<double>>"), from_profile)
-
-
-def _nearest(centres: Centres) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    mean = F.array(*(F.avg(F.col("profile")[month - 1]) for month in _MONTHS))
+    centres = assigned.groupBy("cluster").agg(mean.alias("centre"))
+    squares = F.zip_with("profile", "centre", lambda own, shared: (own - shared) * (own - shared))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    # One row per cluster is broadcast.
+    with_centres = assigned.join(F.broadcast(centres), "cluster")
+    return with_centres.select("region", "weeks", "cluster", distance.alias("distance"))
+
+
+def _by_k_means(profiles: DataFrame, regions: int, clusters: int) -> DataFrame:
+    """K-means draws its first centres by position, so the rows get a layout that depends on the regions alone."""
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    laid_out = points.repartition(math.ceil(regions / REGIONS_PER_TASK), "region").sortWithinPartitions("region")
+    for seed in range(MAX_STARTS):
+        estimator = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=300, tol=1e-7, predictionCol="cluster")
+        model = estimator.fit(laid_out)
+        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+            return model.transform(points)
+    raise ArithmeticError(f"K-means left a cluster empty from each of {MAX_STARTS} starts")
+
+
+def _one_per_shape(profiles: DataFrame) -> DataFrame:
+    """With no more distinct profiles than clusters, each of those few is a cluster."""
+    shapes = profiles.agg(F.sort_array(F.collect_set("profile"))).scalar()
+    return profiles.withColumn("cluster", (F.array_position(shapes, F.col("profile")) - 1).cast("int"))

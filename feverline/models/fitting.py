@@ -71,7 +71,9 @@ def fit_pooled(
     )
 
 
-def fit_each(examples: DataFrame, place: Sequence[str], columns: Sequence[str], solve: Solver, schema: str) -> DataFrame:
+def fit_each(
+    examples: DataFrame, place: Sequence[str], columns: Sequence[str], solve: Solver, schema: str
+) -> DataFrame:
     """The rows that ``solve`` makes from each place's own seasons. A place has at most one example per week."""
     full_schema = StructType([*examples.select(*place).schema, *StructType.fromDDL(schema)])
     result_schema = to_arrow_schema(full_schema)

@@ -21,6 +21,7 @@ def forecast_weeks(
     """Each region's rate for 1 to ``max_lag`` weeks after the panel's latest week, wherever its searches allow.
 
     The model for ``horizon`` h is fitted on all features and uses only lags of h weeks or more, which are known.
+    Each of a region's recent weeks adds its share to the forecast; only the ``max_lag`` models are broadcast.
     """
 
     def solve(timeline: Timeline) -> Iterator[dict]:
@@ -36,7 +37,8 @@ def forecast_weeks(
     weeks = search_means(recent, region_map, study.terms).withColumn("age", F.datediff(latest, "week_start") / 7)
 
     first_slope = ((F.col("horizon") + F.col("age") - 1) * len(study.terms)).cast("int")
-    share = sum(F.get("slopes", first_slope + place) * F.col(mean_column(term)) for place, term in enumerate(study.terms))
+    means = (F.col(mean_column(term)) for term in study.terms)
+    share = sum(F.get("slopes", first_slope + place) * mean for place, mean in enumerate(means))
     return (
         weeks.join(F.broadcast(models.withColumn("age", F.explode("tested_on"))), "age")
         .groupBy("region", "horizon")

@@ -83,7 +83,8 @@ def forecast_peaks(means: DataFrame, observed_weeks: int = OBSERVED_WEEKS, study
     region's average peak and peak week in earlier seasons. Every season is forecast by ridge models of earlier
     seasons alone, so past rows are an honest backtest. ``actual_peak`` is the greatest rate so far.
     """
-    inputs = [f"{term}_{measure}" for term in study.terms for measure in ("level", "rise")] + ["usual_peak", "usual_week"]
+    searches = [f"{term}_{measure}" for term in study.terms for measure in ("level", "rise")]
+    inputs = [*searches, "usual_peak", "usual_week"]
     examples = _season_outlooks(means, observed_weeks, study).where(all_present(inputs))
 
     def solve(timeline: Timeline) -> Iterator[dict]:

@@ -51,6 +51,19 @@ FROM (
 
 TRAINING_WINDOW_SWEEP = f"{WITH_ROWS} SELECT * EXCLUDE (mae) FROM ({tested_models(_WINDOW_TRIALS)})"
 
+_CHOSEN_TRAINING = "SELECT [2021, 2022] AS model, x, y FROM rows WHERE season IN model"
+
+CHOSEN_SEASONS_BACKTEST = f"""
+{WITH_ROWS}
+SELECT season AS test_season, train_rows, count(*) AS test_rows, sqrt(avg(error * error)) AS rmse,
+       avg(abs(error)) AS mae
+FROM (
+    SELECT *, intercept + list_dot_product(x, slopes) - y AS error
+    FROM ({least_squares(_CHOSEN_TRAINING)}) JOIN rows ON season NOT IN model
+)
+GROUP BY ALL
+"""
+
 _TERM_CHOICES = [
     {"term": term, "kind": kind, "places": [place + 1 for place in DEFAULT_STUDY.positions_of(*terms)]}
     for term in TERMS
@@ -77,6 +90,37 @@ JOIN (SELECT season_cutoff, sqrt(avg(sq_error)) AS full_rmse FROM ({_ALL_LAGS})
 GROUP BY ALL
 """
 
+_INFLUENCE_TRIALS = f"""
+SELECT {{'season_cutoff': season_cutoff, 'left_out_season': left_out}} AS model,
+       season < season_cutoff AS is_training, x, y
+FROM ({CUTOFFS})
+JOIN (SELECT DISTINCT season AS left_out FROM rows) ON left_out < season_cutoff
+JOIN rows ON season <> left_out
+"""
+
+SEASON_INFLUENCE_BACKTEST = f"""
+{WITH_ROWS}
+SELECT * EXCLUDE (mae)
+FROM ({tested_models(_INFLUENCE_TRIALS)})
+JOIN (SELECT season_cutoff, sqrt(avg(sq_error)) AS full_rmse FROM ({_ALL_LAGS}) GROUP BY ALL) USING (season_cutoff)
+"""
+
+_AUTOREGRESSIVE_TRIALS = f"""
+SELECT {{'season_cutoff': season_cutoff, 'feature_set': unnest(['searches', 'illness', 'both'])}} AS model,
+       season < season_cutoff AS is_training, unnest([r.x, rates, r.x || rates]) AS x, y
+FROM (SELECT *, unnest((SELECT list(season_cutoff) FROM ({CUTOFFS}))) AS season_cutoff FROM rows) r
+"""
+
+AUTOREGRESSIVE_BACKTEST = f"""
+WITH rows AS MATERIALIZED (
+    SELECT e.region, e.week_start, season, x, y, list(wili ORDER BY age) AS rates
+    FROM (SELECT *, unnest([14, 21, 28]) AS age FROM ({examples_of(FEATURES_WEEKLY)})) e
+    JOIN surveillance_history h ON h.region = e.region AND h.week_start = e.week_start - age
+    GROUP BY e.region, e.week_start, season, x, y HAVING count({number("wili")}) = 3
+)
+SELECT * EXCLUDE (mae) FROM ({tested_models(_AUTOREGRESSIVE_TRIALS)})
+"""
+
 _CONTROL_TRIALS = f"""
 SELECT {{'season_cutoff': season_cutoff, 'feature_set': unnest(['terms', 'controls', 'both'])}} AS model,
        season < season_cutoff AS is_training, unnest([r.x, controls, r.x || controls]) AS x, y

@@ -18,7 +18,8 @@ def weekly_refresh(
     """Run the weekly cycle from landed responses and extracts to published predictions, and report on each model."""
     inputs, destinations = Inputs(spark, data_dir), weekly.Destinations.under(Outputs(spark, destination).folder)
     adopt_history(StoredTable(spark, destinations.search_panel), inputs.search_history)
-    weekly.run_weekly_cycle(inputs.surveillance_responses, inputs.search_series, inputs.region_map, destinations, run_id)
+    responses, series = inputs.surveillance_responses, inputs.search_series
+    weekly.run_weekly_cycle(responses, series, inputs.region_map, destinations, run_id)
     return weekly.cycle_report(spark, destinations)
 
 

@@ -50,6 +50,10 @@ UNION ALL
 SELECT * FROM ({SEARCH_PANEL_CATCH_UP}) WHERE date > {_MARK}
 """
 
+SEARCH_STATE_CSV_EXPORT = f"""
+SELECT * EXCLUDE (as_of) FROM ({EXTRACT_PANELS}) QUALIFY as_of = max(as_of) OVER (PARTITION BY state)
+"""
+
 SEARCH_PANEL_BACKFILL = f"""
 SELECT * FROM ({SEARCH_PANEL_BUILD}) p
 WHERE date <= {_MARK}
@@ -135,7 +139,9 @@ GROUP BY ALL HAVING last_delivered IS NULL OR last_delivered < {_NEWEST}
 """
 
 SEARCH_HISTORY_GAPS = f"""
-WITH spans AS (SELECT state, min(date)::DATE AS first_day, {_MARK}::DATE AS last_day FROM search_history GROUP BY state),
+WITH spans AS (
+    SELECT state, min(date)::DATE AS first_day, {_MARK}::DATE AS last_day FROM search_history GROUP BY state
+),
 weeks AS (SELECT *, unnest(generate_series(first_day, last_day, INTERVAL 7 DAY))::DATE AS week_start FROM spans),
 expected AS (SELECT *, unnest({list(KEYWORD_COLUMNS)}) AS keyword FROM weeks),
 missing AS (

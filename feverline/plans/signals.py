@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feverline.models import clusters
 from feverline.operators import peaks
 from feverline.plans.common import histories, means
-from feverline.reports import seasons, signals
+from feverline.reports import onsets, seasons, signals
 from feverline.sources.inputs import Inputs
 
 
@@ -58,6 +58,11 @@ def season_intensity_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.intensity_tracking(season_peaks(spark, data_dir))
 
 
+def season_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the week in which each winter wave sets in, per region, and how much earlier each term shows it."""
+    return onsets.season_onsets(means(spark, data_dir))
+
+
 def region_curve_clusters(spark: SparkSession, data_dir: str, groups: int = clusters.CLUSTERS) -> DataFrame:
     """Group the regions by the shape and timing of their yearly illness curve."""
     return clusters.cluster_profiles(clusters.monthly_profiles(Inputs(spark, data_dir).surveillance_history), groups)

@@ -90,3 +90,24 @@ SELECT region, term, count(*)::INTEGER AS seasons, {correlation("peak", "wili_pe
        first(peak ORDER BY round(wili_peak, 6), season) / nullif(max(peak), 0) AS mild_share
 FROM ({PAIRED_PEAKS}) GROUP BY ALL
 """
+
+SEASON_ONSETS = f"""
+WITH weeks AS MATERIALIZED (SELECT * FROM ({WEEKLY_SERIES}) WHERE value IS NOT NULL),
+summers AS (
+    SELECT region, year(week_start)::INTEGER AS season, series, avg(value) + 2 * stddev_samp(value) AS threshold
+    FROM weeks WHERE month(week_start) BETWEEN 6 AND 9 GROUP BY 1, 2, 3 HAVING count(*) >= 8
+),
+high AS (
+    SELECT region, season, series, week_start,
+           lead(week_start, 2) OVER (PARTITION BY region, season, series ORDER BY week_start) AS third
+    FROM weeks JOIN summers USING (region, season, series)
+    WHERE month(week_start) NOT BETWEEN 6 AND 9 AND round(value, 6) > round(threshold, 6)
+),
+onsets AS MATERIALIZED (
+    SELECT region, season, series, threshold, count(week_start)::INTEGER AS weeks_above,
+           min(week_start) FILTER (third = week_start + 14) AS onset_week
+    FROM summers LEFT JOIN high USING (region, season, series) GROUP BY ALL
+)
+SELECT o.*, ((w.onset_week - o.onset_week) / 7)::INTEGER AS lead_weeks
+FROM onsets o LEFT JOIN onsets w ON w.region = o.region AND w.season = o.season AND w.series = 'wili'
+"""

@@ -35,7 +35,8 @@ def surveillance_upsert(spark: SparkSession, data_dir: str, destination: str | N
     """Merge the cleaned responses into the stored table, so that weeks which a failed request left out survive."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, destination)
     table, quarantine = outputs.table(SURVEILLANCE_TABLE), Quarantine(spark, outputs.path("quarantine"))
-    upsert_surveillance(inputs.surveillance_responses, inputs.region_map, inputs.surveillance_history, table, quarantine)
+    history = inputs.surveillance_history
+    upsert_surveillance(inputs.surveillance_responses, inputs.region_map, history, table, quarantine)
     return table.read()
 
 

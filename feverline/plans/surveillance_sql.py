@@ -92,7 +92,9 @@ GROUP BY ALL
 
 SURVEILLANCE_REVISIONS = f"""
 WITH reports AS (SELECT DISTINCT * FROM surveillance_issues WHERE {number("wili")} IS NOT NULL),
-finals AS (SELECT region, epiweek, max(issue) AS last_issue, arg_max(wili, issue) AS last_wili FROM reports GROUP BY ALL)
+finals AS (
+    SELECT region, epiweek, max(issue) AS last_issue, arg_max(wili, issue) AS last_wili FROM reports GROUP BY ALL
+)
 SELECT lag, count(*) AS reports, count(*) FILTER (last_wili <> wili) AS changed, avg(last_wili - wili) AS mean_revision,
        avg(abs(last_wili - wili)) AS mean_abs_revision, max(abs(last_wili - wili)) AS max_abs_revision
 FROM reports JOIN finals USING (region, epiweek)

@@ -42,7 +42,8 @@ def error_slices(predictions: DataFrame, study: Study = DEFAULT_STUDY) -> DataFr
     return (
         cells.groupingSets(slices, *slices[0])
         .agg(n.alias("n"), F.sqrt(F.sum("squared") / n).alias("rmse"), (F.sum("absolute") / n).alias("mae"))
-        .select(*MODEL_KEY, name_or_all("region").alias("area"), name_or_all("season").alias("period"), "n", "rmse", "mae")
+        .withColumns({"area": name_or_all("region"), "period": name_or_all("season")})
+        .select(*MODEL_KEY, "area", "period", "n", "rmse", "mae")
     )
 
 

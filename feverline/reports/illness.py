@@ -45,7 +45,8 @@ def national_curve(surveillance: DataFrame) -> DataFrame:
 
 def weekly_bands(surveillance: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
     """Estimated quantiles of the regions' rates in each week, from sketches of fixed size."""
-    return _rated(surveillance).groupBy("week_start").agg(F.count("*").alias("n"), *estimated_quantiles("wili", percents))
+    weeks = _rated(surveillance).groupBy("week_start")
+    return weeks.agg(F.count("*").alias("n"), *estimated_quantiles("wili", percents))
 
 
 def _rated(surveillance: DataFrame) -> DataFrame:

@@ -106,7 +106,8 @@ def panel_gaps(panel: DataFrame, columns: Sequence[str] = KEYWORD_COLUMNS) -> Da
         return F.struct((earlier + 1).alias("first"), (later - 1).alias("last"))
 
     in_order = F.sort_array("filled")
-    runs = F.zip_with(F.array_prepend(in_order, F.col("start") - 1), F.array_append(in_order, F.col("end") + 1), between)
+    before, after = F.array_prepend(in_order, F.col("start") - 1), F.array_append(in_order, F.col("end") + 1)
+    runs = F.zip_with(before, after, between)
     gaps = series.select("state", "keyword", "end", F.inline(F.filter(runs, lambda run: run["first"] <= run["last"])))
     return gaps.select(
         "state",

@@ -29,7 +29,7 @@ def lead_times(peaks: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
 
 
 def intensity_tracking(peaks: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Per region and term, whether search peaks follow the severity of seasons, and how high they stay in the mildest."""
+    """Per region and term, whether search peaks follow a season's severity, and how high they are in the mildest."""
     mildest = F.min(F.struct(at_decimals("illness.peak", 6), "season", "peak"))
     return (
         _beside_illness(peaks, study)
