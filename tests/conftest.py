@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from feverline.session import build_session
+from feverline.sources.inputs import Inputs
+from feverline.sources.store import StoredTable
 from tests import made_up
 
 pytest.register_assert_rewrite("tests.compare")
@@ -43,3 +45,19 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def odd(spark, odd_dir):
+    return Inputs(spark, odd_dir)
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    return StoredTable(spark, tmp_path / "table")
+
+
+@pytest.fixture(scope="session")
+def two_states(spark):
+    """A region map with region 2 alone."""
+    return made_up.frame(spark, "region_map", made_up.region_map({2: ["NJ", "NY"]}))

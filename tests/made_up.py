@@ -45,7 +45,7 @@ def arrow_table(schema: str, rows) -> pa.Table:
 
 
 def frame(spark, schema: str, rows):
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), TABLES.get(schema, schema))
 
 
 def land(data_dir, table: str, rows) -> None:
@@ -73,7 +73,8 @@ def point(state, keyword, number, value, fetch_id=1, as_of=date(2024, 1, 3), is_
 
 def searched(state, number, **values) -> dict:
     """A panel row in which every keyword that is not given is 1."""
-    return {"date": midnight(week(number)), **dict.fromkeys(KEYWORD_COLUMNS, 1.0), "state": state, "region": 2, **values}
+    plain = {"date": midnight(week(number)), **dict.fromkeys(KEYWORD_COLUMNS, 1.0), "state": state, "region": 2}
+    return {**plain, **values}
 
 
 def rated(region, number, wili) -> dict:
@@ -187,7 +188,8 @@ def _responses(chance, records):
         yield from [response(number, sendable[number::8] + [None, {"extra": [1]}])] * (1 + number % 2)
     whole = response(0, [record(issue=999999)])["body"]
     failed = whole.replace('"result": 1', '"result": -2')
-    for number, body in enumerate([None, "", "<html>", whole[:-1], whole + "}", f"[{whole}]", failed, '{"result":1}', []]):
+    fruitless = [None, "", "<html>", whole[:-1], whole + "}", f"[{whole}]", failed, '{"result":1}', []]
+    for number, body in enumerate(fruitless):
         yield response(100 + number, body)
 
 
