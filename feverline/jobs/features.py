@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from feverline.study import DEFAULT_STUDY, Study
 
 def update_features(
     table: KeyedTable,
-    touched: DataFrame,
+    touched: set[date],
     surveillance: DataFrame,
     region_map: DataFrame,
     panel: DataFrame,

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, groupby, pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,6 +26,7 @@ MODEL_COLUMNS = "intercept double, slopes array<double>, tested_on array<int>"
 MERGE_LANES = 32
 
 _SUMMARY = "period int, moments binary"
+_RESULTS_PER_BATCH = 10_000
 
 
 def model_row(model: LinearModel, tested_on: Iterable[int] = (), **labels: Any) -> dict[str, Any]:
@@ -74,20 +77,36 @@ def fit_pooled(
 def fit_each(
     examples: DataFrame, place: Sequence[str], columns: Sequence[str], solve: Solver, schema: str
 ) -> DataFrame:
-    """The rows that ``solve`` makes from each place's own seasons. A place has at most one example per week."""
+    """The rows that ``solve`` makes from the moments of each place's own seasons, beside that place."""
+    needed = examples.select(*place, "season", *columns)
+    return map_places(needed, place, lambda rows: solve(summarise(rows, columns)), schema)
+
+
+def map_places(
+    examples: DataFrame, place: Sequence[str], work: Callable[[pa.Table], Iterable[dict[str, Any]]], schema: str
+) -> DataFrame:
+    """The rows that ``work`` makes from each place's examples, of which there is at most one per week.
+
+    Places travel to Python sorted and many to a batch. ``applyInArrow`` would open a stream for each, which takes
+    far longer than a fit.
+    """
     full_schema = StructType([*examples.select(*place).schema, *StructType.fromDDL(schema)])
     result_schema = to_arrow_schema(full_schema)
 
-    def solve_place(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        names = {name: value.as_py() for name, value in zip(place, key)}
-        return pa.Table.from_pylist([names | row for row in solve(summarise(rows, columns))], result_schema)
+    def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in batches for piece in _split_by(batch, place))
+        places = groupby(pieces, lambda piece: {name: piece[name][0].as_py() for name in place})
+        results = (names | row for names, own in places for row in work(pa.Table.from_batches(own)))
+        for rows in batched(results, _RESULTS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(rows, result_schema)
 
-    return examples.select(*place, "season", *columns).groupBy(*place).applyInArrow(solve_place, full_schema)
+    return examples.repartition(*place).sortWithinPartitions(*place).mapInArrow(map_partition, full_schema)
 
 
 def linear_score(features: Sequence[str], intercept: str = "intercept", slopes: str = "slopes") -> Column:
     """The value of the row's model, written out as one sum so that it stays in generated code."""
-    return F.expr(" + ".join([intercept, *(f"{slopes}[{place}] * `{name}`" for place, name in enumerate(features))]))
+    shares = (f"get({slopes}, {place}) * `{name}`" for place, name in enumerate(features))
+    return F.expr(" + ".join([intercept, *shares]))
 
 
 def predict(examples: DataFrame, models: DataFrame, features: Sequence[str], period: str = "season") -> DataFrame:
@@ -107,6 +126,13 @@ def with_errors(predictions: DataFrame, label: str) -> DataFrame:
     return predictions.withColumns({"actual": F.col(label), "abs_error": F.abs(error), "sq_error": error * error})
 
 
+def _split_by(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Cut a batch wherever one of the named columns changes."""
+    changes = np.any([pc.not_equal(batch[name][1:], batch[name][:-1]) for name in names], axis=0)
+    for start, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 def _to_batch(timeline: Timeline) -> pa.RecordBatch:
     packed = [moments.to_bytes() for moments in timeline.moments.values()]
     return pa.record_batch(

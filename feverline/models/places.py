@@ -6,15 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from feverline.functions.stats import rmse
 from feverline.models import backtest
-from feverline.models.fitting import as_matrix, fit_each, fit_pooled, summarise
+from feverline.models.fitting import as_matrix, fit_each, fit_pooled, map_places, summarise
 from feverline.models.linear import least_squares
 from feverline.models.moments import Moments, Timeline
 from feverline.session import checkpointed
@@ -58,28 +55,21 @@ def leave_region_out(features: DataFrame, study: Study = DEFAULT_STUDY) -> DataF
     No training set is built per region: its moments are those of all regions minus the region's own.
     """
     columns = [*study.features, study.label]
-    schema = StructType.fromDDL("region bigint, train_rows bigint, test_rows bigint, rmse double, mae double")
-    result_schema = to_arrow_schema(schema)
 
     def pool_training(timeline: Timeline) -> Iterator[dict]:
         for last in timeline.cutoffs[-1:]:
             yield {"season": last, "everyone": timeline.pooled(timeline.before(last)).to_bytes()}
 
-    def try_region(rows: pa.Table) -> pa.Table:
-        results = []
-        for marked in rows.select(["region", "season", "everyone"]).drop_null().to_pylist():
-            own, train = summarise(rows, columns), Moments.from_bytes(marked["everyone"])
-            if earlier := own.before(marked["season"]):
-                share = own.pooled(earlier)
-                if share.count == train.count:
-                    continue
-                train -= share
-            model = least_squares(train)
-            test = as_matrix(rows.filter(pc.field("season") == marked["season"]), columns)
-            errors = model.intercept + test[:, :-1] @ model.slopes - test[:, -1]
-            sizes = {"region": marked["region"], "train_rows": train.count, "test_rows": len(test)}
-            results.append({**sizes, "rmse": np.sqrt(np.mean(errors**2)), "mae": np.abs(errors).mean()})
-        return pa.Table.from_pylist(results, result_schema)
+    def try_region(rows: pa.Table) -> Iterator[dict]:
+        for packed in rows["everyone"].drop_null().to_pylist():
+            own, everyone = summarise(rows, columns), Moments.from_bytes(packed)
+            *earlier, last = own.periods
+            if sum(own.moments[season].count for season in earlier) < everyone.count:
+                train = everyone - own.pooled(earlier) if earlier else everyone
+                model, test = least_squares(train), as_matrix(rows, columns)[rows["season"].to_numpy() == last]
+                errors = model.intercept + test[:, :-1] @ model.slopes - test[:, -1]
+                sizes = {"train_rows": train.count, "test_rows": len(test)}
+                yield {**sizes, "rmse": np.sqrt(np.mean(errors**2)), "mae": np.abs(errors).mean()}
 
     training = fit_pooled(features, columns, pool_training, "season int, everyone binary")
     # The pooled moments are a single row. They travel on a region's newest row, if that lies in the last season.
@@ -89,7 +79,7 @@ def leave_region_out(features: DataFrame, study: Study = DEFAULT_STUDY) -> DataF
         .join(F.broadcast(training), "season", "left")
         .select("region", "season", *columns, F.when(F.col("is_newest"), F.col("everyone")).alias("everyone"))
     )
-    return marked.groupBy("region").applyInArrow(try_region, schema)
+    return map_places(marked, ["region"], try_region, "train_rows bigint, test_rows bigint, rmse double, mae double")
 
 
 def _trial(timeline: Timeline, cutoff: int, min_train_rows: int) -> dict | None:

@@ -1,15 +1,17 @@
-"""What new and revised weeks change in a feature table, found without rebuilding the table."""
+"""What new and revised weeks change in a feature table, found without rebuilding the other weeks."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feverline.operators.combine import REGION_WEEK, regional_searches, weekly_means, weekly_rates
+from feverline.operators.combine import REGION_WEEK, weekly_means, weekly_rates
 from feverline.operators.features import weekly_features
-from feverline.operators.panel import STATE_WEEK, with_week
-from feverline.operators.regions import memberships
-from feverline.session import checkpointed
+from feverline.operators.panel import with_week
+from feverline.operators.selection import with_columns_once
 from feverline.study import DEFAULT_STUDY, Study
 
 # Values that differ by no more than this count as equal.
@@ -17,13 +19,9 @@ TOLERANCE = 1e-9
 
 
 def touched_weeks(
-    old_surveillance: DataFrame,
-    new_surveillance: DataFrame,
-    changed_searches: DataFrame,
-    region_map: DataFrame,
-    study: Study = DEFAULT_STUDY,
-) -> DataFrame:
-    """The feature rows that may differ.
+    old_surveillance: DataFrame, new_surveillance: DataFrame, changed_searches: DataFrame, study: Study = DEFAULT_STUDY
+) -> set[date]:
+    """The weeks in which some region's features may differ. The calendar bounds their number.
 
     A revised rate touches only its own week. A changed search row also touches the weeks that take it as a lag, and
     so does a surveillance row that comes or goes, even without a rate: only weeks that have such a row supply lags.
@@ -37,15 +35,16 @@ def touched_weeks(
         rates(old_surveillance, "old")
         .join(rates(new_surveillance, "new"), REGION_WEEK, "full")
         .where(~old.eqNullSafe(new))
+        .select("week_start", F.when(old.isNull() | new.isNull(), study.max_lag).otherwise(0).alias("reach"))
     )
-    reach = F.when(old.isNull() | new.isNull(), study.max_lag).otherwise(0)
-    searched = regional_searches(changed_searches, region_map, ())
-    return _with_neighbours(revised, reach).union(_with_neighbours(searched, study.max_lag)).distinct()
+    searched = with_week(changed_searches).select("week_start", F.lit(study.max_lag).alias("reach"))
+    changed = revised.union(searched).distinct().collect()
+    return {week + timedelta(weeks=step) for week, reach in changed for step in range(reach + 1)}
 
 
 def feature_changes(
     stored: DataFrame,
-    touched: DataFrame,
+    touched: set[date],
     surveillance: DataFrame,
     region_map: DataFrame,
     panel: DataFrame,
@@ -56,28 +55,24 @@ def feature_changes(
     ``action`` is 'inserted', 'updated' or 'deleted'; a deleted row shows its old values. Only the touched weeks and
     the weeks that supply their lags are averaged again.
     """
-    touched = checkpointed(touched)
-    needed = _with_neighbours(touched, -study.max_lag).distinct()
-    needed_searches = with_week(panel).join(needed.join(memberships(region_map), "region"), STATE_WEEK, "left_semi")
-    means = weekly_means(surveillance.join(needed, REGION_WEEK, "left_semi"), region_map, needed_searches, study)
+    needed = {week - timedelta(weeks=lag) for week in touched for lag in (0, *study.lags)}
+    means = weekly_means(_in_weeks(surveillance, needed), region_map, _in_weeks(with_week(panel), needed), study)
 
     def keyed(features: DataFrame, side: str) -> DataFrame:
-        rows = features.join(touched, REGION_WEEK, "left_semi")
-        return rows.select(*REGION_WEEK, F.struct(*study.means, "season", *study.features).alias(side))
+        values = F.struct(*study.means, "season", *study.features)
+        return _in_weeks(features, touched).select(*REGION_WEEK, values.alias(side))
 
     old, new = F.col("old"), F.col("new")
     largest_gap = F.greatest(*(F.abs(new[name] - old[name]) for name in (*study.means, *study.features)))
     action = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").when(largest_gap > TOLERANCE, "updated")
+    both = keyed(stored, "old").join(keyed(weekly_features(means, study), "new"), REGION_WEEK, "full")
     return (
-        keyed(stored, "old")
-        .join(keyed(weekly_features(means, study), "new"), REGION_WEEK, "full")
-        .select(action.alias("action"), *REGION_WEEK, F.coalesce(new, old).alias("values"))
-        .where(F.col("action").isNotNull())
+        with_columns_once(both, {"action": action})
+        .dropna(subset="action")
+        .withColumn("values", F.coalesce(new, old))
         .select("action", *REGION_WEEK, "values.*")
     )
 
 
-def _with_neighbours(weeks: DataFrame, reach: Column | int) -> DataFrame:
-    """Each region and week, and the ``reach`` weeks after it, or before it if ``reach`` is negative."""
-    steps = weeks.select(*REGION_WEEK, F.explode(F.sequence(F.lit(0), F.lit(reach))).alias("step"))
-    return steps.select("region", F.date_add("week_start", 7 * F.col("step")).alias("week_start"))
+def _in_weeks(rows: DataFrame, weeks: Iterable[date]) -> DataFrame:
+    return rows.where(F.col("week_start").isin(sorted(weeks)))

@@ -112,12 +112,19 @@ def row_offset_features(
     numbered = pairs.withColumn("place", F.row_number().over(Window.partitionBy(REGION_WEEK).orderBy(*CONTROLS)))
     rows = numbered.join(weekly_means(surveillance, region_map, panel, study).hint("merge"), REGION_WEEK)
 
-    place = F.col("place")
-    lane = F.when(place > study.max_lag, F.col("week_start"))
+    # Where a lane has too few earlier rows, a lag is the row's own value. That is right in the lane of a single week;
+    # in the region's lane, such rows lack a lag and are dropped.
+    lane = F.when(F.col("place") > study.max_lag, F.col("week_start"))
     in_order = Window.partitionBy("region", "lane").orderBy("week_start", "place")
     lags = {
-        name: F.when(place > lag, F.col(source)).otherwise(F.lag(source, lag).over(in_order))
+        name: F.call_function("lag", source, F.lit(lag), source).over(in_order)
         for name, (source, lag) in {**lags_of(study.terms, study), **(more_lags or {})}.items()
     }
-    lagged = with_season(rows, study).withColumn("lane", lane).withColumns(lags)
-    return lagged.drop("place", "lane").where(all_present([*CONTROLS, *study.means, *study.features]))
+    has_lags = F.col("lane").isNotNull() | F.lag("place", study.max_lag).over(in_order).isNotNull()
+    return (
+        with_season(rows, study)
+        .withColumn("lane", lane)
+        .withColumns({**lags, "has_lags": has_lags})
+        .where(F.col("has_lags") & all_present([*CONTROLS, *study.means, *study.features]))
+        .drop("place", "lane", "has_lags")
+    )

@@ -25,6 +25,9 @@ SERIES = ["state", "keyword"]
 ALIGNMENT_PASSES = 10
 MAX_POINTS_PER_SERIES = 1_000_000
 
+# The names of up to this many crowded series are broadcast; beyond that they are joined by a shuffle.
+_MAX_BROADCAST_SERIES = 50_000
+
 _SPREAD = "fetches bigint, mean_value double, median_value double, sd_value double, min_value double, max_value double"
 
 
@@ -76,9 +79,11 @@ def _per_week(
     """``columns`` for each series and week, from ``in_task`` for ordinary series and ``across_tasks`` for the rest."""
     points = rows.select("fetch_id", *SERIES, week_number("date").alias("week"), "value")
     crowded = checkpointed(points.groupBy(SERIES).count().where(F.col("count") > max_points))
-    has_crowded = not crowded.isEmpty()
+    crowded_count = crowded.count()
+    if crowded_count <= _MAX_BROADCAST_SERIES:
+        crowded = F.broadcast(crowded)
 
-    ordinary = points.join(crowded, SERIES, "left_anti") if has_crowded else points
+    ordinary = points.join(crowded, SERIES, "left_anti") if crowded_count else points
     schema = f"state string, keyword string, weeks array<struct<week int, {columns}>>"
     weeks = (
         _pack_fetches(ordinary)
@@ -88,7 +93,7 @@ def _per_week(
         .mapInArrow(partial(_measure_batches, measure=in_task), schema)
         .select(*SERIES, F.inline("weeks"))
     )
-    if has_crowded:
+    if crowded_count:
         weeks = weeks.unionByName(across_tasks(points.join(crowded, SERIES, "left_semi")))
     dated = weeks.withColumn("week", week_number_start("week").cast("timestamp_ntz")).withColumnRenamed("week", "date")
     return dated.where(F.col("fetches") >= min_fetches)

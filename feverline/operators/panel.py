@@ -80,7 +80,7 @@ def missed_weeks(history: DataFrame, fetched: DataFrame) -> DataFrame:
     """The rows of a fetched panel up to the mark whose state has no stored row that week."""
     passed_over = with_week(fetched.where(~is_after(high_water_mark(history))))
     stored = with_week(history).select(STATE_WEEK).distinct()
-    return passed_over.join(stored, STATE_WEEK, "left_anti").select(fetched.columns)
+    return passed_over.join(stored.hint("merge"), STATE_WEEK, "left_anti").select(fetched.columns)
 
 
 def newest_windows(series: DataFrame, region_map: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:

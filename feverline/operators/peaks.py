@@ -25,18 +25,19 @@ def peak_of(value: str, decimals: int | None = PEAK_DECIMALS) -> Column:
     return F.max(F.when(F.col(value).isNotNull(), candidate))
 
 
-def series_values(means: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Means that carry a ``season``, as one row per ``series`` (the target or a term) that has a ``value``."""
-    series = [F.col(mean_column(name)).alias(name) for name in (study.target, *study.terms)]
-    return means.unpivot(["region", "season", "week_start"], series, "series", "value").dropna(subset="value")
-
-
 def season_peaks(means: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The peak of the illness rate and of each term, per region and season. Incomplete seasons count too."""
+
+    def summary(series: str) -> Column:
+        values = mean_column(series)
+        weeks = F.count(values).cast("int")
+        return F.struct(F.lit(series).alias("series"), weeks.alias("weeks"), peak_of(values).alias("top"))
+
     return (
-        series_values(with_season(means, study), study)
-        .groupBy("region", "season", "series")
-        .agg(F.count("*").cast("int").alias("weeks"), peak_of("value").alias("top"))
+        with_season(means, study)
+        .groupBy("region", "season")
+        .agg(F.inline(F.array(*map(summary, (study.target, *study.terms)))))
+        .where(F.col("weeks") > 0)
         .select("region", "season", "series", "weeks", "top.peak", "top.peak_week")
     )
 

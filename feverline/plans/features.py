@@ -65,5 +65,5 @@ def features_incremental_update(spark: SparkSession, data_dir: str, destination:
     records = surveillance.decode_records(judge_responses(inputs.surveillance_responses))
     rates = checkpointed(surveillance.merge_surveillance(old_rates, surveillance.winning_records(records, region_map)))
     added = checkpointed(panel.new_weeks(old_panel, panel.build_panel(inputs.search_series, region_map)))
-    touched = touched_weeks(old_rates, rates, added, region_map)
+    touched = touched_weeks(old_rates, rates, added)
     return update_features(table, touched, rates, region_map, panel.unite_panels([old_panel, added]))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from feverline.functions.columns import at_decimals
 from feverline.functions.weeks import season_of
-from feverline.operators.peaks import series_values
-from feverline.study import DEFAULT_STUDY, Study
+from feverline.study import DEFAULT_STUDY, Study, mean_column
 
 # The quiet months before a wave, June to September, set its threshold if they have this many weeks with a value.
 QUIET_MONTHS = (6, 9)
@@ -33,9 +32,11 @@ def season_onsets(means: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     above = F.when(~is_quiet & (at_decimals("value", 6) > at_decimals("threshold", 6)), F.col("week_start"))
     run = F.count("above").over(wave.orderBy(F.unix_date("week_start")).rangeBetween(0, 7 * (RUN_WEEKS - 1)))
 
-    weeks = means.repartition("region").withColumn("season", season_of("week_start", QUIET_MONTHS[0]))
+    series = [F.col(mean_column(name)).alias(name) for name in (study.target, *study.terms)]
     onsets = (
-        series_values(weeks, study)
+        means.repartition("region")
+        .withColumn("season", season_of("week_start", QUIET_MONTHS[0]))
+        .unpivot(["region", "season", "week_start"], series, "series", "value")
         .withColumn("threshold", F.when(F.count(quiet).over(wave) >= MIN_QUIET_WEEKS, threshold))
         .where(F.col("threshold").isNotNull())
         .withColumn("above", above)

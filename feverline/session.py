@@ -20,6 +20,12 @@ RECOMMENDED_SETTINGS = {
     # These tables compress to a few bytes per row, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # For the same reason, a file's size says too little about the memory that broadcasting it would take.
+    "spark.sql.sources.fileCompressionFactor": "8",
+    # A sketch per keyword and week fits in memory; by default Spark would sort the input after 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # An export has a folder per state, and listing one is not worth a task.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import nan_to_null
@@ -39,15 +40,16 @@ def append_new_weeks(series: DataFrame, region_map: DataFrame, history: DataFram
 
     def settle(batch: DataFrame, _: str) -> None:
         with cached(in_mapped_states(last_attempts(batch), region_map)) as fresh:
-            oldest = fresh.agg(F.min(part)).first()[0]
-            if oldest is None:
+            reaches = _reaches(fresh)
+            if not reaches:
                 return
-            reopened, redone = _parts_from(points, oldest), _parts_from(table, oldest)
-            mark = panel.high_water_mark(table.read(table.parts().keys() - redone))
+            oldest = min(reaches).as_of
+            reaches += _reaches(points.read()) if points.exists() else []
+            reopened = _parts_from(points, oldest)
             candidates = last_attempts(fresh.unionByName(points.read(reopened))) if reopened else fresh
-            points.replace_parts(_first_to_reach(candidates.where(panel.is_after(mark))), part, retire=reopened)
+            points.replace_parts(candidates.where(_is_first_to_reach(reaches, oldest)), part, retire=reopened)
         weeks = panel.extract_panels(points.read(_parts_from(points, oldest)), region_map)
-        table.replace_parts(weeks, part, retire=redone)
+        table.replace_parts(weeks, part, retire=_parts_from(table, oldest))
 
     beyond_history = in_scope(series).where(panel.is_after(panel.high_water_mark(table.read([BASE]))))
     return drain(beyond_history, folder, settle, table)
@@ -104,17 +106,23 @@ def monitor_extracts(series: DataFrame, folder: str) -> DataFrame:
     return drain(_as_week_sets(series), folder, refresh, table)
 
 
-def _parts_from(table: StoredTable, oldest: str) -> list[str]:
-    return [name for name in table.parts() if name.startswith(_EXTRACT_PART) and name >= oldest]
+def _parts_from(table: StoredTable, oldest: date) -> list[str]:
+    """The names of the parts that hold the extract ``oldest`` and later ones."""
+    return [name for name in table.parts() if name.startswith(_EXTRACT_PART) and name >= f"{_EXTRACT_PART}{oldest}"]
 
 
-def _first_to_reach(points: DataFrame) -> DataFrame:
-    """The points that lie beyond every date of every older extract. Marks only rise, so no other point can return."""
-    older = Window.orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per extract, so at most one per day.
-    marks = points.groupBy("as_of").agg(F.max(F.max("date")).over(older).alias("mark"))
-    is_new = F.col("mark").isNull() | (F.col("date") > F.col("mark"))
-    return points.join(F.broadcast(marks), "as_of").where(is_new).drop("mark")
+def _reaches(points: DataFrame) -> list[Row]:
+    """The ``last_date`` of each extract. There is at most one extract per day, so the list is short."""
+    return points.groupBy("as_of").agg(F.max("date").alias("last_date")).collect()
+
+
+def _is_first_to_reach(reaches: Sequence[Row], oldest: date) -> Column:
+    """True for a point beyond every date of every older extract. Marks only rise, so no other point can return."""
+    is_first = F.lit(False)
+    for as_of in sorted({reach.as_of for reach in reaches if reach.as_of >= oldest}):
+        mark = max((reach.last_date for reach in reaches if reach.as_of < as_of), default=None)
+        is_first |= (F.col("as_of") == as_of) & panel.is_after(mark)
+    return is_first
 
 
 def _as_week_sets(series: DataFrame) -> DataFrame:

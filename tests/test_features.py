@@ -61,11 +61,11 @@ def test_another_study_has_its_own_terms_lags_target_and_seasons(two_states):
     assert tuples(features) == [(2, week(5), 5.0, 3.0, 2022, 4.0), (2, week(6), 6.0, 3.0, 2023, 5.0)]
 
 
-def test_a_new_week_touches_the_weeks_that_lag_it_but_a_revision_does_not(spark, two_states):
+def test_a_new_week_touches_the_weeks_that_lag_it_but_a_revision_does_not(spark):
     old = frame(spark, "surveillance_history", [rated(2, 1, 1.0), rated(2, 2, NAN)])
     new = frame(spark, "surveillance_history", [rated(2, 1, 2.0), rated(2, 2, None), rated(2, 10, None)])
-    touched = touched_weeks(old, new, frame(spark, "search_history", []), two_states)
-    assert tuples(touched) == [(2, week(number)) for number in (1, 10, 11, 12, 13, 14)]
+    touched = touched_weeks(old, new, frame(spark, "search_history", [searched("NJ", 20)]))
+    assert touched == {week(number) for number in (1, *range(10, 15), *range(20, 25))}
 
 
 def test_an_updated_feature_table_equals_a_rebuilt_one(spark, odd_dir, tmp_path):

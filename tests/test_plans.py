@@ -19,8 +19,11 @@ STATEMENTS = {
 # Seconds to wait for the rows of one plan.
 PATIENCE = 300
 
-# The odd tables are read as large ones would be, with every join that has no proven bound shuffled.
-SETTINGS = {"odd_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1"}}
+# The odd tables are read as large ones would be: joins without a proven bound are shuffled, and a task hands its
+# rows to Python in many batches.
+SETTINGS = {
+    "odd_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
+}
 
 
 @pytest.fixture(scope="module")
