@@ -50,6 +50,7 @@ def available_plans() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per plan, with an option for each of the plan's optional arguments."""
     parser = argparse.ArgumentParser(prog="feverline", description="Run a plan over the tables in a data folder.")
     commands = parser.add_subparsers(required=True, metavar="PLAN")
     for name, plan in available_plans().items():
@@ -66,6 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run the chosen plan, then store, export or preview its result."""
     options = dict(vars(arguments))
     plan, to_table, to_json = (options.pop(name) for name in ("plan", "to_table", "to_json"))
     result = plan(spark, **options)
@@ -80,6 +82,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in a session of its own."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("feverline").setLevel(logging.INFO)

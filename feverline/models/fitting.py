@@ -22,6 +22,9 @@ Solver = Callable[[Timeline], Iterable[dict[str, Any]]]
 
 MODEL_COLUMNS = "intercept double, slopes array<double>, tested_on array<int>"
 
+# The type of a column that holds a second model for the same examples.
+NESTED_MODEL = "struct<intercept double, slopes array<double>>"
+
 # The summaries of a period are merged by this many tasks, so that a solver receives no more than this many.
 MERGE_LANES = 32
 
@@ -40,6 +43,7 @@ def summarise(examples: pa.Table | pa.RecordBatch, columns: Sequence[str], perio
 
 
 def as_matrix(examples: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
+    """The named columns side by side, with one row per example."""
     return np.column_stack([examples[name].to_numpy() for name in columns]).astype(float, copy=False)
 
 
@@ -103,10 +107,11 @@ def map_places(
     return examples.repartition(*place).sortWithinPartitions(*place).mapInArrow(map_partition, full_schema)
 
 
-def linear_score(features: Sequence[str], intercept: str = "intercept", slopes: str = "slopes") -> Column:
-    """The value of the row's model, written out as one sum so that it stays in generated code."""
-    shares = (f"get({slopes}, {place}) * `{name}`" for place, name in enumerate(features))
-    return F.expr(" + ".join([intercept, *shares]))
+def linear_score(features: Sequence[str], nested: str | None = None) -> Column:
+    """The value of the row's model, or of its ``nested`` one, as one sum that stays in generated code."""
+    model = f"{nested}." if nested else ""
+    shares = (f"get({model}slopes, {place}) * `{name}`" for place, name in enumerate(features))
+    return F.expr(" + ".join([f"{model}intercept", *shares]))
 
 
 def predict(examples: DataFrame, models: DataFrame, features: Sequence[str], period: str = "season") -> DataFrame:

@@ -28,6 +28,7 @@ class LinearModel:
 
     @classmethod
     def through_mean(cls, train: Moments, slopes: np.ndarray) -> LinearModel:
+        """The model with these slopes whose errors average zero on the training rows."""
         return cls(float(train.mean[-1] - train.mean[:-1] @ slopes), slopes)
 
     def mse(self, test: Moments) -> float:

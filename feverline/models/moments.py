@@ -28,6 +28,7 @@ class Moments:
 
     @classmethod
     def of(cls, rows: np.ndarray) -> Moments:
+        """Summarise a matrix that has at least one row."""
         shifted = rows - rows[0]
         offset = shifted.mean(axis=0)
         shifted -= offset
@@ -40,6 +41,7 @@ class Moments:
         return cls(int(numbers[0]), numbers[1 : width + 1], numbers[width + 1 :].reshape(width, width))
 
     def to_bytes(self) -> bytes:
+        """The count, the means and the cross-products as one run of doubles, for a binary column."""
         return np.concatenate([[self.count], self.mean, self.scatter.ravel()]).tobytes()
 
     def __add__(self, other: Moments) -> Moments:
@@ -54,8 +56,13 @@ class Moments:
         return Moments(rest.count, rest.mean, rest.scatter * np.outer(is_real, is_real))
 
     def select(self, columns: Sequence[int]) -> Moments:
+        """The moments of the columns at these positions."""
         return Moments(self.count, self.mean[list(columns)], self.scatter[np.ix_(columns, columns)])
 
+    def about_zero(self) -> Moments:
+        """The moments around zero instead of around the mean. A model that is fitted on them has no intercept."""
+        return Moments(self.count, np.zeros_like(self.mean), self.scatter + self.count * np.outer(self.mean, self.mean))
+
     @property
     def spread(self) -> np.ndarray:
         """The population standard deviation of each column; exactly 0 for a constant one."""
@@ -94,12 +101,19 @@ class Timeline:
         return range(min(self.moments) + 1, max(self.moments) + 1)
 
     def before(self, cutoff: int) -> list[int]:
+        """The periods on which a model with this cutoff is trained."""
         return [period for period in self.periods if period < cutoff]
 
     def since(self, cutoff: int) -> list[int]:
+        """The periods on which it is tested."""
         return [period for period in self.periods if period >= cutoff]
 
+    def until(self, cutoff: int) -> Timeline:
+        """The timeline of the periods before the cutoff."""
+        return Timeline({period: self.moments[period] for period in self.before(cutoff)})
+
     def pooled(self, periods: Iterable[int]) -> Moments:
+        """The moments of one or more periods together."""
         return reduce(operator.add, (self.moments[period] for period in periods))
 
     def split(self, cutoff: int) -> tuple[Moments, Moments]:

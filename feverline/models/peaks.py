@@ -2,30 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feverline.functions.columns import all_present
-from feverline.functions.weeks import season_start
-from feverline.models.fitting import MODEL_COLUMNS, fit_pooled, linear_score, model_row, predict
+from feverline.models.fitting import MODEL_COLUMNS, NESTED_MODEL, fit_pooled, linear_score, model_row, predict
 from feverline.models.linear import least_squares, log_odds, tuned_ridge
 from feverline.models.moments import Timeline
-from feverline.operators.features import with_season
-from feverline.operators.peaks import is_near_peak, peak_of
-from feverline.study import DEFAULT_STUDY, Study, lag_column, mean_column
-
-# A peak is forecast once this many weeks of the season have been searched, which is in late November.
-OBSERVED_WEEKS = 16
-
-# A season's peak is trusted for learning if the season has a rate for at least this many weeks.
-MIN_SEASON_WEEKS = 30
-
-_LAST_WEEK_OF_SEASON = 51
-_SECOND_MODEL = "other struct<intercept double, slopes array<double>>"
+from feverline.operators.peaks import is_near_peak
+from feverline.study import DEFAULT_STUDY, Study, lag_column
 
 
 def quadratic_backtest(features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -43,17 +31,17 @@ def quadratic_backtest(features: DataFrame, study: Study = DEFAULT_STUDY) -> Dat
 
     def solve(timeline: Timeline) -> Iterator[dict]:
         for last in timeline.cutoffs[-1:]:
-            curved = tuned_ridge(_history(timeline, last), np.arange(len(inputs)) >= len(study.features))
+            curved = tuned_ridge(timeline.until(last), np.arange(len(inputs)) >= len(study.features))
             straight = least_squares(timeline.pooled(timeline.before(last)), study.positions_from(1))
-            yield model_row(curved, [last], other=model_row(straight))
+            yield model_row(curved, [last], straight=model_row(straight))
 
     examples = features.withColumns(products)
-    models = fit_pooled(examples, [*inputs, study.label], solve, f"{MODEL_COLUMNS}, {_SECOND_MODEL}")
+    models = fit_pooled(examples, [*inputs, study.label], solve, f"{MODEL_COLUMNS}, straight {NESTED_MODEL}")
     return predict(examples, models, inputs).select(
         "region",
         "week_start",
         F.col(study.label).alias("actual"),
-        _second_score(study.features).alias("linear_predicted"),
+        linear_score(study.features, "straight").alias("linear_predicted"),
         "predicted",
     )
 
@@ -66,7 +54,7 @@ def classify_peak_weeks(features: DataFrame, study: Study = DEFAULT_STUDY) -> Da
 
     def solve(timeline: Timeline) -> Iterator[dict]:
         for last in timeline.cutoffs[-1:]:
-            regression = tuned_ridge(_history(timeline, last), np.ones(len(study.features)))
+            regression = tuned_ridge(timeline.until(last), np.ones(len(study.features)))
             yield model_row(log_odds(timeline.pooled(timeline.before(last)), regression), [last])
 
     examples = features.withColumns({"near_peak": is_near_peak(), "label": is_near_peak().cast("double")})
@@ -74,82 +62,3 @@ def classify_peak_weeks(features: DataFrame, study: Study = DEFAULT_STUDY) -> Da
     probability = 1 / (1 + F.exp(-F.col("predicted")))
     scored = predict(examples, models, study.features)
     return scored.select("region", "week_start", "near_peak", probability.alias("probability"))
-
-
-def forecast_peaks(means: DataFrame, observed_weeks: int = OBSERVED_WEEKS, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Forecast the height and the week of each region's peak from the first weeks of the season's searches.
-
-    The inputs are each term's level in the last observed weeks and its rise since the season began, and the
-    region's average peak and peak week in earlier seasons. Every season is forecast by ridge models of earlier
-    seasons alone, so past rows are an honest backtest. ``actual_peak`` is the greatest rate so far.
-    """
-    searches = [f"{term}_{measure}" for term in study.terms for measure in ("level", "rise")]
-    inputs = [*searches, "usual_peak", "usual_week"]
-    examples = _season_outlooks(means, observed_weeks, study).where(all_present(inputs))
-
-    def solve(timeline: Timeline) -> Iterator[dict]:
-        positions, penalised = list(range(len(inputs))), np.ones(len(inputs))
-        learnt = Timeline({season: moments for season, moments in timeline.moments.items() if season > 0})
-        for season in {abs(period) for period in timeline.periods}:
-            if learnt.before(season):
-                height, week = (
-                    tuned_ridge(_history(learnt, season, [*positions, target]), penalised)
-                    for target in (len(inputs), len(inputs) + 1)
-                )
-                yield model_row(height, [season], other=model_row(week))
-
-    # Seasons that are too short to learn from still need a model, so they are summarised under their negated year.
-    periods = examples.withColumn("period", F.when(F.col("is_whole"), F.col("season")).otherwise(-F.col("season")))
-    targets = ["actual_peak", "actual_week"]
-    schema = f"{MODEL_COLUMNS}, {_SECOND_MODEL}"
-    models = fit_pooled(periods.fillna(0, targets), [*inputs, *targets], solve, schema, "period")
-
-    week = F.least(F.greatest(F.rint(_second_score(inputs)), F.lit(0)), F.lit(_LAST_WEEK_OF_SEASON))
-    return predict(examples, models, inputs).select(
-        "region",
-        "season",
-        F.date_add("first_week", 7 * observed_weeks).alias("issued_on"),
-        F.greatest("predicted", F.lit(0.0)).alias("predicted_peak"),
-        F.date_add("first_week", 7 * week.cast("int")).alias("predicted_peak_week"),
-        "actual_peak",
-        "actual_peak_week",
-    )
-
-
-def _season_outlooks(means: DataFrame, observed_weeks: int, study: Study) -> DataFrame:
-    """One row per region and season: what was known after ``observed_weeks``, and how the season turned out."""
-    if observed_weeks <= study.max_lag:
-        raise ValueError(f"More than {study.max_lag} weeks must be observed to see a rise, not {observed_weeks}")
-    weeks = with_season(means, study).withColumn("first_week", season_start("season", study.season_start_month))
-    elapsed = F.datediff("week_start", "first_week") / 7
-    recent_from = observed_weeks - study.max_lag
-
-    def searches(term: str) -> Iterator[Column]:
-        level = F.avg(F.when((elapsed >= recent_from) & (elapsed < observed_weeks), F.col(mean_column(term))))
-        yield level.alias(f"{term}_level")
-        yield (level - F.avg(F.when(elapsed < recent_from, F.col(mean_column(term))))).alias(f"{term}_rise")
-
-    peak = peak_of(study.label)
-    seasons = weeks.groupBy("region", "season", "first_week").agg(
-        *(measure for term in study.terms for measure in searches(term)),
-        peak["peak"].alias("actual_peak"),
-        peak["peak_week"].alias("actual_peak_week"),
-        (F.count(study.label) >= MIN_SEASON_WEEKS).alias("is_whole"),
-    )
-    earlier = Window.partitionBy("region").orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
-    return seasons.withColumn("actual_week", F.datediff("actual_peak_week", "first_week") / 7).withColumns(
-        {
-            f"usual_{name}": F.avg(F.when(F.col("is_whole"), F.col(f"actual_{name}"))).over(earlier)
-            for name in ("peak", "week")
-        }
-    )
-
-
-def _history(timeline: Timeline, cutoff: int, columns: Sequence[int] | None = None) -> Timeline:
-    """The seasons before the cutoff, optionally cut down to some columns."""
-    earlier = {season: timeline.moments[season] for season in timeline.before(cutoff)}
-    return Timeline({season: moments.select(columns) if columns else moments for season, moments in earlier.items()})
-
-
-def _second_score(features: Sequence[str]) -> Column:
-    return linear_score(features, "other.intercept", "other.slopes")

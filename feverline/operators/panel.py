@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from feverline.functions.columns import nan_to_null, without_nan
 from feverline.operators.regions import in_mapped_states, memberships
-from feverline.operators.series import EXTRACT_WEEK, in_scope, one_extract, pivot_attempts
+from feverline.operators.series import (
+    EXTRACT_WEEK,
+    clean_series,
+    in_scope,
+    one_extract,
+    pivot_attempts,
+    unpivot_keywords,
+)
 from feverline.study import KEYWORD_COLUMNS, KEYWORDS, keyword_column
 
 STATE_WEEK = ["state", "week_start"]
@@ -99,10 +106,7 @@ def merge_panel(stored: DataFrame, incoming: DataFrame, columns: Sequence[str] =
 
     On each side, repeated rows collapse to their greatest values. An incoming value then wins unless it is null.
     """
-    sides = unite_panels(
-        panel.select(*STATE_WEEK, *columns, F.lit(is_stored).alias("is_stored"))
-        for panel, is_stored in ((stored, True), (incoming, False))
-    )
+    sides = _stacked(stored, incoming, columns)
     old = [F.max(F.when(F.col("is_stored"), F.col(name))) for name in columns]
     new = [F.coalesce(F.max(F.when(~F.col("is_stored"), F.col(name))), kept) for name, kept in zip(columns, old)]
     action = (
@@ -120,29 +124,34 @@ def rescale_new_weeks(
     """One extract's values after the mark, brought onto the scale of the history.
 
     Every fetch is scaled to its own maximum. A series' ``factor`` is the ratio of stored to fresh values, summed
-    over the weeks that have both. Both sides are reduced to one row per state and week before they meet.
+    over the weeks that have both.
     """
     columns = [keyword_column(keyword) for keyword in keywords]
-    fresh = with_week(in_mapped_states(widen(extract, keywords), region_map))
-    stored = state_week_means(history, columns).select(*STATE_WEEK, F.struct(*columns).alias("stored"))
-    state = Window.partitionBy("state")
-
-    def overlap(keyword: str) -> Column:
-        new, old = F.col(keyword_column(keyword)), F.col("stored")[keyword_column(keyword)]
-        both = new.isNotNull() & old.isNotNull()
-        return F.struct(
-            F.lit(keyword).alias("keyword"),
-            new.alias("value"),
-            F.count_if(both).over(state).cast("int").alias("overlap_weeks"),
-            F.try_divide(F.sum(F.when(both, old)).over(state), F.sum(F.when(both, new)).over(state)).alias("factor"),
-        )
+    sides = _stacked(with_week(history), with_week(widen(extract, keywords)), columns)
+
+    def side(is_wanted: Column) -> Column:
+        return F.struct(*(F.avg(F.when(is_wanted, F.col(name))).alias(name) for name in columns))
+
+    def overlap(name: str) -> Column:
+        old, new = F.col("old")[name], F.col("new")[name]
+        both = old.isNotNull() & new.isNotNull()
+        factor = F.try_divide(F.sum(F.when(both, old)), F.sum(F.when(both, new)))
+        return F.struct(F.count_if(both).cast("int").alias("overlap_weeks"), factor.alias("factor")).alias(name)
 
+    weeks = sides.groupBy(STATE_WEEK).agg(side(F.col("is_stored")).alias("old"), side(~F.col("is_stored")).alias("new"))
+    scales = weeks.groupBy("state").agg(*map(overlap, columns))
+    later = clean_series(extract.where(is_after(high_water_mark(history))), region_map, keywords)
     return (
-        fresh.join(stored, STATE_WEEK, "left")
-        .select("state", "date", F.array(*map(overlap, keywords)).alias("keywords"))
-        .where(is_after(high_water_mark(history)))
-        .select("state", "date", F.inline("keywords"))
-        .where(F.col("value").isNotNull())
-        .select("state", "keyword", "date", "value", "overlap_weeks", "factor")
+        later.dropna(subset="value")
+        .join(unpivot_keywords(scales, ["state"], keywords), ["state", "keyword"])
+        .drop("as_of")
         .withColumn("rescaled", F.col("value") * F.col("factor"))
     )
+
+
+def _stacked(stored: DataFrame, incoming: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of both panels, told apart by ``is_stored``. Grouping them joins the panels in a single shuffle."""
+    return unite_panels(
+        panel.select(*STATE_WEEK, *columns, F.lit(is_stored).alias("is_stored"))
+        for panel, is_stored in ((stored, True), (incoming, False))
+    )

@@ -21,6 +21,7 @@ def extract_days(series: DataFrame) -> list[date]:
 
 
 def newest_extract_day(series: DataFrame) -> date | None:
+    """The greatest ``as_of``, or None if nothing has landed."""
     return series.agg(F.max("as_of")).first()[0]
 
 

@@ -35,6 +35,7 @@ fits AS MATERIALIZED (SELECT * FROM ({least_squares(training)}) JOIN grid USING
 
 
 def predictions_of(features: str, carried: str = "") -> str:
+    """The predictions of every model on a statement's feature rows, followed by the ``carried`` columns."""
     return f"""
 {fitted_grid(features)}
 SELECT week_start, region, season_cutoff, lag_rule, y AS actual, predicted, abs(predicted - y) AS abs_error, sq_error,

@@ -19,14 +19,17 @@ def histories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
 
 
 def means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regional weekly means of the stored tables."""
     return weekly_means(*histories(spark, data_dir))
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly features of the stored tables."""
     return weekly_features(means(spark, data_dir))
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest's predictions, from models that are fitted anew on the stored tables."""
     return backtest.predictions(features(spark, data_dir))
 
 

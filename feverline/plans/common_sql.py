@@ -11,19 +11,23 @@ def each(template: str, items: Iterable[object], separator: str = ", ") -> str:
 
 
 def number(value: str) -> str:
+    """The value, with NaN as null."""
     return f"(CASE WHEN NOT isnan({value}) THEN {value} END)"
 
 
 def season(day: str) -> str:
+    """The season of a day."""
     return f"(CASE WHEN month({day}) >= 8 THEN year({day}) ELSE year({day}) - 1 END)::INTEGER"
 
 
 def real_date(text: str) -> str:
+    """The date that a text spells as ``yyyy-MM-dd``, or null."""
     is_iso = f"regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {text} >= '0001'"
     return f"(CASE WHEN {is_iso} THEN try_cast({text} AS DATE) END)"
 
 
 def correlation(x: str, y: str) -> str:
+    """An aggregate for Pearson's correlation that is null if either side is constant."""
     both = f"FILTER ({x} IS NOT NULL AND {y} IS NOT NULL)"
     varies = each(f"max({{0}}) {both} - min({{0}}) {both} > 1e-10", (x, y), " AND ")
     return f"(CASE WHEN {varies} THEN corr({x}, {y}) END)"

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feverline.models import experiments, forecast, peaks, places
+from feverline.models import experiments, forecast, outlook, peaks, places
 from feverline.operators.features import control_features, state_features, weekly_features
 from feverline.operators.peaks import with_peak_week
 from feverline.plans.common import Outputs, features, histories, means
@@ -90,9 +90,9 @@ def peak_week_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return peaks.classify_peak_weeks(weekly_features(with_peak_week(means(spark, data_dir))))
 
 
-def season_peak_forecast(spark: SparkSession, data_dir: str, observed_weeks: int = peaks.OBSERVED_WEEKS) -> DataFrame:
+def season_peak_forecast(spark: SparkSession, data_dir: str, observed_weeks: int = outlook.OBSERVED_WEEKS) -> DataFrame:
     """Forecast the week and height of each region's coming peak early in every season, beside how it turned out."""
-    return peaks.forecast_peaks(means(spark, data_dir), observed_weeks)
+    return outlook.forecast_peaks(means(spark, data_dir), observed_weeks)
 
 
 def forecast_next_weeks(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

@@ -54,7 +54,7 @@ def lag_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_incremental_update(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Apply the landed responses and the newest extract to the stored features, and return the changed rows.
 
-    A feature table that does not exist yet is first built from the stored histories.
+    The feature table must match the stored histories; if it does not exist yet, it is first built from them.
     """
     inputs = Inputs(spark, data_dir)
     old_rates, region_map, old_panel = histories(spark, data_dir)

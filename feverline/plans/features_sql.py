@@ -10,6 +10,7 @@ _NUMBERS = [*DEFAULT_STUDY.means, *DEFAULT_STUDY.features]
 
 
 def combined_rows(surveillance: str = "surveillance_history", panel: str = "search_history") -> str:
+    """The combined view over the two named tables, with each row's state."""
     return f"""
 SELECT r.region, week_start, {each(number("{0}") + " AS {0}", ("wili", *TERMS, *CONTROLS))}, p.state
 FROM {surveillance} r
@@ -19,6 +20,7 @@ JOIN {panel} p ON p.state = l.state AND p.date::DATE = r.week_start
 
 
 def means_of(combined: str) -> str:
+    """The regional weekly means of a statement's combined rows."""
     averages = each("avg({0}) AS {0}_region_avg", (*TERMS, "wili"))
     return f"SELECT region, week_start, {averages} FROM ({combined}) GROUP BY ALL"
 
@@ -33,6 +35,7 @@ GROUP BY ALL HAVING count(*) = {len(LAGS)} AND list_count(past) = len(past)
 
 
 def features_of(means: str) -> str:
+    """The weekly features of a statement's means."""
     searches = f"SELECT *, [{each('{0}_region_avg', TERMS)}] AS terms FROM means"
     lags = ", ".join(f"past[{place}] AS {name}" for place, name in enumerate(DEFAULT_STUDY.features, 1))
     return f"""

@@ -42,6 +42,7 @@ class JsonExport:
         self.files = StoredTable(spark, path, JSON)
 
     def write(self, rows: DataFrame) -> None:
+        """Replace the export with ``rows``."""
         self.files.replace(_for_clients(rows))
 
     def read(self) -> DataFrame:
@@ -58,13 +59,14 @@ class SortedCsvExport:
         self.files = StoredTable(spark, path, CSV)
 
     def write(self, rows: DataFrame, order: Sequence[str]) -> None:
+        """Replace the export with ``rows``, each task writing one range of the ``order`` columns."""
         self.files.replace(_for_clients(rows).orderBy(*(DISPLAY_NAMES.get(name, name) for name in order)))
 
     def read(self) -> DataFrame:
         """The data lines with ``line_number``, their position in the whole export.
 
         No line is shuffled. A task reads whole files, so a file's lines get consecutive ids, and one offset per
-        file turns those into positions.
+        file turns those into positions. The window and the broadcast see one row per file, no more than the listing.
         """
         lines = self.files.read().withColumns(
             {"_file": F.col("_metadata.file_name"), "_id": F.monotonically_increasing_id()}
@@ -92,6 +94,7 @@ class StateCsvExport:
         self.files.replace_parts(_for_clients(panel).repartition("state"), _folder_name("state"), ["date", "region"])
 
     def read(self) -> DataFrame:
+        """The current exports of all states, read with the schema under which they were written."""
         return self.files.read().withColumnsRenamed(_COLUMN_NAMES)
 
 

@@ -73,6 +73,7 @@ class StoredTable:
         return self._root.path
 
     def exists(self) -> bool:
+        """Whether any write has been completed, even one without rows."""
         return self._current().number > 0
 
     def parts(self) -> dict[str, str]:

@@ -46,6 +46,12 @@ def test_least_squares_finds_the_smallest_best_slopes(rows):
     assert least_squares(Moments.of(rows)).slopes == pytest.approx(expected, abs=1e-7)
 
 
+def test_moments_about_zero_give_a_fit_through_the_origin():
+    features, target = overlapping_rows(noise=100.0)
+    model = least_squares(moments(features, target + 500).about_zero())
+    assert [model.intercept, *model.slopes] == pytest.approx([0, *np.linalg.lstsq(features, target + 500)[0]])
+
+
 def test_large_and_nearly_collinear_features_keep_their_digits():
     features, target = overlapping_rows(noise=1e-3)
     timeline = Timeline.of(np.arange(len(target)) % 7, np.column_stack([features, target]))

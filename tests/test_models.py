@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from feverline.models import backtest, peaks
+from feverline.models import backtest, outlook, peaks
 from feverline.operators.features import weekly_features, with_season
 from feverline.operators.peaks import with_peak_week
 from feverline.plans import common, experiments, features_sql, signals_sql
@@ -132,7 +132,7 @@ def test_peak_forecasts_are_issued_early_and_lie_within_their_season(spark, data
 
 def test_peak_forecasts_beat_repeating_the_season_before(sample_means, sample_dir):
     before = illness_peaks(sample_dir).assign(season=lambda seasons: seasons.season + 1)
-    found = to_pandas(peaks.forecast_peaks(sample_means)).merge(before)
+    found = to_pandas(outlook.forecast_peaks(sample_means)).merge(before)
 
     def days_off(weeks):
         return (pd.to_datetime(weeks) - pd.to_datetime(found.actual_peak_week)).dt.days
@@ -146,7 +146,7 @@ def test_peak_forecasts_beat_repeating_the_season_before(sample_means, sample_di
     [
         lambda means: peaks.quadratic_backtest(weekly_features(means)).drop("actual"),
         lambda means: peaks.classify_peak_weeks(weekly_features(with_peak_week(means))).drop("near_peak"),
-        lambda means: peaks.forecast_peaks(means).drop("actual_peak", "actual_peak_week"),
+        lambda means: outlook.forecast_peaks(means).drop("actual_peak", "actual_peak_week"),
         lambda means: backtest.coefficients(backtest.fit_grid(weekly_features(means))),
     ],
     ids=["quadratic", "classifier", "peak forecast", "slopes"],
