@@ -26,7 +26,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # An export has a folder per state, and listing one is not worth a task.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Less work per query while planning: reuse generated code, and describe plans and calls only briefly.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -19,6 +19,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether there is a folder at the path, and not a file or nothing."""
+        return self._files.isDirectory(self._hadoop_path(self.path))
+
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder is missing."""
         location = self._hadoop_path(self.path)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feverline.sources import schemas
+from feverline.sources.folders import Folder
 from feverline.sources.store import StoredTable
 
 # The names under which jobs store the two tables that every analysis starts from.
@@ -37,7 +38,9 @@ class Inputs:
         reader = self.spark.readStream.schema(schemas.TABLES[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A stream refuses the path of a single file but accepts a pattern, which matches a file and a folder alike.
+        if Folder(self.spark, self.path(table)).exists():
+            return reader.parquet(self.path(table))
+        # A stream refuses the path of a single file, but accepts a pattern that matches only that file.
         folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self.folder).rstrip("/"))
         return reader.parquet(f"{folder}/{{{table}.parquet}}")
 

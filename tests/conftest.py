@@ -2,13 +2,15 @@
 
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from feverline.session import build_session
+from feverline.sources.folders import Folder
 from feverline.sources.inputs import Inputs
 from feverline.sources.store import StoredTable
-from tests import made_up
+from tests import made_up, stops
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -34,6 +36,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_writes():
+    with patch.object(Folder, "create_text", stops.create_text_or_stop):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

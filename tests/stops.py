@@ -1,26 +1,32 @@
 """Stopping a job at a chosen write, as a lost cluster would."""
 
 from contextlib import contextmanager
-from unittest.mock import patch
 
 import pytest
 
 from feverline.sources.folders import Folder
 
 _MESSAGE = "Stopped by the test"
+_create_text = Folder.create_text
+
+# For each folder of version files at which a job is to stop, whether the version is written first.
+_stops: dict[str, bool] = {}
+
+
+def create_text_or_stop(folder: Folder, name: str, text: str) -> None:
+    """Stands in for ``Folder.create_text`` during the tests."""
+    if _stops.get(folder.path, True):
+        _create_text(folder, name, text)
+    if folder.path in _stops:
+        raise RuntimeError(_MESSAGE)
 
 
 @contextmanager
 def stopped_at(table_path, committed: bool = False):
     """The block must stop at its first write to a table: once the files are written, or just after they count."""
-    create_text = Folder.create_text
-
-    def stop(folder, name, text):
-        is_target = folder.path == f"{table_path}/versions"
-        if committed or not is_target:
-            create_text(folder, name, text)
-        if is_target:
-            raise RuntimeError(_MESSAGE)
-
-    with patch.object(Folder, "create_text", stop), pytest.raises(Exception, match=_MESSAGE):
-        yield
+    _stops[f"{table_path}/versions"] = committed
+    try:
+        with pytest.raises(Exception, match=_MESSAGE):
+            yield
+    finally:
+        del _stops[f"{table_path}/versions"]

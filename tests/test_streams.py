@@ -1,5 +1,7 @@
 """Streams give their batch results whatever the order of arrival, the batch boundaries and the stops."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feverline.plans import common, refresh, refresh_sql
@@ -41,10 +43,10 @@ def without_files(data_dir, streamed: list[str]) -> str:
     return str(data_dir)
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_late_rows_stops_and_replays_change_nothing(spark, odd_dir, tmp_path, name):
+def run_with_stops(spark, name: str, odd_dir: str, folder):
+    """The stream's rows before any file has landed, and after three loads of which two were stopped and replayed."""
     streamed, last_table = STREAMS[name]
-    data_dir, destination = without_files(tmp_path / "data", streamed), tmp_path / "kept"
+    data_dir, destination = without_files(folder / "data", streamed), folder / "kept"
     if name == "stream_forecast_scoring":
         ensure_model(common.features(spark, odd_dir), StoredTable(spark, destination / "forecast_stream/model"))
 
@@ -55,9 +57,7 @@ def test_late_rows_stops_and_replays_change_nothing(spark, odd_dir, tmp_path, na
         for table in streamed:
             made_up.land(data_dir, table, deliveries(table)[load])
 
-    statement = getattr(refresh_sql, name.upper())
-    nothing_landed = made_up.write_tables(tmp_path / "before", made_up.odd_tables() | dict.fromkeys(streamed, ()))
-    assert_same_rows(run(), run_sql(statement, nothing_landed))
+    at_first = run()
     land(0)
     run()
     land(1)
@@ -67,4 +67,27 @@ def test_late_rows_stops_and_replays_change_nothing(spark, odd_dir, tmp_path, na
     land(2)
     with stopped_at(destination / last_table):
         run()
-    assert_same_rows(run(), run_sql(statement, odd_dir))
+    return at_first, run()
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, odd_dir, tmp_path_factory):
+    """Small streams mostly wait on scheduling, so they run side by side."""
+    with ThreadPoolExecutor(len(STREAMS)) as pool:
+        folders = {name: tmp_path_factory.mktemp(name) for name in STREAMS}
+        return {name: pool.submit(run_with_stops, spark, name, odd_dir, folder) for name, folder in folders.items()}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_late_rows_stops_and_replays_change_nothing(outcomes, odd_dir, tmp_path, name):
+    at_first, at_last = outcomes[name].result()
+    statement, (streamed, _) = getattr(refresh_sql, name.upper()), STREAMS[name]
+    nothing_landed = made_up.write_tables(tmp_path, made_up.odd_tables() | dict.fromkeys(streamed, ()))
+    assert_same_rows(at_first, run_sql(statement, nothing_landed))
+    assert_same_rows(at_last, run_sql(statement, odd_dir))
+
+
+def test_series_may_land_in_a_folder_per_extract(spark, odd, tmp_path):
+    odd.search_series.write.partitionBy("as_of").parquet(str(tmp_path / "search_series.parquet"))
+    expected = run_sql(refresh_sql.STREAM_EXTRACT_PROGRESS, odd.folder)
+    assert_same_rows(refresh.stream_extract_progress(spark, tmp_path), expected)
