@@ -88,7 +88,7 @@ def cycle_report(spark: SparkSession, destinations: Destinations) -> DataFrame:
 
 
 def _once(stage: Callable[[], RowCounts], finished: Folder) -> RowCounts:
-    if stage.__name__ in finished.names():
+    if stage.__name__ in finished:
         log.info("Skipping %s, which %s records as finished", stage.__name__, finished.path)
         return {}
     counts = stage()

@@ -19,6 +19,9 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(f"{self.path}/{name}"))
+
     def exists(self) -> bool:
         """Whether there is a folder at the path, and not a file or nothing."""
         return self._files.isDirectory(self._hadoop_path(self.path))
@@ -46,5 +49,5 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if name in self or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another run")

@@ -1,4 +1,4 @@
-"""The input tables: one Parquet file or folder per table, side by side in a data folder."""
+"""The input tables: one file or folder per table, side by side in a data folder."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feverline.sources import schemas
+from feverline.sources import landed, schemas
 from feverline.sources.folders import Folder
 from feverline.sources.store import StoredTable
 
@@ -16,6 +16,14 @@ from feverline.sources.store import StoredTable
 SURVEILLANCE_TABLE = "surveillance"
 PANEL_TABLE = "search_panel"
 
+# The tables that may also be given as landed text: the suffix of their file or folder, and its reader.
+_LANDED = {
+    "region_map": ("json", landed.read_region_map),
+    "surveillance_responses": ("json", landed.read_response_files),
+    "search_series": ("csv", landed.read_series_csv),
+    "search_files": ("csv", landed.read_state_files),
+}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -27,22 +35,26 @@ class Inputs:
     spark: SparkSession
     folder: str
 
-    def path(self, table: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{table}.parquet"
-
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[table]).parquet(self.path(table))
+        """The table from Parquet or, if it is only there as landed text, from that."""
+        folder = Folder(self.spark, self.folder)
+        if table in _LANDED and f"{table}.parquet" not in folder:
+            suffix, read_landed = _LANDED[table]
+            if f"{table}.{suffix}" in folder:
+                return read_landed(self.spark, f"{folder.path}/{table}.{suffix}")
+        return self.spark.read.schema(schemas.TABLES[table]).parquet(f"{folder.path}/{table}.parquet")
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as a stream, including files that are added to its folder later."""
+        """The table's Parquet files as a stream, including files that are added to its folder later."""
         reader = self.spark.readStream.schema(schemas.TABLES[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if Folder(self.spark, self.path(table)).exists():
-            return reader.parquet(self.path(table))
+        folder = Folder(self.spark, self.folder)
+        if (files := folder / f"{table}.parquet").exists():
+            return reader.parquet(files.path)
         # A stream refuses the path of a single file, but accepts a pattern that matches only that file.
-        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self.folder).rstrip("/"))
-        return reader.parquet(f"{folder}/{{{table}.parquet}}")
+        escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.path)
+        return reader.parquet(f"{escaped}/{{{table}.parquet}}")
 
     @property
     def region_map(self) -> DataFrame:

@@ -7,9 +7,11 @@ import pytest
 from feverline.operators import state_files
 from feverline.operators.regions import listings
 from feverline.operators.responses import judge_responses, verdicts
+from feverline.plans.search import search_panel_build
+from feverline.plans.surveillance import surveillance_refresh
 from feverline.sources import landed
 from tests.compare import tuples
-from tests.made_up import midnight, week
+from tests.made_up import midnight, record, response, week
 
 
 def write(path, text):
@@ -51,3 +53,12 @@ def test_state_files_keep_their_own_headers(spark, tmp_path):
     write(tmp_path / "later/ny.csv", "state,region,fever,date\nNY,2,3,2023-10-01\n")
     rows = state_files.good_rows(state_files.parse_lines(landed.read_state_files(spark, str(tmp_path))))
     assert tuples(rows, "state", "flu", "fever") == [("NJ", 1.0, None), ("NY", None, 3.0)]
+
+
+def test_plans_read_landed_text_where_there_is_no_parquet(spark, tmp_path):
+    write(tmp_path / "region_map.json", '{"region_id": 2, "states": ["NJ"]}')
+    write(tmp_path / "surveillance_responses.json/1.json", response(1, [record()])["body"])
+    fetch = "search_series.csv/as_of=2024-01-03/state=NJ/keyword=flu/fetch_id=1"
+    write(tmp_path / fetch / "series.csv", "date,flu\n2023-10-01,37\n")
+    assert tuples(surveillance_refresh(spark, tmp_path), "region", "week_start", "wili") == [(2, week(1), 1.5)]
+    assert tuples(search_panel_build(spark, tmp_path), "region", "date", "flu") == [(2, midnight(week(1)), 37.0)]
