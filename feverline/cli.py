@@ -34,6 +34,7 @@ OPTIONS = {
     "observed_weeks": {"type": int, "help": "weeks of a season that are known when its peak is forecast"},
     "train_seasons": {"nargs": "+", "type": int, "help": "the seasons to train on"},
     "delay": {"type": int, "help": "age in weeks of the newest illness rate that a model may use"},
+    "confidence": {"type": float, "help": "share of the rates that an interval is meant to hold"},
     "run_id": {"help": "name of this run; another attempt under the same name skips finished stages"},
     "files_per_batch": {"type": int, "help": "most files to take in one micro-batch"},
 }

@@ -3,18 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, pairwise
+from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feverline.models.fitting import MODEL_COLUMNS, NESTED_MODEL, fit_pooled, linear_score, model_row, predict
+from feverline.functions.labels import rule_name
+from feverline.models.fitting import (
+    MODEL_COLUMNS,
+    NESTED_MODEL,
+    fit_pooled,
+    linear_score,
+    model_row,
+    predict,
+    with_errors,
+)
 from feverline.models.linear import least_squares, log_odds, tuned_ridge
 from feverline.models.moments import Timeline
-from feverline.operators.peaks import is_near_peak
+from feverline.operators.peaks import is_near_peak, phase
 from feverline.study import DEFAULT_STUDY, Study, lag_column
 
+CONFIDENCE = 0.9
+
 
 def quadratic_backtest(features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Predict the last season with a quadratic model of the lags, beside the linear model.
@@ -62,3 +74,33 @@ def classify_peak_weeks(features: DataFrame, study: Study = DEFAULT_STUDY) -> Da
     probability = 1 / (1 + F.exp(-F.col("predicted")))
     scored = predict(examples, models, study.features)
     return scored.select("region", "week_start", "near_peak", probability.alias("probability"))
+
+
+def interval_coverage(features: DataFrame, confidence: float = CONFIDENCE, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Per season, rule and phase, how often the rate lies within an interval around its prediction.
+
+    A season is predicted from all earlier ones. The interval is as wide as normal errors would need it to be, if
+    they were as large as the rule's held-out errors of the season before. ``features`` carry their ``peak_week``.
+    """
+    if not 0 < confidence < 1:
+        raise ValueError(f"The confidence must lie between 0 and 1, not {confidence}")
+    deviations = NormalDist().inv_cdf((1 + confidence) / 2)
+
+    def solve(timeline: Timeline) -> Iterator[dict]:
+        for previous, season in pairwise(timeline.periods[1:]):
+            for lag in study.lags:
+                then, now = (
+                    least_squares(timeline.pooled(timeline.before(cutoff)), study.positions_from(lag))
+                    for cutoff in (previous, season)
+                )
+                half_width = deviations * then.rmse(timeline.moments[previous])
+                yield model_row(now, [season], lag_rule=rule_name(lag, study), half_width=half_width)
+
+    schema = f"lag_rule string, half_width double, {MODEL_COLUMNS}"
+    models = fit_pooled(features, [*study.features, study.label], solve, schema)
+    is_covered = F.col("abs_error") <= F.col("half_width")
+    return (
+        with_errors(predict(features, models, study.features), study.label)
+        .groupBy("season", "lag_rule", phase().alias("phase"), "half_width")
+        .agg(F.count("*").alias("n"), F.avg(is_covered.cast("double")).alias("coverage"))
+    )

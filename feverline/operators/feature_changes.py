@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -74,5 +73,9 @@ def feature_changes(
     )
 
 
-def _in_weeks(rows: DataFrame, weeks: Iterable[date]) -> DataFrame:
-    return rows.where(F.col("week_start").isin(sorted(weeks)))
+def _in_weeks(rows: DataFrame, weeks: set[date]) -> DataFrame:
+    """The rows of the given weeks, chosen by runs of consecutive weeks so that Parquet can skip by range."""
+    firsts = sorted(week for week in weeks if week - timedelta(weeks=1) not in weeks)
+    lasts = sorted(week for week in weeks if week + timedelta(weeks=1) not in weeks)
+    runs = (f"week_start BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in zip(firsts, lasts))
+    return rows.where(" OR ".join(runs) or "false")

@@ -54,3 +54,8 @@ def with_peak_week(means: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
 def is_near_peak() -> Column:
     """True where ``week_start`` lies within the margin around ``peak_week``, both ends included."""
     return F.abs(F.datediff("week_start", "peak_week")) <= PEAK_MARGIN_DAYS
+
+
+def phase() -> Column:
+    """Whether ``week_start`` lies 'before', at the 'peak' or 'after' the margin around ``peak_week``."""
+    return F.when(is_near_peak(), "peak").when(F.col("week_start") < F.col("peak_week"), "before").otherwise("after")

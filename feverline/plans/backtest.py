@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from feverline.jobs.backtest import export_backtest, load_report, publish_backtest
 from feverline.models import backtest, bootstrap
-from feverline.operators.features import row_offset_features, weekly_features
-from feverline.operators.peaks import with_peak_week
-from feverline.plans.common import Outputs, features, histories, means, predictions
+from feverline.operators.archive import known_at_week
+from feverline.operators.features import row_offset_features
+from feverline.plans.common import Outputs, features, features_with_peaks, histories, means, predictions
 from feverline.reports import accuracy, slopes
 from feverline.sources.exports import JsonExport
+from feverline.sources.inputs import Inputs
 from feverline.study import CONTROLS
 
 
@@ -81,8 +82,7 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_phase_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each model's error around the seasonal peak with its error before and after."""
-    examples = weekly_features(with_peak_week(means(spark, data_dir)))
-    return accuracy.error_by_phase(backtest.predictions(examples, carry=["peak_week"]))
+    return accuracy.error_by_phase(backtest.predictions(features_with_peaks(spark, data_dir), carry=["peak_week"]))
 
 
 def best_lag_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +100,13 @@ def backtest_vs_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.versus_persistence(means(spark, data_dir))
 
 
+def backtest_vs_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether the models beat the newest illness rate that had really been published, late and unrevised."""
+    inputs = Inputs(spark, data_dir)
+    known = known_at_week(inputs.surveillance_issues, inputs.region_map)
+    return accuracy.versus_published(features(spark, data_dir), known)
+
+
 def bootstrap_rmse_gap(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Put a confidence interval on the claim that recent searches predict better than four-week-old ones."""
     return bootstrap.rmse_gap_interval(predictions(spark, data_dir), seed=seed)

@@ -3,6 +3,7 @@
 from feverline.plans.common_sql import least_squares, number, season
 from feverline.plans.features_sql import FEATURES_ROW_OFFSET, FEATURES_WEEKLY
 from feverline.plans.signals_sql import SEASON_PEAKS
+from feverline.plans.surveillance_sql import SURVEILLANCE_KNOWN_AT_WEEK
 from feverline.study import DEFAULT_STUDY
 
 # For each rule: its smallest lag, its two names, and where its features start in the list of all twenty.
@@ -113,14 +114,17 @@ FROM (
 GROUP BY ALL
 """
 
-PEAK_PHASE_ERROR = f"""
-SELECT season_cutoff, lag_rule,
+PHASED_PREDICTIONS = f"""
+SELECT p.*, season,
        CASE WHEN week_start < peak_week - 14 THEN 'before' WHEN week_start > peak_week + 14 THEN 'after'
-            ELSE 'peak' END AS phase,
-       {_ERRORS}, avg(predicted - actual) AS bias
+            ELSE 'peak' END AS phase
 FROM ({BACKTEST_PREDICTIONS}) p
 JOIN ({SEASON_PEAKS}) k ON k.region = p.region AND k.season = {season("week_start")} AND k.series = 'wili'
-GROUP BY ALL
+"""
+
+PEAK_PHASE_ERROR = f"""
+SELECT season_cutoff, lag_rule, phase, {_ERRORS}, avg(predicted - actual) AS bias
+FROM ({PHASED_PREDICTIONS}) GROUP BY ALL
 """
 
 BEST_LAG_WINDOW = f"""
@@ -150,6 +154,16 @@ WHERE {number("wili")} IS NOT NULL
 GROUP BY season_cutoff, lag_rule
 """
 
+BACKTEST_VS_PUBLISHED = f"""
+SELECT season_cutoff, lag_rule, count(*) AS n, sqrt(avg(sq_error)) AS rmse,
+       sqrt(avg(pow(known_wili - actual, 2))) AS naive_rmse,
+       CASE WHEN naive_rmse >= 1e-9 THEN rmse / naive_rmse END AS rmse_ratio,
+       avg(week_start - known_week) / 7 AS mean_age
+FROM ({BACKTEST_PREDICTIONS}) JOIN ({SURVEILLANCE_KNOWN_AT_WEEK}) USING (region, week_start)
+WHERE known_wili IS NOT NULL
+GROUP BY season_cutoff, lag_rule
+"""
+
 COEFFICIENT_STABILITY = f"""
 SELECT lag_rule, feature, lag, count(*)::INTEGER AS cutoffs, avg(coef) AS mean_coef, stddev_samp(coef) AS sd_coef,
        min(coef) AS min_coef, max(coef) AS max_coef,

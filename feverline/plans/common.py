@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feverline.models import backtest
 from feverline.operators.combine import weekly_means
 from feverline.operators.features import weekly_features
+from feverline.operators.peaks import with_peak_week
 from feverline.session import new_destination
 from feverline.sources.inputs import Inputs
 from feverline.sources.store import StoredTable
@@ -28,6 +29,11 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_features(means(spark, data_dir))
 
 
+def features_with_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly features, each row with the ``peak_week`` of its region and season."""
+    return weekly_features(with_peak_week(means(spark, data_dir)))
+
+
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest's predictions, from models that are fitted anew on the stored tables."""
     return backtest.predictions(features(spark, data_dir))

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from feverline.models import experiments, forecast, outlook, peaks, places
-from feverline.operators.features import control_features, state_features, weekly_features
-from feverline.operators.peaks import with_peak_week
-from feverline.plans.common import Outputs, features, histories, means
+from feverline.operators.features import control_features, state_features
+from feverline.plans.common import Outputs, features, features_with_peaks, histories, means
 from feverline.sources.inputs import Inputs
 
 
@@ -87,7 +86,12 @@ def nonlinear_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_week_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from earlier searches whether a region's week lies at its seasonal peak, and test on the last season."""
-    return peaks.classify_peak_weeks(weekly_features(with_peak_week(means(spark, data_dir))))
+    return peaks.classify_peak_weeks(features_with_peaks(spark, data_dir))
+
+
+def forecast_interval_coverage(spark: SparkSession, data_dir: str, confidence: float = peaks.CONFIDENCE) -> DataFrame:
+    """Check how often intervals sized by last season's errors hold the rate, before, at and after the peak."""
+    return peaks.interval_coverage(features_with_peaks(spark, data_dir), confidence)
 
 
 def season_peak_forecast(spark: SparkSession, data_dir: str, observed_weeks: int = outlook.OBSERVED_WEEKS) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the experiment plans, stated in DuckDB SQL over views named like the input tables."""
 
-from feverline.plans.backtest_sql import BACKTEST_PREDICTIONS, CUTOFFS, RULES, examples_of
+from feverline.plans.backtest_sql import BACKTEST_PREDICTIONS, CUTOFFS, PHASED_PREDICTIONS, RULES, examples_of
 from feverline.plans.common_sql import correlation, each, least_squares, number, season
 from feverline.plans.features_sql import COMBINED_ROWS, FEATURES_WEEKLY, REGIONAL_SEARCH_MEANS, past_weeks
 from feverline.plans.search_sql import CLEAN_HISTORY, MEMBERSHIPS
@@ -194,6 +194,20 @@ SELECT {{'region': region}}, false, x, y FROM rows WHERE season = {LAST_SEASON}
 
 LEAVE_REGION_OUT = f"{WITH_ROWS} SELECT * FROM ({tested_models(_HELD_OUT_TRIALS)})"
 
+# Nine in ten normal errors lie within 1.645 standard deviations.
+FORECAST_INTERVAL_COVERAGE = f"""
+WITH next_season AS MATERIALIZED (SELECT * FROM ({PHASED_PREDICTIONS}) WHERE season = season_cutoff),
+widths AS (
+    SELECT season, lag_rule,
+           1.6448536269514722 * lag(sqrt(avg(sq_error))) OVER (PARTITION BY lag_rule ORDER BY season) AS half_width
+    FROM next_season GROUP BY season, lag_rule
+)
+SELECT season, lag_rule, phase, half_width, count(*) AS n, avg((abs_error <= half_width)::DOUBLE) AS coverage
+FROM next_season JOIN widths USING (season, lag_rule)
+WHERE half_width IS NOT NULL
+GROUP BY ALL
+"""
+
 _EACH_HORIZON = f"""
 SELECT min_lag AS model, x[start:] AS x, y FROM (SELECT x, y, unnest({RULES}, recursive := true) FROM rows)
 """

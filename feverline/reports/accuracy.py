@@ -1,10 +1,10 @@
-"""How good the backtest's predictions are. All but one report also work on a stored predictions table."""
+"""How good the backtest's predictions are, by themselves and beside forecasts that use no searches."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import at_decimals, name_or_all
@@ -12,8 +12,9 @@ from feverline.functions.labels import rule_name
 from feverline.functions.stats import error_measures, estimated_quantiles, rmse
 from feverline.models import backtest
 from feverline.models.backtest import MODEL_KEY
+from feverline.operators.combine import REGION_WEEK
 from feverline.operators.features import lags_of, weekly_features, with_season
-from feverline.operators.peaks import is_near_peak
+from feverline.operators.peaks import phase
 from feverline.study import DEFAULT_STUDY, Study
 
 WORST_PER_MODEL = 20
@@ -54,9 +55,8 @@ def error_quantiles(predictions: DataFrame, percents: Sequence[int] = (50, 90, 9
 
 def error_by_phase(predictions: DataFrame) -> DataFrame:
     """Each model's error before, at and after the seasonal peak. The predictions carry their ``peak_week``."""
-    phase = F.when(is_near_peak(), "peak").when(F.col("week_start") < F.col("peak_week"), "before").otherwise("after")
     bias = F.avg(F.col("predicted") - F.col("actual"))
-    return predictions.groupBy(*MODEL_KEY, phase.alias("phase")).agg(*error_measures(), bias.alias("bias"))
+    return predictions.groupBy(*MODEL_KEY, phase().alias("phase")).agg(*error_measures(), bias.alias("bias"))
 
 
 def best_rules(predictions: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -94,16 +94,29 @@ def versus_persistence(means: DataFrame, study: Study = DEFAULT_STUDY) -> DataFr
     """
     old_rates = lags_of([study.target], study)
     features = weekly_features(means, study, old_rates)
-    naive = F.element_at(F.array(*old_rates), F.col("min_lag"))
+    predictions = backtest.predictions(features, study=study, carry=["min_lag", *old_rates])
+    return _versus(predictions, F.element_at(F.array(*old_rates), F.col("min_lag")))
+
+
+def versus_published(features: DataFrame, known: DataFrame) -> DataFrame:
+    """Each model's error beside that of repeating the newest rate that was really public when the week began.
+
+    ``known`` holds the rows of ``archive.known_at_week``. ``mean_age`` says how many weeks old that rate was.
+    """
+    examples = features.join(known.select(*REGION_WEEK, "known_week", "known_wili"), REGION_WEEK)
+    predictions = backtest.predictions(examples, backtest.fit_grid(features), carry=["known_week", "known_wili"])
+    age = F.datediff("week_start", "known_week") / 7
+    return _versus(predictions, F.col("known_wili"), F.avg(age).alias("mean_age"))
+
+
+def _versus(predictions: DataFrame, naive: Column, *more: Column) -> DataFrame:
+    """Both errors and their ratio per model, over the predictions that have a ``naive`` forecast."""
     naive_rmse = rmse(F.pow(naive - F.col("actual"), 2))
-    return (
-        backtest.predictions(features, study=study, carry=["min_lag", *old_rates])
-        .where(naive.isNotNull())
-        .groupBy(MODEL_KEY)
-        .agg(
-            F.count("*").alias("n"),
-            rmse().alias("rmse"),
-            naive_rmse.alias("naive_rmse"),
-            F.when(naive_rmse >= _MIN_BASELINE_RMSE, rmse() / naive_rmse).alias("rmse_ratio"),
-        )
+    models = predictions.where(naive.isNotNull()).groupBy(MODEL_KEY)
+    return models.agg(
+        F.count("*").alias("n"),
+        rmse().alias("rmse"),
+        naive_rmse.alias("naive_rmse"),
+        F.when(naive_rmse >= _MIN_BASELINE_RMSE, rmse() / naive_rmse).alias("rmse_ratio"),
+        *more,
     )
