@@ -19,7 +19,6 @@ from feverline.study import KEYWORDS
 
 log = logging.getLogger(__name__)
 
-# State only breaks ties, which lets the sort split a large region's week among several files.
 EXPORT_ORDER = ["date", "region", "state"]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import nan_to_null, without_nan
+from feverline.operators.joins import look_up
 from feverline.operators.panel import with_week
 from feverline.operators.regions import listings
 from feverline.study import CONTROLS, DEFAULT_STUDY, TERMS, Study, mean_column
@@ -25,7 +26,7 @@ VIEW_KEYWORDS = (*TERMS, *CONTROLS)
 def regional_searches(panel: DataFrame, region_map: DataFrame, columns: Sequence[str] = VIEW_KEYWORDS) -> DataFrame:
     """The panel's rows under each region that lists their state, with NaN as null."""
     searches = with_week(panel).select("state", "week_start", *columns).withColumns(without_nan(columns))
-    return searches.join(listings(region_map), "state").select(*REGION_WEEK, *columns, "state")
+    return look_up(searches, listings(region_map), ["state"]).select(*REGION_WEEK, *columns, "state")
 
 
 def weekly_rates(surveillance: DataFrame, target: str = DEFAULT_STUDY.target) -> DataFrame:
@@ -33,9 +34,14 @@ def weekly_rates(surveillance: DataFrame, target: str = DEFAULT_STUDY.target) ->
     return surveillance.select(*REGION_WEEK, nan_to_null(target).alias(target))
 
 
+def with_rates(searches: DataFrame, rates: DataFrame) -> DataFrame:
+    """The rows of :func:`regional_searches` that have a row of :func:`weekly_rates`, the rate's columns first."""
+    return look_up(searches, rates, REGION_WEEK).select(*rates.columns, *searches.drop(*REGION_WEEK).columns)
+
+
 def combine(surveillance: DataFrame, region_map: DataFrame, panel: DataFrame) -> DataFrame:
     """Each search row, with its ``state``, beside the illness rate of its region and week. Nothing is de-duplicated."""
-    return weekly_rates(surveillance).join(regional_searches(panel, region_map), REGION_WEEK)
+    return with_rates(regional_searches(panel, region_map), weekly_rates(surveillance))
 
 
 def create_view(surveillance: DataFrame, region_map: DataFrame, panel: DataFrame, name: str = VIEW_NAME) -> DataFrame:
@@ -64,6 +70,6 @@ def weekly_means(
 
 def combine_with_means(surveillance: DataFrame, region_map: DataFrame, panel: DataFrame) -> DataFrame:
     """The rows of :func:`combine`, each beside the means of its region and week."""
-    rows = regional_searches(panel, region_map).join(weekly_means(surveillance, region_map, panel), REGION_WEEK)
+    rows = look_up(regional_searches(panel, region_map), weekly_means(surveillance, region_map, panel), REGION_WEEK)
     rate = F.col(DEFAULT_STUDY.label).alias(DEFAULT_STUDY.target)
     return rows.select(*REGION_WEEK, rate, *VIEW_KEYWORDS, "state", *DEFAULT_STUDY.means)

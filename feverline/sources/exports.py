@@ -59,8 +59,12 @@ class SortedCsvExport:
         self.files = StoredTable(spark, path, CSV)
 
     def write(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Replace the export with ``rows``, each task writing one range of the ``order`` columns."""
-        self.files.replace(_for_clients(rows).orderBy(*(DISPLAY_NAMES.get(name, name) for name in order)))
+        """Replace the export with ``rows``, each task writing one range of the ``order`` columns.
+
+        Ties are broken by the partition that a row came from, so that even equal rows can be split among tasks.
+        """
+        ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+        self.files.replace(_for_clients(ordered))
 
     def read(self) -> DataFrame:
         """The data lines with ``line_number``, their position in the whole export.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feverline.operators.combine import REGION_WEEK, VIEW_KEYWORDS, regional_searches, weekly_rates
+from feverline.operators.combine import REGION_WEEK, VIEW_KEYWORDS, regional_searches, weekly_rates, with_rates
 from feverline.sources.store import StoredTable
 from feverline.streaming.runner import drain, earlier_batches
 
@@ -22,11 +22,11 @@ def keep_combined(surveillance: DataFrame, region_map: DataFrame, panel: DataFra
     def pair(batch: DataFrame, name: str) -> None:
         new_rates = rates.append(weekly_rates(batch.where(F.col("is_rate"))), name)
         new_searches = searches.append(regional_searches(batch.where(~F.col("is_rate")), region_map), name)
-        pairs = new_rates.join(new_searches, REGION_WEEK)
+        pairs = with_rates(new_searches, new_rates)
         if (old_rates := earlier_batches(rates, name, new_searches)) is not None:
-            pairs = pairs.union(old_rates.join(new_searches, REGION_WEEK))
+            pairs = pairs.union(with_rates(new_searches, old_rates))
         if (old_searches := earlier_batches(searches, name, new_rates)) is not None:
-            pairs = pairs.union(new_rates.join(old_searches, REGION_WEEK))
+            pairs = pairs.union(with_rates(old_searches, new_rates))
         table.append(pairs, name)
 
     both = surveillance.select(*REGION_WEEK, "wili", F.lit(True).alias("is_rate")).unionByName(

@@ -3,17 +3,46 @@
 import re
 from datetime import date
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feverline.models import backtest, experiments
-from feverline.operators import panel
+from feverline.operators import joins, panel
 from feverline.operators.selection import with_rank
 from feverline.plans import common
+from feverline.plans.features import combined_view, regional_means_attach
 from feverline.reports import accuracy
+from feverline.sources.exports import SortedCsvExport
+from feverline.sources.inputs import Inputs
+from tests import made_up
 from tests.compare import assert_same_rows
 
 
+@pytest.fixture(scope="module")
+def skewed(spark, tmp_path_factory):
+    """Eight files in which half of the search rows are one repeated row, read without broadcasts or adaptive plans."""
+    lists = {region: [f"S{region}"] for region in range(40)}
+    rates = [made_up.rated(region, number, 1.0) for region in lists for number in range(80)]
+    tables = {"region_map": made_up.region_map(lists), "surveillance_history": rates}
+    data_dir = made_up.write_tables(tmp_path_factory.mktemp("skewed"), tables)
+    for file in range(8):
+        ordinary = [made_up.searched(f"S{region}", number) for region in lists for number in range(file, 80, 8)]
+        made_up.land(data_dir, "search_history", ordinary + [made_up.searched("S0", 0)] * len(ordinary))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return Inputs(session, data_dir)
+
+
+def largest_file_share(table) -> float:
+    """The share of a table's rows that its busiest task wrote."""
+    sizes = [row["count"] for row in table.read().select("_metadata.file_name").groupBy("file_name").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def plan_of(rows, capsys, mode="formatted") -> str:
     rows.explain(mode)
     return capsys.readouterr().out
@@ -66,3 +95,23 @@ def test_ranking_in_bands_equals_ranking_in_one_window(spark):
     rows = spark.range(500).selectExpr("id", "id % 3 AS season", "hash(id) % 40 AS score")
     expected = rows.withColumn("rank", F.rank().over(Window.partitionBy("season").orderBy(F.desc("score"))))
     assert_same_rows(with_rank(rows, "season", F.col("score"), "rank", band_width=7), expected)
+
+
+@pytest.mark.parametrize("plan", [combined_view, regional_means_attach])
+def test_a_repeated_row_is_joined_by_several_tasks(skewed, table, plan):
+    table.replace(plan(skewed.spark, skewed.folder))
+    assert largest_file_share(table) < 0.25
+
+
+def test_a_repeated_row_is_sorted_by_several_tasks(skewed, tmp_path):
+    export = SortedCsvExport(skewed.spark, tmp_path / "csv")
+    export.write(skewed.search_history, ["date", "region"])
+    assert largest_file_share(export.files) < 0.25
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [joins.MAX_BROADCAST_ROWS, 0])
+def test_a_lookup_equals_a_plain_join_whichever_way_hot_keys_go(skewed, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    rows = skewed.spark.range(4000).selectExpr("id", "array(7, -1, NULL, id)[int(id % 4)] AS key")
+    lookup = skewed.spark.range(2000).selectExpr("nullif(id div 2, 0) AS key", "id AS partner")
+    assert_same_rows(joins.look_up(rows, lookup, ["key"]), rows.join(lookup, "key"))
