@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feverline.llm import bpe, exact_dedup
+from feverline.llm import bpe, exact_dedup, lm_scoring, packing, simhash
 from feverline.llm.tokenizing import TokenizerFile, token_count
 
 # Texts that differ only in white space are copies, and the longest spelling stays.
@@ -17,6 +17,24 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document lies in the fold that a model does not learn from. One without an id never does."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a PPM model and a unigram baseline, both learned from six sevenths of them."""
+    docs, unseen = read_table(spark, data_dir, "documents"), held_out(7, 2)
+    scores = lm_scoring.LanguageModel.fit(docs.where(~unseen)).score(docs)
+    return scores.select("doc_id", unseen, *scores.columns[1:])
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash fingerprint and the group of near copies that it belongs to."""
+    groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the multilingual vocabulary, decode it again, and give digests of both."""
     codec = bpe.BytePairCodec(TokenizerFile.read("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
@@ -28,3 +46,14 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that differ only in white space, and name the one of each group that stays."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"), IGNORING_WHITE_SPACE)
+
+
+def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack ``docs`` into sequences of 1,024 tokens, and give each piece's place and a checksum of its ids."""
+    pieces = packing.document_pieces(docs, TokenizerFile.read("byte_bpe_50k.json", tokenizer_dir), end_id=2)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into training sequences."""
+    return sequence_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)

@@ -82,13 +82,13 @@ class TokenStream(NamedTuple):
 def in_chunks(values: Column | str, make_step: Callable[[], Step], result: str) -> Column:
     """Apply a step to a string or binary column, giving the type ``result``. Each task calls ``make_step`` once."""
 
-    def apply_step(batches):
+    def apply_step(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         step = None
         for batch in batches:
             step = step or make_step()
             yield from map(step, chunks(batch))
 
-    return F.arrow_udf(apply_step, result, F.ArrowUDFType.SCALAR_ITER)(values)
+    return F.arrow_udf(apply_step, result)(values)
 
 
 def replace_column(rows: DataFrame, old: str, new: str, make_step: Callable[[], Step], result: str) -> DataFrame:
