@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feverline.llm import bpe, exact_dedup, lm_scoring, packing, simhash
+from feverline.llm import bpe, exact_dedup, language_id, lm_scoring, packing, simhash, top_k, toxicity, url_filter
 from feverline.llm.tokenizing import TokenizerFile, token_count
 
 # Texts that differ only in white space are copies, and the longest spelling stays.
 IGNORING_WHITE_SPACE = exact_dedup.Sameness(content=exact_dedup.without_white_space, preference=F.char_length)
 
+URL_RULES = (
+    url_filter.Rule(url_filter.BLOCK, "net", "/"),
+    url_filter.Rule(url_filter.ALLOW, "example.net", "/en/"),
+    url_filter.Rule(url_filter.BLOCK, "example.com", "/de/"),
+    url_filter.Rule(url_filter.ALLOW, "org", "/fr/"),
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The Parquet file or folder ``<table>.parquet`` of a data folder."""
@@ -35,6 +42,24 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def fit_language_identifier(spark: SparkSession, data_dir: str) -> language_id.LanguageIdentifier:
+    """A network trained on a sample from four fifths of the documents."""
+    return language_id.LanguageIdentifier.fit(read_table(spark, data_dir, "documents").where(~held_out(5, 0)))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language_id.identify_languages(docs, fit_language_identifier(spark, data_dir))
+    return found.select("doc_id", held_out(5, 0), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is a multiple of 50, find the five others with the highest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", top_k.quantise("embedding").alias("vector"))
+    return top_k.top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the multilingual vocabulary, decode it again, and give digests of both."""
     codec = bpe.BytePairCodec(TokenizerFile.read("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
@@ -57,3 +82,22 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into training sequences."""
     return sequence_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL. The words of all pages are the dictionary by which hosts are split."""
+    pages = read_table(spark, data_dir, "pages")
+    counts = url_filter.word_counts(pages.select(url_filter.visible_text("html").alias("text")))
+    return url_filter.judge_urls(pages, counts, URL_RULES).withColumn("host_words", F.array_join("host_words", " "))
+
+
+def fit_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
+    """A toxicity lexicon learned from a sample of two thirds of the labels."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out(3, 1))
+    return toxicity.Lexicon.fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity."""
+    scores = toxicity.toxicity_scores(read_table(spark, data_dir, "documents"), fit_lexicon(spark, data_dir))
+    return scores.select("doc_id", held_out(3, 1), "score", "predicted")
