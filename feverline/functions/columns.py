@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -25,6 +25,27 @@ def without_nan(names: Iterable[str]) -> dict[str, Column]:
     return {name: nan_to_null(name) for name in names}
 
 
+def all_without_nan(rows: DataFrame) -> DataFrame:
+    """The rows with NaN as null in every column of doubles."""
+    return rows.withColumns(without_nan(name for name, data_type in rows.dtypes if data_type == "double"))
+
+
+def cell_count(names: Iterable[str]) -> Column:
+    """An aggregate: the number of values in all the named columns together."""
+    return sum(F.count(name) for name in names)
+
+
+def cell_sum(names: Iterable[str]) -> Column:
+    """An aggregate: the sum of the values in all the named columns together, or 0."""
+    return sum(F.coalesce(F.sum(name), F.lit(0.0)) for name in names)
+
+
+def digest(*names: str) -> Column:
+    """An aggregate: a text that changes when rows of these columns are added, removed or altered, in any order."""
+    # The hash skips nulls, so their places are hashed too.
+    return F.sum(F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(20, 0)")).cast("string")
+
+
 def all_present(names: Iterable[str]) -> Column:
     """True where none of the named columns is null.
 

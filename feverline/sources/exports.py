@@ -1,4 +1,4 @@
-"""CSV and JSON exports for dashboards and other clients. An export replaces the earlier one in a single step."""
+"""CSV and JSON exports for dashboards and other clients. An export's folder holds exactly its current rows."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feverline.functions.columns import without_nan
+from feverline.functions.columns import all_without_nan
 from feverline.functions.parsing import matches
 from feverline.sources.store import FileFormat, StoredTable
 from feverline.study import KEYWORDS, keyword_column
@@ -31,8 +31,7 @@ JSON = FileFormat("json", {**_TIMES, "ignoreNullFields": "false"}, {"mode": "FAI
 
 
 def _for_clients(rows: DataFrame) -> DataFrame:
-    doubles = (name for name, data_type in rows.dtypes if data_type == "double")
-    return rows.withColumns(without_nan(doubles)).withColumnsRenamed(DISPLAY_NAMES)
+    return all_without_nan(rows).withColumnsRenamed(DISPLAY_NAMES)
 
 
 class JsonExport:
@@ -47,7 +46,7 @@ class JsonExport:
 
     def read(self) -> DataFrame:
         """The values of each record as read back, and its text as ``record``."""
-        lines = self.files.spark.read.text(list(self.files.parts().values()))
+        lines = self.files.spark.read.text(self.files.path)
         values = F.from_json("value", self.files.read().schema, dict(JSON.read_options))
         return lines.select(F.inline(F.array(values)), F.col("value").alias("record")).withColumnsRenamed(_COLUMN_NAMES)
 
@@ -58,19 +57,23 @@ class SortedCsvExport:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.files = StoredTable(spark, path, CSV)
 
-    def write(self, rows: DataFrame, order: Sequence[str]) -> None:
+    def write(self, rows: DataFrame, order: Sequence[str], note: str | None = None) -> None:
         """Replace the export with ``rows``, each task writing one range of the ``order`` columns.
 
         Ties are broken by the partition that a row came from, so that even equal rows can be split among tasks.
         """
         ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
-        self.files.replace(_for_clients(ordered))
+        self.files.replace(_for_clients(ordered), note)
+
+    def rows(self) -> DataFrame:
+        """The data lines in any order."""
+        return self.files.read().withColumnsRenamed(_COLUMN_NAMES)
 
     def read(self) -> DataFrame:
         """The data lines with ``line_number``, their position in the whole export.
 
-        No line is shuffled. A task reads whole files, so a file's lines get consecutive ids, and one offset per
-        file turns those into positions. The window and the broadcast see one row per file, no more than the listing.
+        A task reads whole files, so a file's lines get consecutive ids, and one offset per file turns those into
+        positions. The window sees one row per file, no more than the listing does.
         """
         lines = self.files.read().withColumns(
             {"_file": F.col("_metadata.file_name"), "_id": F.monotonically_increasing_id()}
@@ -80,7 +83,7 @@ class SortedCsvExport:
         lines_so_far = F.sum("lines").over(Window.orderBy(task, piece))
         offsets = files.select("_file", (lines_so_far - F.col("last_id")).alias("_offset"))
         return (
-            lines.join(F.broadcast(offsets), "_file")
+            lines.join(offsets, "_file")
             .withColumn("line_number", F.col("_id") + F.col("_offset"))
             .drop("_file", "_id", "_offset")
             .withColumnsRenamed(_COLUMN_NAMES)
@@ -88,18 +91,18 @@ class SortedCsvExport:
 
 
 class StateCsvExport:
-    """A CSV export with a header for each state. ``files.parts()`` gives the current folder of each."""
+    """A CSV export with a header for each state, in the subfolder ``part=<state>``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.files = StoredTable(spark, path, CSV)
 
     def write(self, panel: DataFrame) -> None:
         """Replace the exports of the states in ``panel`` and leave the others alone."""
-        self.files.replace_parts(_for_clients(panel).repartition("state"), _folder_name("state"), ["date", "region"])
+        self.files.replace_subfolders(_for_clients(panel), _folder_name("state"), ["date", "region"])
 
     def read(self) -> DataFrame:
         """The current exports of all states, read with the schema under which they were written."""
-        return self.files.read().withColumnsRenamed(_COLUMN_NAMES)
+        return self.files.read().drop("part").withColumnsRenamed(_COLUMN_NAMES)
 
 
 def _folder_name(state: str) -> Column:

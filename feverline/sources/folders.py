@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -26,12 +28,29 @@ class Folder:
         """Whether there is a folder at the path, and not a file or nothing."""
         return self._files.isDirectory(self._hadoop_path(self.path))
 
-    def names(self) -> list[str]:
-        """The names of the entries, sorted; none if the folder is missing."""
+    def names(self) -> Iterator[str]:
+        """The names of the entries, one at a time and in no order; none if the folder is missing."""
         location = self._hadoop_path(self.path)
-        if not self._files.exists(location):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(location))
+        if self._files.exists(location):
+            entries = self._files.listStatusIterator(location)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
+
+    def pattern(self, names: str) -> str:
+        """A glob for the entries that match ``names``, whatever characters the folder's own path holds."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path) + f"/{names}"
+
+    def create(self) -> None:
+        self._files.mkdirs(self._hadoop_path(self.path))
+
+    def move_to(self, target: Folder) -> None:
+        """Give the folder a path that is not taken."""
+        self._files.mkdirs(self._hadoop_path(target.path).getParent())
+        self._rename(self.path, target.path)
+
+    def move_entry(self, name: str, target: Folder, new_name: str | None = None) -> None:
+        """Move an entry into a folder that exists, under a name that is not taken there."""
+        self._rename(f"{self.path}/{name}", f"{target.path}/{new_name or name}")
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(f"{self.path}/{name}"))
@@ -42,12 +61,17 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new small file that appears whole or not at all. Fails if the name is taken."""
-        draft = self._hadoop_path(f"{self.path}/.draft-{uuid.uuid4().hex}")
-        target = self._hadoop_path(f"{self.path}/{name}")
-        stream = self._files.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._hadoop_path(f"{self.path}/{draft}"), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if name in self or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was written by another run")
+        self.move_entry(draft, self, name)
+
+    def _rename(self, source: str, target: str) -> None:
+        destination = self._hadoop_path(target)
+        if self._files.exists(destination):
+            raise FileExistsError(f"{target} was written by another run")
+        if not self._files.rename(self._hadoop_path(source), destination):
+            raise OSError(f"{source} could not be moved to {target}")

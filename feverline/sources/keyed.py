@@ -1,74 +1,97 @@
-"""A stored table with one row per key, for jobs that change a few rows of a large table."""
+"""Stored tables for jobs that change a few periods of a long history.
+
+A table has one part per period, such as a season or an extract, so the calendar bounds the number of parts. An update
+reads and writes only the periods that it touches, and leaves plain files that hold just the current rows.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feverline.operators.selection import latest_per_key
+from feverline.functions.weeks import season_of
 from feverline.session import cached
-from feverline.sources.store import BASE, StoredTable
+from feverline.sources.store import StoredTable
 
 # An optional boolean column of an upsert. Where it is true, the row's key is taken out of the table.
 REMOVED = "_removed"
 
+_PERIOD = "period-"
+
 # Reduces rows to one per key. Rows that it has already taken in must change nothing, so that a merge can be repeated.
 Reduction = Callable[[DataFrame], DataFrame]
 
 
-class KeyedTable:
-    """An update appends only the changed rows, and a read takes the newest row of each key.
-
-    After ``max_updates`` updates, the table is written anew so that reads stay cheap.
-    """
+class PeriodTable:
+    """``period`` gives each row's period, by default the season of its ``week_start``."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_updates: int = 16) -> None:
-        self.key = list(key)
-        self.max_updates = max_updates
+    def __init__(self, spark: SparkSession, path: str, period: Column | None = None) -> None:
         self.files = StoredTable(spark, path)
+        self._period = F.concat_ws("", season_of("week_start") if period is None else period)
 
     def exists(self) -> bool:
         return self.files.exists()
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the result."""
-        rows = self.files.read([BASE])
-        if updates := [name for name in self.files.parts() if name != BASE]:
-            numbered = (self.files.read([name]).withColumn("_turn", F.lit(turn)) for turn, name in enumerate(updates))
-            latest = latest_per_key(reduce(DataFrame.union, numbered), self.key, ["_turn"]).drop("_turn")
-            rows = latest.unionByName(rows.join(self.files.read(updates), self.key, "left_anti"))
-        return rows.where(~F.col(REMOVED)).drop(REMOVED)
+    def periods_of(self, rows: DataFrame) -> list[str]:
+        return [period for (period,) in rows.select(self._period).distinct().collect()]
+
+    def read(self, periods: Iterable[object] | None = None) -> DataFrame:
+        """The current rows, or only the files that can hold rows of ``periods``."""
+        return self.files.read(None if periods is None else self._parts(periods))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, note: Any = None) -> None:
         """Make ``rows`` the whole table."""
-        self.files.replace(_flagged(rows))
+        self._store(rows, self.files.parts(), note)
+
+    def update(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], note: Any = None
+    ) -> list[str]:
+        """Replace the periods that ``rows`` touch with ``combine(stored, rows)``, in one step, and return them."""
+        if not self.files.parts():
+            self.replace(combine(rows.limit(0), rows), note)
+            return [name.removeprefix(_PERIOD) for name in self.files.parts()]
+        with cached(rows):
+            periods = self.periods_of(rows)
+            self._store(combine(self.read(periods), rows), self._parts(periods), note)
+        return periods
+
+    def add_once(self, rows: DataFrame, batch: str, total: Reduction = lambda rows: rows) -> None:
+        """Add a stream's batch, and ``total`` the periods that it touches, unless it was the last batch added."""
+        if self.files.note() != batch:
+            self.update(rows, lambda stored, added: total(stored.unionByName(added)), batch)
+
+    def _parts(self, periods: Iterable[object]) -> list[str]:
+        """A part that another job wrote may hold any period. The next update deals its rows out."""
+        wanted = {f"{_PERIOD}{period}" for period in periods}
+        return [name for name in self.files.parts() if name in wanted or not name.startswith(_PERIOD)]
+
+    def _store(self, rows: DataFrame, replaced: list[str], note: Any) -> None:
+        self.files.replace_parts(rows, F.concat(F.lit(_PERIOD), self._period), replaced, note)
+
+
+class KeyedTable(PeriodTable):
+    """A table with one row per key. The period must follow from the key."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], period: Column | None = None) -> None:
+        super().__init__(spark, path, period)
+        self.key = list(key)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, note: Any = None) -> None:
         """Put ``rows`` in place of the stored rows with their keys, all in one step."""
-        if not self.exists():
-            self.replace(rows)
-            return
-        if len(self.files.parts()) > self.max_updates:
-            self.replace(self.read())
-        self.files.append(_flagged(rows))
-
-    def merge(self, rows: DataFrame, reduction: Reduction, group: Sequence[str] | None = None) -> DataFrame:
-        """Reduce ``rows`` together with the stored rows of their keys, and store the outcome.
-
-        Returns every row that the table now holds in a ``group`` that ``rows`` touch, from which a summary of those
-        groups can be computed anew.
-        """
-        if not self.exists():
-            self.replace(reduction(rows))
-            return self.read()
-        with cached(reduction(rows)) as fresh:
-            self.upsert(reduction(fresh.unionByName(self.read().join(fresh, self.key, "left_semi"))))
-        touched = self.files.read(list(self.files.parts())[-1:]).select(*group or self.key).distinct()
-        return self.read().join(touched, touched.columns, "left_semi")
-
-
-def _flagged(rows: DataFrame) -> DataFrame:
-    return rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False))
+
+        def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
+            present = changed.where(~F.col(REMOVED)) if REMOVED in changed.columns else changed
+            return present.drop(REMOVED).unionByName(stored.drop(REMOVED).join(changed, self.key, "left_anti"))
+
+        self.update(rows, combine, note)
+
+    def merge(self, rows: DataFrame, reduction: Reduction) -> DataFrame:
+        """Reduce ``rows`` together with the stored rows, and return what the periods that they touch now hold."""
+
+        def combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+            return reduction(fresh.unionByName(stored, allowMissingColumns=True))
+
+        return self.read(self.update(rows, combine))

@@ -1,14 +1,16 @@
-"""Stored tables that a stopped job cannot damage.
+"""Tables as plain folders of files, which a stopped job cannot damage.
 
-Spark's overwrite mode deletes the old files first and cannot read the table it replaces. Here every write goes to
-a new folder, and then a small numbered pointer file names the folders that now make up the table::
+A table's folder holds its current files and nothing else, so any tool can read it. Spark's overwrite mode would delete
+the old files first, and could not read the table that it replaces. Here a write is prepared next to the table::
 
-    <table>/data/<id>/part-*          one folder per write, never changed afterwards
-    <table>/versions/00000007.json    the newest file lists the current folders and the schema
+    <table>/*part-*                         the current rows
+    <table>.log/drafts/<id>/                a write that is under way
+    <table>.log/versions/00000007.json      the schema, and the prefix of each part's files
+    <table>.log/retired/00000007/           what that version replaced
 
-Until its pointer exists a write is invisible, so a job that stops leaves the earlier table whole, and a job may
-read the table that it is about to replace. Nothing is ever deleted: :meth:`StoredTable.superseded` lists what a
-retention policy may expire. One job writes to a table at a time.
+A write counts once its version file exists. The files then change places, and whoever next opens the table finishes
+those moves if the job stopped first. Nothing is ever deleted: :meth:`StoredTable.superseded` lists what a retention
+policy may expire. One job at a time uses a table that is being written.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ import json
 import logging
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,9 +32,12 @@ log = logging.getLogger(__name__)
 # The name of the part that replacing a table leaves.
 BASE = "base"
 
-# The column by which one write is split into several named parts; it only appears in folder names.
+# The column by which one write is split into several folders.
 _PART = "part"
 
+# How the names of Spark's data files begin.
+_DATA_FILE = "part-"
+
 
 class UnreadableTableError(RuntimeError):
     """The location holds something, but not a table that can be read. It must not be mistaken for an empty one."""
@@ -55,18 +61,39 @@ _NO_SKIPPING = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
+    edition: int = 0
     parts: Mapping[str, str] = field(default_factory=dict)
-    schema: StructType | None = None
+    schema: dict | None = None
+    note: Any = None
+    # How the files get into place: a draft for the whole folder, a draft for some subfolders, or, by file prefix, the
+    # parts that leave and the drafts of those that arrive.
+    whole: str | None = None
+    subfolders: str | None = None
+    leaving: Sequence[str] = ()
+    arriving: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def columns(self) -> StructType | None:
+        return self.schema and StructType.fromJson(self.schema)
+
+    def successor(self, columns: StructType, note: Any, **changes: Any) -> _Version:
+        after = _Version(self.number + 1, self.edition, schema=columns.jsonValue(), note=note, **changes)
+        only_adds = self.number and not (after.whole or after.subfolders or after.leaving)
+        return after if only_adds else replace(after, edition=after.number)
 
 
 class StoredTable:
-    """A table made of named parts. Writing a part under a name that exists replaces it, which makes reruns safe."""
+    """A table made of named parts. Writing a part under a name that exists replaces it, which makes reruns safe.
+
+    A write may carry a ``note``, any JSON value, which is stored in the same step and lasts until the next write.
+    """
 
     def __init__(self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET) -> None:
         self.spark = spark
         self.file_format = file_format
         self._root = Folder(spark, path)
-        self._versions = self._root / "versions"
+        self._log = Folder(spark, f"{self._root.path}.log")
+        self._versions = self._log / "versions"
 
     @property
     def path(self) -> str:
@@ -76,18 +103,25 @@ class StoredTable:
         """Whether any write has been completed, even one without rows."""
         return self._current().number > 0
 
-    def parts(self) -> dict[str, str]:
-        """The current folder of each part, oldest part first."""
-        return {name: f"{self.path}/data/{folder}" for name, folder in self._current().parts.items()}
+    def edition(self) -> int:
+        """A number that stays the same for as long as files are only added; 0 before the first write."""
+        return self._current().edition
+
+    def note(self) -> Any:
+        return self._current().note
+
+    def parts(self) -> list[str]:
+        """The names of the parts, oldest first."""
+        return list(self._current().parts)
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The table, or the named parts of it, as it is now. Later writes do not change the result."""
+        """The table, or the named parts of it, as it is now. The result can be used until its files are replaced."""
         version = self._current()
-        if version.schema is None:
+        if version.columns is None:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}")
-        folders = [f"{self.path}/data/{version.parts[name]}" for name in (version.parts if parts is None else parts)]
+        files = [""] if parts is None else [f"{version.parts[name]}*" for name in parts]
         reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options, **_NO_SKIPPING)
-        return reader.schema(version.schema).load(folders)
+        return reader.schema(version.columns).load(list(map(self._root.pattern, files)))
 
     def report_rows(self) -> int:
         """Count the stored rows and log the number. For Parquet this reads file footers only."""
@@ -95,55 +129,69 @@ class StoredTable:
         log.info("%s holds %d rows", self.path, rows)
         return rows
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, note: Any = None) -> None:
         """Make ``rows`` the whole table."""
         before = self._current()
-        self._commit(before, {BASE: self._write(rows)}, rows.schema)
+        self._commit(before.successor(rows.schema, note, parts={BASE: _DATA_FILE}, whole=self._write(rows)))
 
     def append(self, rows: DataFrame, part: str | None = None) -> DataFrame:
         """Add ``rows`` as a new part, or in place of the part of that name, and return them as stored."""
         before = self._current()
-        schema = self._widened(before, rows.schema)
-        folder = self._write(rows)
-        self._commit(before, {**before.parts, part or folder: folder}, schema)
-        return self.read([part or folder])
+        columns = self._widened(before, rows.schema)
+        draft = self._write(rows)
+        self._exchange(before, {part or draft: draft}, (), columns, None)
+        return self.read([part or draft])
 
-    def replace_parts(
-        self, rows: DataFrame, part: Column, order: Sequence[str] = (), retire: Collection[str] = ()
-    ) -> None:
-        """Store one part per value of ``part``, each sorted by ``order``.
+    def replace_parts(self, rows: DataFrame, part: Column, retire: Collection[str] = (), note: Any = None) -> None:
+        """Store one part for each of the few values of ``part``.
 
         Parts that get no rows stay as they are, unless they are named in ``retire``.
         """
         before = self._current()
-        schema = self._widened(before, rows.schema)
-        folder = self._write(rows.withColumn(_PART, part).sortWithinPartitions(_PART, *order), _PART)
-        written = (name for name in (self._root / f"data/{folder}").names() if name.startswith(f"{_PART}="))
-        parts = {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in written}
-        kept = {name: place for name, place in before.parts.items() if name not in retire}
-        self._commit(before, {**kept, **parts}, schema)
+        columns = self._widened(before, rows.schema)
+        draft = self._write(rows.withColumn(_PART, part), _PART)
+        written = sorted(name for name in self._draft(draft).names() if name.startswith(f"{_PART}="))
+        drafts = {name.removeprefix(f"{_PART}="): f"{draft}/{name}" for name in written}
+        self._exchange(before, drafts, retire, columns, note)
+
+    def replace_subfolders(self, rows: DataFrame, subfolder: Column, order: Sequence[str] = ()) -> None:
+        """Keep a subfolder ``part=<value>`` for each of any number of values, replacing only those that get rows.
+
+        The subfolders are not parts and are listed nowhere. Reading the table gives their names as a column ``part``.
+        """
+        before = self._current()
+        split = rows.withColumn(_PART, subfolder.cast("string"))
+        columns = self._widened(before, split.schema)
+        draft = self._write(split.repartition(_PART).sortWithinPartitions(_PART, *order), _PART)
+        self._commit(before.successor(columns, None, **{"subfolders" if before.number else "whole": draft}))
+
+    def add_name(self, catalog_name: str) -> None:
+        """Remember a name of the table in the catalog, which every later write then refreshes."""
+        if catalog_name not in (names := self._log / "names"):
+            names.create_text(catalog_name, "")
 
     def superseded(self) -> list[str]:
-        """Folders that the table no longer uses. They can be expired once no job reads or writes the table."""
-        in_use = {folder.split("/")[0] for folder in self._current().parts.values()}
-        return [f"{self.path}/data/{name}" for name in (self._root / "data").names() if name not in in_use]
+        """Folders of replaced files. They can be expired at any time, and drafts whenever no job writes the table."""
+        retired = self._log / "retired"
+        return [f"{retired.path}/{name}" for name in sorted(retired.names())]
 
     def _current(self) -> _Version:
-        pointers = [name for name in self._versions.names() if name.endswith(".json")]
-        if not pointers:
-            if foreign := set(self._root.names()) - {"data", "versions"}:
-                raise UnreadableTableError(f"{self.path} is not a stored table: it holds {min(foreign)}")
+        newest = max((name for name in self._versions.names() if name.endswith((".json", ".moving"))), default=None)
+        if newest is None:
+            if foreign := next(self._root.names(), None):
+                raise UnreadableTableError(f"{self.path} is not a stored table: it holds {foreign}")
             return _Version()
         try:
-            pointer = json.loads(self._versions.read_text(pointers[-1]))
-            number = int(pointers[-1].removesuffix(".json"))
-            return _Version(number, pointer["parts"], StructType.fromJson(pointer["schema"]))
-        except (ValueError, KeyError, TypeError) as error:
-            raise UnreadableTableError(f"{self._versions.path}/{pointers[-1]} is damaged") from error
+            version = _Version(**json.loads(self._versions.read_text(newest)))
+        except (ValueError, TypeError) as error:
+            raise UnreadableTableError(f"{self._versions.path}/{newest} is damaged") from error
+        if newest.endswith(".moving"):
+            self._settle(version)
+        return version
 
     def _widened(self, before: _Version, added: StructType) -> StructType:
         """The stored columns, then any new ones. Parquet parts are matched by name, so absent columns read as null."""
-        columns = {column.name: column for column in before.schema or added}
+        columns = {column.name: column for column in before.columns or added}
         if self.file_format != PARQUET and list(columns) != added.names:
             raise ValueError(f"{self.path} has the columns {list(columns)}, not {added.names}")
         for column in added:
@@ -152,12 +200,57 @@ class StoredTable:
                 raise ValueError(f"{self.path} stores {column.name} as {stored}, not {column.dataType.simpleString()}")
         return StructType(list(columns.values()))
 
+    def _draft(self, name: str) -> Folder:
+        return self._log / f"drafts/{name}"
+
     def _write(self, rows: DataFrame, *split_by: str) -> str:
-        folder = uuid.uuid4().hex
+        draft = uuid.uuid4().hex
         writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
-        writer.partitionBy(*split_by).save(f"{self.path}/data/{folder}")
-        return folder
+        writer.partitionBy(*split_by).save(self._draft(draft).path)
+        return draft
 
-    def _commit(self, before: _Version, parts: Mapping[str, str], schema: StructType) -> None:
-        pointer = json.dumps({"parts": parts, "schema": schema.jsonValue()})
-        self._versions.create_text(f"{before.number + 1:08d}.json", pointer)
+    def _exchange(
+        self, before: _Version, drafts: Mapping[str, str], retire: Collection[str], columns: StructType, note: Any
+    ) -> None:
+        prefixes = {name: f"v{before.number + 1}-{place}-" for place, name in enumerate(drafts)}
+        kept = {name: prefix for name, prefix in before.parts.items() if name not in retire and name not in drafts}
+        leaving = [prefix for name, prefix in before.parts.items() if name not in kept]
+        arriving = {prefixes[name]: draft for name, draft in drafts.items()}
+        self._commit(before.successor(columns, note, parts=kept | prefixes, leaving=leaving, arriving=arriving))
+
+    def _commit(self, version: _Version) -> None:
+        self._versions.create_text(f"{version.number:08d}.moving", json.dumps(asdict(version)))
+        self._settle(version)
+
+    def _settle(self, version: _Version) -> None:
+        """Move a version's files into place. Each move is skipped if it has been made, so this can be repeated."""
+        root, name = self._root, f"{version.number:08d}"
+        retired = self._log / f"retired/{name}"
+        if version.whole:
+            _swap(root, self._draft(version.whole), retired)
+        if version.subfolders:
+            draft = self._draft(version.subfolders)
+            for subfolder in draft.names():
+                _swap(root / subfolder, draft / subfolder, retired / subfolder)
+        root.create()
+        if version.leaving:
+            retired.create()
+            for file in (file for file in root.names() if file.startswith(tuple(version.leaving))):
+                root.move_entry(file, retired)
+        for prefix, draft in zip(version.arriving, map(self._draft, version.arriving.values())):
+            for file in (file for file in draft.names() if file.startswith(_DATA_FILE)):
+                draft.move_entry(file, root, prefix + file)
+        # Only the newest version file stays in view, so opening a table costs the same however old it is.
+        if (earlier := f"{version.number - 1:08d}.json") in self._versions:
+            (self._versions / earlier).move_to(self._log / f"earlier/{earlier}")
+        self._versions.move_entry(f"{name}.moving", self._versions, f"{name}.json")
+        for catalog_name in (self._log / "names").names():
+            if not catalog_name.startswith(".") and self.spark.catalog.tableExists(catalog_name):
+                self.spark.catalog.refreshTable(catalog_name)
+
+
+def _swap(current: Folder, draft: Folder, retired: Folder) -> None:
+    if draft.exists():
+        if current.exists():
+            current.move_to(retired)
+        draft.move_to(current)

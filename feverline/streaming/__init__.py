@@ -2,5 +2,6 @@
 
 Revisions and repeated fetches arrive years late and must still count, so no stream has a watermark. State that the
 calendar bounds for each key lives in Spark's state store; state that grows with the input lives in Parquet tables.
-A micro-batch writes only the results that it touches, and replaying it after a stop gives the same tables.
+A micro-batch reads and writes only the seasons or extracts that it touches, and replaying it after a stop gives the
+same tables.
 """

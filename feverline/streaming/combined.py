@@ -6,28 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feverline.operators.combine import REGION_WEEK, VIEW_KEYWORDS, regional_searches, weekly_rates, with_rates
-from feverline.sources.store import StoredTable
-from feverline.streaming.runner import drain, earlier_batches
+from feverline.session import cached
+from feverline.sources.keyed import PeriodTable
+from feverline.streaming.runner import drain
 
 
 def keep_combined(surveillance: DataFrame, region_map: DataFrame, panel: DataFrame, folder: str) -> DataFrame:
-    """Append each pair of a rate and a search row in the batch that brings the later of the two; return all pairs.
+    """Add each pair of a rate and a search row in the batch that brings the later of the two; return all pairs.
 
     Either side may wait for years, so a stream-stream join would hold both tables whole in executor state, and
-    could not split a hot key. Here they rest in Parquet, and a batch reads back only the weeks that it touches.
+    could not split a hot key. Here they rest in Parquet, and a batch reads back only the seasons that it touches.
     """
     spark = region_map.sparkSession
-    table, rates, searches = (StoredTable(spark, f"{folder}/{name}") for name in ("combined", "rates", "searches"))
+    table, rates, searches = (PeriodTable(spark, f"{folder}/{name}") for name in ("combined", "rates", "searches"))
 
     def pair(batch: DataFrame, name: str) -> None:
-        new_rates = rates.append(weekly_rates(batch.where(F.col("is_rate"))), name)
-        new_searches = searches.append(regional_searches(batch.where(~F.col("is_rate")), region_map), name)
-        pairs = with_rates(new_searches, new_rates)
-        if (old_rates := earlier_batches(rates, name, new_searches)) is not None:
-            pairs = pairs.union(with_rates(new_searches, old_rates))
-        if (old_searches := earlier_batches(searches, name, new_rates)) is not None:
-            pairs = pairs.union(with_rates(old_searches, new_rates))
-        table.append(pairs, name)
+        with cached(batch):
+            new_rates = weekly_rates(batch.where(F.col("is_rate")))
+            new_searches = regional_searches(batch.where(~F.col("is_rate")), region_map)
+            pairs = with_rates(new_searches, new_rates)
+            if searches.exists():
+                old_rates, old_searches = (side.read(table.periods_of(batch)) for side in (rates, searches))
+                pairs = with_rates(new_searches, new_rates.union(old_rates)).union(with_rates(old_searches, new_rates))
+            # The pairs go first, so a replay finds either them stored or both sides as they were.
+            for stored, rows in ((table, pairs), (rates, new_rates), (searches, new_searches)):
+                stored.add_once(rows, name)
 
     both = surveillance.select(*REGION_WEEK, "wili", F.lit(True).alias("is_rate")).unionByName(
         panel.select("state", "date", *VIEW_KEYWORDS, F.lit(False).alias("is_rate")), allowMissingColumns=True

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from feverline.models.fitting import linear_score
 from feverline.models.forecast import service_model
-from feverline.operators.combine import REGION_WEEK, regional_searches
+from feverline.operators.combine import REGION_WEEK, mean_of_totals, regional_searches, totals_of
 from feverline.operators.features import a_week_later, lags_of_moved
-from feverline.sources.keyed import KeyedTable
+from feverline.session import cached
+from feverline.sources.keyed import KeyedTable, PeriodTable
 from feverline.sources.store import StoredTable
-from feverline.streaming.runner import drain, earlier_batches
+from feverline.streaming.runner import drain
 from feverline.study import DEFAULT_STUDY, Study
 
 
@@ -26,8 +27,8 @@ def keep_forecasts(
 ) -> DataFrame:
     """Keep a forecast for every week whose preceding weeks have been searched, and return the forecasts.
 
-    Each batch stores its sums and counts per region and week, so a late row corrects the few forecasts that it
-    feeds. Without a model the stream is left unread.
+    Each batch adds to the stored sums and counts per region and week, so a late row corrects the few forecasts
+    that it feeds. Without a model the stream is left unread.
     """
     spark = region_map.sparkSession
     fitted = model.read().first()
@@ -35,25 +36,22 @@ def keep_forecasts(
         return spark.createDataFrame([], "region bigint, week_start date, predicted double")
     if fitted.features != study.features:
         raise ValueError(f"The model in {model.path} was fitted on other features: {fitted.features}")
-    table, totals = KeyedTable(spark, f"{folder}/forecasts", REGION_WEEK), StoredTable(spark, f"{folder}/totals")
+    table, totals = KeyedTable(spark, f"{folder}/forecasts", REGION_WEEK), PeriodTable(spark, f"{folder}/totals")
+
+    def add_up(weeks: DataFrame) -> DataFrame:
+        return weeks.groupBy(REGION_WEEK).agg(*(F.sum(name).alias(name) for name in weeks.drop(*REGION_WEEK).columns))
 
     def refresh(batch: DataFrame, name: str) -> None:
-        weeks = totals.append(_totals(regional_searches(batch, region_map, study.terms), study), name)
-        if (earlier := earlier_batches(totals, name, weeks, margin_days=7 * (study.max_lag - 1))) is not None:
-            weeks = weeks.unionByName(earlier.join(weeks, "region", "left_semi"))
-        examples = lags_of_moved(a_week_later(_means(weeks, study)), ["region"], study)
-        with_model = examples.withColumns({"intercept": F.lit(fitted.intercept), "slopes": F.lit(fitted.slopes)})
-        table.upsert(with_model.select(*REGION_WEEK, linear_score(study.features).alias("predicted")))
+        added = regional_searches(batch, region_map, study.terms).groupBy(REGION_WEEK).agg(*totals_of(study.terms))
+        # A forecast that uses a changed week also needs its neighbours, which may lie in another season.
+        steps = added.select(*REGION_WEEK, F.explode(F.lit(list(range(1 - study.max_lag, study.max_lag)))).alias("step"))
+        near = steps.select("region", F.date_add("week_start", 7 * F.col("step")).alias("week_start")).distinct()
+        with cached(near):
+            totals.add_once(added, name, add_up)
+            weeks = totals.read(totals.periods_of(near)).join(near, REGION_WEEK, "left_semi").groupBy(REGION_WEEK)
+            means = weeks.agg(*(mean_of_totals(term).alias(term) for term in study.terms))
+            examples = lags_of_moved(a_week_later(means), ["region"], study)
+            with_model = examples.withColumns({"intercept": F.lit(fitted.intercept), "slopes": F.lit(fitted.slopes)})
+            table.upsert(with_model.select(*REGION_WEEK, linear_score(study.features).alias("predicted")))
 
     return drain(panel.select("state", "date", *study.terms), folder, refresh, table)
-
-
-def _totals(searches: DataFrame, study: Study) -> DataFrame:
-    sums = (F.sum(term).alias(f"{term}_sum") for term in study.terms)
-    counts = (F.count(term).alias(f"{term}_count") for term in study.terms)
-    return searches.groupBy(REGION_WEEK).agg(*sums, *counts)
-
-
-def _means(totals: DataFrame, study: Study) -> DataFrame:
-    means = (F.try_divide(F.sum(f"{term}_sum"), F.sum(f"{term}_count")).alias(term) for term in study.terms)
-    return totals.groupBy(REGION_WEEK).agg(*means)

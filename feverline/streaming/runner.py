@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from feverline.sources.keyed import KeyedTable
+from feverline.sources.keyed import PeriodTable
 from feverline.sources.store import StoredTable
 
 # Takes a micro-batch, and a name for it that stays the same if the batch is replayed.
 BatchHandler = Callable[[DataFrame, str], None]
 
 
-def drain(stream: DataFrame, folder: str, handle: BatchHandler, table: StoredTable | KeyedTable) -> DataFrame:
+def drain(stream: DataFrame, folder: str, handle: BatchHandler, table: StoredTable | PeriodTable) -> DataFrame:
     """Pass each micro-batch that has not been handled yet to ``handle``, stop, and read the ``table`` that it keeps.
 
     The stream's position is kept in ``folder``, beside the tables that depend on it. If no file has landed yet, an
@@ -35,18 +33,3 @@ def drain(stream: DataFrame, folder: str, handle: BatchHandler, table: StoredTab
     if not table.exists():
         handle(stream.sparkSession.createDataFrame([], stream.schema), "empty")
     return table.read()
-
-
-def earlier_batches(table: StoredTable, batch: str, near: DataFrame, margin_days: int = 0) -> DataFrame | None:
-    """What other batches stored in ``table`` for the weeks that ``near`` spans; None if there can be nothing.
-
-    The range of weeks reaches the scan, so Parquet skips the files of batches that brought other weeks.
-    """
-    earlier = [name for name in table.parts() if name != batch]
-    if not earlier:
-        return None
-    first, last = near.agg(F.min("week_start"), F.max("week_start")).first()
-    if first is None:
-        return None
-    margin = timedelta(margin_days)
-    return table.read(earlier).where(F.col("week_start").between(first - margin, last + margin))

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from feverline.functions.columns import nan_to_null
 from feverline.functions.weeks import week_number
-from feverline.jobs.search import adopt_history
 from feverline.operators import panel
 from feverline.operators.combine import REGION_WEEK
 from feverline.operators.regions import in_mapped_states, memberships
 from feverline.operators.series import in_scope, last_attempts, pivot_attempts, unpivot_keywords
 from feverline.session import cached
 from feverline.sources.keyed import KeyedTable
-from feverline.sources.store import BASE, StoredTable
+from feverline.sources.store import StoredTable
 from feverline.streaming.runner import drain
 from feverline.study import SYMPTOM_KEYWORDS, keyword_column
 
@@ -27,15 +26,16 @@ _FETCH_BLOCK = [*_EXTRACT_STATE, "keyword", "fetch_id", "block"]
 _WEEK_SETS = ["points", "null_points", "partial_points"]
 
 
-def append_new_weeks(series: DataFrame, region_map: DataFrame, history: DataFrame, folder: str) -> DataFrame:
-    """Extend a panel that starts as ``history`` as if the weekly update ran once per extract, and return it.
+def append_new_weeks(series: DataFrame, region_map: DataFrame, table: StoredTable, folder: str) -> DataFrame:
+    """Extend the stored panel as if the weekly update ran once per extract, and return it.
 
     An extract may be split over batches or land after a newer one. So each extract's weeks are a part of their own,
-    and a batch redoes the parts from its oldest extract on; in the usual order that is just its own.
+    and a batch redoes the parts from its oldest extract on; in the usual order that is just its own. Weeks up to the
+    latest one that another job has stored are never touched.
     """
-    spark = region_map.sparkSession
-    table, points = StoredTable(spark, f"{folder}/search_panel"), StoredTable(spark, f"{folder}/points")
-    adopt_history(table, history)
+    points = StoredTable(region_map.sparkSession, f"{folder}/points")
+    history = table.read(name for name in table.parts() if not name.startswith(_EXTRACT_PART))
+    is_new = panel.is_after(panel.high_water_mark(history))
     part = F.concat(F.lit(_EXTRACT_PART), F.col("as_of").cast("string"))
 
     def settle(batch: DataFrame, _: str) -> None:
@@ -48,11 +48,12 @@ def append_new_weeks(series: DataFrame, region_map: DataFrame, history: DataFram
             reopened = _parts_from(points, oldest)
             candidates = last_attempts(fresh.unionByName(points.read(reopened))) if reopened else fresh
             points.replace_parts(candidates.where(_is_first_to_reach(reaches, oldest)), part, retire=reopened)
-        weeks = panel.extract_panels(points.read(_parts_from(points, oldest)), region_map)
-        table.replace_parts(weeks, part, retire=_parts_from(table, oldest))
+        weeks = panel.extract_panels(points.read(_parts_from(points, oldest)), region_map).where(is_new)
+        if redone := _parts_from(table, oldest):
+            weeks = weeks.unionByName(table.read(redone).where(~is_new), allowMissingColumns=True)
+        table.replace_parts(weeks, part, retire=redone)
 
-    beyond_history = in_scope(series).where(panel.is_after(panel.high_water_mark(table.read([BASE]))))
-    return drain(beyond_history, folder, settle, table)
+    return drain(in_scope(series).where(is_new), folder, settle, table).drop("action")
 
 
 def keep_regional_interest(
@@ -77,7 +78,7 @@ def keep_regional_interest(
 
     def refresh(batch: DataFrame, _: str) -> None:
         fetched = pivot_attempts(batch, keywords).join(memberships(region_map), "state")
-        current = values.merge(panel.with_week(fetched).select(*values.key, *dated), newest, REGION_WEEK)
+        current = values.merge(panel.with_week(fetched).select(*values.key, *dated), newest)
         interest = unpivot_keywords(current.groupBy(REGION_WEEK).agg(*means), REGION_WEEK, keywords)
         table.upsert(interest.where(F.col("states") > 0))
 
@@ -90,11 +91,11 @@ def monitor_extracts(series: DataFrame, folder: str) -> DataFrame:
 
     To count a row once however often it lands, a fetch's weeks are remembered as bits, 64 to a number.
     """
-    table = KeyedTable(series.sparkSession, f"{folder}/progress", _EXTRACT_STATE)
-    fetches = KeyedTable(series.sparkSession, f"{folder}/fetches", _FETCH_BLOCK)
+    table = KeyedTable(series.sparkSession, f"{folder}/progress", _EXTRACT_STATE, F.col("as_of"))
+    fetches = KeyedTable(series.sparkSession, f"{folder}/fetches", _FETCH_BLOCK, F.col("as_of"))
 
     def refresh(batch: DataFrame, _: str) -> None:
-        seen = fetches.merge(batch, _merge_week_sets, _EXTRACT_STATE)
+        seen = fetches.merge(batch, _merge_week_sets)
         progress = seen.groupBy(_EXTRACT_STATE).agg(
             F.count_distinct("fetch_id").alias("fetches"),
             F.count_distinct("keyword").alias("keywords"),

@@ -14,22 +14,27 @@ from feverline.jobs.surveillance import Quarantine, screened
 from feverline.operators.features import with_season
 from feverline.operators.regions import in_mapped_regions
 from feverline.operators.selection import latest_per_key, with_columns_once
-from feverline.operators.surveillance import COLUMNS, KEY, PRECEDENCE
-from feverline.sources.keyed import REMOVED, KeyedTable
+from feverline.operators.surveillance import COLUMNS, KEY, PRECEDENCE, merge_surveillance
+from feverline.sources.keyed import REMOVED, KeyedTable, PeriodTable
 from feverline.streaming.runner import drain
 
 
-def keep_latest_figures(responses: DataFrame, region_map: DataFrame, folder: str) -> DataFrame:
+def keep_latest_figures(
+    responses: DataFrame, region_map: DataFrame, folder: str, history: PeriodTable | None = None
+) -> DataFrame:
     """Merge streamed responses into a table of each region's and week's winning record, and return that table.
 
     Each stored row remembers the precedence of its record, so an older issue that arrives late cannot replace it.
+    Each batch also merges the seasons that it touches into ``history``, the table that the models read.
     """
     spark = region_map.sparkSession
     table, quarantine = KeyedTable(spark, f"{folder}/surveillance", KEY), Quarantine(spark, f"{folder}/quarantine")
 
     def merge(batch: DataFrame, name: str) -> None:
         with screened(batch, region_map, quarantine, load=name) as winners:
-            table.merge(winners, partial(latest_per_key, key=KEY, order=PRECEDENCE))
+            seasons = table.merge(winners, partial(latest_per_key, key=KEY, order=PRECEDENCE))
+        if history:
+            history.update(seasons, merge_surveillance)
 
     return drain(responses, folder, merge, table).select(*COLUMNS, "issue", "response_id")
 
@@ -40,7 +45,7 @@ def track_season_peaks(issues: DataFrame, region_map: DataFrame, folder: str) ->
     A revision can lower a peak, so a season's state is the set of its reports. Copies collapse before the shuffle,
     which leaves at most one report for each of the season's weeks and each week of publication.
     """
-    table = KeyedTable(region_map.sparkSession, f"{folder}/peaks", ["region", "season"])
+    table = KeyedTable(region_map.sparkSession, f"{folder}/peaks", ["region", "season"], F.col("season"))
     decoded = {"region": region_id("region"), "week_start": epiweek_start("epiweek")}
     records = with_season(with_columns_once(issues, decoded).where(all_present(decoded)))
     report = F.struct("week_start", "issue", nan_to_null("wili").alias("wili"))

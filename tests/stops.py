@@ -1,6 +1,8 @@
 """Stopping a job at a chosen write, as a lost cluster would."""
 
 from contextlib import contextmanager
+from itertools import count
+from unittest.mock import patch
 
 import pytest
 
@@ -24,9 +26,23 @@ def create_text_or_stop(folder: Folder, name: str, text: str) -> None:
 @contextmanager
 def stopped_at(table_path, committed: bool = False):
     """The block must stop at its first write to a table: once the files are written, or just after they count."""
-    _stops[f"{table_path}/versions"] = committed
+    _stops[f"{table_path}.log/versions"] = committed
     try:
         with pytest.raises(Exception, match=_MESSAGE):
             yield
     finally:
-        del _stops[f"{table_path}/versions"]
+        del _stops[f"{table_path}.log/versions"]
+
+
+@contextmanager
+def stopped_at_move(number: int):
+    """The block must stop before its move of that number, counted from 0."""
+    moves, rename = count(), Folder._rename
+
+    def rename_or_stop(folder: Folder, source: str, target: str) -> None:
+        if next(moves) == number:
+            raise RuntimeError(_MESSAGE)
+        rename(folder, source, target)
+
+    with patch.object(Folder, "_rename", rename_or_stop), pytest.raises(RuntimeError, match=_MESSAGE):
+        yield

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,23 +11,40 @@ from feverline import session
 from feverline.operators.selection import latest_per_key
 from feverline.sources.folders import Folder
 from feverline.sources.inputs import PANEL_TABLE, Inputs
-from feverline.sources.keyed import REMOVED, KeyedTable
+from feverline.sources.keyed import REMOVED, KeyedTable, PeriodTable
 from feverline.sources.store import StoredTable, UnreadableTableError
 from tests.compare import tuples
-from tests.made_up import frame, searched, write_tables
-from tests.stops import stopped_at
+from tests.made_up import frame, rated, searched, week, write_tables
+from tests.stops import stopped_at, stopped_at_move
 
 
 def pairs(spark, **values):
     return frame(spark, "name string, value int", ({"name": name, "value": value} for name, value in values.items()))
 
 
+def plain_rows(table) -> list[tuple]:
+    """What a reader without the library finds in all files under the table's path."""
+    files = sorted(Path(table.path).rglob("*.parquet"))
+    return sorted(tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist())
+
+
 def test_a_table_can_be_replaced_by_rows_read_from_it_and_no_file_is_removed(spark, table):
     table.replace(pairs(spark, a=1))
-    before, folders = table.read(), list(table.parts().values())
-    table.replace(before.withColumn("value", F.col("value") + 1))
-    assert (tuples(before), tuples(table.read())) == ([("a", 1)], [("a", 2)])
-    assert table.superseded() == folders
+    table.replace(table.read().withColumn("value", F.col("value") + 1))
+    [retired] = table.superseded()
+    assert (tuples(spark.read.parquet(retired)), tuples(table.read())) == ([("a", 1)], [("a", 2)])
+    assert tuples(spark.read.parquet(table.path)) == plain_rows(table) == [("a", 2)]
+
+
+@pytest.mark.parametrize("move", range(5))
+@pytest.mark.parametrize("write", [StoredTable.replace, lambda table, rows: table.append(rows, "base")])
+def test_a_write_that_stops_between_two_moves_is_finished_or_never_happened(spark, table, write, move):
+    table.replace(pairs(spark, a=1).coalesce(1))
+    with stopped_at_move(move):
+        write(table, pairs(spark, b=2).coalesce(1))
+    assert tuples(table.read()) == plain_rows(table) == ([("b", 2)] if move else [("a", 1)])
+    write(table, pairs(spark, c=3))
+    assert plain_rows(table) == [("c", 3)]
 
 
 def test_an_unfinished_first_write_leaves_no_table(spark, table):
@@ -49,7 +67,7 @@ def test_writing_a_named_part_again_replaces_it(spark, table):
 def test_a_damaged_version_file_is_an_error(spark, table):
     table.replace(pairs(spark, a=1))
     # Damaged on purpose.
-    Path(table.path, "versions", "00000002.json").write_text('{"parts": ')
+    Path(f"{table.path}.log", "versions", "00000002.json").write_text('{"parts": ')
     with pytest.raises(UnreadableTableError):
         table.exists()
 
@@ -62,17 +80,39 @@ def test_a_second_writer_cannot_take_the_same_name(spark, tmp_path):
     assert folder.read_text("note") == "first"
 
 
-def test_a_keyed_table_follows_upserts_and_removals_across_a_rewrite(spark, tmp_path):
-    table, expected = KeyedTable(spark, tmp_path / "keyed", ["name"], max_updates=2), {}
+def test_a_keyed_table_follows_upserts_and_removals(spark, tmp_path):
+    table, expected = KeyedTable(spark, tmp_path / "keyed", ["name"], F.col("name") < "c"), {}
     for changes in ({"a": 1, "b": 1, "z": None}, {"b": None, "c": 2}, {"b": 3, "c": None}, {"a": 4}):
         table.upsert(pairs(spark, **changes).withColumn(REMOVED, F.col("value").isNull()))
         expected |= changes
         assert dict(tuples(table.read())) == {name: value for name, value in expected.items() if value is not None}
-    assert len(table.files.parts()) == 2
+        assert plain_rows(table.files) == tuples(table.read())
+    assert len(table.files.parts()) == 1
+
+
+def test_a_batch_of_one_week_reads_and_writes_only_its_season(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path / "keyed", ["region", "week_start"])
+    table.replace(frame(spark, "surveillance_history", (rated(2, number, 1.0) for number in range(-150, 10))))
+    others = table.read([2020, 2021, 2022]).inputFiles()
+    for file in others:
+        # Damaged on purpose, so that reading it would fail.
+        Path(file.removeprefix("file://")).write_bytes(b"not parquet")
+    table.upsert(frame(spark, "surveillance_history", [rated(2, 3, 9.0)]))
+    assert table.read([2020, 2021, 2022]).inputFiles() == others
+    assert tuples(table.read([2023]).where("wili > 1"), "week_start") == [(week(3),)]
+
+
+def test_fifty_batches_leave_one_part_per_season_and_each_counts_once(spark, tmp_path):
+    table = PeriodTable(spark, tmp_path / "log")
+    for number in (*range(1, 51), 50):
+        table.add_once(spark.range(1, numPartitions=1).withColumn("week_start", F.lit(week(number))), f"batch-{number}")
+    assert table.files.parts() == ["period-2023", "period-2024"]
+    assert table.read().count() == 50 and len(table.read().inputFiles()) < 20
+    assert len(list((tmp_path / "log.log/versions").glob("*.json"))) == 1
 
 
 def test_a_merge_keeps_what_the_reduction_prefers(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path / "keyed", ["name"])
+    table = KeyedTable(spark, tmp_path / "keyed", ["name"], F.col("name") < "c")
     for rows in (pairs(spark, a=5, b=5, c=5), pairs(spark, a=1, b=9)):
         touched = table.merge(rows, lambda both: latest_per_key(both, ["name"], ["value"]))
     assert tuples(touched) == [("a", 5), ("b", 9)]

@@ -16,7 +16,7 @@ from tests.stops import stopped_at
 STREAMS = {
     "stream_surveillance_upsert": (["surveillance_responses"], "surveillance_stream/surveillance"),
     "stream_season_peaks": (["surveillance_issues"], "peak_stream/peaks"),
-    "stream_panel_append": (["search_series"], "panel_stream/search_panel"),
+    "stream_panel_append": (["search_series"], "search_panel"),
     "stream_regional_interest": (["search_series"], "interest_stream/interest"),
     "stream_extract_progress": (["search_series"], "progress_stream/progress"),
     "stream_combined_join": (["surveillance_history", "search_history"], "combined_stream/combined"),
@@ -57,7 +57,7 @@ def run_with_stops(spark, name: str, odd_dir: str, folder):
         for table in streamed:
             made_up.land(data_dir, table, deliveries(table)[load])
 
-    at_first = run()
+    at_first = run().toArrow()
     land(0)
     run()
     land(1)
