@@ -9,17 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import nan_to_null, without_nan
-from feverline.operators.joins import look_up
-from feverline.operators.panel import with_week
+from feverline.operators.joins import LANES, look_up
+from feverline.operators.panel import STATE_WEEK, with_week
 from feverline.operators.regions import listings
 from feverline.study import CONTROLS, DEFAULT_STUDY, TERMS, Study, mean_column
 
 REGION_WEEK = ["region", "week_start"]
-VIEW_NAME = "combined_view"
 VIEW_KEYWORDS = (*TERMS, *CONTROLS)
 
 
@@ -44,16 +43,42 @@ def combine(surveillance: DataFrame, region_map: DataFrame, panel: DataFrame) ->
     return with_rates(regional_searches(panel, region_map), weekly_rates(surveillance))
 
 
-def create_view(surveillance: DataFrame, region_map: DataFrame, panel: DataFrame, name: str = VIEW_NAME) -> DataFrame:
-    """Create or replace the session's view of :func:`combine`, which has no ``state`` column, and read it."""
-    combine(surveillance, region_map, panel).drop("state").createOrReplaceTempView(name)
-    return surveillance.sparkSession.table(name)
+def view_statement(surveillance: str, region_map: str, panel: str) -> str:
+    """:func:`combine` without ``state``, in SQL over three table names, which is what a lasting view must be."""
+    lanes = f"LATERAL VIEW explode(sequence(0, {LANES - 1})) AS lane"
+    values = ", ".join(f"nanvl({name}, double(NULL)) AS {name}" for name in (DEFAULT_STUDY.target, *VIEW_KEYWORDS))
+    return f"""
+        SELECT region, week_start, {values}
+        FROM (
+            SELECT state, date(date) AS week_start, {", ".join(VIEW_KEYWORDS)},
+                   int(monotonically_increasing_id() % {LANES}) AS lane
+            FROM {panel}
+        )
+        JOIN (SELECT region_id AS region, state, lane FROM {region_map} LATERAL VIEW explode(states) AS state {lanes})
+        USING (state, lane)
+        JOIN (SELECT region, week_start, {DEFAULT_STUDY.target}, lane FROM {surveillance} {lanes})
+        USING (region, week_start, lane)
+    """
+
+
+def totals_of(columns: Sequence[str]) -> list[Column]:
+    """Aggregates for the sum and the count of each column, from which means of larger groups can be taken."""
+    return [total(name).alias(f"{name}_{total.__name__}") for name in columns for total in (F.sum, F.count)]
+
+
+def mean_of_totals(name: str) -> Column:
+    """An aggregate for a column's mean over rows of :func:`totals_of`."""
+    return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))
 
 
 def search_means(panel: DataFrame, region_map: DataFrame, columns: Sequence[str] = TERMS) -> DataFrame:
-    """The unweighted mean of each column per region and week, skipping missing values."""
-    means = (F.avg(name).alias(mean_column(name)) for name in columns)
-    return regional_searches(panel, region_map, columns).groupBy(REGION_WEEK).agg(*means)
+    """The unweighted mean of each column per region and week, skipping missing values.
+
+    Rows are totalled per state and week before they meet the map, so no state brings more than one row per week.
+    """
+    states = with_week(panel).withColumns(without_nan(columns)).groupBy(STATE_WEEK).agg(*totals_of(columns))
+    weeks = states.join(listings(region_map), "state").groupBy(REGION_WEEK)
+    return weeks.agg(*(mean_of_totals(name).alias(mean_column(name)) for name in columns))
 
 
 def weekly_means(

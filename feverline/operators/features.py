@@ -14,9 +14,18 @@ from pyspark.sql import functions as F
 
 from feverline.functions.columns import all_present
 from feverline.functions.weeks import season_of
-from feverline.operators.combine import REGION_WEEK, regional_searches, weekly_means, weekly_rates
+from feverline.operators.combine import (
+    REGION_WEEK,
+    mean_of_totals,
+    regional_searches,
+    totals_of,
+    weekly_means,
+    weekly_rates,
+)
+from feverline.operators.joins import look_up
 from feverline.operators.panel import state_week_means
 from feverline.operators.regions import memberships
+from feverline.session import checkpointed
 from feverline.study import CONTROLS, DEFAULT_STUDY, Study, lag_column, mean_column
 
 # Maps the name of a new column to the column it repeats and to how many steps back it looks.
@@ -104,27 +113,26 @@ def row_offset_features(
     A lag can thus come from the row's own week, which leaks the present into the past. The table exists to measure
     that effect and to compare with results that were obtained this way; prefer :func:`weekly_features`.
 
-    Interest is a whole number up to 100, so a week has at most about 10,000 such pairs, however large its region.
-    They all share the week's means. Rows past the first ``max_lag`` thus find every lag in their own week and stay
-    out of the region's window, in which the first ``max_lag`` stand in for the whole week.
+    A week's pairs all share its means. Rows past its first ``max_lag`` thus find every lag in their own week and need
+    no order at all. Only the first ones, which each task picks before the shuffle, enter the region's window.
     """
-    pairs = regional_searches(panel, region_map, CONTROLS).drop("state").distinct()
+    searches = regional_searches(panel, region_map, list(dict.fromkeys([*study.terms, *CONTROLS])))
+    pairs = checkpointed(searches.groupBy(*REGION_WEEK, *CONTROLS).agg(*totals_of(study.terms)))
+    rates = weekly_rates(surveillance, study.target).withColumnRenamed(study.target, study.label)
+    means = pairs.groupBy(REGION_WEEK).agg(*(mean_of_totals(term).alias(mean_column(term)) for term in study.terms))
+
+    pairs, place = pairs.select(*REGION_WEEK, *CONTROLS), F.col("place")
     numbered = pairs.withColumn("place", F.row_number().over(Window.partitionBy(REGION_WEEK).orderBy(*CONTROLS)))
-    rows = numbered.join(weekly_means(surveillance, region_map, panel, study).hint("merge"), REGION_WEEK)
-
-    # Where a lane has too few earlier rows, a lag is the row's own value. That is right in the lane of a single week;
-    # in the region's lane, such rows lack a lag and are dropped.
-    lane = F.when(F.col("place") > study.max_lag, F.col("week_start"))
-    in_order = Window.partitionBy("region", "lane").orderBy("week_start", "place")
-    lags = {
-        name: F.call_function("lag", source, F.lit(lag), source).over(in_order)
-        for name, (source, lag) in {**lags_of(study.terms, study), **(more_lags or {})}.items()
-    }
-    has_lags = F.col("lane").isNotNull() | F.lag("place", study.max_lag).over(in_order).isNotNull()
-    return (
-        with_season(rows, study)
-        .withColumn("lane", lane)
-        .withColumns({**lags, "has_lags": has_lags})
-        .where(F.col("has_lags") & all_present([*CONTROLS, *study.means, *study.features]))
-        .drop("place", "lane", "has_lags")
-    )
+    # The row after the first ``max_lag`` stands for all that follow, so weeks without it cost nothing more.
+    firsts = numbered.where(place <= study.max_lag + 1).join(means.hint("merge"), REGION_WEEK)
+    firsts = checkpointed(with_season(firsts.join(rates.hint("merge"), REGION_WEEK), study))
+
+    lags = {**lags_of(study.terms, study), **(more_lags or {})}
+    in_order = Window.partitionBy("region").orderBy("week_start", "place")
+    leading = firsts.where(place <= study.max_lag)
+    leading = leading.withColumns({name: F.lag(source, lag).over(in_order) for name, (source, lag) in lags.items()})
+    long_weeks = firsts.where(place > study.max_lag).withColumn("from_pair", F.struct(*CONTROLS)).drop(*CONTROLS)
+    following = look_up(pairs, long_weeks, REGION_WEEK).where(F.struct(*CONTROLS) >= F.col("from_pair"))
+    following = following.withColumns({name: F.col(source) for name, (source, _) in lags.items()})
+    complete = all_present([*CONTROLS, *study.means])
+    return leading.where(all_present(study.features)).unionByName(following).where(complete).drop("place")

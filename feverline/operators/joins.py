@@ -5,36 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feverline.session import checkpointed
+# The rows of every key are dealt to this many lanes, and the lookup table is repeated for each.
+LANES = 12
 
-# A key is hot if it holds more than one in this many rows, so there are fewer hot keys than this.
-MAX_HOT_KEYS = 1000
 
-# The lookup rows of the hot keys are broadcast only if they are no more than this many.
-MAX_BROADCAST_ROWS = 1_000_000
+def look_up(rows: DataFrame, lookup: DataFrame, key: list[str], lanes: int = LANES) -> DataFrame:
+    """A salted inner join. It reads each side once and runs no job until its result is used.
 
-
-def look_up(rows: DataFrame, lookup: DataFrame, key: list[str]) -> DataFrame:
-    """An inner join in which the rows of a hot key stay in the tasks that read them.
-
-    Spark broadcasts a small lookup table by itself. For a large one the keys are counted first: the hot keys meet
-    a broadcast of just their partners, and the others are shuffled. Adaptive execution alone is not enough, because
-    it goes by compressed bytes, and copies of one row compress to almost nothing. It does take over if the partners
-    are too many to broadcast.
+    Adaptive execution splits what skew remains. It is not enough alone, because it goes by compressed bytes, and
+    copies of one row compress to almost nothing. Lanes are dealt in turn and not by value, so they split copies too.
     """
-    if _fits_broadcast(lookup):
-        return rows.join(lookup, key)
-    counts = rows.groupBy(key).count()
-    is_hot = F.col("count") * MAX_HOT_KEYS > counts.agg(F.sum("count")).scalar()
-    hot = checkpointed(counts.where(is_hot).select(key))
-    partners = lookup.join(F.broadcast(hot), key, "left_semi")
-    if hot.isEmpty() or partners.count() > MAX_BROADCAST_ROWS:
-        return rows.join(lookup, key)
-    shuffled = rows.join(F.broadcast(hot), key, "left_anti").join(lookup, key)
-    return shuffled.unionByName(rows.join(F.broadcast(partners), key))
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own estimate of the size is within the session's threshold. This reads no data."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    dealt = rows.withColumn("_lane", (F.monotonically_increasing_id() % lanes).cast("int"))
+    repeated = lookup.withColumn("_lane", F.explode(F.lit(list(range(lanes)))))
+    return dealt.join(repeated, [*key, "_lane"]).drop("_lane")

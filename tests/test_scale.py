@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from feverline.models import backtest, experiments
 from feverline.operators import joins, panel
 from feverline.operators.selection import with_rank
-from feverline.plans import common
-from feverline.plans.features import combined_view, regional_means_attach
+from feverline.plans import common, features_sql
+from feverline.plans.features import combined_view, features_row_offset, features_weekly, regional_means_attach
 from feverline.reports import accuracy
 from feverline.sources.exports import SortedCsvExport
 from feverline.sources.inputs import Inputs
 from tests import made_up
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -109,9 +109,30 @@ def test_a_repeated_row_is_sorted_by_several_tasks(skewed, tmp_path):
     assert largest_file_share(export.files) < 0.25
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [joins.MAX_BROADCAST_ROWS, 0])
-def test_a_lookup_equals_a_plain_join_whichever_way_hot_keys_go(skewed, monkeypatch, max_broadcast_rows):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+@pytest.mark.parametrize("lanes", [joins.LANES, 1])
+def test_a_lookup_equals_a_plain_join_however_many_lanes_it_has(skewed, lanes):
     rows = skewed.spark.range(4000).selectExpr("id", "array(7, -1, NULL, id)[int(id % 4)] AS key")
     lookup = skewed.spark.range(2000).selectExpr("nullif(id div 2, 0) AS key", "id AS partner")
-    assert_same_rows(joins.look_up(rows, lookup, ["key"]), rows.join(lookup, "key"))
+    assert_same_rows(joins.look_up(rows, lookup, ["key"], lanes), rows.join(lookup, "key"))
+
+
+@pytest.mark.parametrize(("plan", "scans"), [(combined_view, 1), (features_weekly, 1), (regional_means_attach, 2)])
+def test_building_a_join_runs_no_job_and_the_panel_is_not_read_again(skewed, capsys, plan, scans):
+    context, group = skewed.spark.sparkContext, f"building {plan.__name__}"
+    context.setJobGroup(group, group)
+    rows = plan(skewed.spark, skewed.folder)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert context.statusTracker().getJobIdsForGroup(group) == []
+    assert len(re.findall(r"FileScan parquet \S*\[date", plan_of(rows, capsys, "simple"))) == scans
+
+
+def test_a_huge_region_with_fractional_controls_is_spread_over_the_tasks(skewed, table, tmp_path):
+    states = [f"S{number}" for number in range(2000)]
+    searches = [made_up.searched("S0", number) for number in range(1, 6)]
+    searches += [made_up.searched(state, 6, doordash=place / 7, flu=place % 9.0) for place, state in enumerate(states)]
+    rates = [made_up.rated(2, number, 1.0) for number in range(1, 7)]
+    tables = {"region_map": made_up.region_map({2: states}), "surveillance_history": rates, "search_history": searches}
+    data_dir = made_up.write_tables(tmp_path / "data", tables)
+    table.replace(features_row_offset(skewed.spark, data_dir))
+    assert_same_rows(table.read(), run_sql(features_sql.FEATURES_ROW_OFFSET, data_dir))
+    assert largest_file_share(table) < 0.35
