@@ -15,8 +15,9 @@ from feverline.session import checkpointed
 CLUSTERS = 4
 REGIONS_PER_TASK = 200_000
 
-# A start from which k-means ends with an empty cluster is given up for another, at most this many times.
+# A start from which k-means leaves a cluster empty, or does not settle in so many steps, is given up for another.
 MAX_STARTS = 20
+MAX_STEPS = 300
 
 _MONTHS = range(1, 13)
 
@@ -58,11 +59,11 @@ def _by_k_means(profiles: DataFrame, regions: int, clusters: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     laid_out = points.repartition(math.ceil(regions / REGIONS_PER_TASK), "region").sortWithinPartitions("region")
     for seed in range(MAX_STARTS):
-        estimator = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=300, tol=1e-7, predictionCol="cluster")
-        model = estimator.fit(laid_out)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+        estimator = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=MAX_STEPS, tol=1e-7)
+        model = estimator.setPredictionCol("cluster").fit(laid_out)
+        if model.summary.numIter < MAX_STEPS and sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model.transform(points)
-    raise ArithmeticError(f"K-means left a cluster empty from each of {MAX_STARTS} starts")
+    raise ArithmeticError(f"K-means did not settle on {clusters} clusters from any of {MAX_STARTS} starts")
 
 
 def _one_per_shape(profiles: DataFrame) -> DataFrame:

@@ -19,7 +19,9 @@ from feverline.functions.weeks import season_start
 from feverline.models.fitting import MODEL_COLUMNS, Solver, fit_pooled, model_row, predict, with_errors
 from feverline.models.linear import lasso, least_squares
 from feverline.models.moments import Timeline
-from feverline.operators.features import lags_of, weekly_features
+from feverline.operators.archive import rates_as_published
+from feverline.operators.combine import REGION_WEEK
+from feverline.operators.features import lags_of
 from feverline.study import CONTROLS, DEFAULT_STUDY, Study
 
 LASSO_ALPHAS = (0.01, 0.1, 1.0)
@@ -155,15 +157,22 @@ def placebo_test(features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame
     return compare_feature_sets(features, feature_sets, study)
 
 
-def versus_autoregression(means: DataFrame, delay: int = REPORTING_DELAY, study: Study = DEFAULT_STUDY) -> DataFrame:
+def versus_autoregression(
+    features: DataFrame,
+    issues: DataFrame,
+    region_map: DataFrame,
+    delay: int = REPORTING_DELAY,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
     """Compare models on earlier 'searches', on earlier 'illness' rates and on 'both'.
 
-    Rates are published late, so only those that are at least ``delay`` weeks old are used.
+    The rates are those of ``delay`` or more weeks before, as the archive had published them when the week began. All
+    three models use the weeks for which each of those rates had come out.
     """
     if delay not in study.lags:
         raise ValueError(f"The delay must be from 1 to {study.max_lag} weeks, not {delay}")
-    rates = {name: (source, lag) for name, (source, lag) in lags_of([study.target], study).items() if lag >= delay}
-    features = weekly_features(means, study, rates).where(all_present(rates))
+    rates = {f"published_lag{lag}": lag for lag in study.lags if lag >= delay}
+    features = features.join(rates_as_published(issues, region_map, rates).where(all_present(rates)), REGION_WEEK)
     feature_sets = {"searches": study.features, "illness": list(rates), "both": [*study.features, *rates]}
     return compare_feature_sets(features, feature_sets, study)
 

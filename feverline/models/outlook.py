@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feverline.functions.columns import all_present
 from feverline.functions.weeks import season_start
-from feverline.models.fitting import MODEL_COLUMNS, NESTED_MODEL, fit_pooled, linear_score, model_row, predict
+from feverline.models.fitting import NESTED_MODEL, fit_pooled, linear_score, model_row
 from feverline.models.linear import LinearModel, tuned_ridge
 from feverline.models.moments import Timeline
 from feverline.operators.features import with_season
@@ -21,27 +21,34 @@ from feverline.study import DEFAULT_STUDY, Study, mean_column
 # A peak is forecast once this many weeks of the season have been searched, which is in late November.
 OBSERVED_WEEKS = 16
 
-# A season's peak is trusted for learning if the season has a rate for at least this many weeks.
+# Every season is forecast, but its peak is learned from only if the season has a rate for at least this many weeks.
 MIN_SEASON_WEEKS = 30
 
 _LAST_WEEK_OF_SEASON = 51
 
 
-def forecast_peaks(means: DataFrame, observed_weeks: int = OBSERVED_WEEKS, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Forecast the height and the week of each region's peak from the first weeks of the season's searches.
+def forecast_peaks(
+    means: DataFrame,
+    observed_weeks: int = OBSERVED_WEEKS,
+    min_season_weeks: int = MIN_SEASON_WEEKS,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """Forecast the height and the week of every region's peak in every season, from its first weeks of searches.
 
-    A region's usual season is the average of its earlier ones. Ridge models predict how far the peak will depart
-    from the usual, from how far each term's recent level and rise do. They have no intercept, so usual searches
-    forecast the usual peak, which is also returned as the baseline to beat.
+    The usual season is the average of the earlier ones that have ``min_season_weeks`` rates. ``basis`` says whether
+    those come from the 'region' or, if it has none, from 'all_regions'; with 'none' there is no forecast.
+    Ridge models predict how far the peak will depart from the usual, from how far each term's recent level and rise
+    do. They have no intercept, so usual searches forecast the usual peak, which is returned as the baseline to beat.
+    That is also the forecast where there is no model yet or searches are missing, and ``uses_searches`` is false.
 
-    Every season is forecast by models of earlier seasons alone, so past rows are an honest backtest.
-    ``actual_peak`` is the greatest rate so far.
+    Every season is forecast from earlier seasons alone, so past rows are an honest backtest. ``weeks_seen`` counts the
+    first weeks that have data, ``issued_on`` follows the last of them, and ``actual_peak`` is the greatest rate so far.
     """
     measures = [f"{term}_{measure}" for term in study.terms for measure in ("level", "rise")]
     inputs = [f"{name}_departure" for name in measures]
-    seasons = _with_usual(_season_summaries(means, observed_weeks, study), [*measures, "peak", "week"])
-    examples = checkpointed(seasons.where(all_present(inputs)))
-    last_season = examples.agg(F.max("season")).first()[0]
+    summaries = checkpointed(_season_summaries(means, observed_weeks, min_season_weeks, study))
+    seasons = _with_usual(summaries, [*measures, "peak", "week"])
+    last_season = summaries.agg(F.max("season")).first()[0]
 
     def fit(history: Timeline, target: int) -> LinearModel:
         used = [*range(len(inputs)), target]
@@ -51,16 +58,23 @@ def forecast_peaks(means: DataFrame, observed_weeks: int = OBSERVED_WEEKS, study
     def solve(timeline: Timeline) -> Iterator[dict]:
         for season in range(timeline.periods[0] + 1, last_season + 1):
             height, timing = (fit(timeline.until(season), target) for target in (-2, -1))
-            yield model_row(height, [season], timing=model_row(timing))
-
-    columns = [*inputs, "peak_departure", "week_departure"]
-    models = fit_pooled(examples.where(F.col("is_whole")), columns, solve, f"{MODEL_COLUMNS}, timing {NESTED_MODEL}")
-    return predict(examples, models, inputs).select(
+            yield {"season": season, "height": model_row(height), "timing": model_row(timing)}
+
+    examples = seasons.where(F.col("is_whole") & all_present(inputs))
+    schema = f"season int, height {NESTED_MODEL}, timing {NESTED_MODEL}"
+    models = fit_pooled(examples, [*inputs, "peak_departure", "week_departure"], solve, schema)
+    higher, later = (F.coalesce(linear_score(inputs, model), F.lit(0.0)) for model in ("height", "timing"))
+    peak = F.col("usual_peak") + higher
+    # There is one row of models per season.
+    return seasons.join(F.broadcast(models), "season", "left").select(
         "region",
         "season",
-        F.date_add("first_week", 7 * observed_weeks).alias("issued_on"),
-        F.greatest(F.col("usual_peak") + F.col("predicted"), F.lit(0.0)).alias("predicted_peak"),
-        _nearest_week(F.col("usual_week") + linear_score(inputs, "timing")).alias("predicted_peak_week"),
+        "basis",
+        linear_score(inputs, "height").isNotNull().alias("uses_searches"),
+        "weeks_seen",
+        "issued_on",
+        F.when(peak < 0, 0.0).otherwise(peak).alias("predicted_peak"),
+        _nearest_week(F.col("usual_week") + later).alias("predicted_peak_week"),
         "usual_peak",
         _nearest_week(F.col("usual_week")).alias("usual_peak_week"),
         F.col("peak").alias("actual_peak"),
@@ -68,7 +82,7 @@ def forecast_peaks(means: DataFrame, observed_weeks: int = OBSERVED_WEEKS, study
     )
 
 
-def _season_summaries(means: DataFrame, observed_weeks: int, study: Study) -> DataFrame:
+def _season_summaries(means: DataFrame, observed_weeks: int, min_season_weeks: int, study: Study) -> DataFrame:
     """One row per region and season: what was known after ``observed_weeks``, and how the season turned out."""
     if observed_weeks <= study.max_lag:
         raise ValueError(f"More than {study.max_lag} weeks must be observed to see a rise, not {observed_weeks}")
@@ -86,20 +100,31 @@ def _season_summaries(means: DataFrame, observed_weeks: int, study: Study) -> Da
         *(measure for term in study.terms for measure in searches(term)),
         top["peak"].alias("peak"),
         top["peak_week"].alias("peak_week"),
-        (F.count(study.label) >= MIN_SEASON_WEEKS).alias("is_whole"),
+        (F.count(study.label) >= min_season_weeks).alias("is_whole"),
+        F.count_if(is_early | is_recent).cast("int").alias("weeks_seen"),
+        F.date_add(F.max(F.when(is_early | is_recent, F.col("week_start"))), 7).alias("issued_on"),
     )
     return seasons.withColumn("week", F.datediff("peak_week", "first_week") / 7)
 
 
 def _with_usual(seasons: DataFrame, names: list[str]) -> DataFrame:
-    """Add each named column's average over the region's earlier whole seasons, and the row's departure from it."""
-    earlier = Window.partitionBy("region").orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
-    usual = {f"usual_{name}": F.avg(F.when(F.col("is_whole"), F.col(name))).over(earlier) for name in names}
+    """Add each named column's average over earlier whole seasons, the row's departure from it, and the ``basis``."""
+    whole = {name: F.when(F.col("is_whole"), F.col(name)) for name in names}
+    earlier = Window.orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
+    # This window and the broadcast see one row per season.
+    totals = seasons.withColumns(whole).groupBy("season").agg(*totals_of(names))
+    so_far = totals.select("season", *(F.sum(total).over(earlier).alias(total) for total in totals.columns[1:]))
+    averages = (F.try_divide(f"{name}_sum", f"{name}_count").alias(name) for name in names)
+    pooled = so_far.select("season", F.struct(*averages).alias("pooled"))
+
+    own = {name: F.avg(value).over(earlier.partitionBy("region")) for name, value in whole.items()}
+    basis = F.when(own["peak"].isNotNull(), "region").when(F.isnotnull("pooled.peak"), "all_regions").otherwise("none")
+    usual = {f"usual_{name}": F.coalesce(own[name], f"pooled.{name}") for name in names}
     departures = {f"{name}_departure": F.col(name) - F.col(f"usual_{name}") for name in names}
-    return seasons.withColumns(usual).withColumns(departures)
+    return seasons.join(F.broadcast(pooled), "season").withColumns({**usual, "basis": basis}).withColumns(departures)
 
 
 def _nearest_week(weeks_in: Column) -> Column:
     """The start of the season's week that is nearest to so many weeks after its first."""
     week = F.least(F.greatest(F.rint(weeks_in), F.lit(0)), F.lit(_LAST_WEEK_OF_SEASON))
-    return F.date_add("first_week", 7 * week.cast("int"))
+    return F.when(weeks_in.isNotNull(), F.date_add("first_week", 7 * week.cast("int")))

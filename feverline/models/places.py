@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from feverline.functions.stats import rmse
 from feverline.models import backtest
-from feverline.models.fitting import as_matrix, fit_each, fit_pooled, map_places, summarise
+from feverline.models.fitting import as_matrix, fit_each, map_places, summarise
 from feverline.models.linear import least_squares
 from feverline.models.moments import Moments, Timeline
 from feverline.session import checkpointed
@@ -52,34 +56,76 @@ def per_state(examples: DataFrame, min_train_rows: int = MIN_TRAIN_ROWS, study:
 def leave_region_out(features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each region's error in the last season under a model of all other regions' earlier seasons.
 
-    No training set is built per region: its moments are those of all regions minus the region's own.
+    No training set is built per region. Regions are dealt into blocks, and a region's training moments are those of
+    the other blocks plus those of the other regions in its own. Nothing is subtracted, so not even rounding lets a
+    region reach its own model. A task holds about the square root of the number of regions.
     """
     columns = [*study.features, study.label]
 
-    def pool_training(timeline: Timeline) -> Iterator[dict]:
-        for last in timeline.cutoffs[-1:]:
-            yield {"season": last, "everyone": timeline.pooled(timeline.before(last)).to_bytes()}
-
-    def try_region(rows: pa.Table) -> Iterator[dict]:
-        for packed in rows["everyone"].drop_null().to_pylist():
-            own, everyone = summarise(rows, columns), Moments.from_bytes(packed)
-            *earlier, last = own.periods
-            if sum(own.moments[season].count for season in earlier) < everyone.count:
-                train = everyone - own.pooled(earlier) if earlier else everyone
-                model, test = least_squares(train), as_matrix(rows, columns)[rows["season"].to_numpy() == last]
+    def summarise_region(rows: pa.Table) -> Iterator[dict]:
+        own = summarise(rows, columns)
+        *earlier, last = own.periods
+        yield {
+            "last_season": last,
+            "before_last": _pack(own.pooled(earlier) if earlier else None),
+            "whole": _pack(own.pooled(own.periods)),
+            "last_rows": as_matrix(rows, columns)[rows["season"].to_numpy() == last].tobytes(),
+        }
+
+    def add_up(block: pa.Table) -> pa.Table:
+        *_, total = accumulate(_unpack(block["train"]), _merge)
+        return pa.table({"block": block["block"][:1], "train": pa.array([_pack(total)], pa.binary())})
+
+    def other_blocks(totals: pa.Table) -> pa.Table:
+        others = list(map(_pack, _all_but_each(_unpack(totals["train"]))))
+        return pa.table({"block": totals["block"], "train": pa.array(others, pa.binary())})
+
+    def try_regions(block: pa.Table) -> pa.Table:
+        trials = []
+        for region, rows, train in zip(block["region"], block["test"], _all_but_each(_unpack(block["train"]))):
+            if rows.is_valid and train:
+                model, test = least_squares(train), np.frombuffer(rows.as_py()).reshape(-1, len(columns))
                 errors = model.intercept + test[:, :-1] @ model.slopes - test[:, -1]
-                sizes = {"train_rows": train.count, "test_rows": len(test)}
-                yield {**sizes, "rmse": np.sqrt(np.mean(errors**2)), "mae": np.abs(errors).mean()}
-
-    training = fit_pooled(features, columns, pool_training, "season int, everyone binary")
-    # The pooled moments are a single row. They travel on a region's newest row, if that lies in the last season.
-    is_newest = F.lead("week_start").over(Window.partitionBy("region").orderBy("week_start")).isNull()
-    marked = (
-        features.withColumn("is_newest", is_newest)
-        .join(F.broadcast(training), "season", "left")
-        .select("region", "season", *columns, F.when(F.col("is_newest"), F.col("everyone")).alias("everyone"))
+                sizes = {"region": region.as_py(), "train_rows": train.count, "test_rows": len(test)}
+                trials.append({**sizes, "rmse": np.sqrt(np.mean(errors**2)), "mae": np.abs(errors).mean()})
+        return pa.Table.from_pylist(trials, trial_schema)
+
+    summary = "last_season int, before_last binary, whole binary, last_rows binary"
+    examples = features.select("region", "season", *columns)
+    regions = checkpointed(map_places(examples, ["region"], summarise_region, summary))
+    count, last_season = regions.agg(F.count("*"), F.max("last_season")).first()
+    is_tested = F.col("last_season") == F.lit(last_season)
+    dealt = regions.select(
+        "region",
+        F.pmod(F.hash("region"), F.lit(math.isqrt(count) + 1)).alias("block"),
+        F.when(is_tested, F.col("before_last")).otherwise(F.col("whole")).alias("train"),
+        F.when(is_tested, F.col("last_rows")).alias("test"),
     )
-    return map_places(marked, ["region"], try_region, "train_rows bigint, test_rows bigint, rmse double, mae double")
+    totals = dealt.select("block", "train").groupBy("block").applyInArrow(add_up, "block int, train binary")
+    # The other blocks join each block as one more row, which has no test rows.
+    outside = totals.groupBy().applyInArrow(other_blocks, totals.schema)
+    schema = StructType.fromDDL("region bigint, train_rows bigint, test_rows bigint, rmse double, mae double")
+    trial_schema = to_arrow_schema(schema)
+    return dealt.unionByName(outside, allowMissingColumns=True).groupBy("block").applyInArrow(try_regions, schema)
+
+
+def _pack(moments: Moments | None) -> bytes | None:
+    return moments and moments.to_bytes()
+
+
+def _unpack(packed: pa.ChunkedArray) -> list[Moments | None]:
+    return [moments and Moments.from_bytes(moments) for moments in packed.to_pylist()]
+
+
+def _merge(one: Moments | None, other: Moments | None) -> Moments | None:
+    return one + other if one and other else one or other
+
+
+def _all_but_each(parts: Sequence[Moments | None]) -> list[Moments | None]:
+    """For each part, all those before it merged with all those after it."""
+    before = accumulate([None, *parts[:-1]], _merge)
+    after = list(accumulate([None, *parts[:0:-1]], _merge))
+    return list(map(_merge, before, reversed(after)))
 
 
 def _trial(timeline: Timeline, cutoff: int, min_train_rows: int) -> dict | None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -59,6 +60,18 @@ def known_at_week(issues: DataFrame, region_map: DataFrame) -> DataFrame:
     )
 
 
+def rates_as_published(issues: DataFrame, region_map: DataFrame, lags: Mapping[str, int]) -> DataFrame:
+    """Per region and week, a column for each of ``lags``: the rate of so many weeks before, as it was known then.
+
+    That is the newest issue with a rate that was released before the week began; null if there was none.
+    """
+    records = _decoded(issues).where(F.col("wili").isNotNull()).withColumn("age", F.explode(F.lit(list(lags.values()))))
+    uses = records.withColumn("week_start", F.date_add("week_start", 7 * F.col("age")))
+    rates = (F.max_by("wili", F.when(F.col("age") == age, F.col("issue"))).alias(name) for name, age in lags.items())
+    known = uses.where(F.col("released") < F.col("week_start")).groupBy("region", "week_start").agg(*rates)
+    return in_mapped_regions(known, region_map)
+
+
 def revisions_by_lag(issues: DataFrame) -> DataFrame:
     """How far early reports lie from their week's final rate, by the age of the report in weeks."""
     reports = issues.where(nan_to_null("wili").isNotNull()).select(*_IDENTITY, "lag", "wili").distinct()

@@ -2,47 +2,83 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import at_decimals
-from feverline.functions.weeks import season_of
+from feverline.operators.features import with_season
 from feverline.study import DEFAULT_STUDY, Study, mean_column
 
-# The quiet months before a wave, June to September, set its threshold if they have this many weeks with a value.
-QUIET_MONTHS = (6, 9)
-MIN_QUIET_WEEKS = 8
 
-# The threshold lies this many standard deviations above the quiet mean, and must be passed this many weeks running.
-DEVIATIONS = 2
-RUN_WEEKS = 3
+@dataclass(frozen=True)
+class OnsetRule:
+    """What counts as a wave. A series' quiet weeks are the lower half of all its weeks in a region, of all seasons.
+
+    The threshold lies above their mean by the largest of three margins: ``deviations`` of their standard deviation,
+    ``min_rise`` times their mean, and ``peak_share`` of the way to the series' usual seasonal peak. It must be passed
+    for ``run_weeks`` running. With fewer than ``min_quiet_weeks`` there is no threshold.
+    """
+
+    deviations: float = 2.0
+    min_rise: float = 0.25
+    peak_share: float = 0.3
+    run_weeks: int = 3
+    min_quiet_weeks: int = 8
 
 
-def season_onsets(means: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Per region, season and series: the ``threshold``, the ``weeks_above`` it from October to May, and the onset.
+def season_onsets(means: DataFrame, rule: OnsetRule = OnsetRule(), study: Study = DEFAULT_STUDY) -> DataFrame:
+    """One row for every region, season and series, with its ``threshold``, its ``onset_week`` and a ``status``.
 
-    ``onset_week`` starts the first run of weeks above the threshold, and is null in a season without one.
-    ``lead_weeks`` says how much earlier that is than the onset of illness.
+    The status is 'onset'; 'cut_off' if the week before the first run is missing or already high, so that the wave may
+    have begun earlier; 'no_wave' among the season's ``weeks``; 'no_values'; or 'too_few_weeks' for a threshold.
+    ``lead_weeks`` says how much earlier an onset is than that of illness, if neither is cut off.
+    The windows see one row per week of a region's series.
     """
-    key = ["region", "season", "series"]
-    wave = Window.partitionBy(key)
-    is_quiet = F.month("week_start").between(*QUIET_MONTHS)
-    quiet = F.when(is_quiet, F.col("value"))
-    threshold = F.avg(quiet).over(wave) + DEVIATIONS * F.stddev_samp(quiet).over(wave)
-    above = F.when(~is_quiet & (at_decimals("value", 6) > at_decimals("threshold", 6)), F.col("week_start"))
-    run = F.count("above").over(wave.orderBy(F.unix_date("week_start")).rangeBetween(0, 7 * (RUN_WEEKS - 1)))
-
-    series = [F.col(mean_column(name)).alias(name) for name in (study.target, *study.terms)]
-    onsets = (
-        means.repartition("region")
-        .withColumn("season", season_of("week_start", QUIET_MONTHS[0]))
-        .unpivot(["region", "season", "week_start"], series, "series", "value")
-        .withColumn("threshold", F.when(F.count(quiet).over(wave) >= MIN_QUIET_WEEKS, threshold))
-        .where(F.col("threshold").isNotNull())
-        .withColumn("above", above)
-        .withColumn("start", F.when(run == RUN_WEEKS, F.col("week_start")))
+    series, key = Window.partitionBy("region", "series"), ["region", "season", "series"]
+    by_day, value = series.orderBy(F.unix_date("week_start")), F.col("value")
+    quiet = F.when(at_decimals(value, 6) <= at_decimals("middle", 6), value)
+    level = F.avg(quiet).over(series)
+    # Each week carries its season's peak, so a season that has only just begun weighs little in their mean.
+    usual_peak = F.avg(F.when(value.isNotNull(), F.col("peak"))).over(series)
+    margin = F.greatest(
+        rule.deviations * F.stddev_samp(quiet).over(series), rule.min_rise * level, rule.peak_share * (usual_peak - level)
+    )
+    is_high = at_decimals(value, 6) > at_decimals("threshold", 6)
+    starts_run = F.count_if("is_high").over(by_day.rangeBetween(0, 7 * (rule.run_weeks - 1))) == rule.run_weeks
+    follows_low = F.count_if(~F.col("is_high")).over(by_day.rangeBetween(-7, -7)) == 1
+
+    columns = [F.col(mean_column(name)).alias(name) for name in (study.target, *study.terms)]
+    seasons = (
+        with_season(means.repartition("region"), study)
+        .unpivot(["region", "season", "week_start"], columns, "series", "value")
+        .withColumns({"middle": F.median(value).over(series), "peak": F.max(value).over(Window.partitionBy(key))})
+        .withColumn("threshold", F.when(F.count(quiet).over(series) >= rule.min_quiet_weeks, level + margin))
+        .withColumn("is_high", is_high)
+        .withColumn("start", F.when(starts_run, F.struct("week_start", follows_low.alias("is_seen"))))
         .groupBy(*key, "threshold")
-        .agg(F.count("above").cast("int").alias("weeks_above"), F.min("start").alias("onset_week"))
+        .agg(
+            F.count(value).cast("int").alias("weeks"),
+            F.count_if("is_high").cast("int").alias("weeks_above"),
+            F.min("start").alias("start"),
+        )
+    )
+    status = (
+        F.when(F.col("weeks") == 0, "no_values")
+        .when(F.isnull("threshold"), "too_few_weeks")
+        .when(F.isnull("start"), "no_wave")
+        .when(F.col("start.is_seen"), "onset")
+        .otherwise("cut_off")
+    )
+    seen = F.when(F.col("start.is_seen"), F.col("start.week_start"))
+    illness = F.max(F.when(F.col("series") == study.target, seen)).over(Window.partitionBy("region", "season"))
+    return seasons.select(
+        *key,
+        status.alias("status"),
+        "threshold",
+        "weeks",
+        "weeks_above",
+        F.col("start.week_start").alias("onset_week"),
+        (F.datediff(illness, seen) / 7).cast("int").alias("lead_weeks"),
     )
-    illness = F.max(F.when(F.col("series") == study.target, F.col("onset_week"))).over(Window.partitionBy(key[:2]))
-    return onsets.withColumn("lead_weeks", (F.datediff(illness, "onset_week") / 7).cast("int"))

@@ -15,8 +15,8 @@ from feverline.operators.panel import STATE_WEEK, with_week
 from feverline.operators.regions import listings, memberships
 from feverline.study import DEFAULT_STUDY, KEYWORD_COLUMNS, Study
 
-# A sketch with 2 ** 14 buckets has a standard error of 0.8 percent.
-_SKETCH_BITS = 14
+# A sketch with 2 ** 16 registers has a standard error of at most 0.7 percent.
+_SKETCH_BITS = 16
 
 
 def audit_region_map(region_map: DataFrame, panel: DataFrame) -> DataFrame:
@@ -120,11 +120,22 @@ def panel_gaps(panel: DataFrame, columns: Sequence[str] = KEYWORD_COLUMNS) -> Da
 
 
 def keyword_coverage(series: DataFrame) -> DataFrame:
-    """Per keyword and week, the estimated number of states with any interest, and the newest extract that shows it."""
-    states = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("state"), _SKETCH_BITS))
-    return (
+    """Per keyword and week, the estimated number of states with any interest, and the newest extract that shows it.
+
+    This is HyperLogLog as two plain aggregations. The estimate depends only on the greatest value of each register,
+    so neither repeated rows nor the partitioning can move it, as they can move that of Spark's own sketch.
+    """
+    size, hashed = 2**_SKETCH_BITS, F.xxhash64("state")
+    rest = F.shiftrightunsigned(hashed, _SKETCH_BITS)
+    trailing_zeros = F.bit_count(rest.bitwiseXOR(rest - 1)) - 1
+    registers = (
         series.where(nan_to_null("value") > 0)
-        .groupBy("date", "keyword")
-        .agg(states.alias("states"), F.max("as_of").alias("last_as_of"))
-        .select("keyword", "date", "states", "last_as_of")
+        .groupBy("date", "keyword", hashed.bitwiseAND(size - 1))
+        .agg(F.max(trailing_zeros + 1).alias("rank"), F.max("as_of").alias("as_of"))
     )
+    unused = size - F.count("*")
+    by_ranks = 0.7213 * size**2 / (F.sum(F.pow(0.5, "rank")) + unused)
+    # While a fiftieth of the registers is unused, their number gives the better estimate.
+    states = F.when(unused >= size / 50, size * F.log(F.try_divide(F.lit(size), unused))).otherwise(by_ranks)
+    weeks = registers.groupBy("keyword", "date")
+    return weeks.agg(F.rint(states).cast("bigint").alias("states"), F.max("as_of").alias("last_as_of"))

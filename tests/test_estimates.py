@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feverline.models import bootstrap, clusters
 from feverline.plans import backtest, backtest_sql, common, search, signals, surveillance
+from feverline.reports import quality
 from tests.compare import assert_same_rows, run_sql, to_pandas, tuples
 from tests.made_up import frame
 
@@ -60,6 +61,14 @@ def test_search_coverage(spark, data_dir):
     assert_same_rows(found, run_sql(exact, data_dir), tolerance=0.03)
 
 
+@pytest.mark.parametrize("states", [10_000, 250_000, 600_000])
+def test_search_coverage_is_not_moved_by_copies_or_partitions(spark, states):
+    week = "'flu' AS keyword", "timestamp_ntz '2024-01-07' AS date", "date '2024-02-07' AS as_of", "1D AS value"
+    series = spark.range(states).selectExpr("concat('S', id) AS state", *week)
+    once, twice = (quality.keyword_coverage(rows).first() for rows in (series, series.union(series).repartition(7)))
+    assert once == twice and once.states == pytest.approx(states, rel=0.025)
+
+
 @pytest.mark.parametrize("regions_per_block", [bootstrap.REGIONS_PER_BLOCK, 2])
 def test_the_interval_agrees_with_plain_resampling(spark, data_dir, predictions, regions_per_block):
     found = bootstrap.rmse_gap_interval(common.predictions(spark, data_dir), regions_per_block=regions_per_block)

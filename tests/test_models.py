@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from feverline.models import backtest, outlook, peaks
+from feverline.models import backtest, outlook, peaks, places
 from feverline.operators.features import weekly_features, with_season
 from feverline.operators.peaks import with_peak_week
 from feverline.plans import common, experiments, features_sql, signals_sql
@@ -17,6 +17,7 @@ from tests.compare import assert_same_rows, run_sql, to_pandas
 
 FEATURES, LABEL = DEFAULT_STUDY.features, DEFAULT_STUDY.label
 KEY = ["region", "week_start"]
+SEASONS = f"SELECT DISTINCT region, season FROM ({signals_sql.WEEKLY_SERIES})"
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
@@ -124,21 +125,24 @@ def test_the_peak_classifier_holds_up_on_the_last_season(spark, data_dir, rows):
 
 def test_peak_forecasts_are_issued_early_and_lie_within_their_season(spark, data_dir):
     found = to_pandas(experiments.season_peak_forecast(spark, data_dir)).merge(illness_peaks(data_dir), "left")
-    assert len(found) > 0 and not found.duplicated(["region", "season"]).any()
+    assert_same_rows(found[["region", "season"]], run_sql(SEASONS, data_dir))
+    assert found.predicted_peak.isna().equals(found.basis == "none")
+    found = found.dropna(subset=["predicted_peak", "peak"])
     assert np.allclose(found.actual_peak, found.peak) and (found.actual_peak_week == found.peak_week).all()
-    assert (pd.to_datetime(found.issued_on).dt.month == 11).all()
+    assert set(pd.to_datetime(found.issued_on[found.uses_searches]).dt.month) in ({11}, {10, 11})
+    assert (pd.to_datetime(found.issued_on[found.weeks_seen == 16]).dt.month == 11).all()
     assert ((pd.to_datetime(found.predicted_peak_week) - pd.DateOffset(months=7)).dt.year == found.season).all()
 
 
 def test_peak_forecasts_beat_repeating_the_season_before(sample_means, sample_dir):
     before = illness_peaks(sample_dir).assign(season=lambda seasons: seasons.season + 1)
-    found = to_pandas(outlook.forecast_peaks(sample_means)).merge(before)
+    found = to_pandas(outlook.forecast_peaks(sample_means).where("uses_searches")).merge(before)
 
     def days_off(weeks):
         return (pd.to_datetime(weeks) - pd.to_datetime(found.actual_peak_week)).dt.days
 
     assert rmse(found.predicted_peak - found.actual_peak) < rmse(found.peak - found.actual_peak)
-    assert rmse(days_off(found.predicted_peak_week)) < rmse(days_off(found.peak_week))
+    assert rmse(days_off(found.predicted_peak_week)) < rmse(days_off(found.peak_week) + 364)
 
 
 @pytest.mark.parametrize(
@@ -156,3 +160,13 @@ def test_rates_of_the_last_season_reach_no_model(sample_means, forecast):
     is_last = F.col("season") == seasons.agg(F.max("season")).first()[0]
     upside_down = seasons.withColumn(LABEL, F.when(is_last, 50 - F.col(LABEL)).otherwise(F.col(LABEL))).drop("season")
     assert_same_rows(forecast(upside_down.repartition(3)), forecast(sample_means))
+
+
+def test_extreme_training_values_of_a_region_leave_its_own_result_unchanged(sample_features):
+    trials = places.leave_region_out(sample_features)
+    is_own = F.col("region") == trials.agg(F.min("region")).first()[0]
+    is_training = F.col("season") < sample_features.agg(F.max("season")).first()[0]
+    spoilt = sample_features.withColumns(
+        {name: F.when(is_own & is_training, F.col(name) * 1e12).otherwise(F.col(name)) for name in (LABEL, FEATURES[0])}
+    )
+    assert_same_rows(places.leave_region_out(spoilt).where(is_own), trials.where(is_own), tolerance=1e-9)
