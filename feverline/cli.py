@@ -25,6 +25,11 @@ OPTIONS = {
     "keywords": {"nargs": "+", "help": "the keywords to keep, spelt as in the extracts"},
     "as_of": {"type": date.fromisoformat, "help": "the extract to use instead of the newest, as yyyy-MM-dd"},
     "view_name": {"help": "name of the view"},
+    "namespace": {"help": "database of the catalog in which tables and the view are named"},
+    "min_surge": {"type": float, "help": "points above its baseline from which a value is a surge"},
+    "peak_share": {"type": float, "help": "share of the way from the quiet level to the usual peak that marks a wave"},
+    "min_quiet_weeks": {"type": int, "help": "quiet weeks that a series needs for a threshold"},
+    "min_season_weeks": {"type": int, "help": "weeks with a rate that a season needs to be learned from"},
     "per_model": {"type": int, "help": "rows to list for each model"},
     "seed": {"type": int, "help": "seed of the resampling"},
     "in_regions": {"nargs": "+", "type": int, "help": "only these regions"},

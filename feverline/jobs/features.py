@@ -1,32 +1,44 @@
-"""Keeping a stored feature table up to date."""
+"""Keeping a stored feature table up to date.
 
-from __future__ import annotations
+The table is stored together with digests of the inputs that it was built from. An update therefore finds what has
+changed since, whichever jobs have changed it.
+"""
 
-from datetime import date
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feverline.operators.feature_changes import feature_changes
+from feverline.operators.combine import weekly_means
+from feverline.operators.feature_changes import Digests, feature_changes, input_digests, touched_weeks
+from feverline.operators.features import weekly_features
 from feverline.session import checkpointed
 from feverline.sources.keyed import REMOVED, KeyedTable
 from feverline.study import DEFAULT_STUDY, Study
 
 
+def build_features(
+    table: KeyedTable, surveillance: DataFrame, region_map: DataFrame, panel: DataFrame, study: Study = DEFAULT_STUDY
+) -> None:
+    """Replace the table with the features of these inputs."""
+    features = weekly_features(weekly_means(surveillance, region_map, panel, study), study)
+    table.replace(features, input_digests(surveillance, region_map, panel, study))
+
+
 def update_features(
-    table: KeyedTable,
-    touched: set[date],
-    surveillance: DataFrame,
-    region_map: DataFrame,
-    panel: DataFrame,
-    study: Study = DEFAULT_STUDY,
+    table: KeyedTable, surveillance: DataFrame, region_map: DataFrame, panel: DataFrame, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Bring the ``touched`` weeks of the table in line with the current inputs, and return what changed."""
+    """Bring the table in line with these inputs, rebuilding only the weeks that differ, and return what changed."""
+    digests = input_digests(surveillance, region_map, panel, study)
+    touched = touched_weeks(table.files.note() or {}, digests, study)
     changes = checkpointed(feature_changes(table.read(), touched, surveillance, region_map, panel, study))
-    apply_changes(table, changes)
+    apply_changes(table, changes, digests)
     return changes
 
 
-def apply_changes(table: KeyedTable, changes: DataFrame) -> None:
-    """Write inserted and updated rows and drop deleted ones. Doing so twice changes nothing."""
-    table.upsert(changes.withColumn(REMOVED, F.col("action") == "deleted").drop("action"))
+def apply_changes(table: KeyedTable, changes: DataFrame, digests: Digests | None = None) -> None:
+    """Write inserted and updated rows and drop deleted ones. Doing so twice changes nothing.
+
+    Without the ``digests`` of the inputs behind them, the next update compares all weeks.
+    """
+    table.upsert(changes.withColumn(REMOVED, F.col("action") == "deleted").drop("action"), digests)

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feverline.functions.columns import cell_count, cell_sum, digest
 from feverline.operators import panel, state_files
-from feverline.operators.regions import in_mapped_states
 from feverline.operators.series import clean_series, extract_days, one_extract
 from feverline.session import cached
 from feverline.sources.exports import SortedCsvExport, StateCsvExport
 from feverline.sources.store import StoredTable
-from feverline.study import KEYWORDS
+from feverline.study import KEYWORD_COLUMNS, KEYWORDS
 
 log = logging.getLogger(__name__)
 
@@ -82,13 +82,12 @@ def backfill_panel(series: DataFrame, region_map: DataFrame, table: StoredTable)
 
 
 def upsert_panel(series: DataFrame, region_map: DataFrame, history: DataFrame, table: StoredTable) -> None:
-    """Merge the newest extract into a panel by state and week that starts as ``history``.
+    """Merge the newest extract by state and week into the stored panel, which starts as ``history``.
 
     Beside its values, each stored row notes the ``action`` that the latest merge took on it.
     """
-    stored = table.read() if table.exists() else panel.with_week(history)
-    incoming = in_mapped_states(panel.widen(one_extract(series)), region_map)
-    table.replace(panel.merge_panel(stored, panel.with_week(incoming)))
+    incoming = panel.extract_panels(one_extract(series), region_map)
+    table.replace(panel.merge_panel(table.read() if table.exists() else history, incoming))
 
 
 def recover_panel(files: DataFrame, table: StoredTable, quarantine: StoredTable) -> None:
@@ -98,6 +97,11 @@ def recover_panel(files: DataFrame, table: StoredTable, quarantine: StoredTable)
         table.replace(state_files.good_rows(lines))
 
 
+def restore_weeks(recovered: DataFrame, table: StoredTable) -> None:
+    """Append the recovered rows whose state has no row that week in the stored panel."""
+    table.append(panel.unstored_weeks(table.read(), recovered))
+
+
 def export_states(series: DataFrame, region_map: DataFrame, export: StateCsvExport) -> None:
     """Replace the export of each state in ``series`` with its whole window from the newest extract that has it."""
     export.write(panel.newest_windows(series, region_map))
@@ -111,3 +115,47 @@ def export_sorted_panel(history: DataFrame, series: DataFrame, region_map: DataF
             return False
         export.write(panel.unite_panels([history, added]), EXPORT_ORDER)
     return True
+
+
+def catch_up_sorted_export(table: StoredTable, export: SortedCsvExport) -> None:
+    """Export the stored panel unless the export holds it already. A panel that no extract has added to starts none."""
+    stored = table.read()
+    rows = stored.drop("as_of", "action")
+    fetched = F.count("as_of") if "as_of" in stored.columns else F.lit(0)
+    content, fetched_rows = stored.agg(digest(*rows.columns), fetched).first()
+    if (fetched_rows or export.files.exists()) and export.files.note() != content:
+        export.write(rows, EXPORT_ORDER, content)
+
+
+def store_and_export(
+    series: DataFrame,
+    region_map: DataFrame,
+    table: StoredTable,
+    by_state: StateCsvExport,
+    in_order: SortedCsvExport,
+    as_of: date | None = None,
+) -> int:
+    """Update the panel with one extract, bring both exports up to date, and return the panel's row count.
+
+    The extract is pivoted once. Each step looks at what is stored, so a run that stopped can simply be repeated.
+    """
+    with cached(panel.extract_panels(one_extract(series, as_of), region_map)) as fetched:
+        if table.exists() and (mark := panel.high_water_mark(table.read())):
+            table.append(fetched.where(panel.is_after(mark)))
+        else:
+            table.replace(fetched)
+        by_state.write(fetched.drop("as_of"))
+    catch_up_sorted_export(table, in_order)
+    return table.report_rows()
+
+
+def output_report(outputs: Mapping[str, DataFrame]) -> DataFrame:
+    """Per named ``output`` of panel rows and per state: the number of rows, their dates and control totals."""
+    rows = panel.unite_panels(rows.withColumn("output", F.lit(name)) for name, rows in outputs.items())
+    return rows.groupBy("output", "state").agg(
+        F.count("*").alias("n"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        cell_count(KEYWORD_COLUMNS).alias("value_count"),
+        cell_sum(KEYWORD_COLUMNS).alias("value_sum"),
+    )

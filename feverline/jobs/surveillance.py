@@ -54,6 +54,12 @@ def screened(
         yield surveillance.winning_records(records, region_map)
 
 
+def adopt_surveillance(table: StoredTable, history: DataFrame) -> None:
+    """Start a table that does not exist yet from the rows of one that was kept elsewhere."""
+    if not table.exists():
+        table.replace(history)
+
+
 def refresh_surveillance(
     responses: DataFrame,
     region_map: DataFrame,

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from feverline.functions.stats import error_measures
 from feverline.jobs.backtest import publish_backtest
+from feverline.jobs.catalog import VIEW_TABLES, define_view
 from feverline.jobs.search import update_panel
 from feverline.jobs.surveillance import Quarantine, refresh_surveillance
 from feverline.models.backtest import MODEL_KEY
-from feverline.operators.combine import VIEW_NAME, create_view
+from feverline.sources.catalog import Namespace
 from feverline.sources.folders import Folder
 from feverline.sources.store import StoredTable
 
@@ -30,6 +31,7 @@ class Destinations:
     surveillance: str
     quarantine: str
     search_panel: str
+    regions: str
     predictions: str
     coefficients: str
     models: str
@@ -47,12 +49,12 @@ def run_weekly_cycle(
     region_map: DataFrame,
     destinations: Destinations,
     run_id: str | None = None,
-    view_name: str = VIEW_NAME,
+    namespace: str | None = None,
 ) -> RowCounts:
     """Refresh surveillance, extend the panel, define the view and publish the backtest; return each table's row count.
 
     Every stage can safely be repeated. Given the same ``run_id``, such as the day of the run, a second attempt also
-    skips the stages that the first one finished.
+    skips the stages that the first one finished. The view and its tables are named in the catalog's ``namespace``.
     """
     spark = responses.sparkSession
     names = ["surveillance", "search_panel", "predictions", "coefficients"]
@@ -74,7 +76,13 @@ def run_weekly_cycle(
     counts: RowCounts = {}
     for stage in (load_surveillance, load_searches, publish):
         counts |= stage() if run_id is None else _once(stage, Folder(spark, destinations.progress) / run_id)
-    create_view(surveillance.read(), region_map, panel.read(), view_name)
+
+    # A catalog may last only as long as the application, so this is done on every attempt.
+    regions, catalog = StoredTable(spark, destinations.regions), Namespace.of_folder(spark, panel.path, namespace)
+    regions.replace(region_map)
+    for name, table in zip(VIEW_TABLES, (surveillance, regions, panel)):
+        catalog.register(name, table)
+    log.info("The combined view is %s", define_view(catalog))
     return {name: counts[name] if name in counts else table.report_rows() for name, table in tables.items()}
 
 

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feverline.functions.columns import digest, without_nan
 from feverline.operators.combine import REGION_WEEK, weekly_means, weekly_rates
 from feverline.operators.features import weekly_features
 from feverline.operators.panel import with_week
@@ -16,29 +17,40 @@ from feverline.study import DEFAULT_STUDY, Study
 # Values that differ by no more than this count as equal.
 TOLERANCE = 1e-9
 
+# For each week, as yyyy-MM-dd, a digest of each thing that its means depend on.
+Digests = dict[str, dict[str, str]]
 
-def touched_weeks(
-    old_surveillance: DataFrame, new_surveillance: DataFrame, changed_searches: DataFrame, study: Study = DEFAULT_STUDY
-) -> set[date]:
-    """The weeks in which some region's features may differ. The calendar bounds their number.
 
-    A revised rate touches only its own week. A changed search row also touches the weeks that take it as a lag, and
-    so does a surveillance row that comes or goes, even without a rate: only weeks that have such a row supply lags.
+def input_digests(
+    surveillance: DataFrame, region_map: DataFrame, panel: DataFrame, study: Study = DEFAULT_STUDY
+) -> Digests:
+    """Per week, digests of its rates, the regions that report it, its searches and the map.
+
+    Each task reduces its rows to one per week, and the calendar bounds the result.
     """
+    rates = weekly_rates(surveillance, study.target).groupBy("week_start")
+    searches = with_week(panel).withColumns(without_nan(study.terms)).groupBy("week_start")
+    weeks = (
+        rates.agg(digest("region", study.target).alias("rates"), digest("region").alias("regions"))
+        .join(searches.agg(digest("state", *study.terms).alias("searches")), "week_start", "full")
+        .withColumn("map", region_map.agg(digest("region_id", "states")).scalar())
+        .select("week_start", F.struct("rates", "regions", "searches", "map"))
+    )
+    return {week.isoformat(): digests.asDict() for week, digests in weeks.collect()}
 
-    def rates(surveillance: DataFrame, side: str) -> DataFrame:
-        return weekly_rates(surveillance, study.target).select(*REGION_WEEK, F.struct(study.target).alias(side))
 
-    old, new = F.col("old"), F.col("new")
-    revised = (
-        rates(old_surveillance, "old")
-        .join(rates(new_surveillance, "new"), REGION_WEEK, "full")
-        .where(~old.eqNullSafe(new))
-        .select("week_start", F.when(old.isNull() | new.isNull(), study.max_lag).otherwise(0).alias("reach"))
-    )
-    searched = with_week(changed_searches).select("week_start", F.lit(study.max_lag).alias("reach"))
-    changed = revised.union(searched).distinct().collect()
-    return {week + timedelta(weeks=step) for week, reach in changed for step in range(reach + 1)}
+def touched_weeks(before: Digests, after: Digests, study: Study = DEFAULT_STUDY) -> set[date]:
+    """The weeks in which some region's features may differ.
+
+    A revised rate touches only its own week. A changed search row also touches the weeks that take it as a lag, and
+    so does a surveillance row that comes or goes, even without a rate: only weeks that have such a row supply lags.
+    """
+    touched = set()
+    for week in before.keys() | after.keys():
+        if changed := {name for name, _ in before.get(week, {}).items() ^ after.get(week, {}).items()}:
+            reach = 0 if changed == {"rates"} else study.max_lag
+            touched.update(date.fromisoformat(week) + timedelta(weeks=step) for step in range(reach + 1))
+    return touched
 
 
 def feature_changes(

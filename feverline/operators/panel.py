@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feverline.functions.columns import nan_to_null, without_nan
+from feverline.functions.columns import all_without_nan, nan_to_null
 from feverline.operators.regions import memberships
 from feverline.operators.series import (
     EXTRACT_WEEK,
@@ -69,8 +69,7 @@ def build_panel(
 
 def unite_panels(panels: Iterable[DataFrame]) -> DataFrame:
     """Stack panels by column name, repeats kept. A keyword that a panel lacks is null there, and so is NaN."""
-    united = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), panels)
-    return united.withColumns(without_nan(name for name, data_type in united.dtypes if data_type == "double"))
+    return all_without_nan(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), panels))
 
 
 def new_weeks(history: DataFrame, fetched: DataFrame) -> DataFrame:
@@ -85,9 +84,13 @@ def extend_panel(history: DataFrame, fetched: DataFrame) -> DataFrame:
 
 def missed_weeks(history: DataFrame, fetched: DataFrame) -> DataFrame:
     """The rows of a fetched panel up to the mark whose state has no stored row that week."""
-    passed_over = with_week(fetched.where(~is_after(high_water_mark(history))))
+    return unstored_weeks(history, fetched.where(~is_after(high_water_mark(history))))
+
+
+def unstored_weeks(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """The panel rows whose state has no stored row that week."""
     stored = with_week(history).select(STATE_WEEK).distinct()
-    return passed_over.join(stored.hint("merge"), STATE_WEEK, "left_anti").select(fetched.columns)
+    return with_week(rows).join(stored.hint("merge"), STATE_WEEK, "left_anti").select(rows.columns)
 
 
 def newest_windows(series: DataFrame, region_map: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
@@ -102,11 +105,12 @@ def state_week_means(panel: DataFrame, columns: Sequence[str] = KEYWORD_COLUMNS)
 
 
 def merge_panel(stored: DataFrame, incoming: DataFrame, columns: Sequence[str] = KEYWORD_COLUMNS) -> DataFrame:
-    """Merge two panels by ``state`` and ``week_start``, with an ``action``: 'inserted', 'updated' or 'unchanged'.
+    """Merge two panels by state and week, with an ``action``: 'inserted', 'updated' or 'unchanged'.
 
     On each side, repeated rows collapse to their greatest values. An incoming value then wins unless it is null.
+    A row is dated at midnight, and has its first incoming ``region``, or else stored one, and its newest ``as_of``.
     """
-    sides = _stacked(stored, incoming, columns)
+    sides = _stacked(with_week(stored), with_week(incoming), [*columns, "region", "as_of"])
     old = [F.max(F.when(F.col("is_stored"), F.col(name))) for name in columns]
     new = [F.coalesce(F.max(F.when(~F.col("is_stored"), F.col(name))), kept) for name, kept in zip(columns, old)]
     action = (
@@ -115,7 +119,10 @@ def merge_panel(stored: DataFrame, incoming: DataFrame, columns: Sequence[str] =
         .otherwise("updated")
     )
     values = (value.alias(name) for name, value in zip(columns, new))
-    return sides.groupBy(STATE_WEEK).agg(*values, action.alias("action"))
+    region = F.coalesce(F.min(F.when(~F.col("is_stored"), F.col("region"))), F.min("region")).alias("region")
+    weeks = sides.groupBy("state", F.col("week_start").cast("timestamp_ntz").alias("date"))
+    merged = weeks.agg(*values, region, F.max("as_of").alias("as_of"), action.alias("action"))
+    return merged.select("date", *columns, "state", "region", "as_of", "action")
 
 
 def rescale_new_weeks(
@@ -151,7 +158,5 @@ def rescale_new_weeks(
 
 def _stacked(stored: DataFrame, incoming: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows of both panels, told apart by ``is_stored``. Grouping them joins the panels in a single shuffle."""
-    return unite_panels(
-        panel.select(*STATE_WEEK, *columns, F.lit(is_stored).alias("is_stored"))
-        for panel, is_stored in ((stored, True), (incoming, False))
-    )
+    sides = stored.withColumn("is_stored", F.lit(True)), incoming.withColumn("is_stored", F.lit(False))
+    return unite_panels(sides).select(*STATE_WEEK, *columns, "is_stored")

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feverline.jobs.forecasts import ForecastRecord
+from feverline.jobs.surveillance import Quarantine, upsert_surveillance
 from feverline.models import experiments, forecast, outlook, peaks, places
 from feverline.operators.features import control_features, state_features
 from feverline.plans.common import Outputs, features, features_with_peaks, histories, means
-from feverline.sources.inputs import Inputs
+from feverline.sources.inputs import SURVEILLANCE_TABLE, Inputs
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,9 @@ def control_keyword_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def autoregressive_backtest(spark: SparkSession, data_dir: str, delay: int = experiments.REPORTING_DELAY) -> DataFrame:
     """Test whether searches add anything to a model of the illness rates that were already published."""
-    return experiments.versus_autoregression(means(spark, data_dir), delay)
+    inputs = Inputs(spark, data_dir)
+    archive = inputs.surveillance_issues, inputs.region_map
+    return experiments.versus_autoregression(features(spark, data_dir), *archive, delay)
 
 
 def feature_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +98,14 @@ def forecast_interval_coverage(spark: SparkSession, data_dir: str, confidence: f
     return peaks.interval_coverage(features_with_peaks(spark, data_dir), confidence)
 
 
-def season_peak_forecast(spark: SparkSession, data_dir: str, observed_weeks: int = outlook.OBSERVED_WEEKS) -> DataFrame:
+def season_peak_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    observed_weeks: int = outlook.OBSERVED_WEEKS,
+    min_season_weeks: int = outlook.MIN_SEASON_WEEKS,
+) -> DataFrame:
     """Forecast the week and height of each region's coming peak early in every season, beside how it turned out."""
-    return outlook.forecast_peaks(means(spark, data_dir), observed_weeks)
+    return outlook.forecast_peaks(means(spark, data_dir), observed_weeks, min_season_weeks)
 
 
 def forecast_next_weeks(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -104,3 +113,14 @@ def forecast_next_weeks(spark: SparkSession, data_dir: str, destination: str | N
     inputs, table = Inputs(spark, data_dir), Outputs(spark, destination).table("forecasts")
     table.replace(forecast.forecast_weeks(features(spark, data_dir), inputs.search_history, inputs.region_map))
     return table.read()
+
+
+def forecast_verification(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Put the next weeks' forecasts on record, merge the landed responses, and score all forecasts on record."""
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, destination)
+    record, rates = ForecastRecord(spark, outputs.folder), outputs.table(SURVEILLANCE_TABLE)
+    record.issue(forecast.forecast_weeks(features(spark, data_dir), inputs.search_history, inputs.region_map))
+    responses, quarantine = inputs.surveillance_responses, Quarantine(spark, outputs.path("quarantine"))
+    upsert_surveillance(responses, inputs.region_map, inputs.surveillance_history, rates, quarantine)
+    record.verify(rates.read())
+    return record.scores.read()

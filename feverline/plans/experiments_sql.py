@@ -4,6 +4,7 @@ from feverline.plans.backtest_sql import BACKTEST_PREDICTIONS, CUTOFFS, PHASED_P
 from feverline.plans.common_sql import correlation, each, least_squares, number, season
 from feverline.plans.features_sql import COMBINED_ROWS, FEATURES_WEEKLY, REGIONAL_SEARCH_MEANS, past_weeks
 from feverline.plans.search_sql import CLEAN_HISTORY, MEMBERSHIPS
+from feverline.plans.surveillance_sql import DATED_RECORDS, SURVEILLANCE_UPSERT
 from feverline.study import DEFAULT_STUDY, TERMS
 
 WITH_ROWS = f"WITH rows AS MATERIALIZED ({examples_of(FEATURES_WEEKLY)})"
@@ -113,10 +114,15 @@ FROM (SELECT *, unnest((SELECT list(season_cutoff) FROM ({CUTOFFS}))) AS season_
 
 AUTOREGRESSIVE_BACKTEST = f"""
 WITH rows AS MATERIALIZED (
-    SELECT e.region, e.week_start, season, x, y, list(wili ORDER BY age) AS rates
-    FROM (SELECT *, unnest([14, 21, 28]) AS age FROM ({examples_of(FEATURES_WEEKLY)})) e
-    JOIN surveillance_history h ON h.region = e.region AND h.week_start = e.week_start - age
-    GROUP BY e.region, e.week_start, season, x, y HAVING count({number("wili")}) = 3
+    SELECT region, week_start, season, x, y, list(wili ORDER BY age) AS rates
+    FROM (
+        SELECT e.region, e.week_start, season, x, y, age, arg_max(wili, issue) AS wili
+        FROM (SELECT *, unnest([14, 21, 28]) AS age FROM ({examples_of(FEATURES_WEEKLY)})) e
+        JOIN ({DATED_RECORDS}) r ON r.region = e.region AND r.week_start = e.week_start - age
+        WHERE released < e.week_start AND wili IS NOT NULL
+        GROUP BY ALL
+    )
+    GROUP BY ALL HAVING count(*) = 3
 )
 SELECT * EXCLUDE (mae) FROM ({tested_models(_AUTOREGRESSIVE_TRIALS)})
 """
@@ -225,3 +231,10 @@ inputs AS MATERIALIZED (
 )
 SELECT region, horizon, target AS week_start, intercept + list_dot_product(x, slopes) AS predicted FROM inputs
 """
+
+FORECAST_VERIFICATION = f"""
+SELECT region, week_start - 7 * horizon AS origin_week, horizon, week_start, predicted,
+       CASE WHEN action IS NULL THEN 'pending' WHEN wili IS NULL THEN 'no_rate' ELSE 'scored' END AS status,
+       wili AS actual, CASE WHEN wili IS NOT NULL THEN release_date END AS release_date, predicted - wili AS error
+FROM ({FORECAST_NEXT_WEEKS}) LEFT JOIN ({SURVEILLANCE_UPSERT}) USING (region, week_start)
+"""

@@ -4,21 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feverline.jobs.features import update_features
+from feverline.jobs.catalog import VIEW_NAME, define_view
+from feverline.jobs.features import build_features, update_features
 from feverline.operators import combine, panel, surveillance
-from feverline.operators.feature_changes import touched_weeks
 from feverline.operators.features import row_offset_features
 from feverline.operators.responses import judge_responses
 from feverline.plans.common import Outputs, features, histories, means
 from feverline.reports import quality
 from feverline.session import checkpointed
+from feverline.sources.catalog import Namespace
 from feverline.sources.inputs import Inputs
 from feverline.sources.keyed import KeyedTable
 
 
-def combined_view(spark: SparkSession, data_dir: str, view_name: str = combine.VIEW_NAME) -> DataFrame:
+def combined_view(
+    spark: SparkSession, data_dir: str, view_name: str = VIEW_NAME, namespace: str | None = None
+) -> DataFrame:
     """Define the view that puts each state's weekly searches beside its region's illness rate, and read it."""
-    return combine.create_view(*histories(spark, data_dir), view_name)
+    names = Namespace.of_folder(spark, data_dir, namespace)
+    Inputs(spark, data_dir).register_histories(names)
+    return spark.table(define_view(names, view_name))
 
 
 def combined_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,16 +59,15 @@ def lag_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_incremental_update(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Apply the landed responses and the newest extract to the stored features, and return the changed rows.
 
-    The feature table must match the stored histories; if it does not exist yet, it is first built from them.
+    Whatever other jobs have changed in the histories is applied too. A missing table is first built from them.
     """
     inputs = Inputs(spark, data_dir)
     old_rates, region_map, old_panel = histories(spark, data_dir)
     table = KeyedTable(spark, Outputs(spark, destination).path("features"), combine.REGION_WEEK)
     if not table.exists():
-        table.replace(features(spark, data_dir))
+        build_features(table, old_rates, region_map, old_panel)
 
     records = surveillance.decode_records(judge_responses(inputs.surveillance_responses))
     rates = checkpointed(surveillance.merge_surveillance(old_rates, surveillance.winning_records(records, region_map)))
     added = checkpointed(panel.new_weeks(old_panel, panel.build_panel(inputs.search_series, region_map)))
-    touched = touched_weeks(old_rates, rates, added)
-    return update_features(table, touched, rates, region_map, panel.unite_panels([old_panel, added]))
+    return update_features(table, rates, region_map, panel.unite_panels([old_panel, added]))

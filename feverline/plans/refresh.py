@@ -2,34 +2,90 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
-from feverline.jobs import weekly
-from feverline.jobs.search import adopt_history
-from feverline.plans.common import Outputs, features
-from feverline.sources.inputs import Inputs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feverline.jobs import catalog, repair, weekly
+from feverline.jobs.search import adopt_history, update_panel
+from feverline.jobs.surveillance import Quarantine, adopt_surveillance, refresh_surveillance
+from feverline.plans.common import Outputs, features, histories
+from feverline.session import checkpointed
+from feverline.sources.catalog import Namespace
+from feverline.sources.inputs import PANEL_TABLE, SURVEILLANCE_TABLE, Inputs
+from feverline.sources.keyed import PeriodTable
 from feverline.sources.store import StoredTable
 from feverline.streaming import combined, forecasts, search, surveillance
 
 
 def weekly_refresh(
-    spark: SparkSession, data_dir: str, destination: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    run_id: str | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Run the weekly cycle from landed responses and extracts to published predictions, and report on each model."""
     inputs, destinations = Inputs(spark, data_dir), weekly.Destinations.under(Outputs(spark, destination).folder)
     adopt_history(StoredTable(spark, destinations.search_panel), inputs.search_history)
     responses, series = inputs.surveillance_responses, inputs.search_series
-    weekly.run_weekly_cycle(responses, series, inputs.region_map, destinations, run_id)
+    weekly.run_weekly_cycle(responses, series, inputs.region_map, destinations, run_id, namespace)
     return weekly.cycle_report(spark, destinations)
 
 
+def store_repair_refit(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Repair the stored tables from recovered files and new fetches, refit, and report what changed for each model."""
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, destination)
+    adopt_surveillance(outputs.table(SURVEILLANCE_TABLE), inputs.surveillance_history)
+    adopt_history(outputs.table(PANEL_TABLE), inputs.search_history)
+    landed = inputs.surveillance_responses, inputs.search_series, inputs.search_files
+    repair.repair_and_refit(outputs.folder, *landed, inputs.region_map)
+    return repair.repair_report(spark, outputs.folder)
+
+
+def catalog_publish(
+    spark: SparkSession, data_dir: str, destination: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Publish the histories and the backtest as named tables at fixed paths, and list what a new session finds."""
+    folder = Outputs(spark, destination).folder
+    names = Namespace.of_folder(spark, folder, namespace)
+    return catalog.inventory(names, catalog.publish_catalog(*histories(spark, data_dir), names, folder))
+
+
+def view_follows_refresh(
+    spark: SparkSession, data_dir: str, destination: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Publish the combined view once, and summarise it from new sessions before and after each table is refreshed."""
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, destination)
+    names = Namespace.of_folder(spark, outputs.folder, namespace)
+    tables = catalog.publish_histories(*histories(spark, data_dir), names, outputs.folder)
+    view, quarantine = catalog.define_view(names), Quarantine(spark, outputs.path("quarantine"))
+
+    def seen_at(stage: int) -> DataFrame:
+        summary = catalog.view_summary(spark.newSession().table(view))
+        return checkpointed(summary.select(F.lit(stage).alias("stage"), "*"))
+
+    stages = [seen_at(1)]
+    refresh_surveillance(inputs.surveillance_responses, inputs.region_map, tables[SURVEILLANCE_TABLE], quarantine)
+    stages.append(seen_at(2))
+    update_panel(inputs.search_series, inputs.region_map, tables[PANEL_TABLE])
+    return reduce(DataFrame.union, [*stages, seen_at(3)])
+
+
 def stream_surveillance_upsert(
     spark: SparkSession, data_dir: str, destination: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Validate responses as they land, and keep the latest figures of each region and week."""
-    inputs, folder = Inputs(spark, data_dir), Outputs(spark, destination).path("surveillance_stream")
+    """Validate responses as they land, and keep the latest figures of each region and week.
+
+    With a destination, they are also merged into its surveillance table, which starts as the history.
+    """
+    inputs, outputs, history = Inputs(spark, data_dir), Outputs(spark, destination), None
+    if destination:
+        history = PeriodTable(spark, outputs.path(SURVEILLANCE_TABLE))
+        adopt_surveillance(history.files, inputs.surveillance_history)
     responses = inputs.stream("surveillance_responses", files_per_batch)
-    return surveillance.keep_latest_figures(responses, inputs.region_map, folder)
+    return surveillance.keep_latest_figures(responses, inputs.region_map, outputs.path("surveillance_stream"), history)
 
 
 def stream_season_peaks(
@@ -45,9 +101,10 @@ def stream_panel_append(
     spark: SparkSession, data_dir: str, destination: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append new weeks to the stored search panel as extracts land."""
-    inputs, folder = Inputs(spark, data_dir), Outputs(spark, destination).path("panel_stream")
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, destination)
+    adopt_history(outputs.table(PANEL_TABLE), inputs.search_history)
     series = inputs.stream("search_series", files_per_batch)
-    return search.append_new_weeks(series, inputs.region_map, inputs.search_history, folder)
+    return search.append_new_weeks(series, inputs.region_map, outputs.table(PANEL_TABLE), outputs.path("panel_stream"))
 
 
 def stream_regional_interest(
@@ -70,8 +127,9 @@ def stream_combined_join(
     spark: SparkSession, data_dir: str, destination: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep a stored copy of the combined view current while its two sides arrive at different times."""
-    inputs, folder = Inputs(spark, data_dir), Outputs(spark, destination).path("combined_stream")
-    rates, panel = (inputs.stream(table, files_per_batch) for table in ("surveillance_history", "search_history"))
+    inputs, tables = Inputs(spark, data_dir), ("surveillance_history", "search_history")
+    folder = Outputs(spark, destination).path(f"combined_stream{inputs.edition(*tables)}")
+    rates, panel = (inputs.stream(table, files_per_batch) for table in tables)
     return combined.keep_combined(rates, inputs.region_map, panel, folder)
 
 
@@ -79,7 +137,8 @@ def stream_forecast_scoring(
     spark: SparkSession, data_dir: str, destination: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Score arriving search weeks with a stored model, to forecast each region's rate a week ahead."""
-    inputs, folder = Inputs(spark, data_dir), Outputs(spark, destination).path("forecast_stream")
+    inputs = Inputs(spark, data_dir)
+    folder = Outputs(spark, destination).path(f"forecast_stream{inputs.edition('search_history')}")
     model = StoredTable(spark, f"{folder}/model")
     forecasts.ensure_model(features(spark, data_dir), model)
     return forecasts.keep_forecasts(inputs.stream("search_history", files_per_batch), inputs.region_map, model, folder)

@@ -1,6 +1,6 @@
 """The results of the weekly cycle and the streams, stated in DuckDB SQL over views named like the input tables."""
 
-from feverline.plans.backtest_sql import predictions_of
+from feverline.plans.backtest_sql import BACKTEST_PREDICTIONS, predictions_of
 from feverline.plans.common_sql import least_squares, number, season
 from feverline.plans.experiments_sql import LAST_SEASON, WITH_ROWS
 from feverline.plans.features_sql import (
@@ -11,9 +11,16 @@ from feverline.plans.features_sql import (
     means_of,
     past_weeks,
 )
-from feverline.plans.search_sql import HISTORY_CAUGHT_UP, MEMBERSHIPS, SEARCH_PANEL_UPDATE
-from feverline.plans.surveillance_sql import EPIWEEKS, LATEST_FIGURES, SURVEILLANCE_REFRESH
-from feverline.study import SYMPTOM_KEYWORDS
+from feverline.plans.search_sql import (
+    CLEAN_HISTORY,
+    HISTORY_CAUGHT_UP,
+    MEMBERSHIPS,
+    SEARCH_FILES_RECOVER,
+    SEARCH_PANEL_UPDATE,
+    merged_with_extract,
+)
+from feverline.plans.surveillance_sql import EPIWEEKS, LATEST_FIGURES, SURVEILLANCE_REFRESH, SURVEILLANCE_UPSERT
+from feverline.study import CONTROLS, SYMPTOM_KEYWORDS, TERMS
 
 REFRESHED_FEATURES = features_of(means_of(combined_rows(f"({SURVEILLANCE_REFRESH})", f"({SEARCH_PANEL_UPDATE})")))
 
@@ -24,6 +31,42 @@ FROM ({predictions_of(REFRESHED_FEATURES, ", train_rows")})
 GROUP BY ALL
 """
 
+_WITH_RECOVERED = f"""
+{CLEAN_HISTORY}
+UNION ALL
+SELECT * FROM ({SEARCH_FILES_RECOVER}) r
+WHERE NOT EXISTS (SELECT 1 FROM search_history h WHERE h.state = r.state AND h.date::DATE = r.date::DATE)
+"""
+
+_REPAIRED_PANEL = f"SELECT * RENAME (week_start AS date) FROM ({merged_with_extract(_WITH_RECOVERED)})"
+
+REPAIRED_FEATURES = features_of(means_of(combined_rows(f"({SURVEILLANCE_UPSERT})", f"({_REPAIRED_PANEL})")))
+
+STORE_REPAIR_REFIT = f"""
+SELECT season_cutoff, lag_rule, count(o.region) AS old_rows, count(n.region) AS new_rows,
+       count(*) - count(o.region) AS gained_rows, count(*) - count(n.region) AS lost_rows,
+       sqrt(avg(o.sq_error)) AS old_rmse, sqrt(avg(n.sq_error)) AS new_rmse
+FROM ({BACKTEST_PREDICTIONS}) o
+FULL JOIN ({predictions_of(REPAIRED_FEATURES)}) n USING (season_cutoff, lag_rule, region, week_start)
+GROUP BY ALL
+"""
+
+_INTERESTS = f"[{', '.join((*TERMS, *CONTROLS))}]"
+
+VIEW_FOLLOWS_REFRESH = f"""
+WITH refreshed AS MATERIALIZED ({SURVEILLANCE_REFRESH}),
+stages AS (
+    SELECT 1 AS stage, * FROM ({COMBINED_ROWS})
+    UNION ALL
+    SELECT 2, * FROM ({combined_rows("refreshed")})
+    UNION ALL
+    SELECT 3, * FROM ({combined_rows("refreshed", f"({SEARCH_PANEL_UPDATE})")})
+)
+SELECT stage, region, {season("week_start")} AS season, count(*) AS n, max(week_start) AS last_week,
+       avg(wili) AS mean_wili, sum(list_sum({_INTERESTS})) / sum(list_count({_INTERESTS})) AS mean_interest
+FROM stages GROUP BY ALL
+"""
+
 STREAM_SURVEILLANCE_UPSERT = LATEST_FIGURES
 
 STREAM_PANEL_APPEND = HISTORY_CAUGHT_UP

@@ -13,8 +13,8 @@ from feverline.plans.common import Outputs
 from feverline.reports import quality
 from feverline.sources import schemas
 from feverline.sources.exports import JsonExport, SortedCsvExport, StateCsvExport
-from feverline.sources.inputs import PANEL_TABLE, Inputs
-from feverline.study import KEYWORDS
+from feverline.sources.inputs import PANEL_TABLE, RECOVERED_TABLE, Inputs
+from feverline.study import KEYWORD_COLUMNS, KEYWORDS
 
 
 def search_series_ingest(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -42,36 +42,57 @@ def search_panel_update(spark: SparkSession, data_dir: str, destination: str | N
     inputs, table = Inputs(spark, data_dir), Outputs(spark, destination).table(PANEL_TABLE)
     jobs.adopt_history(table, inputs.search_history)
     jobs.update_panel(inputs.search_series, inputs.region_map, table)
-    return table.read().drop("as_of")
+    return table.read().drop("as_of", "action")
 
 
 def search_panel_catch_up(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Work through all extracts, oldest first, and return the panel with the extract that supplied each row."""
     inputs, table = Inputs(spark, data_dir), Outputs(spark, destination).table(PANEL_TABLE)
     jobs.catch_up_panel(inputs.search_series, inputs.region_map, table)
-    return table.read() if table.exists() else spark.createDataFrame([], f"{schemas.SEARCH_PANEL}, as_of date")
+    if table.exists():
+        return table.read().drop("action")
+    return spark.createDataFrame([], f"{schemas.SEARCH_PANEL}, as_of date")
 
 
 def search_panel_backfill(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Add the late states and weeks that the update's single mark passed over, and return just those."""
     inputs, table = Inputs(spark, data_dir), Outputs(spark, destination).table(PANEL_TABLE)
     jobs.adopt_history(table, inputs.search_history)
-    return jobs.backfill_panel(inputs.search_series, inputs.region_map, table).drop("as_of")
+    return jobs.backfill_panel(inputs.search_series, inputs.region_map, table).drop("as_of", "action")
 
 
 def search_panel_upsert(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Merge the newest extract into a panel by state and week, which corrects partial weeks and adds late ones."""
-    inputs, table = Inputs(spark, data_dir), Outputs(spark, destination).table("merged_search_panel")
+    """Merge the newest extract into the stored panel, which corrects partial weeks and adds late ones."""
+    inputs, table = Inputs(spark, data_dir), Outputs(spark, destination).table(PANEL_TABLE)
     jobs.upsert_panel(inputs.search_series, inputs.region_map, inputs.search_history, table)
-    return table.read()
+    return panel.with_week(table.read()).select(*panel.STATE_WEEK, *KEYWORD_COLUMNS, "action")
 
 
 def search_files_recover(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Unite the per-state CSV files of a stopped run into a stored panel, setting bad lines aside."""
-    outputs = Outputs(spark, destination)
-    table = outputs.table("recovered_search_panel")
-    jobs.recover_panel(Inputs(spark, data_dir).search_files, table, outputs.table("quarantine/search_lines"))
-    return table.read()
+    """Unite the per-state CSV files of a stopped run into a stored panel, setting bad lines aside.
+
+    With a destination, its search panel, which starts as the history, also gains the recovered weeks that it lacks.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, destination)
+    recovered = outputs.table(RECOVERED_TABLE)
+    jobs.recover_panel(inputs.search_files, recovered, outputs.table("quarantine/search_lines"))
+    if destination:
+        jobs.adopt_history(outputs.table(PANEL_TABLE), inputs.search_history)
+        jobs.restore_weeks(recovered.read(), outputs.table(PANEL_TABLE))
+    return recovered.read()
+
+
+def search_store_and_export(
+    spark: SparkSession, data_dir: str, destination: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Extend the stored panel, bring both CSV exports up to date, and report per state what each output holds."""
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, destination)
+    table, by_state = outputs.table(PANEL_TABLE), StateCsvExport(spark, outputs.path("state_csv"))
+    in_order = SortedCsvExport(spark, outputs.path("panel_csv"))
+    jobs.adopt_history(table, inputs.search_history)
+    jobs.store_and_export(inputs.search_series, inputs.region_map, table, by_state, in_order, as_of)
+    written = {"panel": table.read(), "state_csv": by_state.read()}
+    return jobs.output_report(written | ({"sorted_csv": in_order.rows()} if in_order.files.exists() else {}))
 
 
 def search_state_csv_export(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -82,10 +103,15 @@ def search_state_csv_export(spark: SparkSession, data_dir: str, destination: str
 
 
 def search_sorted_csv_export(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Export the updated panel as sorted CSV and return the numbered lines; nothing if no week is new."""
+    """Export the updated panel as sorted CSV and return the numbered lines; nothing if no week is new.
+
+    If other jobs have already updated the data folder's own panel, the export still catches up with it.
+    """
     inputs, export = Inputs(spark, data_dir), SortedCsvExport(spark, Outputs(spark, destination).path("panel_csv"))
     if jobs.export_sorted_panel(inputs.search_history, inputs.search_series, inputs.region_map, export):
         return export.read()
+    if stored := inputs.stored("search_history"):
+        jobs.catch_up_sorted_export(stored, export)
     return spark.createDataFrame([], f"{schemas.SEARCH_PANEL}, line_number bigint")
 
 

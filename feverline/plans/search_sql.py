@@ -63,13 +63,33 @@ WHERE date <= {_MARK}
 _COLLAPSED = f"state, date::DATE AS week_start, {each('max({0}) AS {0}', KEYWORD_COLUMNS)}"
 _DIFFERS = each("coalesce(i.{0}, s.{0}) IS DISTINCT FROM s.{0}", KEYWORD_COLUMNS, " OR ")
 
-SEARCH_PANEL_UPSERT = f"""
+
+def merged_with_extract(stored: str) -> str:
+    """A statement's panel rows, merged with those of the newest extract."""
+    return f"""
 SELECT state, week_start, {each("coalesce(i.{0}, s.{0}) AS {0}", KEYWORD_COLUMNS)},
        CASE WHEN s.state IS NULL THEN 'inserted' WHEN {_DIFFERS} THEN 'updated' ELSE 'unchanged' END AS action
-FROM (SELECT {_COLLAPSED} FROM ({CLEAN_HISTORY}) GROUP BY ALL) s
+FROM (SELECT {_COLLAPSED} FROM ({stored}) GROUP BY ALL) s
 FULL JOIN (SELECT {_COLLAPSED} FROM ({SEARCH_PANEL_BUILD}) GROUP BY ALL) i USING (state, week_start)
 """
 
+
+SEARCH_PANEL_UPSERT = merged_with_extract(CLEAN_HISTORY)
+
+SEARCH_STORE_AND_EXPORT = f"""
+WITH updated AS MATERIALIZED ({SEARCH_PANEL_UPDATE}),
+outputs AS (
+    SELECT 'panel' AS output, * FROM updated
+    UNION ALL
+    SELECT 'state_csv', * FROM ({SEARCH_PANEL_BUILD})
+    UNION ALL
+    SELECT 'sorted_csv', * FROM updated WHERE (SELECT max(date) FROM updated) > {_MARK}
+)
+SELECT output, state, count(*) AS n, min(date) AS first_date, max(date) AS last_date,
+       sum(list_count([{_VALUES}]))::BIGINT AS value_count, coalesce(sum(list_sum([{_VALUES}])), 0) AS value_sum
+FROM outputs GROUP BY ALL
+"""
+
 _FIELDS = ", ".join(
     f"nullif(fields[list_position(header, '{heading}')], '') AS {heading.replace(' ', '_')}"
     for heading in ("date", *KEYWORDS, "state", "region")

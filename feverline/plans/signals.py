@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feverline.models import clusters
 from feverline.operators import peaks
 from feverline.plans.common import histories, means
-from feverline.reports import onsets, seasons, signals
+from feverline.reports import onsets, seasons, signals, surges
 from feverline.sources.inputs import Inputs
 
 
@@ -58,9 +58,20 @@ def season_intensity_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.intensity_tracking(season_peaks(spark, data_dir))
 
 
-def season_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_onsets(
+    spark: SparkSession,
+    data_dir: str,
+    peak_share: float = onsets.OnsetRule.peak_share,
+    min_quiet_weeks: int = onsets.OnsetRule.min_quiet_weeks,
+) -> DataFrame:
     """Find the week in which each winter wave sets in, per region, and how much earlier each term shows it."""
-    return onsets.season_onsets(means(spark, data_dir))
+    rule = onsets.OnsetRule(peak_share=peak_share, min_quiet_weeks=min_quiet_weeks)
+    return onsets.season_onsets(means(spark, data_dir), rule)
+
+
+def search_surges(spark: SparkSession, data_dir: str, min_surge: float = surges.MIN_SURGE) -> DataFrame:
+    """Find sudden surges in each state's symptom searches, and show whether illness followed."""
+    return surges.search_surges(*histories(spark, data_dir), min_surge)
 
 
 def region_curve_clusters(spark: SparkSession, data_dir: str, groups: int = clusters.CLUSTERS) -> DataFrame:

@@ -92,22 +92,62 @@ FROM ({PAIRED_PEAKS}) GROUP BY ALL
 """
 
 SEASON_ONSETS = f"""
-WITH weeks AS MATERIALIZED (SELECT * FROM ({WEEKLY_SERIES}) WHERE value IS NOT NULL),
-summers AS (
-    SELECT region, year(week_start)::INTEGER AS season, series, avg(value) + 2 * stddev_samp(value) AS threshold
-    FROM weeks WHERE month(week_start) BETWEEN 6 AND 9 GROUP BY 1, 2, 3 HAVING count(*) >= 8
+WITH weeks AS MATERIALIZED ({WEEKLY_SERIES}),
+seasons AS (SELECT region, season, series, count(value)::INTEGER AS weeks, max(value) AS peak FROM weeks GROUP BY ALL),
+peaks AS (SELECT region, series, sum(peak * weeks) / sum(weeks) AS usual_peak FROM seasons GROUP BY ALL),
+middles AS (SELECT region, series, median(value) AS middle FROM weeks GROUP BY ALL),
+thresholds AS (
+    SELECT region, series,
+           avg(value) + greatest(2 * stddev_samp(value), 0.25 * avg(value), 0.3 * (usual_peak - avg(value))) AS threshold
+    FROM weeks JOIN middles USING (region, series) JOIN peaks USING (region, series)
+    WHERE round(value, 6) <= round(middle, 6)
+    GROUP BY region, series, usual_peak HAVING count(*) >= 8
 ),
-high AS (
-    SELECT region, season, series, week_start,
-           lead(week_start, 2) OVER (PARTITION BY region, season, series ORDER BY week_start) AS third
-    FROM weeks JOIN summers USING (region, season, series)
-    WHERE month(week_start) NOT BETWEEN 6 AND 9 AND round(value, 6) > round(threshold, 6)
+judged AS MATERIALIZED (
+    SELECT region, season, series, week_start, round(value, 6) > round(threshold, 6) AS is_high
+    FROM weeks JOIN thresholds USING (region, series)
 ),
+runs AS (
+    SELECT region, season, series, count(*) AS above, min(week_start) FILTER (third = week_start + 14) AS onset_week
+    FROM (
+        SELECT *, lead(week_start, 2) OVER (PARTITION BY region, series ORDER BY week_start) AS third
+        FROM judged WHERE is_high
+    )
+    GROUP BY ALL
+),
+after_low AS (SELECT region, series, week_start + 7 AS onset_week, true AS is_seen FROM judged WHERE NOT is_high),
 onsets AS MATERIALIZED (
-    SELECT region, season, series, threshold, count(week_start)::INTEGER AS weeks_above,
-           min(week_start) FILTER (third = week_start + 14) AS onset_week
-    FROM summers LEFT JOIN high USING (region, season, series) GROUP BY ALL
+    SELECT region, season, series,
+           CASE WHEN weeks = 0 THEN 'no_values' WHEN threshold IS NULL THEN 'too_few_weeks'
+                WHEN onset_week IS NULL THEN 'no_wave' WHEN is_seen THEN 'onset' ELSE 'cut_off' END AS status,
+           threshold, weeks, coalesce(above, 0)::INTEGER AS weeks_above, onset_week
+    FROM seasons
+    LEFT JOIN thresholds USING (region, series)
+    LEFT JOIN runs USING (region, season, series)
+    LEFT JOIN after_low USING (region, series, onset_week)
+)
+SELECT o.*, CASE WHEN o.status = 'onset' AND w.status = 'onset' THEN (w.onset_week - o.onset_week) // 7 END AS lead_weeks
+FROM onsets o JOIN onsets w ON w.region = o.region AND w.season = o.season AND w.series = 'wili'
+"""
+
+SEARCH_SURGES = f"""
+WITH weekly AS MATERIALIZED (SELECT * FROM ({STORED_VALUES}) WHERE keyword IN {TERMS}),
+surges AS (
+    SELECT v.state, v.keyword AS term, v.week_start, v.stored AS value, median(b.stored) AS baseline
+    FROM (SELECT *, unnest(range(7, 57, 7))::INTEGER AS age FROM weekly) v
+    JOIN weekly b ON b.state = v.state AND b.keyword = v.keyword AND b.week_start = v.week_start - age
+    GROUP BY 1, 2, 3, 4 HAVING count(*) >= 4 AND round(v.stored - median(b.stored), 6) >= 25
+),
+around AS (
+    SELECT s.*, {number("h.wili")} AS wili
+    FROM (SELECT *, unnest(range(-56, 29, 7))::INTEGER AS days FROM surges JOIN ({MEMBERSHIPS}) USING (state)) s
+    LEFT JOIN surveillance_history h ON h.region = s.region AND h.week_start = s.week_start + days
+)
+SELECT *, wili_after / nullif(wili_baseline, 0) AS illness_ratio
+FROM (
+    SELECT region, state, term, week_start, value, baseline,
+           CASE WHEN count(wili) FILTER (days < 0) >= 4 THEN median(wili) FILTER (days < 0) END AS wili_baseline,
+           max(wili) FILTER (days >= 0) AS wili_after
+    FROM around GROUP BY ALL
 )
-SELECT o.*, ((w.onset_week - o.onset_week) / 7)::INTEGER AS lead_weeks
-FROM onsets o LEFT JOIN onsets w ON w.region = o.region AND w.season = o.season AND w.series = 'wili'
 """

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feverline.sources import landed, schemas
+from feverline.sources.catalog import Namespace
 from feverline.sources.folders import Folder
 from feverline.sources.store import StoredTable
 
-# The names under which jobs store the two tables that every analysis starts from.
+# The names under which jobs store the tables that every analysis starts from, and rows recovered from files.
 SURVEILLANCE_TABLE = "surveillance"
 PANEL_TABLE = "search_panel"
+REGIONS_TABLE = "regions"
+RECOVERED_TABLE = "recovered_search_panel"
+
+_STORED_AS = {"surveillance_history": SURVEILLANCE_TABLE, "search_history": PANEL_TABLE}
 
 # The tables that may also be given as landed text: the suffix of their file or folder, and its reader.
 _LANDED = {
@@ -35,26 +39,48 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    def stored(self, table: str) -> StoredTable | None:
+        """The stored table that has taken the place of a history, if there is one."""
+        stored = StoredTable(self.spark, f"{self.folder}/{_STORED_AS[table]}") if table in _STORED_AS else None
+        return stored if stored and stored.exists() else None
+
     def read(self, table: str) -> DataFrame:
-        """The table from Parquet or, if it is only there as landed text, from that."""
-        folder = Folder(self.spark, self.folder)
-        if table in _LANDED and f"{table}.parquet" not in folder:
-            suffix, read_landed = _LANDED[table]
-            if f"{table}.{suffix}" in folder:
-                return read_landed(self.spark, f"{folder.path}/{table}.{suffix}")
-        return self.spark.read.schema(schemas.TABLES[table]).parquet(f"{folder.path}/{table}.parquet")
+        """The table as jobs have stored it, or from Parquet, or, if it is only there as landed text, from that."""
+        if stored := self.stored(table):
+            return stored.read().to(StructType.fromDDL(schemas.TABLES[table]))
+        path, file_format = self._files(table)
+        if file_format == "parquet":
+            return self.spark.read.schema(schemas.TABLES[table]).parquet(path)
+        return _LANDED[table][1](self.spark, path)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's Parquet files as a stream, including files that are added to its folder later."""
+        """The table's Parquet files as a stream, including files that are added to its folder later.
+
+        A stream cannot follow a stored table whose files are replaced, so its position must be kept by :meth:`edition`.
+        """
         reader = self.spark.readStream.schema(schemas.TABLES[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if stored := self.stored(table):
+            return reader.parquet(stored.path)
         folder = Folder(self.spark, self.folder)
         if (files := folder / f"{table}.parquet").exists():
             return reader.parquet(files.path)
         # A stream refuses the path of a single file, but accepts a pattern that matches only that file.
-        escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.path)
-        return reader.parquet(f"{escaped}/{{{table}.parquet}}")
+        return reader.parquet(folder.pattern(f"{{{table}.parquet}}"))
+
+    def edition(self, *tables: str) -> str:
+        """A suffix for names that changes whenever rows of one of the tables are replaced; empty if none is stored."""
+        return "".join(f"-{_STORED_AS[table]}{stored.edition()}" for table in tables if (stored := self.stored(table)))
+
+    def register_histories(self, namespace: Namespace) -> None:
+        """Name the two histories and the region map in the catalog, where they lie."""
+        for table, name in {**_STORED_AS, "region_map": REGIONS_TABLE}.items():
+            stored = self.stored(table)
+            path, file_format = (stored.path, "parquet") if stored else self._files(table)
+            namespace.register_files(name, path, StructType.fromDDL(schemas.TABLES[table]), file_format)
+            if stored:
+                stored.add_name(namespace / name)
 
     @property
     def region_map(self) -> DataFrame:
@@ -74,7 +100,7 @@ class Inputs:
     @property
     def surveillance_history(self) -> DataFrame:
         """The clean surveillance table that earlier runs left, one row per region and week."""
-        return self._history("surveillance_history", SURVEILLANCE_TABLE)
+        return self.read("surveillance_history")
 
     @property
     def search_series(self) -> DataFrame:
@@ -84,13 +110,16 @@ class Inputs:
     @property
     def search_history(self) -> DataFrame:
         """The search panel that earlier runs left."""
-        return self._history("search_history", PANEL_TABLE)
+        return self.read("search_history")
 
     @property
     def search_files(self) -> DataFrame:
         """Per-state CSV files that a stopped run left, one row per file."""
         return self.read("search_files")
 
-    def _history(self, table: str, stored_name: str) -> DataFrame:
-        stored = StoredTable(self.spark, f"{self.folder}/{stored_name}")
-        return stored.read().to(StructType.fromDDL(schemas.TABLES[table])) if stored.exists() else self.read(table)
+    def _files(self, table: str) -> tuple[str, str]:
+        """The path and the format of a table's files."""
+        folder, file_format = Folder(self.spark, self.folder), "parquet"
+        if table in _LANDED and f"{table}.parquet" not in folder and f"{table}.{_LANDED[table][0]}" in folder:
+            file_format = _LANDED[table][0]
+        return f"{folder.path}/{table}.{file_format}", file_format

@@ -12,14 +12,15 @@ from feverline.plans import backtest, backtest_sql, search, search_sql, surveill
 from feverline.sources.exports import JsonExport, SortedCsvExport, StateCsvExport
 from feverline.study import KEYWORDS
 from tests.compare import assert_same_rows, run_sql, to_pandas, tuples
-from tests.made_up import NAN, frame, point, searched
+from tests.made_up import NAN, frame, odd_tables, point, searched, write_tables
+from tests.stops import stopped_at
 
 PANEL_HEADER = ["date", *KEYWORDS, "state", "region"]
 
 
 def csv_lines(folder) -> list[dict]:
     lines = []
-    for path in sorted(Path(folder).glob("*.csv")):
+    for path in sorted(Path(folder).rglob("*.csv")):
         with path.open(newline="") as text:
             lines += csv.DictReader(text)
     return lines
@@ -60,6 +61,7 @@ def test_json_records_replace_the_earlier_ones(spark, tmp_path):
     for value in (1.0, NAN):
         export.write(frame(spark, "flu double", [{"flu": value}]))
     assert tuples(export.read()) == [(None, '{"flu":null}')]
+    assert "".join(file.read_text() for file in (tmp_path / "records").rglob("*.json")) == '{"flu":null}\n'
 
 
 def test_sorted_lines_are_numbered_in_the_order_of_the_files(spark, odd_dir, tmp_path):
@@ -70,7 +72,7 @@ def test_sorted_lines_are_numbered_in_the_order_of_the_files(spark, odd_dir, tmp
     assert found.pop("line_number").tolist() == list(range(1, len(found) + 1))
     assert_same_rows(found, run_sql(search_sql.SEARCH_PANEL_UPDATE, odd_dir), tolerance=0)
 
-    lines = csv_lines(*SortedCsvExport(spark, tmp_path / "panel_csv").files.parts().values())
+    lines = csv_lines(tmp_path / "panel_csv")
     order = [(line["date"], int(line["region"])) for line in lines]
     assert list(lines[0]) == PANEL_HEADER and order == sorted(order)
     assert [line["state"] for line in lines] == found.state.tolist()
@@ -90,5 +92,25 @@ def test_a_run_replaces_only_the_exports_of_its_states(spark, two_states, tmp_pa
     for points in (first, [point("NY", "flu", 3, 2.0)]):
         jobs.export_states(frame(spark, "search_series", points), two_states, export)
     assert Counter(tuples(export.read(), "state", "flu")) == {("NJ", 1.0): 2, ("NY", 2.0): 1}
-    [line] = csv_lines(export.files.parts()["NY"])
+    [line] = csv_lines(tmp_path / "csv/part=NY")
     assert (list(line), line["flu"], line["fever"]) == (PANEL_HEADER, "2.0", "")
+    assert [line["state"] for line in csv_lines(tmp_path / "csv")] == ["NJ", "NJ", "NY"]
+
+
+def test_one_run_stores_and_exports_however_often_it_is_stopped_or_repeated(spark, odd_dir, tmp_path):
+    expected = run_sql(search_sql.SEARCH_STORE_AND_EXPORT, odd_dir)
+    for output in ("state_csv", "panel_csv"):
+        with stopped_at(tmp_path / output):
+            search.search_store_and_export(spark, odd_dir, tmp_path)
+    for _ in range(2):
+        assert_same_rows(search.search_store_and_export(spark, odd_dir, tmp_path), expected)
+    rows = to_pandas(expected).groupby("output").n.sum()
+    assert len(csv_lines(tmp_path / "state_csv")) == rows.state_csv
+    assert len(csv_lines(tmp_path / "panel_csv")) == spark.read.parquet(f"{tmp_path}/search_panel").count() == rows.panel
+
+
+def test_the_sorted_export_catches_up_with_a_panel_that_was_updated_in_place(spark, tmp_path):
+    folder = write_tables(tmp_path, odd_tables())
+    rows = search.search_panel_update(spark, folder, folder).count()
+    assert search.search_sorted_csv_export(spark, folder, folder).isEmpty()
+    assert len(csv_lines(tmp_path / "panel_csv")) == rows

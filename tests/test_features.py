@@ -1,11 +1,13 @@
 """The combined view and the feature tables, on cases small enough to work out by hand."""
 
+from feverline.jobs import catalog
 from feverline.jobs.features import apply_changes
 from feverline.operators import combine
-from feverline.operators.feature_changes import touched_weeks
+from feverline.operators.feature_changes import input_digests, touched_weeks
 from feverline.operators.features import row_offset_features, weekly_features
 from feverline.plans import features_sql
 from feverline.plans.features import features_incremental_update
+from feverline.sources.catalog import Namespace
 from feverline.sources.keyed import KeyedTable
 from feverline.study import Study, lag_column
 from tests.compare import assert_same_rows, run_sql, tuples
@@ -24,10 +26,11 @@ def both_tables(tables):
     return tuples(weekly_features(combine.weekly_means(*tables)), *FLU), tuples(row_offset_features(*tables), *FLU)
 
 
-def test_the_view_fans_a_rate_out_to_the_mapped_states(spark, two_states):
+def test_the_view_fans_a_rate_out_to_the_mapped_states(spark, two_states, tmp_path):
     searches = [searched("NJ", 1, flu=10.0), searched("NY", 1, flu=NAN, region=77), searched("DC", 1)]
-    combine.create_view(*histories(two_states, searches), "fanned_out")
-    found = tuples(spark.sql("SELECT region, week_start, wili, flu FROM fanned_out"))
+    names = Namespace(spark, "fanned_out")
+    catalog.publish_histories(*histories(two_states, searches), names, tmp_path)
+    found = tuples(spark.sql(f"SELECT region, week_start, wili, flu FROM {catalog.define_view(names)}"))
     assert found == [(2, week(1), 1.5, None), (2, week(1), 1.5, 10.0)]
 
 
@@ -61,10 +64,11 @@ def test_another_study_has_its_own_terms_lags_target_and_seasons(two_states):
     assert tuples(features) == [(2, week(5), 5.0, 3.0, 2022, 4.0), (2, week(6), 6.0, 3.0, 2023, 5.0)]
 
 
-def test_a_new_week_touches_the_weeks_that_lag_it_but_a_revision_does_not(spark):
+def test_a_new_week_touches_the_weeks_that_lag_it_but_a_revision_does_not(spark, two_states):
     old = frame(spark, "surveillance_history", [rated(2, 1, 1.0), rated(2, 2, NAN)])
     new = frame(spark, "surveillance_history", [rated(2, 1, 2.0), rated(2, 2, None), rated(2, 10, None)])
-    touched = touched_weeks(old, new, frame(spark, "search_history", [searched("NJ", 20)]))
+    panel = frame(spark, "search_history", [searched("NJ", 20)])
+    touched = touched_weeks(input_digests(old, two_states, panel.limit(0)), input_digests(new, two_states, panel))
     assert touched == {week(number) for number in (1, *range(10, 15), *range(20, 25))}
 
 

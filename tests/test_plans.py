@@ -16,6 +16,9 @@ STATEMENTS = {
     if (statement := getattr(import_module(f"{plan.__module__}_sql"), name.upper(), None))
 }
 
+# These refuse to replace the surveillance table if no response is usable.
+NEED_RESPONSES = ("surveillance_refresh", "weekly_refresh", "view_follows_refresh")
+
 # Seconds to wait for the rows of one plan.
 PATIENCE = 300
 
@@ -52,7 +55,7 @@ def test_plan_matches_its_sql(results, request, name, data):
 
 
 @pytest.mark.parametrize("data", ["empty_dir"])
-@pytest.mark.parametrize("name", [name for name in PLANS if name not in ("surveillance_refresh", "weekly_refresh")])
+@pytest.mark.parametrize("name", [name for name in PLANS if name not in NEED_RESPONSES])
 def test_empty_tables_give_no_rows_but_columns(results, name, data):
     rows = results[name, data].result(PATIENCE)
     assert rows.num_rows == 0

@@ -17,7 +17,7 @@ def test_the_cycle_resumes_after_stops_and_can_be_repeated(spark, odd, tmp_path)
 
     def run(run_id):
         landed = odd.surveillance_responses, odd.search_series
-        return weekly.run_weekly_cycle(*landed, odd.region_map, destinations, run_id, "refreshed_view")
+        return weekly.run_weekly_cycle(*landed, odd.region_map, destinations, run_id, "refreshed")
 
     with stopped_at(destinations.search_panel, committed=True):
         run("first")
@@ -34,7 +34,7 @@ def test_the_cycle_resumes_after_stops_and_can_be_repeated(spark, odd, tmp_path)
         "predictions": sum(expected["test_rows"].to_pylist()),
         "coefficients": 50 * len(expected) // 4,
     }
-    assert not spark.table("refreshed_view").isEmpty()
+    assert not spark.newSession().table("refreshed.combined_view").isEmpty()
     assert run("second") == counts
     assert_same_rows(weekly.cycle_report(spark, destinations), expected)
 
