@@ -12,7 +12,7 @@ HOMOGLYPHS = {
 }
 
 # Digits and signs, and the letters that they stand for. A "1" may also be an "l", so the skeleton spells "l" as "i".
-SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i"}
+SUBSTITUTES = dict(zip("01345789@$!", "oieastbgasi", strict=True))
 
 _SIGNS = "@$!"
 _SUBSTITUTE_RUN = re.compile(f"[0-9{_SIGNS}][0-9{_SIGNS}]*")

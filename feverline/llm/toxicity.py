@@ -42,11 +42,16 @@ HARMLESS_PHRASES = (
 LENGTH_PADDING = 50
 
 # The lengths of the word beginnings that may be learned as stems.
-STEM_LENGTHS = (5, 6)
+STEM_LENGTHS = range(4, 9)
 
+# A term can be nominated if toxic texts use it so many times as often as clean ones.
+_MIN_LIFT = 8
 _NOMINATIONS_PER_TEXT = 12
 _MIN_EXCEPTION_TEXTS = 5
 
+# What the fit pays for a weight and for half its square, and its first step size.
+_L1_PENALTY, _L2_PENALTY, _STEP_SIZE = 1e-3, 1e-4, 20
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -78,13 +83,13 @@ class Lexicon:
         """Learn up to ``max_terms`` terms, as many further exceptions, and the weights from ``labels.toxic``.
 
         The sample holds at most ``max_texts`` whole labelled texts. Labels that are null or have no document are
-        skipped, and a document with both labels is toxic. Without both classes no term is learned and all scores are low.
+        skipped, and a text with both labels is toxic. Without both classes no term is learned and all scores are low.
         """
         sample = _labelled_sample(docs, labels, max_texts)
         terms = _candidate_terms(sample, max_terms)
         phrases = [*map(_term, exceptions), *_harmless_pairs(sample, terms, max_terms)]
         hits = cls(dict.fromkeys(terms, 1.0), phrases).hits("folded")
-        found = sample.select(F.xxhash64("folded").alias("order"), "toxic", hits.alias("hits")).toArrow().sort_by("order")
+        found = sample.select("text_id", "toxic", hits.alias("hits")).toArrow().sort_by("text_id")
         weights, bias = _fit_weights(found, terms)
         return cls({term: weight for term, weight in zip(terms, weights) if weight > 0}, phrases, bias)
 
@@ -152,7 +157,7 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_texts: int) -> DataFrame:
-    """Distinct ``folded`` texts and whether each is ``toxic``. Only the texts of the sample are shuffled."""
+    """Distinct ``folded`` texts, each with a ``text_id`` and whether it is ``toxic``. No other text is shuffled."""
 
     def make_step() -> Step:
         fold = Folding()
@@ -161,13 +166,15 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_texts: int) -> Data
     chosen = balanced_sample(labels.select("doc_id", F.col("toxic").cast("boolean")), "toxic", max_texts)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    return checkpointed(distinct.select(in_chunks("text", make_step, "string").alias("folded"), "toxic"))
+    folded = in_chunks("text", make_step, "string").alias("folded")
+    return checkpointed(distinct.select(F.xxhash64("text").alias("text_id"), folded, "toxic"))
 
 
-def _terms_of(word: Column) -> Column:
-    """The word as a term, and its stems."""
-    stems = (F.when(F.length(word) >= length, F.concat(F.lit(" "), F.left(word, F.lit(length)))) for length in STEM_LENGTHS)
-    return F.array(F.concat(F.lit(" "), word, F.lit(" ")), *stems)
+def _terms_of(word: str) -> Column:
+    """The word as a term, and its stems; null for those that it is too short for."""
+    term = F.concat(F.lit(" "), word, F.lit(" "))
+    stems = (F.when(F.length(word) >= letters, F.substring(term, 1, 1 + letters)) for letters in STEM_LENGTHS)
+    return F.array(term, *stems)
 
 
 def _candidate_terms(sample: DataFrame, max_terms: int) -> list[str]:
@@ -179,15 +186,14 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> list[str]:
     if not (toxic_texts and clean_texts):
         return []
     word = F.explode(F.array_distinct(F.split(F.trim("folded"), " ")))
-    words = sample.select(F.xxhash64("folded").alias("text"), "toxic", "folded").select("text", "toxic", word.alias("word"))
-    uses = words.select("text", "toxic", F.explode(_terms_of(F.col("word"))).alias("term")).where(F.trim("term") != "")
-    uses = uses.distinct()
+    words = sample.withColumn("word", word).where(F.col("word") != "")
+    uses = words.select("text_id", "toxic", F.explode(_terms_of("word")).alias("term")).dropna(subset="term").distinct()
     counts = uses.groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     # One imagined use, shared between the classes by their sizes, keeps rare terms from looking certain.
     prior = 1 / (toxic_texts + clean_texts)
     lift = (F.col("toxic") / toxic_texts + prior) / (F.col("clean") / clean_texts + prior)
-    telling = counts.where((F.col("toxic") >= 2) & (lift >= 8)).select("term", lift.alias("lift"))
-    place = F.row_number().over(Window.partitionBy("text").orderBy(F.desc("lift"), F.length("term").desc(), "term"))
+    telling = counts.where((F.col("toxic") >= 2) & (lift >= _MIN_LIFT)).select("term", lift.alias("lift"))
+    place = F.row_number().over(Window.partitionBy("text_id").orderBy(F.desc("lift"), F.length("term").desc(), "term"))
     placed = uses.where("toxic").join(telling, "term").withColumn("place", place)
     nominations = placed.where(F.col("place") <= _NOMINATIONS_PER_TEXT).groupBy("term").count()
     return [row.term for row in nominations.orderBy(F.desc("count"), "term").limit(max_terms).collect()]
@@ -212,7 +218,7 @@ def _harmless_pairs(sample: DataFrame, terms: list[str], max_pairs: int) -> list
 
 
 def _fit_weights(found: pa.Table, terms: list[str], steps: int = 500) -> tuple[list[float], float]:
-    """Logistic regression on the rates of the terms, with both classes weighing the same.
+    """Logistic regression by AdaGrad on the rates of the terms, with both classes weighing the same.
 
     Weights cannot be negative and pay a penalty, so a term that only accompanies stronger ones gets none.
     """
@@ -226,8 +232,8 @@ def _fit_weights(found: pa.Table, terms: list[str], steps: int = 500) -> tuple[l
     squares, bias_squares = np.full(len(terms), 1e-12), 1e-12
     for _ in range(steps):
         error = (_logistic(bias + np.bincount(text, rate * weights[term], len(toxic))) - toxic) * importance
-        slope = np.bincount(term, rate * error[text], len(terms)) + 0.004 + 0.0001 * weights
+        slope = np.bincount(term, rate * error[text], len(terms)) + _L1_PENALTY + _L2_PENALTY * weights
         squares, bias_squares = squares + slope**2, bias_squares + error.sum() ** 2
-        weights = np.maximum(weights - 20 * slope / np.sqrt(squares), 0)
+        weights = np.maximum(weights - _STEP_SIZE * slope / np.sqrt(squares), 0)
         bias -= error.sum() / bias_squares**0.5
     return weights.tolist(), float(bias)
