@@ -54,7 +54,7 @@ class LanguageIdentifier:
         spare = F.greatest(F.char_length("text") - excerpt_chars, F.lit(0))
         excerpt = F.substr("text", F.pmod(F.hash("text"), spare + 1) + 1, F.lit(excerpt_chars))
         sample = balanced_sample(docs.select(F.col("lang").cast("string"), excerpt.alias("text")), "lang", max_texts)
-        sample = sample.where(F.col("text").rlike(_LETTER)).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+        sample = sample.where(F.col("text").rlike(_LETTER)).orderBy("lang", "text").toArrow()
         languages, classes = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
         random = np.random.default_rng(seed)
         network = ByteCnn.untrained(max(len(languages), 1), widths, filters_per_width, dimensions, random)

@@ -43,9 +43,9 @@ def top_inner_products(
     """Each query's ``k`` best rows, or all if there are fewer: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and an integer ``vector``. Ties go to the smaller id, and rows with the query's id are
-    no candidates. A shorter vector is padded with zeros. Rows take no part if the id, the vector or a component is null,
-    or if the vector exceeds ``MAX_SQUARED_LENGTH``. A repeated candidate takes a rank each time, a repeated query is
-    answered once, and different queries with one id share a ranking. The three sizes affect only speed and memory.
+    no candidates. A shorter vector is padded with zeros. Rows take no part if the id, the vector or a component is
+    null, or if the vector exceeds ``MAX_SQUARED_LENGTH``. A repeated candidate takes a rank each time, a repeated query
+    is answered once, and different queries with one id share a ranking. The three sizes affect only speed and memory.
     """
     candidates, queries = numbered(_usable(vectors)), checkpointed(_usable(queries).distinct())
     shards, blocks = math.ceil(candidates.count() / shard_size), math.ceil(queries.count() / block_size)
@@ -103,7 +103,8 @@ def _search_block(tree: BallTree, ids: pa.Array, vectors: pa.Array, floors: pa.A
     width = tree.points.shape[1]
     found = Search(tree, ids.to_numpy(), _matrix(vectors, width)[:, :width], floors.to_numpy(), k)
     places = np.nonzero(found.scores > NO_SCORE)
-    return pa.record_batch({"query_id": ids.take(places[0]), "vec_id": found.ids[places], "score": found.scores[places]})
+    hits = {"query_id": ids.take(places[0]), "vec_id": found.ids[places], "score": found.scores[places]}
+    return pa.record_batch(hits)
 
 
 def _matrix(vectors: pa.Array, min_width: int = 0) -> np.ndarray:

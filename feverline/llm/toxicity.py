@@ -6,6 +6,7 @@ and one pass of the automaton over each whole text finds all terms and exception
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -49,8 +50,15 @@ _MIN_LIFT = 8
 _NOMINATIONS_PER_TEXT = 12
 _MIN_EXCEPTION_TEXTS = 5
 
-# What the fit pays for a weight and for half its square, and its first step size.
-_L1_PENALTY, _L2_PENALTY, _STEP_SIZE = 1e-3, 1e-4, 20
+# Training texts count as copies if they share one of so many min-hashes over shingles of so many words.
+_MIN_HASHES, _SHINGLE_WORDS = 6, 5
+
+# Before any evidence, the log odds that a term is abusive. If it is, this share of its texts is toxic, and its weight
+# is expected to be such that two hits mark a short text.
+_ABUSIVE_LOG_ODDS, _ABUSIVE_PRECISION, _ABUSIVE_WEIGHT = -8, 0.95, 40
+
+# What the fit pays for half the squared distance of a weight from the expected one, and its first step size.
+_PENALTY, _STEP_SIZE = 3e-4, 20
 
 
 @dataclass(frozen=True)
@@ -58,7 +66,8 @@ class Lexicon:
     """``weights`` of folded terms, and folded ``exceptions``, the phrases inside which no term counts.
 
     Each has a space before it, and one after it unless it is a stem. A text's score is the logistic function of
-    ``bias`` plus the weights of all its hits, divided by the square root of its padded number of words.
+    ``bias`` plus the weights of all its hits, divided by the square root of its padded number of words. A match that
+    lies inside a longer one is no hit.
     """
 
     weights: Mapping[str, float]
@@ -85,10 +94,10 @@ class Lexicon:
         The sample holds at most ``max_texts`` whole labelled texts. Labels that are null or have no document are
         skipped, and a text with both labels is toxic. Without both classes no term is learned and all scores are low.
         """
-        sample = _labelled_sample(docs, labels, max_texts)
+        sample = _without_near_copies(_labelled_sample(docs, labels, max_texts))
         terms = _candidate_terms(sample, max_terms)
         phrases = [*map(_term, exceptions), *_harmless_pairs(sample, terms, max_terms)]
-        hits = cls(dict.fromkeys(terms, 1.0), phrases).hits("folded")
+        hits = cls(terms, phrases).hits("folded")
         found = sample.select("text_id", "toxic", hits.alias("hits")).toArrow().sort_by("text_id")
         weights, bias = _fit_weights(found, terms)
         return cls({term: weight for term, weight in zip(terms, weights) if weight > 0}, phrases, bias)
@@ -122,14 +131,13 @@ class Lexicon:
         automaton.make_automaton()
 
         def rates(text: str | None) -> list[tuple[str, float]]:
-            folded, counts, excused_to = fold(text), Counter(), -1
+            folded, counts, covered_to = fold(text), Counter(), -1
             matches = automaton.iter(folded) if len(automaton) else ()
-            # By start, and the longest first, so that an exception comes before the terms inside it.
+            # By start, and the longest first, so that a match comes before those inside it.
             for end, phrase in sorted(matches, key=lambda match: (match[0] - len(match[1]), -match[0])):
-                if phrase in exceptions:
-                    excused_to = max(excused_to, end)
-                elif end > excused_to:
+                if end > covered_to and phrase not in exceptions:
                     counts[phrase] += 1
+                covered_to = max(covered_to, end)
             length = (folded.count(" ") - 1 + LENGTH_PADDING) ** 0.5
             return [(term, count / length) for term, count in counts.items()]
 
@@ -170,6 +178,19 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_texts: int) -> Data
     return checkpointed(distinct.select(F.xxhash64("text").alias("text_id"), folded, "toxic"))
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """Many copies of one toxic text would make its ordinary words look abusive, so only the first is learned from."""
+    words = F.col("words")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+    shingles = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _SHINGLE_WORDS)))
+    hashed = sample.withColumn("words", F.split(F.trim("folded"), " ")).withColumn("shingle", F.explode_outer(shingles))
+    min_hashes = F.array(*(F.min(F.xxhash64("shingle", "toxic", F.lit(seed))) for seed in range(_MIN_HASHES)))
+    buckets = hashed.groupBy("text_id").agg(F.explode(min_hashes).alias("bucket"))
+    firsts = buckets.withColumn("first", F.min("text_id").over(Window.partitionBy("bucket")))
+    copies = checkpointed(firsts.where(F.col("text_id") != F.col("first")).select("text_id"))
+    return sample.join(F.broadcast(copies), "text_id", "left_anti")
+
+
 def _terms_of(word: str) -> Column:
     """The word as a term, and its stems; null for those that it is too short for."""
     term = F.concat(F.lit(" "), word, F.lit(" "))
@@ -177,14 +198,11 @@ def _terms_of(word: str) -> Column:
     return F.array(term, *stems)
 
 
-def _candidate_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """Each toxic text nominates its most telling terms, and those with the most nominations are taken.
-
-    That way a large group of near copies cannot fill the lexicon with its ordinary words.
-    """
+def _candidate_terms(sample: DataFrame, max_terms: int) -> dict[str, float]:
+    """The terms that toxic texts most often nominate as their most telling, each with its expected weight."""
     toxic_texts, clean_texts = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not (toxic_texts and clean_texts):
-        return []
+        return {}
     word = F.explode(F.array_distinct(F.split(F.trim("folded"), " ")))
     words = sample.withColumn("word", word).where(F.col("word") != "")
     uses = words.select("text_id", "toxic", F.explode(_terms_of("word")).alias("term")).dropna(subset="term").distinct()
@@ -192,14 +210,18 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> list[str]:
     # One imagined use, shared between the classes by their sizes, keeps rare terms from looking certain.
     prior = 1 / (toxic_texts + clean_texts)
     lift = (F.col("toxic") / toxic_texts + prior) / (F.col("clean") / clean_texts + prior)
-    telling = counts.where((F.col("toxic") >= 2) & (lift >= _MIN_LIFT)).select("term", lift.alias("lift"))
+    share = toxic_texts * prior
+    for_it, against_it = math.log(_ABUSIVE_PRECISION / share), math.log((1 - _ABUSIVE_PRECISION) / (1 - share))
+    log_odds = _ABUSIVE_LOG_ODDS + F.col("toxic") * for_it + F.col("clean") * against_it
+    weight = (_ABUSIVE_WEIGHT / (1 + F.exp(-log_odds))).alias("weight")
+    telling = counts.where((F.col("toxic") >= 2) & (lift >= _MIN_LIFT)).select("term", lift.alias("lift"), weight)
     place = F.row_number().over(Window.partitionBy("text_id").orderBy(F.desc("lift"), F.length("term").desc(), "term"))
     placed = uses.where("toxic").join(telling, "term").withColumn("place", place)
-    nominations = placed.where(F.col("place") <= _NOMINATIONS_PER_TEXT).groupBy("term").count()
-    return [row.term for row in nominations.orderBy(F.desc("count"), "term").limit(max_terms).collect()]
+    nominations = placed.where(F.col("place") <= _NOMINATIONS_PER_TEXT).groupBy("term", "weight").count()
+    return {row.term: row.weight for row in nominations.orderBy(F.desc("count"), "term").limit(max_terms).collect()}
 
 
-def _harmless_pairs(sample: DataFrame, terms: list[str], max_pairs: int) -> list[str]:
+def _harmless_pairs(sample: DataFrame, terms: Mapping[str, float], max_pairs: int) -> list[str]:
     """Pairs of words that hold a candidate term, and that several clean texts use but no toxic one."""
     stems, words = {term[1:] for term in terms if term[-1] != " "}, {term.strip() for term in terms}
 
@@ -217,22 +239,23 @@ def _harmless_pairs(sample: DataFrame, terms: list[str], max_pairs: int) -> list
     return [row.pair for row in harmless.orderBy(F.desc("texts"), "pair").limit(max_pairs).collect()]
 
 
-def _fit_weights(found: pa.Table, terms: list[str], steps: int = 500) -> tuple[list[float], float]:
+def _fit_weights(found: pa.Table, terms: Mapping[str, float], steps: int = 500) -> tuple[list[float], float]:
     """Logistic regression by AdaGrad on the rates of the terms, with both classes weighing the same.
 
-    Weights cannot be negative and pay a penalty, so a term that only accompanies stronger ones gets none.
+    Weights cannot be negative and are drawn towards the expected ones, which decide where texts hold many terms.
     """
     if not terms:
         return [], Lexicon.bias
     toxic, hits = found["toxic"].to_numpy(), found["hits"].combine_chunks()
     text, rate = pc.list_parent_indices(hits).to_numpy(), hits.flatten().field("rate").to_numpy()
-    term = pc.index_in(hits.flatten().field("term"), pa.array(terms)).to_numpy()
+    term = pc.index_in(hits.flatten().field("term"), pa.array(list(terms))).to_numpy()
     importance = np.where(toxic, 1, toxic.sum() / (~toxic).sum())
-    weights, bias = np.zeros(len(terms)), 0.0
+    expected = np.array(list(terms.values()))
+    weights, bias = expected, 0.0
     squares, bias_squares = np.full(len(terms), 1e-12), 1e-12
     for _ in range(steps):
         error = (_logistic(bias + np.bincount(text, rate * weights[term], len(toxic))) - toxic) * importance
-        slope = np.bincount(term, rate * error[text], len(terms)) + _L1_PENALTY + _L2_PENALTY * weights
+        slope = np.bincount(term, rate * error[text], len(terms)) + _PENALTY * (weights - expected)
         squares, bias_squares = squares + slope**2, bias_squares + error.sum() ** 2
         weights = np.maximum(weights - _STEP_SIZE * slope / np.sqrt(squares), 0)
         bias -= error.sum() / bias_squares**0.5

@@ -117,7 +117,8 @@ def segment_hosts(hosts: DataFrame, counts: DataFrame, seed_words: Sequence[str]
             splits.append([word for name in own_names for word in viterbi(name, costs, math.log(total))])
         return pa.array(splits, pa.list_(pa.string()))
 
-    named = numbered(hosts.select("host").distinct().withColumn("names", F.regexp_extract_all("host", F.lit(_LETTERS), 0)))
+    runs = F.regexp_extract_all("host", F.lit(_LETTERS), 0)
+    named = numbered(hosts.select("host").distinct().withColumn("names", runs))
     # Every substring is the beginning of what follows some position.
     tails = F.regexp_extract_all("host", F.lit(rf"(?=(\p{{L}}{{1,{MAX_WORD_LETTERS}}}))"), 1)
     spans = named.select("row", F.explode(tails).alias("tail"))
