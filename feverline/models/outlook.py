@@ -13,6 +13,7 @@ from feverline.functions.weeks import season_start
 from feverline.models.fitting import NESTED_MODEL, fit_pooled, linear_score, model_row
 from feverline.models.linear import LinearModel, tuned_ridge
 from feverline.models.moments import Timeline
+from feverline.operators.combine import totals_of
 from feverline.operators.features import with_season
 from feverline.operators.peaks import peak_of
 from feverline.session import checkpointed

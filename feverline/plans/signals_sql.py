@@ -98,7 +98,7 @@ peaks AS (SELECT region, series, sum(peak * weeks) / sum(weeks) AS usual_peak FR
 middles AS (SELECT region, series, median(value) AS middle FROM weeks GROUP BY ALL),
 thresholds AS (
     SELECT region, series,
-           avg(value) + greatest(2 * stddev_samp(value), 0.25 * avg(value), 0.3 * (usual_peak - avg(value))) AS threshold
+           avg(value) + greatest(2 * stddev_samp(value), avg(value) / 4, 0.3 * (usual_peak - avg(value))) AS threshold
     FROM weeks JOIN middles USING (region, series) JOIN peaks USING (region, series)
     WHERE round(value, 6) <= round(middle, 6)
     GROUP BY region, series, usual_peak HAVING count(*) >= 8
@@ -126,7 +126,8 @@ onsets AS MATERIALIZED (
     LEFT JOIN runs USING (region, season, series)
     LEFT JOIN after_low USING (region, series, onset_week)
 )
-SELECT o.*, CASE WHEN o.status = 'onset' AND w.status = 'onset' THEN (w.onset_week - o.onset_week) // 7 END AS lead_weeks
+SELECT o.*,
+       CASE WHEN o.status = 'onset' AND w.status = 'onset' THEN (w.onset_week - o.onset_week) // 7 END AS lead_weeks
 FROM onsets o JOIN onsets w ON w.region = o.region AND w.season = o.season AND w.series = 'wili'
 """
 

@@ -43,7 +43,9 @@ def season_onsets(means: DataFrame, rule: OnsetRule = OnsetRule(), study: Study
     # Each week carries its season's peak, so a season that has only just begun weighs little in their mean.
     usual_peak = F.avg(F.when(value.isNotNull(), F.col("peak"))).over(series)
     margin = F.greatest(
-        rule.deviations * F.stddev_samp(quiet).over(series), rule.min_rise * level, rule.peak_share * (usual_peak - level)
+        rule.deviations * F.stddev_samp(quiet).over(series),
+        rule.min_rise * level,
+        rule.peak_share * (usual_peak - level),
     )
     is_high = at_decimals(value, 6) > at_decimals("threshold", 6)
     starts_run = F.count_if("is_high").over(by_day.rangeBetween(0, 7 * (rule.run_weeks - 1))) == rule.run_weeks

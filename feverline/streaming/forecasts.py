@@ -44,7 +44,7 @@ def keep_forecasts(
     def refresh(batch: DataFrame, name: str) -> None:
         added = regional_searches(batch, region_map, study.terms).groupBy(REGION_WEEK).agg(*totals_of(study.terms))
         # A forecast that uses a changed week also needs its neighbours, which may lie in another season.
-        steps = added.select(*REGION_WEEK, F.explode(F.lit(list(range(1 - study.max_lag, study.max_lag)))).alias("step"))
+        steps = added.withColumn("step", F.explode(F.lit(list(range(1 - study.max_lag, study.max_lag)))))
         near = steps.select("region", F.date_add("week_start", 7 * F.col("step")).alias("week_start")).distinct()
         with cached(near):
             totals.add_once(added, name, add_up)

@@ -116,7 +116,8 @@ def test_searches_that_foretell_the_peak_beat_the_usual_one_and_every_season_has
     for region in range(20):
         for first in FIRST_WEEKS.values():
             strength = chance.randrange(10)
-            rows += [(region, first + n, 1.0 * strength, 5.0 + strength if n == 20 + strength else 1.0) for n in range(35)]
+            rates = [5.0 + strength if n == 20 + strength else 1.0 for n in range(35)]
+            rows += [(region, number, float(strength), rate) for number, rate in enumerate(rates, first)]
     rows += [(99, FIRST_WEEKS[2023] + n, 3.0, 1.0) for n in range(5)]
     found = to_pandas(outlook.forecast_peaks(means(spark, rows), study=FLU_ONLY))
 
@@ -126,13 +127,15 @@ def test_searches_that_foretell_the_peak_beat_the_usual_one_and_every_season_has
     assert new.predicted_peak == approx(found[found.season < 2023].actual_peak.mean())
     tested = found[found.uses_searches & (found.season >= 2022)]
     for measure in ("peak", "peak_week"):
-        model, usual = ((tested[f"{kind}_{measure}"] - tested[f"actual_{measure}"]).abs().mean() for kind in ("predicted", "usual"))
+        misses = tested[[f"predicted_{measure}", f"usual_{measure}"]].sub(tested[f"actual_{measure}"], axis=0)
+        model, usual = (misses[name].abs().mean() for name in misses)
         assert model < usual / 5
 
 
 def test_a_revision_reaches_only_the_weeks_that_begin_after_its_release(spark, two_states):
     def known(revised: float) -> list[tuple]:
-        issues = frame(spark, "surveillance_issues", [published(1, 1, 1.0), published(1, 2, revised), published(2, 2, 5.0)])
+        reports = [published(1, 1, 1.0), published(1, 2, revised), published(2, 2, 5.0)]
+        issues = frame(spark, "surveillance_issues", reports)
         return tuples(rates_as_published(issues, two_states, {"lag2": 2, "lag3": 3}).drop("region"))
 
     for revised in (2.0, 99.0):
@@ -144,7 +147,8 @@ def test_the_autoregressive_model_learns_from_first_reports_and_not_from_revisio
     reports = [published(n - 2, later, wili) for n in numbers for later, wili in ((1, n % 3 + 1.0), (9, 50.0 + n * n))]
     rows = [(2, week(n), 2022 + (n >= -7), 1.0, 1.0, 2 * (n % 3 + 1.0)) for n in numbers]
     features = spark.createDataFrame(rows, ["region", "week_start", "season", *study.features, study.label])
-    found = experiments.versus_autoregression(features, frame(spark, "surveillance_issues", reports), two_states, 2, study)
+    issues = frame(spark, "surveillance_issues", reports)
+    found = experiments.versus_autoregression(features, issues, two_states, 2, study)
     # Constant searches predict the training mean of 3.6, where the rates are 6, 2, 4, 6 and 2.
     expected = {"both": 0, "illness": 0, "searches": math.sqrt(3.36)}
     assert dict(tuples(found, "feature_set", "rmse")) == approx(expected, abs=1e-6)
@@ -159,7 +163,8 @@ def test_leaving_out_a_shifted_season_removes_the_error(spark):
 
 
 def test_chosen_seasons_miss_the_others_by_their_shift(spark):
-    found = experiments.chosen_seasons(examples(spark, {2020: 6.0, 2021: 0.0, 2022: 2.0, 2023: -1.0}), [2021, 2022], FLU_ONLY)
+    features = examples(spark, {2020: 6.0, 2021: 0.0, 2022: 2.0, 2023: -1.0})
+    found = experiments.chosen_seasons(features, [2021, 2022], FLU_ONLY)
     assert tuples(found, "test_season", "rmse") == [(2020, approx(5)), (2023, approx(2))]
 
 
@@ -173,7 +178,8 @@ def test_an_interval_is_sized_by_the_error_of_the_season_before(spark, shift, co
 def test_a_model_is_compared_with_the_published_rate_only_where_there_is_one(spark):
     others = (f"0D AS {name}" for name in DEFAULT_STUDY.features[1:])
     features = examples(spark, {2021: 0.0, 2022: 1.0}).selectExpr("*", *others)
-    known = features.selectExpr("region", "week_start", "week_start - 14 known_week", "nullif(wili_region_avg, 1) + 4 known_wili")
+    stale = "week_start - 14 known_week", "nullif(wili_region_avg, 1) + 4 known_wili"
+    known = features.selectExpr("region", "week_start", *stale)
     found = accuracy.versus_published(features, known).where("lag_rule = 'lag1+lag2+lag3+lag4'")
     assert tuples(found, "n", "rmse", "naive_rmse", "rmse_ratio", "mean_age") == [approx((2, 1, 4, 0.25, 2))]
 
@@ -182,5 +188,6 @@ def test_a_surge_needs_four_earlier_weeks_and_the_full_margin(spark, two_states)
     values = {"NJ": (10, 20, 30, 90, 50), "NY": (10, 20, 30, 90, 49.9)}
     panel = [searched(state, n, flu=float(flu)) for state, own in values.items() for n, flu in enumerate(own, 1)]
     rates = [rated(2, number, wili) for number, wili in {1: 1.0, 2: 1.0, 3: 3.0, 4: 9.0, 9: 5.0, 10: 99.0}.items()]
-    found = search_surges(frame(spark, "surveillance_history", rates), two_states, frame(spark, "search_history", panel))
+    history = frame(spark, "search_history", panel)
+    found = search_surges(frame(spark, "surveillance_history", rates), two_states, history)
     assert tuples(found) == [(2, "NJ", "flu", week(5), 50.0, 25.0, 2.0, 5.0, 2.5)]

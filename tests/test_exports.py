@@ -106,7 +106,8 @@ def test_one_run_stores_and_exports_however_often_it_is_stopped_or_repeated(spar
         assert_same_rows(search.search_store_and_export(spark, odd_dir, tmp_path), expected)
     rows = to_pandas(expected).groupby("output").n.sum()
     assert len(csv_lines(tmp_path / "state_csv")) == rows.state_csv
-    assert len(csv_lines(tmp_path / "panel_csv")) == spark.read.parquet(f"{tmp_path}/search_panel").count() == rows.panel
+    assert len(csv_lines(tmp_path / "panel_csv")) == rows.sorted_csv
+    assert spark.read.parquet(f"{tmp_path}/search_panel").count() == rows.panel
 
 
 def test_the_sorted_export_catches_up_with_a_panel_that_was_updated_in_place(spark, tmp_path):

@@ -29,7 +29,8 @@ def land_extract(folder: str, number: int) -> None:
 
 
 def land_rate(folder: str, number: int, wili: float) -> None:
-    land(folder, "surveillance_responses", [response(number, [record(epiweek=made_up.epiweek(week(number)), wili=wili)])])
+    report = record(epiweek=made_up.epiweek(week(number)), wili=wili)
+    land(folder, "surveillance_responses", [response(number, [report])])
 
 
 @pytest.mark.parametrize("job", [search.search_panel_upsert, refresh.stream_panel_append, search.search_files_recover])
@@ -49,7 +50,8 @@ def test_a_streamed_revision_reaches_the_features(spark, folder):
 
 
 def test_the_streamed_join_follows_a_panel_that_is_extended_and_then_rewritten(spark, folder):
-    for number, job in ((6, search.search_panel_update), (7, search.search_panel_update), (8, search.search_panel_upsert)):
+    jobs = search.search_panel_update, search.search_panel_update, search.search_panel_upsert
+    for number, job in enumerate(jobs, 6):
         land_extract(folder, number)
         job(spark, folder, folder)
         streamed = refresh.stream_combined_join(spark, folder, folder).drop("state")
@@ -71,14 +73,16 @@ def test_stored_features_equal_a_rebuild_after_each_week_of_updates(spark, folde
 
 def test_a_resumed_repair_reports_the_whole_change_and_another_changes_nothing(spark, odd_dir, tmp_path):
     def stored():
-        return [spark.read.parquet(f"{tmp_path}/{name}").drop("action").toArrow() for name in ("surveillance", "search_panel")]
+        tables = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("surveillance", "search_panel"))
+        return [rows.drop("action").toArrow() for rows in tables]
 
     with stopped_at(tmp_path / "coefficients"):
         refresh.store_repair_refit(spark, odd_dir, tmp_path)
     report = refresh.store_repair_refit(spark, odd_dir, tmp_path)
     assert_same_rows(report, run_sql(refresh_sql.STORE_REPAIR_REFIT, odd_dir))
     repaired, again = stored(), to_pandas(refresh.store_repair_refit(spark, odd_dir, tmp_path))
-    assert (again.gained_rows + again.lost_rows == 0).all() and list(again.old_rmse) == pytest.approx(list(again.new_rmse))
+    assert (again.gained_rows + again.lost_rows == 0).all()
+    assert list(again.old_rmse) == pytest.approx(list(again.new_rmse))
     for now, before in zip(stored(), repaired):
         assert_same_rows(now, before, tolerance=0)
 
