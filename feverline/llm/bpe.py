@@ -12,6 +12,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
+from duckdb import DuckDBPyConnection as Database
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +20,17 @@ from feverline.llm.text import Step, chunks, flatten, offsets_of, replace_column
 from feverline.llm.tokenizing import ID_TYPE, SPLIT_PATTERN, TokenizerFile, WordCache, pack_ids
 
 # Contracting one pair per step takes time in the square of a word's length, so longer words take several per step.
-LONG_WORD_BYTES = 64
+LONG_WORD_BYTES = 128
+
+# That still takes a step for each distinct merge, so a word with this many bytes, and this many distinct pairs of
+# bytes, is merged in overlapping windows.
+HUGE_WORD_BYTES, _VARIED_PAIRS = 4096, 32
 
 # The bytes that one query works on.
 _QUERY_BYTES = 256 << 10
 
+_NO_TOKEN = -1
+
 # A row is a token that spans the positions from start to stop, and it knows the token after it. A step drops the left
 # row of each word's best pair and widens the right row. A word without a pair in the merge table is done.
 CONTRACT_LEFTMOST_PAIR = """
@@ -121,7 +128,7 @@ class BytePairCodec:
         whole = sequences.withColumn("ids", F.when(cut_off, unknown_id).otherwise(F.col("ids")))
         return replace_column(whole, "ids", "decoded", self._decoder, "binary")
 
-    def _connect(self) -> duckdb.DuckDBPyConnection:
+    def _connect(self) -> Database:
         database = duckdb.connect(config={"threads": 1})
         database.from_arrow(self._vocabulary).select("*, hex(bytes) AS digits").create("vocabulary")
         database.from_arrow(self._merges).create("merges")
@@ -139,30 +146,53 @@ class BytePairCodec:
 
         return WordCache(encode)
 
-    def _merge(self, database: duckdb.DuckDBPyConnection, words: pa.BinaryArray) -> pa.BinaryArray:
+    def _merge(self, database: Database, words: pa.BinaryArray) -> pa.BinaryArray:
         """The packed ids of each word. A word that is itself a token is not merged from its bytes."""
         data, offsets = flatten(words)
-        lengths = np.diff(offsets)
-        token_at = np.full(len(data), -1, np.int32)
-
+        lengths, token_at = np.diff(offsets), np.full(len(data), _NO_TOKEN, np.int32)
         database.register("words", pa.table({"word": np.arange(len(words)), "bytes": words}))
         whole = database.execute(WHOLE_WORD_TOKENS).fetchnumpy()
         token_at[offsets[whole["word"]]] = whole["token"]
-        to_merge = token_at[offsets[:-1]] < 0
 
-        word, token = np.repeat(np.arange(len(words), dtype=np.int32), lengths), self._byte_tokens[data]
-        next_token = np.roll(token, -1)
-        next_token[offsets[1:] - 1] = -1
-        start = np.arange(len(data), dtype=np.int32)
-        positions = pa.table({"word": word, "start": start, "token": token, "next_token": next_token})
-        long = lengths > LONG_WORD_BYTES
+        for huge in np.flatnonzero(lengths >= HUGE_WORD_BYTES):
+            word = data[offsets[huge] : offsets[huge + 1]]
+            if len(np.unique(word[1:].astype(np.int32) << 8 | word[:-1])) >= _VARIED_PAIRS:
+                token_at[offsets[huge] : offsets[huge + 1]] = self._contract_windows(database, word)
+        to_merge, long = token_at[offsets[:-1]] == _NO_TOKEN, lengths > LONG_WORD_BYTES
         for query, wanted in ((CONTRACT_LEFTMOST_PAIR, to_merge & ~long), (CONTRACT_EQUAL_PAIRS, to_merge & long)):
             if wanted.any():
-                merged = database.register("single_bytes", positions.filter(wanted[word])).execute(query).fetchnumpy()
-                token_at[merged["start"]] = merged["token"]
-        starts = np.flatnonzero(token_at >= 0)
+                np.maximum(token_at, self._contract(database, query, data, lengths, wanted), out=token_at)
+        starts = np.flatnonzero(token_at != _NO_TOKEN)
         return pack_ids(token_at[starts], np.searchsorted(starts, offsets))
 
+    def _contract(
+        self, database: Database, query: str, data: np.ndarray, lengths: np.ndarray, wanted: np.ndarray | bool = True
+    ) -> np.ndarray:
+        """The token that starts at each byte of the ``wanted`` words, once ``query`` has reached its fixpoint."""
+        word, token = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), self._byte_tokens[data]
+        start, next_token = np.arange(len(data), dtype=np.int32), np.roll(token, -1)
+        next_token[np.cumsum(lengths) - 1] = _NO_TOKEN
+        positions = pa.table({"word": word, "start": start, "token": token, "next_token": next_token})
+        database.register("single_bytes", positions.filter(np.broadcast_to(wanted, len(lengths))[word]))
+        merged, token_at = database.execute(query).fetchnumpy(), np.full(len(data), _NO_TOKEN, np.int32)
+        token_at[merged["start"]] = merged["token"]
+        return token_at
+
+    def _contract_windows(self, database: Database, word: np.ndarray) -> np.ndarray | int:
+        """Merge half-overlapping windows, and pass from each to the next at a token that both have; else give none.
+
+        Any two neighbours of the result are then neighbours in one window, so no merge of the word would join them.
+        """
+        half, places = LONG_WORD_BYTES // 2, np.arange(len(word))
+        tilings = (np.bincount((places + shift) // LONG_WORD_BYTES) for shift in (0, half))
+        even, odd = (self._contract(database, CONTRACT_LEFTMOST_PAIR, word, lengths) for lengths in tilings)
+        overlaps = places[-1] // half - 1
+        shared = np.flatnonzero((even == odd) & (even != _NO_TOKEN) & (places >= half) & (places // half <= overlaps))
+        crossings = shared[np.unique(shared // half, return_index=True)[1]]
+        if len(crossings) < overlaps:
+            return _NO_TOKEN
+        return np.where(np.searchsorted(crossings, places, side="right") % 2, odd, even)
+
     def _decoder(self) -> Step:
         database = self._connect()
 

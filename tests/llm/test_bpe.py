@@ -10,10 +10,10 @@ import pytest
 import tiktoken
 
 from feverline.llm import queries
-from feverline.llm.bpe import LONG_WORD_BYTES, BytePairCodec
+from feverline.llm.bpe import HUGE_WORD_BYTES, LONG_WORD_BYTES, BytePairCodec
 from feverline.llm.tokenizing import SPLIT_PATTERN, TokenizerFile, unpack_ids
 from tests.compare import tuples
-from tests.llm.corpus import ODD_TEXTS, documents, in_order
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
 PARTS = [*"ab 1'.=\n\t", "  ", "'s", "'ll", " the", "é", "語", "😀", "\u00a0", "\u0085", "\u2003", "\x1c", "\r\n"]
 
@@ -39,6 +39,8 @@ def hard_texts() -> list[str]:
     texts = ["".join(chance.choices(PARTS, k=chance.randrange(12))) for _ in range(2000)]
     for letters in ("a", "ab", "aner", "0123456789", " ", "=-", "\n ", "ое"):
         texts += ["".join(chance.choices(letters, k=LONG_WORD_BYTES + more)) for more in (-1, 0, 1, 2, 300)]
+    run_on = prose(5, HUGE_WORD_BYTES).replace(" ", "")
+    texts += [run_on[: HUGE_WORD_BYTES + more] for more in (0, 1, 64)] + [f"{run_on[:HUGE_WORD_BYTES]}x{'a' * 999}"]
     characters = map(chr, range(sys.maxunicode))
     assigned = [character for character in characters if unicodedata.category(character) not in ("Cn", "Cs", "Co")]
     return [*texts, "x" * 200_001, " ".join(f"a{character}'s" for character in assigned[:9000] + assigned[9000::50])]
