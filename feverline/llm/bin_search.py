@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from heapq import heappop, heappush
-from itertools import combinations
+from itertools import combinations, groupby, islice
 
 # The places, in the list of lengths, of items that move together.
 Items = tuple[int, ...]
@@ -86,6 +86,9 @@ class SwapSearch:
         fill = self._fills[number] = sum(lengths[item] for item in items)
         offers = self._offers[number] = {}
         if 0 < fill < self._capacity:
+            # Two items of each length stand for all, so a bin of many short items has few offers.
+            alike = groupby(sorted(items, key=lengths.__getitem__), lengths.__getitem__)
+            items = [item for _, same in alike for item in islice(same, 2)]
             offers[0] = ()
             offers.update({lengths[one] + lengths[other]: (one, other) for one, other in combinations(items, 2)})
             offers.update({lengths[item]: (item,) for item in items})

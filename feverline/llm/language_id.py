@@ -95,7 +95,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
 
 def keep_identified(
-    docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.4, languages: Sequence[str] | None = None
+    docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.5, languages: Sequence[str] | None = None
 ) -> DataFrame:
     """The rows, with all their columns, that score ``min_score`` for one of ``languages``, by default any known one."""
     found = identifier.predict("text")
