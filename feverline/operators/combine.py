@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import nan_to_null, without_nan
-from feverline.operators.joins import LANES, look_up
+from feverline.operators.joins import LANE, LANES, look_up
 from feverline.operators.panel import STATE_WEEK, with_week
 from feverline.operators.regions import listings
 from feverline.study import CONTROLS, DEFAULT_STUDY, TERMS, Study, mean_column
@@ -23,9 +23,9 @@ VIEW_KEYWORDS = (*TERMS, *CONTROLS)
 
 
 def regional_searches(panel: DataFrame, region_map: DataFrame, columns: Sequence[str] = VIEW_KEYWORDS) -> DataFrame:
-    """The panel's rows under each region that lists their state, with NaN as null."""
+    """The panel's rows under each region that lists their state, with NaN as null, and each row's ``LANE``."""
     searches = with_week(panel).select("state", "week_start", *columns).withColumns(without_nan(columns))
-    return look_up(searches, listings(region_map), ["state"]).select(*REGION_WEEK, *columns, "state")
+    return look_up(searches, listings(region_map), ["state"]).select(*REGION_WEEK, *columns, "state", LANE)
 
 
 def weekly_rates(surveillance: DataFrame, target: str = DEFAULT_STUDY.target) -> DataFrame:
@@ -35,7 +35,7 @@ def weekly_rates(surveillance: DataFrame, target: str = DEFAULT_STUDY.target) ->
 
 def with_rates(searches: DataFrame, rates: DataFrame) -> DataFrame:
     """The rows of :func:`regional_searches` that have a row of :func:`weekly_rates`, the rate's columns first."""
-    return look_up(searches, rates, REGION_WEEK).select(*rates.columns, *searches.drop(*REGION_WEEK).columns)
+    return look_up(searches, rates, REGION_WEEK).select(*rates.columns, *searches.drop(*REGION_WEEK, LANE).columns)
 
 
 def combine(surveillance: DataFrame, region_map: DataFrame, panel: DataFrame) -> DataFrame:
@@ -44,14 +44,17 @@ def combine(surveillance: DataFrame, region_map: DataFrame, panel: DataFrame) ->
 
 
 def view_statement(surveillance: str, region_map: str, panel: str) -> str:
-    """:func:`combine` without ``state``, in SQL over three table names, which is what a lasting view must be."""
+    """:func:`combine` without ``state``, in SQL over three table names, which is what a lasting view must be.
+
+    A row's lane follows from its place in its file, so a reader's filters still reach the scans.
+    """
     lanes = f"LATERAL VIEW explode(sequence(0, {LANES - 1})) AS lane"
     values = ", ".join(f"nanvl({name}, double(NULL)) AS {name}" for name in (DEFAULT_STUDY.target, *VIEW_KEYWORDS))
     return f"""
         SELECT region, week_start, {values}
         FROM (
             SELECT state, date(date) AS week_start, {", ".join(VIEW_KEYWORDS)},
-                   int(monotonically_increasing_id() % {LANES}) AS lane
+                   int(_metadata.row_index % {LANES}) AS lane
             FROM {panel}
         )
         JOIN (SELECT region_id AS region, state, lane FROM {region_map} LATERAL VIEW explode(states) AS state {lanes})

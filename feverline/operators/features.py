@@ -22,7 +22,7 @@ from feverline.operators.combine import (
     weekly_means,
     weekly_rates,
 )
-from feverline.operators.joins import look_up
+from feverline.operators.joins import LANE, look_up
 from feverline.operators.panel import state_week_means
 from feverline.operators.regions import memberships
 from feverline.session import checkpointed
@@ -133,6 +133,7 @@ def row_offset_features(
     leading = leading.withColumns({name: F.lag(source, lag).over(in_order) for name, (source, lag) in lags.items()})
     long_weeks = firsts.where(place > study.max_lag).withColumn("from_pair", F.struct(*CONTROLS)).drop(*CONTROLS)
     following = look_up(pairs, long_weeks, REGION_WEEK).where(F.struct(*CONTROLS) >= F.col("from_pair"))
-    following = following.withColumns({name: F.col(source) for name, (source, _) in lags.items()})
+    own_values = {name: F.col(source) for name, (source, _) in lags.items()}
+    following = following.withColumns(own_values).select(leading.columns)
     complete = all_present([*CONTROLS, *study.means])
     return leading.where(all_present(study.features)).unionByName(following).where(complete).drop("place")

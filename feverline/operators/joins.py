@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 # The rows of every key are dealt to this many lanes, and the lookup table is repeated for each.
 LANES = 12
+LANE = "_lane"
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: list[str], lanes: int = LANES) -> DataFrame:
     """A salted inner join. It reads each side once and runs no job until its result is used.
 
     Adaptive execution splits what skew remains. It is not enough alone, because it goes by compressed bytes, and
-    copies of one row compress to almost nothing. Lanes are dealt in turn and not by value, so they split copies too.
+    copies of one row compress to almost nothing. A row's lane follows from its values and its partition, which splits
+    copies too and, unlike its position, is the same when a lost task runs again. ``LANE`` is kept for the next lookup.
     """
-    dealt = rows.withColumn("_lane", (F.monotonically_increasing_id() % lanes).cast("int"))
-    repeated = lookup.withColumn("_lane", F.explode(F.lit(list(range(lanes)))))
-    return dealt.join(repeated, [*key, "_lane"]).drop("_lane")
+    lane = F.pmod(F.hash(*rows.columns) % lanes + F.spark_partition_id(), F.lit(lanes))
+    dealt = rows if LANE in rows.columns else rows.withColumn(LANE, lane)
+    return dealt.join(lookup.withColumn(LANE, F.explode(F.lit(list(range(lanes))))), [*key, LANE])

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feverline.operators.combine import REGION_WEEK, VIEW_KEYWORDS, regional_searches, weekly_rates, with_rates
+from feverline.operators.joins import LANE
+from feverline.operators.panel import with_week
 from feverline.session import cached
 from feverline.sources.keyed import PeriodTable
 from feverline.streaming.runner import drain
@@ -29,10 +31,9 @@ def keep_combined(surveillance: DataFrame, region_map: DataFrame, panel: DataFra
                 old_rates, old_searches = (side.read(table.periods_of(batch)) for side in (rates, searches))
                 pairs = with_rates(new_searches, new_rates.union(old_rates)).union(with_rates(old_searches, new_rates))
             # The pairs go first, so a replay finds either them stored or both sides as they were.
-            for stored, rows in ((table, pairs), (rates, new_rates), (searches, new_searches)):
+            for stored, rows in ((table, pairs), (rates, new_rates), (searches, new_searches.drop(LANE))):
                 stored.add_once(rows, name)
 
-    both = surveillance.select(*REGION_WEEK, "wili", F.lit(True).alias("is_rate")).unionByName(
-        panel.select("state", "date", *VIEW_KEYWORDS, F.lit(False).alias("is_rate")), allowMissingColumns=True
-    )
-    return drain(both, folder, pair, table)
+    rated = surveillance.select(*REGION_WEEK, "wili", F.lit(True).alias("is_rate"))
+    searched = with_week(panel).select("state", "date", "week_start", *VIEW_KEYWORDS, F.lit(False).alias("is_rate"))
+    return drain(rated.unionByName(searched, allowMissingColumns=True), folder, pair, table)

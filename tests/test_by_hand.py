@@ -128,7 +128,7 @@ def test_searches_that_foretell_the_peak_beat_the_usual_one_and_every_season_has
     tested = found[found.uses_searches & (found.season >= 2022)]
     for measure in ("peak", "peak_week"):
         misses = tested[[f"predicted_{measure}", f"usual_{measure}"]].sub(tested[f"actual_{measure}"], axis=0)
-        model, usual = (misses[name].abs().mean() for name in misses)
+        model, usual = (misses[name].abs().sum() for name in misses)
         assert model < usual / 5
 
 

@@ -55,7 +55,7 @@ def test_plan_matches_its_sql(results, request, name, data):
 
 
 @pytest.mark.parametrize("data", ["empty_dir"])
-@pytest.mark.parametrize("name", [name for name in PLANS if name not in NEED_RESPONSES])
+@pytest.mark.parametrize("name", [name for name in PLANS if name not in (*NEED_RESPONSES, "catalog_publish")])
 def test_empty_tables_give_no_rows_but_columns(results, name, data):
     rows = results[name, data].result(PATIENCE)
     assert rows.num_rows == 0
@@ -63,6 +63,12 @@ def test_empty_tables_give_no_rows_but_columns(results, name, data):
     assert not any(pa.types.is_null(column.type) for column in rows.columns)
 
 
+@pytest.mark.parametrize(("name", "data"), [("catalog_publish", "empty_dir")])
+def test_the_inventory_lists_the_columns_of_empty_tables(results, name, data):
+    rows = results[name, data].result(PATIENCE).to_pandas()
+    assert rows.table_name.nunique() == 5 and set(rows.row_count) == {0} and rows.abs_sum.isna().all()
+
+
 @pytest.mark.parametrize("other", [[("a", 1.0), ("b", 2.001)], [("a", 1.0), ("b", None)], [("a", 1.0), ("a", 2.0)]])
 def test_the_comparison_notices_a_difference(other):
     def table(rows):

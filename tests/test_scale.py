@@ -66,7 +66,7 @@ def test_the_extract_and_the_keywords_reach_the_scan(odd, capsys):
 def test_features_read_only_their_columns_and_need_no_python(spark, odd_dir, capsys):
     plan = plan_of(common.features(spark, odd_dir), capsys)
     assert not re.search("doordash|uber_eats|num_patients|Python|Arrow", plan)
-    assert "partial_avg" in plan
+    assert "partial_sum(flu#" in plan and "partial_count(flu#" in plan
 
 
 def test_features_have_no_condition_on_many_columns_at_once(spark, odd_dir, capsys):
@@ -113,7 +113,7 @@ def test_a_repeated_row_is_sorted_by_several_tasks(skewed, tmp_path):
 def test_a_lookup_equals_a_plain_join_however_many_lanes_it_has(skewed, lanes):
     rows = skewed.spark.range(4000).selectExpr("id", "array(7, -1, NULL, id)[int(id % 4)] AS key")
     lookup = skewed.spark.range(2000).selectExpr("nullif(id div 2, 0) AS key", "id AS partner")
-    assert_same_rows(joins.look_up(rows, lookup, ["key"], lanes), rows.join(lookup, "key"))
+    assert_same_rows(joins.look_up(rows, lookup, ["key"], lanes).drop(joins.LANE), rows.join(lookup, "key"))
 
 
 @pytest.mark.parametrize(("plan", "scans"), [(combined_view, 1), (features_weekly, 1), (regional_means_attach, 2)])
@@ -126,6 +126,11 @@ def test_building_a_join_runs_no_job_and_the_panel_is_not_read_again(skewed, cap
     assert len(re.findall(r"FileScan parquet \S*\[date", plan_of(rows, capsys, "simple"))) == scans
 
 
+def test_a_filter_on_the_view_reaches_the_scan_of_the_panel(skewed, capsys):
+    plan = plan_of(combined_view(skewed.spark, skewed.folder).where("week_start >= '2024-01-07'"), capsys)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date", plan)
+
+
 def test_a_huge_region_with_fractional_controls_is_spread_over_the_tasks(skewed, table, tmp_path):
     states = [f"S{number}" for number in range(2000)]
     searches = [made_up.searched("S0", number) for number in range(1, 6)]
