@@ -92,7 +92,8 @@ class Lexicon:
         """Learn up to ``max_terms`` terms, as many further exceptions, and the weights from ``labels.toxic``.
 
         The sample holds at most ``max_texts`` whole labelled texts. Labels that are null or have no document are
-        skipped, and a text with both labels is toxic. Without both classes no term is learned and all scores are low.
+        skipped, a repeated id gives one text, and an id with both labels is toxic. Without both classes no term is
+        learned and all scores are low.
         """
         sample = _without_near_copies(_labelled_sample(docs, labels, max_texts))
         terms = _candidate_terms(sample, max_terms)
@@ -165,7 +166,7 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_texts: int) -> DataFrame:
-    """Distinct ``folded`` texts, each with a ``text_id`` and whether it is ``toxic``. No other text is shuffled."""
+    """The ``folded`` texts, each with a ``text_id`` and whether it is ``toxic``. No other text is shuffled."""
 
     def make_step() -> Step:
         fold = Folding()
@@ -173,22 +174,25 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_texts: int) -> Data
 
     chosen = balanced_sample(labels.select("doc_id", F.col("toxic").cast("boolean")), "toxic", max_texts)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    distinct = texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
     folded = in_chunks("text", make_step, "string").alias("folded")
-    return checkpointed(distinct.select(F.xxhash64("text").alias("text_id"), folded, "toxic"))
+    return checkpointed(distinct.select(F.xxhash64("doc_id").alias("text_id"), folded, "toxic"))
 
 
 def _without_near_copies(sample: DataFrame) -> DataFrame:
-    """Many copies of one toxic text would make its ordinary words look abusive, so only the first is learned from."""
+    """Many copies of one toxic text would make its ordinary words look abusive, so only the first is learned from.
+
+    That is a text which comes first among all that share any of its min-hashes. The sample bounds the broadcast.
+    """
     words = F.col("words")
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
     shingles = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _SHINGLE_WORDS)))
     hashed = sample.withColumn("words", F.split(F.trim("folded"), " ")).withColumn("shingle", F.explode_outer(shingles))
     min_hashes = F.array(*(F.min(F.xxhash64("shingle", "toxic", F.lit(seed))) for seed in range(_MIN_HASHES)))
     buckets = hashed.groupBy("text_id").agg(F.explode(min_hashes).alias("bucket"))
-    firsts = buckets.withColumn("first", F.min("text_id").over(Window.partitionBy("bucket")))
-    copies = checkpointed(firsts.where(F.col("text_id") != F.col("first")).select("text_id"))
-    return sample.join(F.broadcast(copies), "text_id", "left_anti")
+    leads = buckets.groupBy("bucket").agg(F.min("text_id").alias("text_id")).groupBy("text_id").count()
+    firsts = checkpointed(leads.where(F.col("count") == _MIN_HASHES))
+    return sample.join(F.broadcast(firsts), "text_id", "left_semi")
 
 
 def _terms_of(word: str) -> Column:
