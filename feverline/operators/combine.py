@@ -46,21 +46,26 @@ def combine(surveillance: DataFrame, region_map: DataFrame, panel: DataFrame) ->
 def view_statement(surveillance: str, region_map: str, panel: str) -> str:
     """:func:`combine` without ``state``, in SQL over three table names, which is what a lasting view must be.
 
-    A row's lane follows from its place in its file, so a reader's filters still reach the scans.
+    A row's lane follows from its place in its file, so a reader's filters still reach the scan of the panel. Rates are
+    repeated for each lane as one map per region and year, which is far smaller than a row per week.
     """
-    lanes = f"LATERAL VIEW explode(sequence(0, {LANES - 1})) AS lane"
-    values = ", ".join(f"nanvl({name}, double(NULL)) AS {name}" for name in (DEFAULT_STUDY.target, *VIEW_KEYWORDS))
+    lanes, target = f"LATERAL VIEW explode(sequence(0, {LANES - 1})) AS lane", DEFAULT_STUDY.target
     return f"""
-        SELECT region, week_start, {values}
-        FROM (
-            SELECT state, date(date) AS week_start, {", ".join(VIEW_KEYWORDS)},
-                   int(_metadata.row_index % {LANES}) AS lane
+        WITH searches AS (
+            SELECT state, date(date) AS week_start, year(date) AS year, int(_metadata.row_index % {LANES}) AS lane,
+                   {", ".join(f"nanvl({name}, double(NULL)) AS {name}" for name in VIEW_KEYWORDS)}
             FROM {panel}
+        ), listings AS (
+            SELECT region_id AS region, explode(states) AS state FROM {region_map}
+        ), years AS (
+            SELECT region, year(week_start) AS year, map_from_entries(collect_list((week_start, {target}))) AS rates
+            FROM {surveillance} GROUP BY region, year(week_start)
         )
-        JOIN (SELECT region_id AS region, state, lane FROM {region_map} LATERAL VIEW explode(states) AS state {lanes})
-        USING (state, lane)
-        JOIN (SELECT region, week_start, {DEFAULT_STUDY.target}, lane FROM {surveillance} {lanes})
-        USING (region, week_start, lane)
+        SELECT region, week_start, nanvl(rates[week_start], double(NULL)) AS {target}, {", ".join(VIEW_KEYWORDS)}
+        FROM searches
+        JOIN (SELECT * FROM listings {lanes}) USING (state, lane)
+        JOIN (SELECT * FROM years {lanes}) USING (region, year, lane)
+        WHERE map_contains_key(rates, week_start)
     """
 
 
