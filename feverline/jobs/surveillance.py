@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline.operators import surveillance
-from feverline.operators.responses import OK, failures, judge_responses
+from feverline.operators.responses import OK, failures, judge_responses, unnest_responses
 from feverline.operators.surveillance import ALL_WEEKS, EpiweekRange
 from feverline.session import cached
 from feverline.sources.exports import JsonExport
@@ -42,14 +42,15 @@ def screened(
 ) -> Iterator[DataFrame]:
     """Quarantine what cannot be used, and yield the winning record of each region and week.
 
-    The bodies are parsed once for all of this. The findings replace those of an earlier ``load`` of the same name.
+    The bodies are parsed once for all of this, and only their flat records are kept. The findings replace those of an
+    earlier ``load`` of the same name.
     """
-    with cached(judge_responses(responses)) as judged:
-        records = surveillance.decode_records(judged, weeks)
-        quarantine.failed_responses.append(failures(judged), load)
+    with cached(unnest_responses(judge_responses(responses))) as unnested:
+        records = surveillance.decode_records(unnested, weeks)
+        quarantine.failed_responses.append(failures(unnested), load)
         quarantine.rejected_records.append(surveillance.rejected_records(records, region_map), load)
         log.info("Failed responses and their messages are listed in %s", quarantine.failed_responses.path)
-        if require_usable and judged.where(F.col("verdict") == OK).isEmpty():
+        if require_usable and unnested.where(F.col("verdict") == OK).isEmpty():
             raise NoUsableResponseError(f"No response is usable; see {quarantine.failed_responses.path}")
         yield surveillance.winning_records(records, region_map)
 

@@ -13,6 +13,8 @@ OK = "ok"
 # The result code with which the service reports success.
 _SUCCESS = 1
 
+_VERDICT = ["response_id", "fetched_at", "verdict", "result", "message", "records"]
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -37,14 +39,20 @@ def judge_responses(responses: DataFrame, strict: bool = False) -> DataFrame:
 
 def verdicts(judged: DataFrame) -> DataFrame:
     """One row per response, with its number of records. Copies collapse only after the bodies have been dropped."""
-    return judged.select(
-        "response_id", "fetched_at", "verdict", "result", "message", F.array_size("epidata").alias("records")
-    ).distinct()
+    return judged.withColumn("records", F.array_size("epidata")).select(_VERDICT).distinct()
+
+
+def unnest_responses(judged: DataFrame) -> DataFrame:
+    """One flat row for each record of a usable response, with its ``place``, and one for each other response."""
+    is_usable = F.col("verdict") == OK
+    records = F.posexplode_outer(F.when(is_usable, F.col("epidata"))).alias("place", "record")
+    described = {"message": F.when(~is_usable, F.col("message")), "records": F.array_size("epidata")}
+    return judged.withColumns(described).select(*_VERDICT, records).select(*_VERDICT, "place", "record.*")
 
 
-def failures(judged: DataFrame) -> DataFrame:
+def failures(unnested: DataFrame) -> DataFrame:
     """The verdicts of the responses that have to be requested again."""
-    return verdicts(judged.where(F.col("verdict") != OK))
+    return unnested.where(F.col("verdict") != OK).select(_VERDICT).distinct()
 
 
 def _with_envelope(responses: DataFrame) -> DataFrame:

@@ -34,18 +34,13 @@ class EpiweekRange(NamedTuple):
 ALL_WEEKS = EpiweekRange()
 
 
-def decode_records(judged: DataFrame, weeks: EpiweekRange = ALL_WEEKS) -> DataFrame:
+def decode_records(unnested: DataFrame, weeks: EpiweekRange = ALL_WEEKS) -> DataFrame:
     """The records of usable responses that have a region label and lie in ``weeks``.
 
     ``reason`` is null for a sound record and otherwise says why it cannot be cleaned.
     """
-    records = (
-        judged.where(F.col("verdict") == OK)
-        .select("response_id", F.posexplode("epidata").alias("place", "record"))
-        .select("response_id", "place", "record.*")
-        .withColumnRenamed("release_date", "release_text")
-        .where(F.col("epiweek").between(*weeks))
-    )
+    in_scope = unnested.where((F.col("verdict") == OK) & F.col("epiweek").between(*weeks))
+    records = in_scope.withColumnRenamed("release_date", "release_text")
     decoded = {
         "region": region_id("region"),
         "week_start": epiweek_start("epiweek"),

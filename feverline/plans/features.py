@@ -8,7 +8,7 @@ from feverline.jobs.catalog import VIEW_NAME, define_view
 from feverline.jobs.features import build_features, update_features
 from feverline.operators import combine, panel, surveillance
 from feverline.operators.features import row_offset_features
-from feverline.operators.responses import judge_responses
+from feverline.operators.responses import judge_responses, unnest_responses
 from feverline.plans.common import Outputs, features, histories, means
 from feverline.reports import quality
 from feverline.session import checkpointed
@@ -67,7 +67,7 @@ def features_incremental_update(spark: SparkSession, data_dir: str, destination:
     if not table.exists():
         build_features(table, old_rates, region_map, old_panel)
 
-    records = surveillance.decode_records(judge_responses(inputs.surveillance_responses))
+    records = surveillance.decode_records(unnest_responses(judge_responses(inputs.surveillance_responses)))
     rates = checkpointed(surveillance.merge_surveillance(old_rates, surveillance.winning_records(records, region_map)))
     added = checkpointed(panel.new_weeks(old_panel, panel.build_panel(inputs.search_series, region_map)))
     return update_features(table, rates, region_map, panel.unite_panels([old_panel, added]))
