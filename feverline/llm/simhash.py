@@ -26,6 +26,9 @@ from feverline.session import checkpointed
 
 _SHARD = ["mask", "shard"]
 
+# The sizes of the shards that need several trees are broadcast if they are no more than this many.
+_MAX_BROADCAST_SHARDS = 1_000_000
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -127,12 +130,19 @@ def _with_roots(docs: DataFrame, simhash: SimHash) -> DataFrame:
 
 
 def _shard_trees(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
-    shards = max(1, math.ceil(fingerprints.count() / simhash.shard_size))
-    masks = F.array(*(F.lit(mask).cast("long") for mask in block_masks(simhash.radius, shards)))
-    shard = F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask"))), F.lit(shards))
-    dealt = fingerprints.withColumn("mask", F.explode(masks)).withColumn("shard", shard)
+    count = max(1, fingerprints.count())
+    masks = block_masks(simhash.radius, math.ceil(count / simhash.tree_size))
+    masked = F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask")))
+    dealt = fingerprints.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
+    dealt = dealt.withColumn("shard", F.pmod(masked, F.lit(math.ceil(count / simhash.shard_size))))
+
     sizes = dealt.groupBy(*_SHARD).agg(F.ceil(F.count("*") / simhash.tree_size).alias("parts"))
-    split = salted_join(dealt, sizes, _SHARD, "fingerprint").withColumn("part", F.pmod(F.hash("fingerprint"), "parts"))
+    hot = checkpointed(sizes.where(F.col("parts") > 1))
+    if hot.count() <= _MAX_BROADCAST_SHARDS:
+        sized = dealt.join(F.broadcast(hot), _SHARD, "left")
+    else:
+        sized = salted_join(dealt, hot, _SHARD, "fingerprint", "left")
+    split = sized.fillna({"parts": 1}).withColumn("part", F.pmod(F.hash("fingerprint"), "parts"))
     parts = split.groupBy(*_SHARD, "parts", "part").agg(F.collect_list("fingerprint").alias("values"))
 
     @F.arrow_udf("array<int>")
