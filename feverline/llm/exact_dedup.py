@@ -20,6 +20,9 @@ from feverline.session import checkpointed
 # Contents with the same hash and different bytes are numbered as variants.
 _GROUP = ["hash", "variant"]
 
+# Colliding contents are broadcast if they have no more bytes than this, so that no group of copies is shuffled.
+_MAX_BROADCAST_BYTES = 64 << 20
+
 
 def without_white_space(text: Column) -> Column:
     """The text with ASCII white space deleted."""
@@ -79,9 +82,12 @@ def _grouped(docs: DataFrame, sameness: Sameness) -> DataFrame:
     ).withColumn("hash", sameness.content_hash(F.col("content")))
 
     contents = rows.select("hash", "content").distinct()
-    collisions = checkpointed(contents.groupBy("hash").count().where(F.col("count") > 1))
-    if collisions.isEmpty():
+    hashes = contents.groupBy("hash").agg(F.count("*").alias("count"), F.sum(F.length("content")).alias("bytes"))
+    collisions = checkpointed(hashes.where(F.col("count") > 1))
+    if (colliding_bytes := collisions.agg(F.sum("bytes")).first()[0]) is None:
         return rows.withColumn("variant", F.lit(1))
     variant = F.row_number().over(Window.partitionBy("hash").orderBy("content"))
     variants = contents.join(collisions, "hash", "left_semi").withColumn("variant", variant)
+    if colliding_bytes <= _MAX_BROADCAST_BYTES:
+        variants = F.broadcast(checkpointed(variants))
     return rows.join(variants, ["hash", "content"], "left").fillna({"variant": 1})
