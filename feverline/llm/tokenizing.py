@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
@@ -33,7 +34,11 @@ ID_TYPE = np.dtype("<u4")
 # A task forgets the words that it has encoded once they take this much memory.
 WORD_CACHE_BYTES = 32 << 20
 
-_WORDS_PER_CALL = 256
+# Words of these Latin characters are split alike by every regular-expression engine and version of Unicode.
+_LATIN_WORD = re.compile(r"[\n -~\u00c0-\u024f]+")
+
+# The bytes that a byte-level vocabulary spells as themselves. It spells the others, in order, from U+0100 on.
+_VISIBLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
 # Gives the packed ids of each string.
 Encoder = Callable[[list[str]], pa.BinaryArray]
@@ -149,18 +154,28 @@ def _json_step(file: TokenizerFile) -> Step:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if not _splits_by_pattern(json.loads(file.content)):
-        return _whole_texts(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def encode_words(words: list[str]) -> pa.BinaryArray:
-        parts = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            parts.append(pack_ids(np.array(encoded.ids), np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))))
-        return pa.concat_arrays(parts)
-
-    return WordCache(encode_words)
+    definition = json.loads(file.content)
+
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    if not _splits_by_pattern(definition) or not (ranks := _merge_ranks(definition["model"])):
+        return _whole_texts(encode)
+    # Merging by rank gives the same ids in less than half the time.
+    by_rank = tiktoken.Encoding(file.name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    fast, is_latin = by_rank.encode_ordinary, _LATIN_WORD.fullmatch
+    return WordCache(lambda words: _packed([fast(word) if is_latin(word) else encode(word) for word in words]))
+
+
+def _merge_ranks(model: dict) -> dict[bytes, int] | None:
+    """The ids of a byte-level BPE model by their bytes, provided that they are in the order of merging."""
+    hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
+    as_bytes, ids = dict(enumerate(hidden, 256)), model["vocab"]
+    merged = ["".join(pair).replace(" ", "") for pair in model.get("merges", ())]
+    tokens = [*map(chr, _VISIBLE_BYTES), *map(chr, as_bytes), *merged]
+    if not merged or not ids.keys() >= set(tokens) or merged != sorted(merged, key=ids.get):
+        return None
+    return {token.translate(as_bytes).encode("latin-1"): ids[token] for token in tokens}
 
 
 def _splits_by_pattern(definition: dict) -> bool:
