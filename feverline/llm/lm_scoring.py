@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feverline.llm.skew import numbered
+from feverline.llm.skew import hot_key_join, numbered
 from feverline.llm.text import END, TokenStream, count_keys, in_chunks
 from feverline.session import checkpointed
 
@@ -197,5 +197,6 @@ def _sum_common(keys: pa.Array, offsets: np.ndarray, common: pa.Table) -> tuple[
 
 
 def _sum_rare(rare: DataFrame, values: DataFrame, kind: str) -> DataFrame:
-    found = rare.join(values.select("key", "value"), "key").groupBy("row")
+    """A key that was not broadcast can still be hot: a very long word, or one that only the scored texts use a lot."""
+    found = hot_key_join(rare, values.select("key", "value"), "key", "row").groupBy("row")
     return found.agg(F.sum("value").alias(f"more_{kind}"), F.count("*").alias(f"found_{kind}"))

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feverline.session import checkpointed
 
+# A key is hot if it holds more than this share of the rows, so there are at most 1,000 hot keys.
+_HOT_SHARE = 0.001
+
 
 def numbered(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` with a number ``row`` that tells even identical rows apart and survives lost executors."""
@@ -21,7 +26,34 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by
     A row of the table is copied only for the salts that its key really has, so rare keys are not multiplied.
     ``rows`` is read twice and should be a checkpoint.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(_tasks(rows))))
     copies = salted.select(*key, "salt").distinct().join(table, list(key))
     return salted.join(copies, [*key, "salt"], how).drop("salt")
+
+
+def hot_key_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join that deals only the rows of hot keys out by ``spread_by``, to as many tasks as their shares fill.
+
+    It suits keys that are mostly rare, which :func:`salted_join` would shuffle several times. Instead ``rows`` is read
+    three times, and should be a checkpoint. ``key`` must have the same type on both sides.
+    """
+    tasks, shares = _tasks(rows), _hot_shares(rows, key)
+    by_hash = chain.from_iterable((one, math.ceil(share * tasks)) for one, share in shares.items() if share * tasks > 1)
+    hot = F.create_map(*map(F.lit, by_hash)).cast("map<long, long>")
+    salts = F.coalesce(F.try_element_at(hot, F.xxhash64(key)), F.lit(1))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, "salt"]).drop("salt")
+
+
+def _hot_shares(rows: DataFrame, key: str) -> dict[int, float]:
+    """The share of each hot key, by its hash. A sketch of a fixed size names the candidates, which are then counted."""
+    hashes, hashed = rows.select(F.xxhash64(key).alias("hashed")), F.col("hashed")
+    candidates = hashes.freqItems(["hashed"], _HOT_SHARE).first()[0]
+    counts = dict(hashes.groupBy(F.when(hashed.isin(candidates), hashed).alias("candidate")).count().collect())
+    total = sum(counts.values())
+    return {one: counts[one] / total for one in candidates if counts[one] > _HOT_SHARE * total}
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
