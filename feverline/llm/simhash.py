@@ -1,8 +1,9 @@
 """Near-duplicate detection by SimHash fingerprints, searched in BK-trees.
 
 Only distinct fingerprints are searched, so copies cost nothing. They are dealt to shards in such a way that any two
-within the radius share a shard, and each shard is indexed by BK-trees of a bounded size. A tree is sent to every block
-of probes of its shard. Each search keeps only a spanning forest of what it finds, so no group is expanded into pairs.
+within the radius share a shard, and each shard is indexed by BK-trees of a bounded size. A tree is searched for its own
+fingerprints where it lies, and is broadcast to the other probes of its shard. Each search keeps only a spanning forest
+of what it finds, so no group is expanded into pairs.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ class SimHash:
     """Texts are linked if their fingerprints over ``shingle_words`` differ in at most ``radius`` bits.
 
     ``shard_size`` is the mean number of fingerprints in a shard. A shard with more than ``tree_size`` is split into
-    several trees. These two affect only speed and memory.
+    several trees, which are broadcast if all such trees have at most ``broadcast_nodes`` nodes, of 12 bytes each, and
+    are else shuffled. These three affect only speed and memory.
     """
 
     shingle_words: int = 3
@@ -43,6 +45,7 @@ class SimHash:
     seed: int = 42
     shard_size: int = 256
     tree_size: int = 4096
+    broadcast_nodes: int = 4_000_000
 
     def fingerprint(self, text: Column | str) -> Column:
         """A long in which a bit is set if the XXH64 hashes of over half the text's shingles have it.
@@ -92,21 +95,15 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
 def spanning_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Pairs that connect the same distinct ``fingerprint`` values as all pairs within the radius do."""
     trees = checkpointed(_shard_trees(fingerprints, simhash))
-    # A tree's values double as a block of probes. Each pair of a shard's parts meets once, under a key of its own.
-    later_parts = F.explode(F.sequence("part", F.col("parts") - 1))
-    earlier_parts = F.explode(F.sequence(F.lit(0), "part"))
-    sent = trees.select(*_SHARD, F.col("part").alias("tree"), later_parts.alias("block"), "values", "parents")
-    probes = trees.select(*_SHARD, earlier_parts.alias("tree"), F.col("part").alias("block"), "values")
-    # Spark broadcasts the trees while their measured size is under the session's threshold, and else shuffles them.
-    searches = probes.withColumnRenamed("values", "probes").join(sent, [*_SHARD, "tree", "block"], "left")
+    own = trees.select("values", "parents", F.col("values").alias("probes"))
+    searches = own.union(_searches_between_trees(trees, simhash.broadcast_nodes).select(own.columns))
 
     def search(batches):
         for batch in batches:
             for row in zip(*batch.columns):
                 yield _forest(*(cell.values.to_numpy() for cell in row), simhash.radius)
 
-    spread = searches.select("values", "parents", "probes").hint("rebalance")
-    return spread.mapInArrow(search, "fingerprint long, linked long")
+    return searches.mapInArrow(search, "fingerprint long, linked long")
 
 
 def block_masks(radius: int, shards: int) -> list[int]:
@@ -153,6 +150,20 @@ def _shard_trees(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     return parts.withColumn("parents", parents("values"))
 
 
+def _searches_between_trees(trees: DataFrame, broadcast_nodes: int) -> DataFrame:
+    """Each tree of a split shard beside the values of every later one, as a block of ``probes``."""
+    part, last = F.col("part"), F.col("parts") - 1
+    sent = trees.where(part < last).withColumnRenamed("part", "tree")
+    blocks = trees.where(part > 0).select(*_SHARD, "part", F.col("values").alias("probes"))
+    earlier_trees = F.explode(F.sequence(F.lit(0), part - 1))
+    if (sent.agg(F.sum(F.size("values"))).first()[0] or 0) <= broadcast_nodes:
+        # A block has few bytes but much work, so each gets a task. The check above bounds their number too.
+        probes = blocks.repartition(max(1, blocks.count())).withColumn("tree", earlier_trees)
+        return probes.join(F.broadcast(sent), [*_SHARD, "tree"])
+    copies = sent.withColumn("part", F.explode(F.sequence(F.col("tree") + 1, last)))
+    return blocks.withColumn("tree", earlier_trees).join(copies.hint("merge"), [*_SHARD, "tree", "part"])
+
+
 def _forest(values: np.ndarray, parents: np.ndarray, probes: np.ndarray, radius: int) -> pa.RecordBatch:
     members, member = np.unique(np.concatenate([values, probes]), return_inverse=True)
     labels = np.arange(len(members))

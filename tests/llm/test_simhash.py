@@ -62,7 +62,8 @@ def test_any_three_bits_leave_one_mask_untouched(shards, masks):
     assert all(any(not mask & sum(1 << bit for bit in bits) for mask in found) for bits in combinations(range(64), 3))
 
 
-def test_hot_shards_are_split_and_lose_no_link(spark):
+@pytest.mark.parametrize("broadcast_nodes", [10_000, 100])
+def test_hot_shards_are_split_and_lose_no_link(spark, capsys, broadcast_nodes):
     chance = random.Random(1)
     values = {-(2**63) + chance.getrandbits(12) for _ in range(400)}
     for _ in range(60):
@@ -71,11 +72,20 @@ def test_hot_shards_are_split_and_lose_no_link(spark):
             value ^= sum(1 << bit for bit in chance.sample(range(63), chance.choice([3, 4])))
             values.add(value)
     table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
-    links = tuples(spanning_links(table, SimHash(shard_size=16, tree_size=32)))
+    found = spanning_links(table, SimHash(shard_size=16, tree_size=32, broadcast_nodes=broadcast_nodes))
+    found.explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == (broadcast_nodes > len(values))
+    links = tuples(found)
     assert groups_of(values, links) == near_groups(values)
     assert len(links) < 6 * len(values)
 
 
+def test_a_split_that_leaves_some_trees_empty_loses_no_link(spark):
+    values = range(0, 240, 7)
+    table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
+    assert groups_of(values, tuples(spanning_links(table, SimHash(tree_size=1)))) == near_groups(values)
+
+
 def test_components_of_a_long_path_a_hub_and_odd_links(spark):
     path = random.Random(2).sample(range(100), 100)
     links = [*zip(path, path[1:]), *((900, leaf) for leaf in range(500, 700)), (7, 7), (None, 3), (-1, -5), (-5, -1)]
