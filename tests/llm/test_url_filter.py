@@ -1,13 +1,14 @@
 """URL parts, rules, host segmentation and the classifier, on made-up addresses."""
 
 import math
+import random
 from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feverline.llm import queries
+from feverline.llm import queries, url_filter
 from feverline.llm.url_filter import NaiveBayes, judge_urls, segment_hosts, visible_text, viterbi, word_counts
 from tests.compare import to_pandas, tuples
 from tests.llm.corpus import in_order
@@ -73,6 +74,29 @@ def test_naive_bayes_by_hand(spark):
     assert [row.block_score for row in model.with_scores(asked).collect()] == pytest.approx([odds / (1 + odds), 0.4])
 
 
+def test_a_model_learned_from_labels_judges_hosts_that_it_never_saw(spark):
+    # Made-up sites, named by run-together words of their class and common ones. One label in twenty is wrong.
+    own = {True: "lucky spins prize wager slots payout".split(), False: "garden library recipe museum school".split()}
+    common, chance = "best daily online world city guide home club top net".split(), random.Random(3)
+    sites = {}
+    while len(sites) < 600:
+        blocked = chance.random() < 0.3
+        words = chance.sample([chance.choice(own[blocked]), *chance.sample(common, 2)], 3)
+        sites["".join(words)] = blocked
+    rows = [
+        (number, f"https://{name}.example/{chance.choice(common)}", blocked != (chance.random() < 0.05))
+        for number, (name, blocked) in enumerate(sites.items())
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, blocked boolean")
+    counts = word_counts(spark.createDataFrame([(" ".join([*own[True], *own[False], *common]),)], "text string"))
+
+    training = pages.where("page_id < 400")
+    model = NaiveBayes.fit(url_filter.tokenize_urls(training, counts, seed_words=()).join(training, "page_id"))
+    found = tuples(judge_urls(pages.where("page_id >= 400"), counts, model=model, seed_words=()), "host", "verdict")
+    right = [sites[host.removesuffix(".example")] == (verdict == "block") for host, verdict in found]
+    assert len(right) == 200 and sum(right) >= 195
+
+
 def test_in_the_sample_pages_the_model_blocks_only_dubious_hosts(spark, sample_dir):
     found = to_pandas(queries.url_verdicts(spark, sample_dir))
     unruled = found[found.rule.isna()]
