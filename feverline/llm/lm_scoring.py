@@ -95,7 +95,7 @@ class LanguageModel:
     token_counts: DataFrame
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 4) -> LanguageModel:
+    def fit(cls, docs: DataFrame, order: int = 5) -> LanguageModel:
         """Learn from every text of ``docs``, repeats included, with contexts of up to ``order`` bytes."""
         token_counts = count_keys(docs, lambda texts: TokenStream.of(texts).tokens, "binary")
         return cls(ContextTrie.fit(docs, order), checkpointed(token_counts))

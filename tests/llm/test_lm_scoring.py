@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -54,7 +55,7 @@ def unigram_scores(training, scored) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"], dtype=object)
 
 
-@pytest.mark.parametrize(("order", "broadcast_entries"), [(4, 250_000), (2, 30), (0, 0)])
+@pytest.mark.parametrize(("order", "broadcast_entries"), [(5, 250_000), (4, 250_000), (2, 30), (0, 0)])
 def test_scores_equal_those_of_bytewise_models_whatever_is_broadcast(spark, odd_docs, order, broadcast_entries):
     found = to_pandas(LanguageModel.fit(documents(spark, TRAINING), order).score(odd_docs, broadcast_entries))
     trie = train_bytewise((text for _, text in TRAINING), order)
@@ -91,3 +92,9 @@ def test_held_out_documents_get_shorter_codes_than_by_the_baseline(spark, sample
     unknown_bytes = sum(len(word) for _, text in sample_texts for word in words_of(text) if word not in known)
     held_out = found[found.held_out]
     assert held_out.bits.sum() < -held_out.base_score.sum() * math.log2(10) + 2 * unknown_bytes
+
+
+def test_on_a_larger_corpus_ppm_beats_the_baseline_although_it_spells_every_word(spark, sample_dir):
+    found = to_pandas(queries.language_model_scores(spark, Path(sample_dir).with_name("sf0.1")).where("held_out"))
+    assert found.score.sum() > found.base_score.sum()
+    assert (found.score > found.base_score).mean() > 0.75
