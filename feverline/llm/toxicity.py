@@ -202,6 +202,18 @@ def _terms_of(word: str) -> Column:
     return F.array(term, *stems)
 
 
+def _attested_terms(words: DataFrame) -> DataFrame:
+    """Each ``word`` as a ``term``, and the stems at which a word ends or words part ways.
+
+    Any other stem is just a cut through one word. It fits the sample as well as that word, but "pathetic" is no
+    evidence against "path".
+    """
+    terms = words.select("word").distinct().withColumn("term", F.explode(F.array_compact(_terms_of("word"))))
+    next_letter = F.substr("word", F.length("term"), F.lit(1))
+    following = terms.groupBy("term").agg(F.min(next_letter).alias("first"), F.max(next_letter).alias("last"))
+    return following.where((F.col("first") == "") | (F.col("first") != F.col("last"))).select("term")
+
+
 def _candidate_terms(sample: DataFrame, max_terms: int) -> dict[str, float]:
     """The terms that toxic texts most often nominate as their most telling, each with its expected weight."""
     toxic_texts, clean_texts = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
@@ -219,6 +231,7 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> dict[str, float]:
     log_odds = _ABUSIVE_LOG_ODDS + F.col("toxic") * for_it + F.col("clean") * against_it
     weight = (_ABUSIVE_WEIGHT / (1 + F.exp(-log_odds))).alias("weight")
     telling = counts.where((F.col("toxic") >= 2) & (lift >= _MIN_LIFT)).select("term", lift.alias("lift"), weight)
+    telling = telling.join(_attested_terms(words.where("toxic")), "term", "left_semi")
     place = F.row_number().over(Window.partitionBy("text_id").orderBy(F.desc("lift"), F.length("term").desc(), "term"))
     placed = uses.where("toxic").join(telling, "term").withColumn("place", place)
     nominations = placed.where(F.col("place") <= _NOMINATIONS_PER_TEXT).groupBy("term", "weight").count()

@@ -66,6 +66,16 @@ def test_terms_and_exceptions_are_learned_but_not_the_words_of_a_copied_text(spa
     assert tuples(toxicity_scores(asked, lexicon), "doc_id", "predicted") == [(0, 1), (1, 0), (2, 0)]
 
 
+def test_a_stem_is_learned_from_several_words_and_never_cut_from_one(spark):
+    endings = ["ish", "ard", "ous", "let"]
+    toxic = [f"{prose(n, 20)} pathetic {prose(n + 500, 20)} grob{endings[n % 4]}" for n in range(60)]
+    clean = [prose(n, 40) for n in range(1000, 1400)]
+    labels = spark.createDataFrame([(n, int(n < len(toxic))) for n in range(len(toxic + clean))], LABELS)
+    lexicon = Lexicon.fit(documents(spark, enumerate(toxic + clean)), labels)
+    asked = documents(spark, enumerate(["pathetic, just pathetic", "you grobby grobnik", "a path joins the pathway"]))
+    assert tuples(toxicity_scores(asked, lexicon), "doc_id", "predicted") == [(0, 1), (1, 1), (2, 0)]
+
+
 def test_held_out_accuracy_on_the_sample_documents(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels")
     found = to_pandas(queries.document_toxicity(spark, sample_dir).where("held_out").join(labels, "doc_id"))
