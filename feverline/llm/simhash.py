@@ -1,9 +1,9 @@
 """Near-duplicate detection by SimHash fingerprints, searched in BK-trees.
 
 Only distinct fingerprints are searched, so copies cost nothing. They are dealt to shards in such a way that any two
-within the radius share a shard, and each shard is indexed by BK-trees of a bounded size. A tree is searched for its own
-fingerprints where it lies, and is broadcast to the other probes of its shard. Each search keeps only a spanning forest
-of what it finds, so no group is expanded into pairs.
+within the radius share a shard, and one that near copies crowd is dealt again by further bits. Each shard is indexed
+by BK-trees of a bounded size. A tree is searched for its own fingerprints where it lies, and is broadcast to the other
+probes of its shard. Each search keeps only a spanning forest of what it finds, so no group is expanded into pairs.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ class SimHash:
 
     ``shard_size`` is the mean number of fingerprints in a shard. A shard with more than ``tree_size`` is split into
     several trees, which are broadcast if all such trees have at most ``broadcast_nodes`` nodes, of 12 bytes each, and
-    are else shuffled. These three affect only speed and memory.
+    are else shuffled. A shard that needs more than ``crowded_trees`` is first dealt again, if that saves searches.
+    These four affect only speed and memory.
     """
 
     shingle_words: int = 3
@@ -46,6 +47,7 @@ class SimHash:
     shard_size: int = 256
     tree_size: int = 4096
     broadcast_nodes: int = 4_000_000
+    crowded_trees: int = 16
 
     def fingerprint(self, text: Column | str) -> Column:
         """A long in which a bit is set if the XXH64 hashes of over half the text's shingles have it.
@@ -117,6 +119,13 @@ def block_masks(radius: int, shards: int) -> list[int]:
     return np.array([sum(chosen) for chosen in combinations(bits, blocks - radius)], np.uint64).view(np.int64).tolist()
 
 
+def finer_masks(mask: int, radius: int) -> list[int]:
+    """Wider masks, under one of which any two fingerprints within ``radius`` are equal if they are under ``mask``."""
+    free = [1 << bit for bit in range(BITS) if not mask >> bit & 1]
+    blocks = np.array([sum(free[block :: radius + 1]) for block in range(radius + 1)], np.uint64)
+    return (blocks.view(np.int64) | mask).tolist()
+
+
 def _with_roots(docs: DataFrame, simhash: SimHash) -> DataFrame:
     """The numbered rows without their text, with ``fingerprint`` and ``root``, the least one in their component."""
     rows = numbered(docs.withColumn("fingerprint", simhash.fingerprint("text")).drop("text"))
@@ -129,25 +138,48 @@ def _with_roots(docs: DataFrame, simhash: SimHash) -> DataFrame:
 def _shard_trees(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     count = max(1, fingerprints.count())
     masks = block_masks(simhash.radius, math.ceil(count / simhash.tree_size))
-    masked = F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask")))
-    dealt = fingerprints.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
-    dealt = dealt.withColumn("shard", F.pmod(masked, F.lit(math.ceil(count / simhash.shard_size))))
+    masked = fingerprints.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
+    dealt = _without_crowds(_deal(masked, count, simhash), simhash)
+    split = dealt.withColumn("part", F.pmod(F.hash("fingerprint"), "parts"))
+    parts = split.groupBy(*_SHARD, "parts", "part").agg(F.collect_list("fingerprint").alias("values"))
+
+    @F.arrow_udf("array<int>")
+    def parents(lists: pa.Array) -> pa.Array:
+        built = [bk_tree.parents_of(cell.values.to_numpy().view(np.uint64)) for cell in lists]
+        return pa.array(built, pa.list_(pa.int32()))
+
+    return parts.withColumn("parents", parents("values"))
 
+
+def _deal(masked: DataFrame, per_mask: int, simhash: SimHash) -> DataFrame:
+    """Give each ``fingerprint`` a ``shard`` by its bits under ``mask``, and ``parts``, the shard's number of trees."""
+    bits = F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask")))
+    dealt = masked.withColumn("shard", F.pmod(bits, F.lit(math.ceil(per_mask / simhash.shard_size))))
     sizes = dealt.groupBy(*_SHARD).agg(F.ceil(F.count("*") / simhash.tree_size).alias("parts"))
     hot = checkpointed(sizes.where(F.col("parts") > 1))
     if hot.count() <= _MAX_BROADCAST_SHARDS:
         sized = dealt.join(F.broadcast(hot), _SHARD, "left")
     else:
         sized = salted_join(dealt, hot, _SHARD, "fingerprint", "left")
-    split = sized.fillna({"parts": 1}).withColumn("part", F.pmod(F.hash("fingerprint"), "parts"))
-    parts = split.groupBy(*_SHARD, "parts", "part").agg(F.collect_list("fingerprint").alias("values"))
+    return sized.fillna({"parts": 1})
 
-    @F.arrow_udf("array<int>")
-    def parents(lists: pa.Array) -> pa.Array:
-        built = [bk_tree.parents_of(cell.values.to_numpy().view(np.uint64)) for cell in lists]
-        return pa.array(built, pa.list_(pa.int32()))
 
-    return parts.withColumn("parents", parents("values"))
+def _without_crowds(dealt: DataFrame, simhash: SimHash) -> DataFrame:
+    """Deal crowded shards again under finer masks, for as long as that at least halves their searches.
+
+    A fingerprint probes the trees of its shard, so the work in one shard grows with the square of its size.
+    """
+    is_crowded, searches = F.col("parts") > simhash.crowded_trees, F.sum("parts").alias("searches")
+    masks = dealt.where(is_crowded).groupBy("mask").agg(F.count("*").alias("size"), searches).collect()
+    if not masks:
+        return dealt
+    choices = [(row.mask, finer_masks(row.mask, simhash.radius)) for row in masks]
+    finer = F.broadcast(dealt.sparkSession.createDataFrame(choices, "mask long, finer array<long>"))
+    masked = dealt.where(is_crowded).join(finer, "mask").select("fingerprint", F.explode("finer").alias("mask"))
+    again = _deal(checkpointed(masked.distinct()), max(row.size for row in masks), simhash)
+    if 2 * again.agg(searches).first().searches > sum(row.searches for row in masks):
+        return dealt
+    return dealt.where(~is_crowded).unionByName(_without_crowds(again, simhash))
 
 
 def _searches_between_trees(trees: DataFrame, broadcast_nodes: int) -> DataFrame:

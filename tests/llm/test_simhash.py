@@ -11,7 +11,14 @@ from xxhash import xxh64_intdigest
 
 from feverline.llm import bk_tree, queries
 from feverline.llm.components import connected_components
-from feverline.llm.simhash import SimHash, block_masks, drop_near_duplicates, near_duplicates, spanning_links
+from feverline.llm.simhash import (
+    SimHash,
+    block_masks,
+    drop_near_duplicates,
+    finer_masks,
+    near_duplicates,
+    spanning_links,
+)
 from tests.compare import tuples
 from tests.llm.corpus import ODD_TEXTS, in_order, words_of
 
@@ -80,6 +87,28 @@ def test_hot_shards_are_split_and_lose_no_link(spark, capsys, broadcast_nodes):
     assert len(links) < 6 * len(values)
 
 
+@pytest.mark.parametrize("mask", [*block_masks(3, 1), -8])
+def test_any_three_free_bits_leave_one_finer_mask_untouched(mask):
+    found, free = finer_masks(mask, 3), [1 << bit for bit in range(64) if not mask >> bit & 1]
+    assert all(finer & mask == mask for finer in found)
+    assert all(any(not finer & sum(bits) for finer in found) for bits in combinations(free, 3))
+
+
+def test_a_crowded_shard_is_dealt_again_and_loses_no_link(spark, capsys):
+    # All these fingerprints are equal under the first mask, and many links are found under no other.
+    chance, free, values = random.Random(3), [1 << bit for bit in range(63) if bit % 4], set()
+    for _ in range(300):
+        value = sum(chance.sample(free, 24))
+        for _ in range(5):
+            value ^= sum(chance.sample(free, chance.choice([3, 4])))
+            values.add(value)
+    table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
+    found = spanning_links(table, SimHash(shard_size=16, tree_size=64, broadcast_nodes=200))
+    found.explain()
+    assert "BroadcastExchange" in capsys.readouterr().out, "Few trees should be left that other probes must visit"
+    assert groups_of(values, tuples(found)) == near_groups(values)
+
+
 def test_a_split_that_leaves_some_trees_empty_loses_no_link(spark):
     values = range(0, 240, 7)
     table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
