@@ -19,4 +19,10 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: list[str], lanes: int = LAN
     """
     lane = F.pmod(F.hash(*rows.columns) % lanes + F.spark_partition_id(), F.lit(lanes))
     dealt = rows if LANE in rows.columns else rows.withColumn(LANE, lane)
-    return dealt.join(lookup.withColumn(LANE, F.explode(F.lit(list(range(lanes))))), [*key, LANE])
+    return dealt.join(_in_every_lane(lookup, lanes), [*key, LANE])
+
+
+def _in_every_lane(lookup: DataFrame, lanes: int) -> DataFrame:
+    """Spark counts the copies that ``unpivot`` makes, but not those of ``explode``, when it decides on a broadcast."""
+    numbers = [F.lit(lane).alias(f"{LANE}{lane}") for lane in range(lanes)]
+    return lookup.unpivot(lookup.columns, numbers, f"{LANE}_name", LANE).select(*lookup.columns, LANE)

@@ -116,6 +116,14 @@ def test_a_lookup_equals_a_plain_join_however_many_lanes_it_has(skewed, lanes):
     assert_same_rows(joins.look_up(rows, lookup, ["key"], lanes).drop(joins.LANE), rows.join(lookup, "key"))
 
 
+@pytest.mark.parametrize(("lanes", "fits"), [(joins.LANES, False), (1, True)])
+def test_a_lookup_is_broadcast_only_if_all_its_copies_fit(spark, capsys, lanes, fits):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "40k")
+    joined = joins.look_up(session.range(10**6), session.range(1000), ["id"], lanes)
+    assert ("BroadcastExchange" in plan_of(joined, capsys)) == fits
+
+
 @pytest.mark.parametrize(("plan", "scans"), [(combined_view, 1), (features_weekly, 1), (regional_means_attach, 2)])
 def test_building_a_join_runs_no_job_and_the_panel_is_not_read_again(skewed, capsys, plan, scans):
     context, group = skewed.spark.sparkContext, f"building {plan.__name__}"
