@@ -1,15 +1,17 @@
 """Exact deduplication: group by a 128-bit hash of the content, and compare bytes so that no collision merges texts.
 
-Contents cross the network once, to be compared, and only after each task has dropped its own copies. Everything
+Texts cross the network once, to be compared, and only after each task has dropped its own copies. Everything
 else runs on hashes and ids. A null content equals an empty one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,23 +66,48 @@ def exact_duplicates(docs: DataFrame, sameness: Sameness = Sameness()) -> DataFr
 
 
 def drop_exact_duplicates(docs: DataFrame, sameness: Sameness = Sameness()) -> DataFrame:
-    """The rows that :func:`exact_duplicates` keeps, with all their columns."""
-    return _grouped(docs, sameness).groupBy(*_GROUP).agg(F.min_by("doc", "turn").alias("doc")).select("doc.*")
+    """The rows that :func:`exact_duplicates` keeps, with all their columns.
+
+    Whole rows meet by hash, so their contents need not travel: they are derived again where the bytes are compared.
+    """
+    content = _content("doc.text", sameness)
+    rows = _hashed(docs, sameness).drop("content")
+    in_turn = rows.sortWithinPartitions("hash", "turn").withColumn("content", content)
+    gathered = in_turn.mapInArrow(_drop_repeats, rows.schema).repartition("hash")
+    return gathered.groupBy("hash", content).agg(F.min_by("doc", "turn").alias("doc")).select("doc.*")
+
+
+def _drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows whose ``content`` differs from that of the row before, without that column."""
+    last = pa.nulls(1)
+    for batch in filter(len, batches):
+        contents = batch["content"]
+        before = pa.concat_arrays([last.cast(contents.type), contents[:-1]])
+        yield batch.drop_columns("content").filter(pc.not_equal(contents, before).fill_null(True))
+        last = contents.take([len(batch) - 1])
 
 
 def _digest() -> Column:
     return F.sha2("content", 256).alias("text_sha256")
 
 
-def _grouped(docs: DataFrame, sameness: Sameness) -> DataFrame:
-    """Each row as ``doc``, with its ``content``, its group, and its ``turn`` to stay."""
+def _content(text: str, sameness: Sameness) -> Column:
+    return sameness.content(F.coalesce(text, F.lit(""))).cast("binary").alias("content")
+
+
+def _hashed(docs: DataFrame, sameness: Sameness) -> DataFrame:
+    """Each row as ``doc``, with its ``content``, the ``hash`` of that, and its ``turn`` to stay."""
     text, doc_id = F.coalesce("text", F.lit("")), F.col("doc_id")
-    rows = docs.select(
+    return docs.select(
         F.struct("*").alias("doc"),
-        sameness.content(text).cast("binary").alias("content"),
+        _content("text", sameness),
         F.struct((-sameness.preference(text)).alias("rank"), doc_id.isNull().alias("unnamed"), doc_id).alias("turn"),
     ).withColumn("hash", sameness.content_hash(F.col("content")))
 
+
+def _grouped(docs: DataFrame, sameness: Sameness) -> DataFrame:
+    """The hashed rows, each with the ``variant`` of its content among those of the same hash."""
+    rows = _hashed(docs, sameness)
     contents = rows.select("hash", "content").distinct()
     hashes = contents.groupBy("hash").agg(F.count("*").alias("count"), F.sum(F.length("content")).alias("bytes"))
     collisions = checkpointed(hashes.where(F.col("count") > 1))

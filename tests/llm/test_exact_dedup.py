@@ -48,6 +48,19 @@ def test_a_huge_group_of_identical_rows_is_spread_over_the_tasks(spark):
     assert found.kept.sum() == 4001 and found.task.value_counts(normalize=True).max() < 0.12
 
 
+@pytest.mark.parametrize("sameness", [queries.IGNORING_WHITE_SPACE, COLLIDING], ids=["sound hash", "colliding hash"])
+def test_dropping_takes_one_shuffle_and_keeps_the_marked_rows_across_batches(spark, capsys, sameness):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    extra = "map('n', array(id)) AS content", "timestamp_seconds(id) AS turn", "NULL AS nothing"
+    docs = session.range(600).selectExpr("id AS doc_id", "concat(id % 23, space(int(id % 4))) AS text", *extra)
+    kept = drop_exact_duplicates(docs, sameness)
+    kept.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    marked = docs.join(exact_duplicates(docs, sameness).where("kept"), "doc_id", "left_semi")
+    assert kept.orderBy("doc_id").collect() == marked.orderBy("doc_id").collect() and kept.count() == 23
+
+
 def test_the_sample_documents(spark, sample_dir):
     expected = by_sql(queries.read_table(spark, sample_dir, "documents"))
     assert_same_rows(queries.exact_copies(spark, sample_dir), expected)
