@@ -14,6 +14,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -126,10 +127,11 @@ class LanguageModel:
         rows = numbered(docs.select("doc_id", partial.alias("partial")).select("doc_id", "partial.*"))
         rare_words = rows.select("row", F.explode("rare_words").alias("key"))
         rare_grams = rows.select("row", F.explode("rare_grams").alias("key"))
-        gram_values = checkpointed(self.trie.log_probabilities(rare_grams.select("key").distinct()))
+        gram_counts, seen = checkpointed(rare_grams.groupBy("key").count()), self.trie.seen_grams().drop("count")
+        unseen = checkpointed(self.trie.log_probabilities(gram_counts.join(seen, "key", "left_anti")))
         totals = rows.withColumn("n_rare", F.size("rare_words"))
         totals = totals.join(_sum_rare(rare_words, words, "words"), "row", "left")
-        totals = totals.join(_sum_rare(rare_grams, gram_values, "grams"), "row", "left")
+        totals = totals.join(_sum_rare(rare_grams, seen.union(unseen), "grams", gram_counts), "row", "left")
 
         smoothing = F.col("n_tokens") * math.log10(train_tokens + vocabulary + 1)
         score = F.col("grams") + F.col("more_grams")
@@ -188,15 +190,22 @@ def _most_frequent(entries: DataFrame, limit: int) -> pa.Table:
     return entries.where(level > max(too_many, default=-1)).select("key", "value").toArrow().combine_chunks()
 
 
+def _places(keys: pa.Array, known: pa.ChunkedArray) -> np.ndarray:
+    """Where each key is among the ``known`` ones, or -1. For integers, pandas has the faster hash table."""
+    if pa.types.is_integer(keys.type):
+        return pd.Index(known.to_numpy()).get_indexer(keys.to_numpy())
+    return pc.index_in(keys, known).fill_null(-1).to_numpy()
+
+
 def _sum_common(keys: pa.Array, offsets: np.ndarray, common: pa.Table) -> tuple[np.ndarray, pa.ListArray]:
     """For each text, the sum of the values of its common keys, and its other keys."""
-    places = pc.index_in(keys, common["key"].cast(keys.type)).fill_null(-1).to_numpy()
+    places = _places(keys, common["key"].cast(keys.type))
     rare = np.flatnonzero(places < 0)
     sums = np.add.reduceat(np.append(common["value"].to_numpy(), 0.0)[places], offsets[:-1])
     return sums, pa.ListArray.from_arrays(np.searchsorted(rare, offsets).astype(np.int32), keys.take(rare))
 
 
-def _sum_rare(rare: DataFrame, values: DataFrame, kind: str) -> DataFrame:
+def _sum_rare(rare: DataFrame, values: DataFrame, kind: str, counts: DataFrame | None = None) -> DataFrame:
     """A key that was not broadcast can still be hot: a very long word, or one that only the scored texts use a lot."""
-    found = hot_key_join(rare, values.select("key", "value"), "key", "row").groupBy("row")
+    found = hot_key_join(rare, values.select("key", "value"), "key", "row", counts).groupBy("row")
     return found.agg(F.sum("value").alias(f"more_{kind}"), F.count("*").alias(f"found_{kind}"))

@@ -31,13 +31,16 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by
     return salted.join(copies, [*key, "salt"], how).drop("salt")
 
 
-def hot_key_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+def hot_key_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, counts: DataFrame | None = None
+) -> DataFrame:
     """An inner join that deals only the rows of hot keys out by ``spread_by``, to as many tasks as their shares fill.
 
     It suits keys that are mostly rare, which :func:`salted_join` would shuffle several times. Instead ``rows`` is read
-    three times, and should be a checkpoint. ``key`` must have the same type on both sides.
+    three times, and should be a checkpoint, unless ``counts`` gives the ``count`` of each of its keys. ``key`` must
+    have the same type on all sides.
     """
-    tasks, shares = _tasks(rows), _hot_shares(rows, key)
+    tasks, shares = _tasks(rows), _hot_shares(rows, key) if counts is None else _counted_shares(counts, key)
     by_hash = chain.from_iterable((one, math.ceil(share * tasks)) for one, share in shares.items() if share * tasks > 1)
     hot = F.create_map(*map(F.lit, by_hash)).cast("map<long, long>")
     salts = F.coalesce(F.try_element_at(hot, F.xxhash64(key)), F.lit(1))
@@ -55,5 +58,10 @@ def _hot_shares(rows: DataFrame, key: str) -> dict[int, float]:
     return {one: counts[one] / total for one in candidates if counts[one] > _HOT_SHARE * total}
 
 
+def _counted_shares(counts: DataFrame, key: str) -> dict[int, float]:
+    share = F.col("count") / (counts.agg(F.sum("count")).first()[0] or 1)
+    return dict(counts.where(share > _HOT_SHARE).select(F.xxhash64(key), share).collect())
+
+
 def _tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

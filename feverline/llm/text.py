@@ -115,9 +115,16 @@ def count_keys(docs: DataFrame, keys_of: Callable[[pa.Array], pa.Array], key_typ
 
     def count_batches(batches):
         for batch in filter(len, batches):
-            counted = pa.chunked_array(pc.value_counts(keys_of(chunk)) for chunk in chunks(batch["text"]))
+            counted = pa.chunked_array(_value_counts(keys_of(chunk)) for chunk in chunks(batch["text"]))
             groups = pa.Table.from_struct_array(counted).group_by("values", use_threads=False)
             yield from groups.aggregate([("counts", "sum")]).rename_columns(["key", "count"]).to_batches()
 
     partial = docs.select("text").mapInArrow(count_batches, f"key {key_type}, count long")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
+
+
+def _value_counts(keys: pa.Array) -> pa.StructArray:
+    """Integers are counted by sorting, which is several times as fast as hashing them."""
+    if not pa.types.is_integer(keys.type):
+        return pc.value_counts(keys)
+    return pa.StructArray.from_arrays(np.unique(keys.to_numpy(), return_counts=True), ["values", "counts"])

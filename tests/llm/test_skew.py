@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows, to_pandas
 JOINS = {
     "all keys": lambda rows, table: salted_join(rows, table, ["key"], "id"),
     "hot keys": lambda rows, table: hot_key_join(rows, table, "key", "id"),
+    "counted keys": lambda rows, table: hot_key_join(rows, table, "key", "id", rows.groupBy("key").count()),
 }
 
 
