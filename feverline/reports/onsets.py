@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from feverline.functions.columns import at_decimals
 from feverline.operators.features import with_season
+from feverline.operators.partitions import in_bounded_tasks
+from feverline.session import checkpointed
 from feverline.study import DEFAULT_STUDY, Study, mean_column
 
 
@@ -34,7 +36,7 @@ def season_onsets(means: DataFrame, rule: OnsetRule = OnsetRule(), study: Study
     The status is 'onset'; 'cut_off' if the week before the first run is missing or already high, so that the wave may
     have begun earlier; 'no_wave' among the season's ``weeks``; 'no_values'; or 'too_few_weeks' for a threshold.
     ``lead_weeks`` says how much earlier an onset is than that of illness, if neither is cut off.
-    The windows see one row per week of a region's series.
+    The windows see one row per week of a region's series, and more regions make more tasks, not larger ones.
     """
     series, key = Window.partitionBy("region", "series"), ["region", "season", "series"]
     by_day, value = series.orderBy(F.unix_date("week_start")), F.col("value")
@@ -51,10 +53,12 @@ def season_onsets(means: DataFrame, rule: OnsetRule = OnsetRule(), study: Study
     starts_run = F.count_if("is_high").over(by_day.rangeBetween(0, 7 * (rule.run_weeks - 1))) == rule.run_weeks
     follows_low = F.count_if(~F.col("is_high")).over(by_day.rangeBetween(-7, -7)) == 1
 
-    columns = [F.col(mean_column(name)).alias(name) for name in (study.target, *study.terms)]
+    names, means = (study.target, *study.terms), checkpointed(means)
+    # Unlike ``unpivot``, ``inline`` keeps the partitioning, so no later step shuffles again.
+    cells = F.array(*(F.struct(F.lit(name).alias("series"), F.col(mean_column(name)).alias("value")) for name in names))
     seasons = (
-        with_season(means.repartition("region"), study)
-        .unpivot(["region", "season", "week_start"], columns, "series", "value")
+        with_season(in_bounded_tasks(means, ["region"], means.count() * len(names)), study)
+        .select("region", "season", "week_start", F.inline(cells))
         .withColumns({"middle": F.median(value).over(series), "peak": F.max(value).over(Window.partitionBy(key))})
         .withColumn("threshold", F.when(F.count(quiet).over(series) >= rule.min_quiet_weeks, level + margin))
         .withColumn("is_high", is_high)
