@@ -24,6 +24,7 @@ OPTIONS = {
     "day": {"type": date.fromisoformat, "help": "the day to go back to, as yyyy-MM-dd"},
     "keywords": {"nargs": "+", "help": "the keywords to keep, spelt as in the extracts"},
     "as_of": {"type": date.fromisoformat, "help": "the extract to use instead of the newest, as yyyy-MM-dd"},
+    "compressed": {"action": argparse.BooleanOptionalAction, "help": "whether to gzip the exported records"},
     "view_name": {"help": "name of the view"},
     "namespace": {"help": "database of the catalog in which tables and the view are named"},
     "min_surge": {"type": float, "help": "points above its baseline from which a value is a surge"},

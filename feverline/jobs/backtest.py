@@ -12,6 +12,7 @@ from feverline.models import backtest
 from feverline.models.backtest import MODEL_KEY
 from feverline.operators.combine import weekly_means
 from feverline.operators.features import weekly_features
+from feverline.operators.regions import is_small_map
 from feverline.session import cached, checkpointed
 from feverline.sources.exports import JsonExport
 from feverline.sources.store import StoredTable
@@ -37,7 +38,7 @@ def publish_backtest(
     study: Study = DEFAULT_STUDY,
 ) -> Publication:
     """Replace both tables. After a stop between the two writes, the next run replaces both again."""
-    means = weekly_means(surveillance, region_map, panel, study)
+    means = weekly_means(surveillance, region_map, panel, study, is_small_map(region_map))
     models = _write_both(means, predictions.replace, coefficients.replace, study)
     return Publication(models, predictions.report_rows(), coefficients.report_rows())
 
@@ -51,7 +52,8 @@ def export_backtest(
     study: Study = DEFAULT_STUDY,
 ) -> None:
     """Write both tables as JSON records instead of storing them."""
-    _write_both(weekly_means(surveillance, region_map, panel, study), predictions.write, coefficients.write, study)
+    means = weekly_means(surveillance, region_map, panel, study, is_small_map(region_map))
+    _write_both(means, predictions.write, coefficients.write, study)
 
 
 def load_report(predictions: DataFrame, coefficients: DataFrame) -> DataFrame:

@@ -79,18 +79,29 @@ def mean_of_totals(name: str) -> Column:
     return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))
 
 
-def search_means(panel: DataFrame, region_map: DataFrame, columns: Sequence[str] = TERMS) -> DataFrame:
+def search_means(
+    panel: DataFrame, region_map: DataFrame, columns: Sequence[str] = TERMS, broadcast_map: bool = False
+) -> DataFrame:
     """The unweighted mean of each column per region and week, skipping missing values.
 
     Rows are totalled per state and week before they meet the map, so no state brings more than one row per week.
+    With ``broadcast_map`` they meet it where they lie, which spares that shuffle.
     """
-    states = with_week(panel).withColumns(without_nan(columns)).groupBy(STATE_WEEK).agg(*totals_of(columns))
+    searches = with_week(panel).select(*STATE_WEEK, *columns).withColumns(without_nan(columns))
+    if broadcast_map:
+        weeks = searches.join(F.broadcast(listings(region_map)), "state").groupBy(REGION_WEEK)
+        return weeks.agg(*(F.avg(name).alias(mean_column(name)) for name in columns))
+    states = searches.groupBy(STATE_WEEK).agg(*totals_of(columns))
     weeks = states.join(listings(region_map), "state").groupBy(REGION_WEEK)
     return weeks.agg(*(mean_of_totals(name).alias(mean_column(name)) for name in columns))
 
 
 def weekly_means(
-    surveillance: DataFrame, region_map: DataFrame, panel: DataFrame, study: Study = DEFAULT_STUDY
+    surveillance: DataFrame,
+    region_map: DataFrame,
+    panel: DataFrame,
+    study: Study = DEFAULT_STUDY,
+    broadcast_map: bool = False,
 ) -> DataFrame:
     """The means of the combined rows per region and week, for the study's terms and target.
 
@@ -98,7 +109,7 @@ def weekly_means(
     are already partitioned by region and week, so broadcasting the rates would save no shuffle of theirs.
     """
     rates = weekly_rates(surveillance, study.target).withColumnRenamed(study.target, study.label)
-    return search_means(panel, region_map, study.terms).join(rates.hint("merge"), REGION_WEEK)
+    return search_means(panel, region_map, study.terms, broadcast_map).join(rates.hint("merge"), REGION_WEEK)
 
 
 def combine_with_means(surveillance: DataFrame, region_map: DataFrame, panel: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Lookups in the region map.
 
 The map grows with the number of places, so no join here carries a broadcast hint. Spark broadcasts the map while
-its size is under the session's threshold; beyond that it shuffles, and adaptive execution splits hot keys.
+its size is under the session's threshold; beyond that it shuffles, and adaptive execution splits hot keys. A job that
+can save a shuffle by knowing this beforehand asks :func:`is_small_map`.
 """
 
 from __future__ import annotations
@@ -9,12 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_LISTINGS = 1_000_000
+
 
 def listings(region_map: DataFrame) -> DataFrame:
     """``region`` and ``state`` for every element of every list, repeats and nulls included."""
     return region_map.select(F.col("region_id").alias("region"), F.explode("states").alias("state"))
 
 
+def is_small_map(region_map: DataFrame) -> bool:
+    """Whether the map's listings are few enough to be broadcast. This runs a job to count them."""
+    return listings(region_map).count() <= MAX_BROADCAST_LISTINGS
+
+
 def memberships(region_map: DataFrame) -> DataFrame:
     """The distinct pairs of ``region`` and non-null ``state``. A region has one list, so this needs no shuffle."""
     return listings(region_map.withColumn("states", F.array_distinct("states"))).where(F.col("state").isNotNull())

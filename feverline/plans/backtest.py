@@ -45,10 +45,15 @@ def backtest_publish(spark: SparkSession, data_dir: str, destination: str | None
     return load_report(*(table.read() for table in tables))
 
 
-def backtest_json_export(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Preview predictions and coefficients as two sets of JSON records, and return one row per record."""
-    outputs = Outputs(spark, destination)
-    exports = {name: JsonExport(spark, outputs.path(f"{name}_json")) for name in ("predictions", "coefficients")}
+def backtest_json_export(
+    spark: SparkSession, data_dir: str, destination: str | None = None, compressed: bool = True
+) -> DataFrame:
+    """Preview predictions and coefficients as two sets of JSON records, and return one row per record.
+
+    The files are gzipped unless ``compressed`` is False.
+    """
+    outputs, sections = Outputs(spark, destination), ("predictions", "coefficients")
+    exports = {name: JsonExport(spark, outputs.path(f"{name}_json"), compressed) for name in sections}
     export_backtest(*histories(spark, data_dir), *exports.values())
 
     def listed(section: str, item: Column, value: str) -> DataFrame:

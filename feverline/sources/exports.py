@@ -29,16 +29,23 @@ _CSV_DIALECT = {
 CSV = FileFormat("csv", {**_CSV_DIALECT, **_TIMES}, {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\0null"})
 JSON = FileFormat("json", {**_TIMES, "ignoreNullFields": "false"}, {"mode": "FAILFAST"})
 
+# A gzip file cannot be split among readers, so a task starts a new one after so many records.
+_GZIP = {"compression": "gzip", "maxRecordsPerFile": "500000"}
+GZIP_JSON = FileFormat("json", {**JSON.write_options, **_GZIP}, JSON.read_options)
+
 
 def _for_clients(rows: DataFrame) -> DataFrame:
     return all_without_nan(rows).withColumnsRenamed(DISPLAY_NAMES)
 
 
 class JsonExport:
-    """One JSON object per line and row. Every object has every key, and a missing value is JSON null."""
+    """One JSON object per line and row. Every object has every key, and a missing value is JSON null.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.files = StoredTable(spark, path, JSON)
+    The repeated keys are most of the text, so large exports are best ``compressed``, as ``.json.gz`` files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compressed: bool = False) -> None:
+        self.files = StoredTable(spark, path, GZIP_JSON if compressed else JSON)
 
     def write(self, rows: DataFrame) -> None:
         """Replace the export with ``rows``."""
