@@ -47,7 +47,8 @@ def view_statement(surveillance: str, region_map: str, panel: str) -> str:
     """:func:`combine` without ``state``, in SQL over three table names, which is what a lasting view must be.
 
     A row's lane follows from its place in its file, so a reader's filters still reach the scan of the panel. Rates are
-    repeated for each lane as one map per region and year, which is far smaller than a row per week.
+    repeated for each lane as one map per region and year, which is far smaller than a row per week. They are never
+    broadcast: Spark would judge that by the size of their files, and then gather all the copies in one process.
     """
     lanes, target = f"LATERAL VIEW explode(sequence(0, {LANES - 1})) AS lane", DEFAULT_STUDY.target
     return f"""
@@ -61,10 +62,11 @@ def view_statement(surveillance: str, region_map: str, panel: str) -> str:
             SELECT region, year(week_start) AS year, map_from_entries(collect_list((week_start, {target}))) AS rates
             FROM {surveillance} GROUP BY region, year(week_start)
         )
-        SELECT region, week_start, nanvl(rates[week_start], double(NULL)) AS {target}, {", ".join(VIEW_KEYWORDS)}
+        SELECT /*+ MERGE(lane_years) */
+               region, week_start, nanvl(rates[week_start], double(NULL)) AS {target}, {", ".join(VIEW_KEYWORDS)}
         FROM searches
         JOIN (SELECT * FROM listings {lanes}) USING (state, lane)
-        JOIN (SELECT * FROM years {lanes}) USING (region, year, lane)
+        JOIN (SELECT * FROM years {lanes}) AS lane_years USING (region, year, lane)
         WHERE map_contains_key(rates, week_start)
     """
 
