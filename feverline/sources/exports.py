@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feverline.functions.columns import all_without_nan
 from feverline.functions.parsing import matches
+from feverline.sources.small_files import few_tasks, listing_in_few_tasks
 from feverline.sources.store import FileFormat, StoredTable
 from feverline.study import KEYWORDS, keyword_column
 
@@ -109,7 +110,9 @@ class StateCsvExport:
 
     def read(self) -> DataFrame:
         """The current exports of all states, read with the schema under which they were written."""
-        return self.files.read().drop("part").withColumnsRenamed(_COLUMN_NAMES)
+        with listing_in_few_tasks(self.files.spark):
+            rows = self.files.read()
+        return rows.coalesce(few_tasks(self.files.spark)).drop("part").withColumnsRenamed(_COLUMN_NAMES)
 
 
 def _folder_name(state: str) -> Column:

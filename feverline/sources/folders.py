@@ -28,6 +28,11 @@ class Folder:
         """Whether there is a folder at the path, and not a file or nothing."""
         return self._files.isDirectory(self._hadoop_path(self.path))
 
+    def mounted_path(self) -> str | None:
+        """The path by which the operating system knows the folder, or None if only Hadoop can reach it."""
+        location = self._files.makeQualified(self._hadoop_path(self.path)).toUri()
+        return location.getPath() if location.getScheme() == "file" else None
+
     def names(self) -> Iterator[str]:
         """The names of the entries, one at a time and in no order; none if the folder is missing."""
         location = self._hadoop_path(self.path)

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feverline.sources.folders import Folder
+from feverline.sources.small_files import write_csv_subfolders
 
 log = logging.getLogger(__name__)
 
@@ -162,7 +163,7 @@ class StoredTable:
         before = self._current()
         split = rows.withColumn(_PART, subfolder.cast("string"))
         columns = self._widened(before, split.schema)
-        draft = self._write(split.repartition(_PART).sortWithinPartitions(_PART, *order), _PART)
+        draft = self._write_subfolders(split.repartition(_PART).sortWithinPartitions(_PART, *order))
         self._commit(before.successor(columns, None, **{"subfolders" if before.number else "whole": draft}))
 
     def add_name(self, catalog_name: str) -> None:
@@ -209,6 +210,15 @@ class StoredTable:
         writer.partitionBy(*split_by).save(self._draft(draft).path)
         return draft
 
+    def _write_subfolders(self, rows: DataFrame) -> str:
+        draft = uuid.uuid4().hex
+        mounted = self._draft(draft).mounted_path()
+        if self.file_format.name != "csv" or mounted is None:
+            return self._write(rows, _PART)
+        self._draft(draft).create()
+        write_csv_subfolders(rows, _PART, mounted, self.file_format.write_options)
+        return draft
+
     def _exchange(
         self, before: _Version, drafts: Mapping[str, str], retire: Collection[str], columns: StructType, note: Any
     ) -> None:
