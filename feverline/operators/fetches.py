@@ -1,7 +1,7 @@
 """Comparing and fusing repeated fetches of a series. Each fetch is a fresh sample, scaled to its own maximum.
 
 A series is one state and keyword. An ordinary one has a few fetches; it crosses the shuffle as a few packed rows,
-and a task works on thousands of such series at once. A series with more than ``MAX_POINTS_PER_SERIES`` rows is never
+and a task works on hundreds of such series at once. A series with more than ``MAX_POINTS_PER_SERIES`` rows is never
 gathered: it gets the same result from aggregations that are spread over its weeks and fetches.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from feverline.functions.columns import nan_to_null
 from feverline.functions.weeks import week_number, week_number_start
+from feverline.operators.partitions import in_bounded_tasks
 from feverline.session import checkpointed
 
 SERIES = ["state", "keyword"]
@@ -28,6 +30,15 @@ MAX_POINTS_PER_SERIES = 1_000_000
 # The names of up to this many crowded series are broadcast; beyond that they are joined by a shuffle.
 _MAX_BROADCAST_SERIES = 50_000
 
+# The same for the weekly levels of crowded series, which take eight bytes each.
+_MAX_BROADCAST_LEVELS = 2_000_000
+
+# A task gets about this many packed points, and hands Python's arrays only a slice of them at a time.
+_POINTS_PER_TASK = 4_000_000
+_POINTS_PER_SLICE = 200_000
+
+_FETCH = ["fetch_id", *SERIES]
+
 _SPREAD = "fetches bigint, mean_value double, median_value double, sd_value double, min_value double, max_value double"
 
 
@@ -78,39 +89,89 @@ def _per_week(
 ) -> DataFrame:
     """``columns`` for each series and week, from ``in_task`` for ordinary series and ``across_tasks`` for the rest."""
     points = rows.select("fetch_id", *SERIES, week_number("date").alias("week"), "value")
-    crowded = checkpointed(points.groupBy(SERIES).count().where(F.col("count") > max_points))
-    crowded_count = crowded.count()
+    sizes = checkpointed(points.groupBy(SERIES).count())
+    is_crowded = F.col("count") > max_points
+    all_points, crowded_points, crowded_count = sizes.agg(
+        F.coalesce(F.sum("count"), F.lit(0)), F.sum(F.when(is_crowded, F.col("count"))), F.count_if(is_crowded)
+    ).first()
+    crowded = sizes.where(is_crowded)
     if crowded_count <= _MAX_BROADCAST_SERIES:
         crowded = F.broadcast(crowded)
 
     ordinary = points.join(crowded, SERIES, "left_anti") if crowded_count else points
     schema = f"state string, keyword string, weeks array<struct<week int, {columns}>>"
     weeks = (
-        _pack_fetches(ordinary)
-        .groupBy(SERIES)
-        .agg(F.collect_list("points").alias("fetches"))
-        .where(F.size("fetches") >= min_fetches)
-        .mapInArrow(partial(_measure_batches, measure=in_task), schema)
+        in_bounded_tasks(_in_pieces(ordinary), SERIES, all_points, _POINTS_PER_TASK)
+        .sortWithinPartitions(SERIES)
+        .mapInArrow(partial(_measure_batches, measure=in_task, min_fetches=min_fetches), schema)
         .select(*SERIES, F.inline("weeks"))
     )
     if crowded_count:
-        weeks = weeks.unionByName(across_tasks(points.join(crowded, SERIES, "left_semi")))
+        pieces = _in_pieces(points.join(crowded, SERIES, "left_semi"))
+        by_fetch = in_bounded_tasks(pieces, _FETCH, crowded_points, _POINTS_PER_TASK // 4)
+        weeks = weeks.unionByName(across_tasks(by_fetch.select(*_FETCH, F.inline(F.arrays_zip("week", "value")))))
     dated = weeks.withColumn("week", week_number_start("week").cast("timestamp_ntz")).withColumnRenamed("week", "date")
     return dated.where(F.col("fetches") >= min_fetches)
 
 
+def _in_pieces(points: DataFrame) -> DataFrame:
+    """Rows with arrays of ``week`` and ``value``, one for each fetch in each slice of a task's points.
+
+    Collecting the arrays by an aggregation would sort all of a task's points first, on disk if they are many.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            held, count = [first], len(first)
+            while count < _POINTS_PER_SLICE and (batch := next(batches, None)) is not None:
+                held.append(batch)
+                count += len(batch)
+            fetches = pa.Table.from_batches(held).group_by(_FETCH, use_threads=False)
+            pieces = fetches.aggregate([("week", "list"), ("value", "list")])
+            yield from pieces.select([*_FETCH, "week_list", "value_list"]).rename_columns(names).to_batches()
+
+    names = [*_FETCH, "week", "value"]
+    schema = "fetch_id bigint, state string, keyword string, week array<int>, value array<double>"
+    return points.select(names).mapInArrow(pack, schema)
+
+
 def _pack_fetches(points: DataFrame) -> DataFrame:
     """One row per fetch, with its distinct ``points``. A fetch has at most one point per week."""
     return points.groupBy("fetch_id", *SERIES).agg(F.collect_set(F.struct("week", "value")).alias("points"))
 
 
-def _measure_batches(batches: Iterator[pa.RecordBatch], measure: _CellMeasures) -> Iterator[pa.RecordBatch]:
-    """Flatten each batch of gathered series, measure all its cells at once, and nest them under their series again."""
+def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Cut pieces that are in order of series into slices of whole series, each with the series numbers of its pieces.
+
+    A slice has at most ``_POINTS_PER_SLICE`` points before its last series.
+    """
+    unfinished = None
     for batch in batches:
-        fetches = batch["fetches"].flatten()
-        weeks, values = (column.to_numpy() for column in fetches.flatten().flatten())
-        fetch_of_point = pc.list_parent_indices(fetches).to_numpy()
-        series_of_point = pc.list_parent_indices(batch["fetches"]).to_numpy()[fetch_of_point]
+        pieces = batch if unfinished is None else pa.concat_batches([unfinished, batch])
+        names = (pieces[name].dictionary_encode(null_encoding="encode").indices.to_numpy() for name in SERIES)
+        is_first = np.any([np.diff(codes, prepend=-1) != 0 for codes in names], axis=0)
+        starts, numbers = np.flatnonzero(is_first), np.cumsum(is_first)
+        slice_of_series = pieces["week"].offsets.to_numpy()[starts] // _POINTS_PER_SLICE
+        cuts = np.union1d(starts[np.diff(slice_of_series, prepend=-1) != 0], starts[-1:])
+        for start, end in pairwise(cuts):
+            yield pieces[start:end], numbers[start:end] - numbers[start]
+        unfinished = pieces.take(np.arange(starts[-1], len(pieces)))
+    if unfinished is not None:
+        yield unfinished, np.zeros(len(unfinished), "int64")
+
+
+def _measure_batches(
+    batches: Iterator[pa.RecordBatch], measure: _CellMeasures, min_fetches: int = 1
+) -> Iterator[pa.RecordBatch]:
+    """Flatten each slice of series to its distinct points, measure all its cells at once, and nest them again."""
+    for pieces, series_of_piece in _whole_series(batches):
+        ids = pieces["fetch_id"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        fetches, fetch_of_piece = np.unique(series_of_piece * len(pieces) + ids, return_inverse=True)
+        landed = {name: pieces[name].flatten() for name in ("week", "value")}
+        landed["fetch"] = np.repeat(fetch_of_piece, pc.list_value_length(pieces["week"]).to_numpy())
+        distinct = pa.table(landed).group_by(list(landed), use_threads=False).aggregate([])
+        weeks, values, fetch_of_point = (distinct[name].to_numpy() for name in landed)
+        series_of_point = (fetches // len(pieces))[fetch_of_point]
 
         first_week, span = weeks.min(), int(np.ptp(weeks)) + 1
         codes = series_of_point * span + (weeks - first_week)
@@ -119,8 +180,10 @@ def _measure_batches(batches: Iterator[pa.RecordBatch], measure: _CellMeasures)
 
         measures = measure(_Points(values, fetch_of_point, cell_of_point, series_of_cell, points_in_cell))
         results = pa.record_batch({"week": (first_week + weeks_in).astype("int32"), **measures}).to_struct_array()
-        bounds = np.searchsorted(series_of_cell, np.arange(len(batch) + 1)).astype("int32")
-        yield batch.select(SERIES).append_column("weeks", pa.ListArray.from_arrays(bounds, results))
+        series = pieces.select(SERIES).take(np.unique(series_of_piece, return_index=True)[1])
+        is_wanted = points_in_cell >= min_fetches
+        bounds = np.searchsorted(series_of_cell[is_wanted], np.arange(len(series) + 1)).astype("int32")
+        yield series.append_column("weeks", pa.ListArray.from_arrays(bounds, results.filter(is_wanted)))
 
 
 def _spread_of_cells(points: _Points) -> dict[str, np.ndarray]:
@@ -165,15 +228,21 @@ def _align_cells(points: _Points, passes: int) -> dict[str, np.ndarray]:
 
 
 def _align_across_tasks(points: DataFrame, passes: int) -> DataFrame:
-    """Each pass hands a series' levels to its fetches as one array and sums their shares per week."""
+    """Each pass hands a series' levels to its fetches as one array and sums their shares per week.
+
+    While the arrays are small enough to be broadcast, the fetches stay where they are through all passes.
+    """
     fetches = checkpointed(_pack_fetches(points))
     value_sum = F.aggregate("points", F.lit(0.0), lambda total, point: total + point["value"])
     level_sum = F.aggregate(
         "points", F.lit(0.0), lambda total, point: total + F.get("levels", point["week"] - F.col("first_week"))
     )
-    levels = _week_levels(fetches.withColumn("scale", F.lit(1.0)))
+    levels, cells = _week_levels(fetches.withColumn("scale", F.lit(1.0))), None
     for _ in range(passes - 1):
-        levels = _week_levels(fetches.join(_level_arrays(levels), SERIES).withColumn("scale", value_sum / level_sum))
+        arrays = _level_arrays(levels)
+        cells = cells or arrays.agg(F.sum(F.size("levels"))).first()[0] or 0
+        lookup = F.broadcast(arrays) if cells <= _MAX_BROADCAST_LEVELS else arrays
+        levels = _week_levels(fetches.join(lookup, SERIES).withColumn("scale", value_sum / level_sum))
     interest = 100 * (F.col("level") / F.max("level").over(Window.partitionBy(SERIES)))
     return levels.select(*SERIES, "week", "fetches", interest.alias("interest"))
 
