@@ -5,20 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feverline.functions.stats import rmse
 from feverline.jobs.backtest import publish_backtest
 from feverline.jobs.search import recover_panel, restore_weeks, upsert_panel
 from feverline.jobs.surveillance import Quarantine, upsert_surveillance
 from feverline.models import backtest
 from feverline.models.backtest import MODEL_KEY
-from feverline.operators.combine import REGION_WEEK, weekly_means
+from feverline.operators.combine import weekly_means
 from feverline.operators.features import weekly_features
+from feverline.operators.regions import is_small_map
 from feverline.sources.folders import Folder
 from feverline.sources.inputs import PANEL_TABLE, RECOVERED_TABLE, SURVEILLANCE_TABLE
 from feverline.sources.store import StoredTable
 
 _BEFORE = "predictions_before_repair"
 
+# A span is a run of consecutive weeks, named by its first day, in which each week is one bit of a bigint.
+_SPAN = [*MODEL_KEY, "region", "span"]
+_SPAN_WEEKS = 63
+
 
 def repair_and_refit(
     store: str, responses: DataFrame, series: DataFrame, files: DataFrame, region_map: DataFrame
@@ -36,8 +40,8 @@ def repair_and_refit(
     surveillance, panel, before = table(SURVEILLANCE_TABLE), table(PANEL_TABLE), table(_BEFORE)
     finished = Folder(spark, f"{store}/progress/repairs")
     if not before.exists() or str(before.edition()) in finished:
-        means = weekly_means(surveillance.read(), region_map, panel.read())
-        before.replace(backtest.predictions(weekly_features(means)).select(*MODEL_KEY, *REGION_WEEK, "sq_error"))
+        means = weekly_means(surveillance.read(), region_map, panel.read(), broadcast_map=is_small_map(region_map))
+        before.replace(_in_spans(backtest.predictions(weekly_features(means))))
 
     quarantine, recovered = Quarantine(spark, f"{store}/quarantine"), table(RECOVERED_TABLE)
     upsert_surveillance(responses, region_map, surveillance.read(), surveillance, quarantine)
@@ -56,16 +60,29 @@ def repair_and_refit(
 def repair_report(spark: SparkSession, store: str) -> DataFrame:
     """Per model, the predictions that the latest repair gained and lost, and the error before and after it."""
 
-    def errors(table: str, side: str) -> DataFrame:
-        predictions = StoredTable(spark, f"{store}/{table}").read()
-        return predictions.select(*MODEL_KEY, *REGION_WEEK, F.col("sq_error").alias(side))
+    def spans(table: str, side: str) -> DataFrame:
+        stored = StoredTable(spark, f"{store}/{table}").read()
+        packed = stored if "span" in stored.columns else _in_spans(stored)
+        return packed.withColumnsRenamed({"weeks": side, "sq_error": f"{side}_error", "rows": f"{side}_rows"})
 
-    both = errors(_BEFORE, "old").join(errors("predictions", "new"), [*MODEL_KEY, *REGION_WEEK], "full")
+    both = spans(_BEFORE, "old").join(spans("predictions", "new"), _SPAN, "full")
+    both = both.fillna(0, ["old", "new", "old_rows", "new_rows"])
     return both.groupBy(MODEL_KEY).agg(
-        F.count("old").alias("old_rows"),
-        F.count("new").alias("new_rows"),
-        F.count_if(F.isnull("old")).alias("gained_rows"),
-        F.count_if(F.isnull("new")).alias("lost_rows"),
-        rmse("old").alias("old_rmse"),
-        rmse("new").alias("new_rmse"),
+        F.sum("old_rows").alias("old_rows"),
+        F.sum("new_rows").alias("new_rows"),
+        F.sum(F.expr("bit_count(new & ~old)")).alias("gained_rows"),
+        F.sum(F.expr("bit_count(old & ~new)")).alias("lost_rows"),
+        F.sqrt(F.try_divide(F.sum("old_error"), F.sum("old_rows"))).alias("old_rmse"),
+        F.sqrt(F.try_divide(F.sum("new_error"), F.sum("new_rows"))).alias("new_rmse"),
+    )
+
+
+def _in_spans(predictions: DataFrame) -> DataFrame:
+    """Per model, region and span: the predicted ``weeks`` as bits, the number of ``rows`` and their ``sq_error``."""
+    placed = predictions.withColumn("bit", F.expr(f"int(pmod(unix_date(week_start), {7 * _SPAN_WEEKS}) div 7)"))
+    spans = placed.withColumn("span", F.date_sub("week_start", 7 * F.col("bit"))).groupBy(_SPAN)
+    return spans.agg(
+        F.expr("bit_or(shiftleft(1L, bit))").alias("weeks"),
+        F.count("sq_error").alias("rows"),
+        F.sum("sq_error").alias("sq_error"),
     )
