@@ -1,18 +1,21 @@
 """Feature tables: regional means, the season, and the means of earlier weeks.
 
 A window over a region sees a fixed number of rows per week, because states have been averaged or set aside before
-it. Its size therefore depends on the calendar and not on the size of the region.
+it. Its size therefore depends on the calendar and not on the size of the region. Only regions that have been counted
+and found small bring all their rows to one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feverline.functions.columns import all_present
+from feverline.functions.columns import all_present, without_nan
 from feverline.functions.weeks import season_of
 from feverline.operators.combine import (
     REGION_WEEK,
@@ -23,14 +26,18 @@ from feverline.operators.combine import (
     weekly_rates,
 )
 from feverline.operators.joins import look_up
-from feverline.operators.panel import state_week_means
-from feverline.operators.regions import memberships
+from feverline.operators.panel import state_week_means, with_week
+from feverline.operators.partitions import ROWS_PER_TASK, in_bounded_tasks
+from feverline.operators.regions import is_small_map, listings, memberships
 from feverline.session import checkpointed
 from feverline.study import CONTROLS, DEFAULT_STUDY, Study, lag_column, mean_column
 
 # Maps the name of a new column to the column it repeats and to how many steps back it looks.
 Lags = Mapping[str, tuple[str, int]]
 
+# A region with more searched states than this, or with more rows than suit a task, is never gathered.
+MAX_GATHERED_STATES = 500
+
 
 def lags_of(series: Sequence[str], study: Study = DEFAULT_STUDY) -> Lags:
     """Every lag of the study for the regional mean of each series."""
@@ -107,18 +114,75 @@ def row_offset_features(
     panel: DataFrame,
     study: Study = DEFAULT_STUDY,
     more_lags: Lags | None = None,
+    max_states: int = MAX_GATHERED_STATES,
 ) -> DataFrame:
     """Features with one row per distinct pair of control values in a region's week, and lags that count rows.
 
     A lag can thus come from the row's own week, which leaks the present into the past. The table exists to measure
     that effect and to compare with results that were obtained this way; prefer :func:`weekly_features`.
 
-    A week's pairs all share its means. Rows past its first ``max_lag`` thus find every lag in their own week and need
-    no order at all. Only the first ones, which each task picks before the shuffle, enter the region's window.
+    The rows of an ordinary region cross a single shuffle. A crowded one gets the same result in several, which spread
+    it over the tasks.
     """
-    searches = regional_searches(panel, region_map, list(dict.fromkeys([*study.terms, *CONTROLS])))
-    pairs = checkpointed(searches.groupBy(*REGION_WEEK, *CONTROLS).agg(*totals_of(study.terms)))
+    columns = list(dict.fromkeys([*study.terms, *CONTROLS]))
+    lags = {**lags_of(study.terms, study), **(more_lags or {})}
     rates = weekly_rates(surveillance, study.target).withColumnRenamed(study.target, study.label)
+
+    sized_map = checkpointed(_with_sizes(region_map, panel, rates, max_states))
+    rows_by_kind = dict(sized_map.groupBy("is_crowded").sum("rows").collect())
+
+    ordinary = sized_map.where(~F.col("is_crowded"))
+    if is_small_map(ordinary):
+        searches = with_week(panel).select("state", "week_start", *columns).withColumns(without_nan(columns))
+        searches = searches.join(F.broadcast(listings(ordinary)), "state")
+    else:
+        searches = regional_searches(panel, ordinary, columns)
+    rows = _offsets_in_task(searches.select(*REGION_WEEK, *columns), rows_by_kind.get(False, 0), rates, lags, study)
+    if True in rows_by_kind:
+        crowded = regional_searches(panel, sized_map.where("is_crowded"), columns)
+        rows = rows.unionByName(_offsets_across_tasks(crowded, rates, lags, study))
+    return rows.where(all_present([*CONTROLS, *study.means]))
+
+
+def _with_sizes(region_map: DataFrame, panel: DataFrame, rates: DataFrame, max_states: int) -> DataFrame:
+    """The searched regions with their number of ``rows``, and ``is_crowded``. A repeated rate crowds its week too."""
+    states = panel.groupBy("state").count().join(listings(region_map), "state")
+    sizes = states.groupBy("region").agg(F.sum("count").alias("rows"), F.count("*").alias("searched"))
+    repeated = rates.groupBy(REGION_WEEK).count().groupBy("region").agg(F.max("count").alias("rates"))
+    is_crowded = (F.col("searched") > max_states) | (F.col("rows") > ROWS_PER_TASK) | (F.col("rates") > 1)
+    sizes = sizes.join(repeated, "region").withColumnRenamed("region", "region_id")
+    return region_map.join(sizes, "region_id").select("region_id", "states", "rows", is_crowded.alias("is_crowded"))
+
+
+def _offsets_in_task(searches: DataFrame, count: int, rates: DataFrame, lags: Lags, study: Study) -> DataFrame:
+    """Rates travel in the same shuffle as the ``count`` searches, and a window over each week hands them over."""
+    sides = searches.withColumn("is_rate", F.lit(False)).unionByName(
+        rates.withColumn("is_rate", F.lit(True)), allowMissingColumns=True
+    )
+    # Both windows have the same order, so a task sorts once.
+    order = ["is_rate", *CONTROLS]
+    in_week = Window.partitionBy(REGION_WEEK).orderBy(order)
+    in_region = Window.partitionBy("region").orderBy("week_start", *order)
+    week = in_week.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_repeat = reduce(and_, (F.col(name).eqNullSafe(F.lag(name).over(in_week)) for name in order))
+    rows = in_bounded_tasks(sides.where(all_present(REGION_WEEK)), ["region"], count).select(
+        *REGION_WEEK,
+        *order,
+        *(F.avg(term).over(week).alias(mean_column(term)) for term in study.terms),
+        F.max(study.label).over(week).alias(study.label),
+        (F.max("is_rate").over(week) & ~F.col("is_rate") & ~is_repeat).alias("is_pair"),
+    )
+    lagged = {name: F.lag(source, lag).over(in_region) for name, (source, lag) in lags.items()}
+    pairs = with_season(rows.where("is_pair"), study).withColumns(lagged)
+    return pairs.where(all_present(study.features)).drop("is_rate", "is_pair")
+
+
+def _offsets_across_tasks(searches: DataFrame, rates: DataFrame, lags: Lags, study: Study) -> DataFrame:
+    """A week's pairs all share its means, so rows past its first ``max_lag`` find every lag in their own week.
+
+    They need no order at all. Only the first ones, which each task picks before the shuffle, enter the region's window.
+    """
+    pairs = checkpointed(searches.groupBy(*REGION_WEEK, *CONTROLS).agg(*totals_of(study.terms)))
     means = pairs.groupBy(REGION_WEEK).agg(*(mean_of_totals(term).alias(mean_column(term)) for term in study.terms))
 
     pairs, place = pairs.select(*REGION_WEEK, *CONTROLS), F.col("place")
@@ -127,7 +191,6 @@ def row_offset_features(
     firsts = numbered.where(place <= study.max_lag + 1).join(means.hint("merge"), REGION_WEEK)
     firsts = checkpointed(with_season(firsts.join(rates.hint("merge"), REGION_WEEK), study))
 
-    lags = {**lags_of(study.terms, study), **(more_lags or {})}
     in_order = Window.partitionBy("region").orderBy("week_start", "place")
     leading = firsts.where(place <= study.max_lag)
     leading = leading.withColumns({name: F.lag(source, lag).over(in_order) for name, (source, lag) in lags.items()})
@@ -135,5 +198,4 @@ def row_offset_features(
     following = look_up(pairs, long_weeks, REGION_WEEK).where(F.struct(*CONTROLS) >= F.col("from_pair"))
     own_values = {name: F.col(source) for name, (source, _) in lags.items()}
     following = following.withColumns(own_values).select(leading.columns)
-    complete = all_present([*CONTROLS, *study.means])
-    return leading.where(all_present(study.features)).unionByName(following).where(complete).drop("place")
+    return leading.where(all_present(study.features)).unionByName(following).drop("place")
