@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import all_without_nan, nan_to_null
+from feverline.operators.partitions import in_bounded_tasks
 from feverline.operators.regions import memberships
 from feverline.operators.series import (
     EXTRACT_WEEK,
@@ -131,10 +132,11 @@ def rescale_new_weeks(
     """One extract's values after the mark, brought onto the scale of the history.
 
     Every fetch is scaled to its own maximum. A series' ``factor`` is the ratio of stored to fresh values, summed
-    over the weeks that have both.
+    over the weeks that have both. Each side is reduced to one row per state and week before a state's rows meet.
     """
     columns = [keyword_column(keyword) for keyword in keywords]
-    sides = _stacked(with_week(history), with_week(widen(extract, keywords)), columns)
+    sides = _stacked(state_week_means(history, columns), with_week(widen(extract, keywords)), columns)
+    sides = in_bounded_tasks(sides, ["state"], history.count() + extract.count() // len(keywords))
 
     def side(is_wanted: Column) -> Column:
         return F.struct(*(F.avg(F.when(is_wanted, F.col(name))).alias(name) for name in columns))
