@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from feverline.functions.columns import all_without_nan
 from feverline.functions.parsing import matches
-from feverline.sources.small_files import few_tasks, listing_in_few_tasks
 from feverline.sources.store import FileFormat, StoredTable
 from feverline.study import KEYWORDS, keyword_column
 
@@ -27,7 +26,10 @@ _CSV_DIALECT = {
 }
 
 # An empty field reads as null whatever nullValue is; naming another text keeps a quoted "" an empty string.
-CSV = FileFormat("csv", {**_CSV_DIALECT, **_TIMES}, {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\0null"})
+# Every file gets a parser of its own, whose default buffer of 2 MB costs more than parsing a state's rows.
+_CSV_READING = {"multiLine": "true", "nullValue": "\0null", "inputBufferSize": "8192"}
+
+CSV = FileFormat("csv", {**_CSV_DIALECT, **_TIMES}, {**_CSV_DIALECT, **_CSV_READING})
 JSON = FileFormat("json", {**_TIMES, "ignoreNullFields": "false"}, {"mode": "FAILFAST"})
 
 # A gzip file cannot be split among readers, so a task starts a new one after so many records.
@@ -110,9 +112,7 @@ class StateCsvExport:
 
     def read(self) -> DataFrame:
         """The current exports of all states, read with the schema under which they were written."""
-        with listing_in_few_tasks(self.files.spark):
-            rows = self.files.read()
-        return rows.coalesce(few_tasks(self.files.spark)).drop("part").withColumnsRenamed(_COLUMN_NAMES)
+        return self.files.read_subfolders().withColumnsRenamed(_COLUMN_NAMES)
 
 
 def _folder_name(state: str) -> Column:

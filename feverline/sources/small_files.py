@@ -11,10 +11,12 @@ from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _TASKS_PER_CORE = 4
+_FILE_BUFFER = 65_536
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # How Spark spells values in the names of subfolders.
@@ -51,10 +53,10 @@ def write_csv_subfolders(rows: DataFrame, column: str, folder: str, options: Map
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draft = Path(f"{folder}.{uuid.uuid4().hex}")
-        lines = (pair for batch in batches for pair in zip(*(texts.to_numpy(False) for texts in batch.columns)))
-        for value, own in groupby(lines, itemgetter(0)):
-            with draft.open("x", encoding="utf-8", newline="") as file:
-                file.write(opening)
+        runs = (run for batch in batches for run in _joined_runs(*batch.columns))
+        for value, own in groupby(runs, itemgetter(0)):
+            with draft.open("xb", _FILE_BUFFER) as file:
+                file.write(opening.encode())
                 file.writelines(map(itemgetter(1), own))
             name = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value or _NO_VALUE)
             subfolder = Path(folder, f"{column}={name}")
@@ -63,3 +65,10 @@ def write_csv_subfolders(rows: DataFrame, column: str, folder: str, options: Map
         yield from ()
 
     rows.select(column, F.concat(line, F.lit("\n")).alias("_line")).mapInArrow(write, "nothing int").collect()
+
+
+def _joined_runs(values: pa.Array, lines: pa.Array) -> Iterator[tuple[str | None, bytes]]:
+    """Each run of equal values with the bytes of all its lines, so that Python never handles a single line."""
+    runs = pc.run_end_encode(values)
+    lines_by_run = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], lines.cast(pa.binary()))
+    return zip(runs.values.to_pylist(), pc.binary_join(lines_by_run, b"").to_pylist())

@@ -22,11 +22,11 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from feverline.sources.folders import Folder
-from feverline.sources.small_files import write_csv_subfolders
+from feverline.sources.small_files import few_tasks, listing_in_few_tasks, write_csv_subfolders
 
 log = logging.getLogger(__name__)
 
@@ -117,12 +117,16 @@ class StoredTable:
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The table, or the named parts of it, as it is now. The result can be used until its files are replaced."""
-        version = self._current()
-        if version.columns is None:
-            raise FileNotFoundError(f"Nothing has been stored at {self.path}")
+        version = self._written()
         files = [""] if parts is None else [f"{version.parts[name]}*" for name in parts]
-        reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options, **_NO_SKIPPING)
-        return reader.schema(version.columns).load(list(map(self._root.pattern, files)))
+        return self._reader(version.columns).load(list(map(self._root.pattern, files)))
+
+    def read_subfolders(self) -> DataFrame:
+        """The rows of all subfolders, in a few tasks. Leaving out ``part`` spares Spark parsing every folder's name."""
+        columns = StructType([column for column in self._written().columns if column.name != _PART])
+        with listing_in_few_tasks(self.spark):
+            rows = self._reader(columns).load(self._root.pattern(""), recursiveFileLookup=True)
+        return rows.coalesce(few_tasks(self.spark))
 
     def report_rows(self) -> int:
         """Count the stored rows and log the number. For Parquet this reads file footers only."""
@@ -190,6 +194,16 @@ class StoredTable:
             self._settle(version)
         return version
 
+    def _written(self) -> _Version:
+        version = self._current()
+        if version.columns is None:
+            raise FileNotFoundError(f"Nothing has been stored at {self.path}")
+        return version
+
+    def _reader(self, columns: StructType) -> DataFrameReader:
+        reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options, **_NO_SKIPPING)
+        return reader.schema(columns)
+
     def _widened(self, before: _Version, added: StructType) -> StructType:
         """The stored columns, then any new ones. Parquet parts are matched by name, so absent columns read as null."""
         columns = {column.name: column for column in before.columns or added}

@@ -20,6 +20,13 @@ def stage_sizes(spark):
     sizes += [stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage]
 
 
+def allocated_bytes(spark) -> int:
+    """All the heap that the threads of a local session have asked for so far."""
+    java = spark._jvm.java.lang
+    total = java.Class.forName("com.sun.management.ThreadMXBean").getMethod("getTotalThreadAllocatedBytes", None)
+    return total.invoke(java.management.ManagementFactory.getThreadMXBean(), None)
+
+
 def plan_text(rows) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain()

@@ -5,7 +5,7 @@ from pathlib import Path
 from feverline.sources.exports import CSV, StateCsvExport
 from feverline.sources.folders import Folder
 from feverline.sources.small_files import write_csv_subfolders
-from tests.load import stage_sizes
+from tests.load import allocated_bytes, stage_sizes
 from tests.made_up import AWKWARD_STATES, NAN, frame, searched
 
 
@@ -42,3 +42,20 @@ def test_a_repeated_task_doubles_no_row(spark, tmp_path):
         write_csv_subfolders(rows, "part", str(folder), CSV.write_options)
     assert contents(folder) == {"part=a%2Fb": [b"id\n0\n1\n"]}
     assert list(tmp_path.iterdir()) == [folder]
+
+
+def test_reading_a_small_file_allocates_no_large_buffer(spark, tmp_path):
+    states, export = 1000, StateCsvExport(spark, tmp_path / "csv")
+    export.write(frame(spark, "search_history", [searched(f"S{number}", 1) for number in range(states)]))
+    rows, before = export.read().coalesce(1), allocated_bytes(spark)
+    assert len(rows.collect()) == states
+    assert (allocated_bytes(spark) - before) / states < 1_500_000
+
+
+def test_states_that_outgrow_a_batch_and_the_read_buffer_come_back_whole(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    states, export = [*AWKWARD_STATES, 'ü,"\n' * 3000], StateCsvExport(session, tmp_path / "csv")
+    rows = frame(session, "search_history", [searched(state, number) for state in states for number in range(150)])
+    export.write(rows)
+    assert sorted(export.read().collect()) == sorted(rows.collect())
