@@ -37,6 +37,9 @@ _MAX_BROADCAST_LEVELS = 2_000_000
 _POINTS_PER_TASK = 4_000_000
 _POINTS_PER_SLICE = 200_000
 
+# Spark sends Python 10,000 rows at a time, so this sets the size of a batch: about 4 MB.
+_POINTS_PER_ROW = 32
+
 _FETCH = ["fetch_id", *SERIES]
 
 _SPREAD = "fetches bigint, mean_value double, median_value double, sd_value double, min_value double, max_value double"
@@ -100,9 +103,9 @@ def _per_week(
 
     ordinary = points.join(crowded, SERIES, "left_anti") if crowded_count else points
     schema = f"state string, keyword string, weeks array<struct<week int, {columns}>>"
+    by_series = in_bounded_tasks(_in_pieces(ordinary), SERIES, all_points, _POINTS_PER_TASK)
     weeks = (
-        in_bounded_tasks(_in_pieces(ordinary), SERIES, all_points, _POINTS_PER_TASK)
-        .sortWithinPartitions(SERIES)
+        _in_short_rows(by_series.sortWithinPartitions(SERIES))
         .mapInArrow(partial(_measure_batches, measure=in_task, min_fetches=min_fetches), schema)
         .select(*SERIES, F.inline("weeks"))
     )
@@ -135,6 +138,13 @@ def _in_pieces(points: DataFrame) -> DataFrame:
     return points.select(names).mapInArrow(pack, schema)
 
 
+def _in_short_rows(pieces: DataFrame) -> DataFrame:
+    """The pieces in the same order, cut into rows of at most ``_POINTS_PER_ROW`` points."""
+    starts = F.explode(F.sequence(F.lit(1), F.size("week"), F.lit(_POINTS_PER_ROW)))
+    short = (F.slice(name, F.col("start"), _POINTS_PER_ROW).alias(name) for name in ("week", "value"))
+    return pieces.withColumn("start", starts).select(*_FETCH, *short)
+
+
 def _pack_fetches(points: DataFrame) -> DataFrame:
     """One row per fetch, with its distinct ``points``. A fetch has at most one point per week."""
     return points.groupBy("fetch_id", *SERIES).agg(F.collect_set(F.struct("week", "value")).alias("points"))
@@ -184,6 +194,8 @@ def _measure_batches(
         is_wanted = points_in_cell >= min_fetches
         bounds = np.searchsorted(series_of_cell[is_wanted], np.arange(len(series) + 1)).astype("int32")
         yield series.append_column("weeks", pa.ListArray.from_arrays(bounds, results.filter(is_wanted)))
+    # The worker lives on, and would carry the memory that its largest series took into later tasks.
+    pa.default_memory_pool().release_unused()
 
 
 def _spread_of_cells(points: _Points) -> dict[str, np.ndarray]:

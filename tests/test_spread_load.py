@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 
 from feverline.operators import fetches
+from tests.compare import tuples
+from tests.made_up import frame, point
 
 
 def test_a_large_batch_is_measured_in_slices_of_whole_series():
@@ -31,3 +33,20 @@ def test_a_large_batch_is_measured_in_slices_of_whole_series():
     cells = found["weeks"].combine_chunks().flatten()
     assert len(cells) == series * weeks
     assert [cells.field(name).unique().to_pylist() for name in ("fetches", "median_value")] == [[4], [1.5]]
+
+
+def test_long_fetches_reach_python_in_small_batches(spark, monkeypatch):
+    session, rows_per_batch, measure_batches = spark.newSession(), 500, fetches._measure_batches
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+
+    def small(batch):
+        if (count := len(batch["week"].flatten())) > 32 * rows_per_batch:
+            raise ValueError(f"Python got {count} points at once")
+        return batch
+
+    monkeypatch.setattr(fetches, "_measure_batches", lambda rows, **how: measure_batches(map(small, rows), **how))
+    weeks, fetch_ids = range(257), range(101)
+    points = [point("NJ", "flu", week, float(week + fetch_id), fetch_id) for fetch_id in fetch_ids for week in weeks]
+    spread = fetches.fetch_spread(frame(session, "search_series", points * 2))
+    found = tuples(spread, "min_value", "median_value", "max_value", "fetches")
+    assert found == [(week, week + 50, week + 100, len(fetch_ids)) for week in weeks]
